@@ -87,7 +87,8 @@ def frequent_lookups(lookups: DataFrame, min_share: float = 0.001) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(artist_id, {counters}) AS sketch"),
         F.count("*").alias("lookups"),
     )
-    merged = partial.agg(
+    # Grouped by a constant, so that no lookups give no row; an empty sketch cannot be read.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
         F.sum("lookups").alias("total_lookups"),
     )

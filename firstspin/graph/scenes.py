@@ -30,33 +30,41 @@ def artist_scenes(network: Network, levels: int = 2, moves: int = 3) -> DataFram
     """
     edges = network.spanning_edges()
     ties = edges.selectExpr("artist_id AS node", "neighbour_id AS neighbour", "1L AS weight")
-    members = network.artists.selectExpr("artist_id", "artist_id AS node")
-    for _ in range(levels):
-        scenes = _group_nodes(ties, moves)
-        ties = stage(_contract(ties, scenes))
-        placed = skew_join(members, scenes, "node", "left")
-        members = placed.selectExpr("artist_id", "coalesce(scene, node) AS node")
-
-    members = stage(members)
+    artists = Staged(_strengths(ties), total=F.sum("strength"))
+    total = float(artists.metrics["total"] or 1)
+    grouped = stage(_group_nodes(artists.frame, ties, total, levels, moves))
+    # Merging whole groups cannot free an artist who joined the wrong one; a last move does.
+    scenes = stage(_move(grouped, ties, total).select("node", "scene"))
+
+    members = network.artists.join(scenes.toDF("artist_id", "node"), "artist_id", "left")
+    members = members.withColumn("node", F.coalesce("node", "artist_id"))
     cohesion = F.expr("sum(if(node = neighbour, weight, 0)) / sum(weight) AS scene_cohesion")
     summary = (
         members.groupBy("node")
         .agg(F.min("artist_id").alias("scene_id"), F.count("*").alias("scene_size"))
-        .join(ties.groupBy("node").agg(cohesion), "node", "left")
+        .join(_contract(ties, scenes).groupBy("node").agg(cohesion), "node", "left")
     )
     return skew_join(members, summary, "node").drop("node")
 
 
-def _group_nodes(ties: DataFrame, moves: int) -> DataFrame:
-    """The ``scene`` of each ``node``."""
-    strengths = ties.groupBy("node").agg(F.sum("weight").alias("strength"))
-    nodes = Staged(strengths, total=F.sum("strength"))
-    total = float(nodes.metrics["total"] or 1)
+def _strengths(ties: DataFrame) -> DataFrame:
+    return ties.groupBy("node").agg(F.sum("weight").alias("strength"))
+
+
+def _group_nodes(
+    nodes: DataFrame, ties: DataFrame, total: float, levels: int, moves: int
+) -> DataFrame:
+    """Add each node's ``scene``, then group the scenes in the same way for the other levels."""
     outward = ties.where("node != neighbour")
-    placed = stage(_follow_leaders(nodes.frame, outward, total))
+    placed = stage(_follow_leaders(nodes, outward, total))
     for step in range(moves):
         placed = stage(_move(placed, outward, total, step))
-    return placed.select("node", "scene")
+    if levels <= 1:
+        return placed
+    between = stage(_contract(ties, placed.select("node", "scene")))
+    merged = _group_nodes(_strengths(between), between, total, levels - 1, moves)
+    renamed = skew_join(placed, merged.selectExpr("node AS scene", "scene AS merged"), "scene")
+    return renamed.selectExpr("node", "strength", "merged AS scene")
 
 
 def _follow_leaders(nodes: DataFrame, ties: DataFrame, total: float) -> DataFrame:
@@ -75,10 +83,10 @@ def _follow_leaders(nodes: DataFrame, ties: DataFrame, total: float) -> DataFram
     return followed.select("node", "strength", scene["node"].alias("scene"))
 
 
-def _move(placed: DataFrame, ties: DataFrame, total: float, step: int) -> DataFrame:
+def _move(placed: DataFrame, ties: DataFrame, total: float, step: int | None = None) -> DataFrame:
     """Let every node move to the neighbouring scene that raises modularity most.
 
-    Moves go only downward in an order that changes with each step, so two nodes never swap.
+    With a ``step``, moves go only downward in an order of that step, so two nodes never swap.
     """
     volumes = placed.groupBy("scene").agg(F.sum("strength").alias("volume"))
     of_neighbour = placed.selectExpr("node AS neighbour", "scene")
@@ -93,7 +101,7 @@ def _move(placed: DataFrame, ties: DataFrame, total: float, step: int) -> DataFr
     appeal = F.when(F.col("scene") == F.col("current"), gain * _LOYALTY).otherwise(gain)
     return (
         skew_join(skew_join(pulls, own, "node"), volumes, "scene")
-        .where(f"xxhash64({step}, scene) <= xxhash64({step}, current)")
+        .where("true" if step is None else f"xxhash64({step}, scene) <= xxhash64({step}, current)")
         .groupBy("node", "strength")
         .agg(F.max(F.struct(appeal, "scene"))["scene"].alias("scene"))
     )

@@ -1,8 +1,6 @@
 """Joins for keys that may be hot and for tables that dwarf the other side."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +23,8 @@ def skew_join(
     """
     key = [on] if isinstance(on, str) else list(on)
     renamed = {name: f"_right_{name}" for name in key}
-    matches = (F.expr(f"`{name}` <=> `{other}`") for name, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, matches), how)
+    matches = " AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items())
+    joined = left.join(right.withColumnsRenamed(renamed), F.expr(matches), how)
     return joined.drop(*renamed.values())
 
 

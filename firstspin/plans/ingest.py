@@ -6,6 +6,7 @@ ingest again completes one that stopped and otherwise adds nothing.
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from firstspin.operators.feed import (
     scan_release_feed,
     scan_release_tracks,
     sightings,
+    stamp_collection_date,
 )
 from firstspin.operators.joins import narrow
 from firstspin.operators.keys import mark_stored, new_rows, union_rows
@@ -58,6 +60,15 @@ class Delta:
         }
 
 
+def collected_on(landing: Tables, run_date: date) -> Tables:
+    """All polls as one poll of ``run_date``, so that missed days end up in a single digest."""
+    return {
+        "release_pages": stamp_collection_date(landing["release_pages"], run_date),
+        "track_pages": landing["track_pages"],
+        "artist_profiles": stamp_collection_date(landing["artist_profiles"], run_date),
+    }
+
+
 def find_delta(landing: Tables, stored: Tables, limit: int | None = None) -> Delta:
     """Work out what the polls add, without writing to the catalog.
 
@@ -114,24 +125,22 @@ def merge_table(offered: DataFrame, catalog: Catalog, name: str) -> DataFrame:
 
 def backfill(landing: Tables, catalog: Catalog, limit: int | None = None) -> DataFrame:
     """Ingest many days in one pass and report, per poll and table, the rows added and in all."""
-    before = catalog.tables()
-    delta = find_delta(landing, before, limit)
-    sizes = row_counts(before)
+    stored = catalog.tables()
+    sizes = row_counts(stored)
+    delta = find_delta(landing, stored, limit)
     delta.append_to(catalog)
 
-    polls = landing["release_pages"].select("collection_date").distinct()
-    names = F.array(*map(F.lit, CATALOG))
-    blanks = polls.select("*", F.explode(names).alias("table_name"), F.lit(0).alias("added"))
-    additions = (
-        rows.frame.selectExpr("added_on AS collection_date", f"'{name}' AS table_name", "1 AS added")
-        for name, rows in delta.tables.items()
+    polls = landing["release_pages"].selectExpr("collection_date AS added_on").distinct()
+    entries = (
+        rows.selectExpr("added_on", f"'{name}' AS table_name", f"{sizes[name]}L AS size", added)
+        for name in CATALOG
+        for rows, added in ((polls, "0 AS added"), (delta.tables[name].frame, "1 AS added"))
     )
     so_far = Window.partitionBy("table_name").orderBy("collection_date")
     return (
-        union_rows(blanks, *additions)
-        .groupBy("collection_date", "table_name")
+        union_rows(*entries)
+        .groupBy(F.col("added_on").alias("collection_date"), "table_name", "size")
         .agg(F.sum("added").alias("rows_added"))
-        .join(sizes, "table_name")
-        .withColumn("rows_after", F.col("row_count") + F.sum("rows_added").over(so_far))
-        .select("collection_date", "table_name", "rows_added", "rows_after")
+        .withColumn("rows_after", F.col("size") + F.sum("rows_added").over(so_far))
+        .drop("size")
     )

@@ -6,3 +6,24 @@ works on copies under ``spark.checkpoint.dir`` and returns what it reads back fr
 Where DuckDB can state a query's result, that SQL follows the function as ``<NAME>_SQL``. It is
 written independently of the Spark code, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def find_queries() -> dict[str, Query]:
+    """The public functions of ``(spark, folder)`` in this package, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        module = importlib.import_module(entry.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == entry.name and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters) == ["spark", "folder"]:
+                found[name] = function
+    return found

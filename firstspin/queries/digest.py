@@ -207,7 +207,7 @@ FROM card_counts
 
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and announce the run date. Returns its ranked cards and which this run ``added``."""
-    catalog = trial_catalog(spark, folder)
+    catalog = trial_catalog(spark, folder, by_date=True)
     run_daily(
         spark,
         RUN_DATE,

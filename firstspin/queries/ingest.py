@@ -12,7 +12,7 @@ from firstspin.plans.ingest import backfill, ingest_batch, merge_table
 from firstspin.plans.refresh import refresh_artists
 from firstspin.queries.responses import PARSED_LINES
 from firstspin.queries.shared_sql import LANDED, OFFERED, for_each_table
-from firstspin.queries.trial import per_table, trial_catalog
+from firstspin.queries.trial import table_report, trial_catalog
 from firstspin.runtime.staging import scratch_folder
 from firstspin.schemas import CATALOG
 from firstspin.sources import catalog as storage
@@ -25,12 +25,12 @@ def ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all landed polls. Per table: rows before, keys offered, rows added and rows after."""
     tables, catalog = read_tables(spark, folder), trial_catalog(spark, folder)
     report = ingest_batch(tables, catalog)
-    return row_counts(catalog.tables()).select(
-        "table_name",
-        per_table(dict(row_counts(tables).collect())).alias("rows_before"),
-        per_table(report.keys_offered).alias("keys_offered"),
-        per_table(report.rows_added).alias("rows_added"),
-        F.col("row_count").alias("rows_after"),
+    return table_report(
+        spark,
+        rows_before=row_counts(tables),
+        keys_offered=report.keys_offered,
+        rows_added=report.rows_added,
+        rows_after=row_counts(catalog.tables()),
     )
 
 
@@ -42,11 +42,8 @@ def ingest_json_files(spark: SparkSession, folder: str) -> DataFrame:
     files, catalog = scratch_folder(spark, "json"), trial_catalog(spark, folder)
     land_lines(read_table(spark, folder, "landed_lines"), files)
     report = raw_lines.ingest_json_files(files, catalog, scratch_folder(spark, "quarantine"))
-    return row_counts(catalog.tables()).select(
-        "table_name",
-        per_table(report.rows_added).alias("rows_added"),
-        F.col("row_count").alias("rows_after"),
-    )
+    after = row_counts(catalog.tables())
+    return table_report(spark, rows_added=report.rows_added, rows_after=after)
 
 
 INGEST_JSON_FILES_SQL = f"""
@@ -59,11 +56,9 @@ def ingest_first_run(spark: SparkSession, folder: str) -> DataFrame:
     """Create a catalog where there is none, fill it from the landed polls and count its rows."""
     catalog = init_catalog(spark, scratch_folder(spark, "catalog"))
     ingest_batch(read_tables(spark, folder), catalog)
-    return (
-        storage.inventory(catalog.tables(), keep_empty=True)
-        .groupBy("table_name")
-        .agg(F.count("id").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
-    )
+    rows = storage.inventory(catalog.tables()).groupBy("table_name")
+    counts = rows.agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
+    return table_report(spark).join(counts, "table_name", "left").fillna(0)
 
 
 INGEST_FIRST_RUN_SQL = f"WITH {OFFERED} " + for_each_table(
@@ -97,7 +92,7 @@ class StoppingCatalog(Catalog):
     """A catalog for recovery drills, which fails on any append after its first few tables."""
 
     def __init__(self, catalog: Catalog, writable_tables: int):
-        super().__init__(catalog.spark, catalog.root)
+        super().__init__(catalog.spark, catalog.root, catalog.layout)
         self._writable = list(CATALOG)[:writable_tables]
 
     def append_rows(self, name: str, rows: DataFrame) -> None:
@@ -109,15 +104,16 @@ class StoppingCatalog(Catalog):
 def ingest_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """A drill: an ingest stops after three tables, a second finishes it, a third adds nothing."""
     landing, catalog = read_tables(spark, folder), trial_catalog(spark, folder)
-    rows, before = [], dict(row_counts(landing).collect())
+    reports, before = [], row_counts(landing)
     for attempt, target in enumerate([StoppingCatalog(catalog, 3), catalog, catalog], start=1):
         with suppress(IngestStopped):
             ingest_batch(landing, target)
-        after = dict(row_counts(catalog.tables()).collect())
-        rows += [(attempt, name, after[name] - before[name], after[name]) for name in CATALOG]
+        after = row_counts(catalog.tables())
+        added = {name: after[name] - before[name] for name in CATALOG}
+        report = table_report(spark, rows_added=added, rows_after=after)
+        reports.append(report.select(F.lit(attempt).alias("attempt"), "*"))
         before = after
-    schema = "attempt INT, table_name STRING, rows_added BIGINT, rows_after BIGINT"
-    return spark.createDataFrame(rows, schema)
+    return keys.union_rows(*reports)
 
 
 INGEST_RESUME_AFTER_STOP_SQL = f"""

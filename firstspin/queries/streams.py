@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstspin.queries.digest import ANNOUNCED
 from firstspin.queries.shared_sql import LANDED, OFFERED
-from firstspin.queries.trial import MAILING, growth, trial_catalog, trial_outbox
+from firstspin.queries.trial import MAILING, table_report, trial_catalog, trial_outbox
 from firstspin.runtime.staging import scratch_folder
+from firstspin.sources.catalog import row_counts
 from firstspin.sources.tables import read_table, read_tables, table_path
 from firstspin.streaming.feed import FeedRouter, ListingWatch, UnseenAlbums
 from firstspin.streaming.ingest import CatalogIngest, DailyRuns
@@ -17,7 +18,9 @@ def stream_ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest release pages as they land. Per table: the rows added in all and the rows after."""
     tables, catalog = read_tables(spark, folder), trial_catalog(spark, folder)
     replay(CatalogIngest(catalog, lookups=folder).start, tables["release_pages"])
-    return growth(tables, catalog)
+    before, after = row_counts(tables), row_counts(catalog.tables())
+    added = {name: after[name] - before[name] for name in after}
+    return table_report(spark, rows_added=added, rows_after=after)
 
 
 STREAM_INGEST_CATALOG_SQL = f"""
@@ -28,7 +31,7 @@ WITH {OFFERED} SELECT table_name, rows_added, rows_before + rows_added AS rows_a
 def stream_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and announce each poll as it arrives. Returns every announced album and single."""
     runs = DailyRuns(
-        trial_catalog(spark, folder),
+        trial_catalog(spark, folder, by_date=True),
         lookups=folder,
         recipients=table_path(folder, "recipients"),
         outbox=trial_outbox(spark),

@@ -3,13 +3,13 @@
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from firstspin.plans.announce import Mailing
 from firstspin.runtime.staging import scratch_folder
-from firstspin.schemas import CATALOG, Tables
-from firstspin.sources.catalog import Catalog, copy_catalog, row_counts
+from firstspin.schemas import CATALOG
+from firstspin.sources.catalog import Catalog, Layout, copy_catalog
 from firstspin.sources.outbox import Outbox
 from firstspin.sources.tables import read_tables
 
@@ -17,26 +17,19 @@ RUN_DATE = date(2024, 1, 3)
 MAILING = Mailing(sender="digest@example.com")
 
 
-def trial_catalog(spark: SparkSession, folder: str, names: Iterable[str] = CATALOG) -> Catalog:
-    """A writable copy of the folder's catalog tables."""
-    return copy_catalog(spark, read_tables(spark, folder), scratch_folder(spark, "catalog"), names)
+def trial_catalog(
+    spark: SparkSession, folder: str, names: Iterable[str] = CATALOG, by_date: bool = False
+) -> Catalog:
+    """A writable copy of the folder's catalog. Only one that is announced from needs dates."""
+    root = scratch_folder(spark, "catalog")
+    return copy_catalog(spark, read_tables(spark, folder), root, Layout(by_date), names)
 
 
 def trial_outbox(spark: SparkSession) -> Outbox:
     return Outbox(spark, scratch_folder(spark, "outbox"))
 
 
-def per_table(counts: Mapping[str, int]) -> Column:
-    """The count that belongs to a row's ``table_name``."""
-    entries = (F.lit(value) for entry in counts.items() for value in entry)
-    return F.create_map(*entries)[F.col("table_name")].cast("bigint")
-
-
-def growth(before: Tables, catalog: Catalog) -> DataFrame:
-    """Per table, the rows that the catalog has now and how many more than ``before``."""
-    earlier = row_counts(before).withColumnRenamed("row_count", "rows_before")
-    return (
-        row_counts(catalog.tables())
-        .join(earlier, "table_name")
-        .selectExpr("table_name", "row_count - rows_before AS rows_added", "row_count AS rows_after")
-    )
+def table_report(spark: SparkSession, **columns: Mapping[str, int]) -> DataFrame:
+    """Counts by catalog table, as one row per ``table_name``."""
+    values = {column: [counts[name] for name in CATALOG] for column, counts in columns.items()}
+    return spark.createDataFrame(pa.table({"table_name": list(CATALOG), **values}))

@@ -1,4 +1,6 @@
-"""Folder checks through Hadoop's file system API, so any URI that Spark reads will do."""
+"""Folders and small files through Hadoop's API, so that any URI that Spark reads will do."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +20,23 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = locate(spark, pattern)
     return sorted(entry.getPath().toString() for entry in system.globStatus(location) or ())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. It is an error if the file exists."""
+    system, location = locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())

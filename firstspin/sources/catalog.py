@@ -1,69 +1,128 @@
 """The catalog: seven insert-only Parquet tables under one folder.
 
-Albums and singles are partitioned by the day of their collection, so announcing a date reads no
-other date's items. Parquet enforces no keys: run one writer at a time.
+Parquet enforces no keys, so run one writer at a time.
 """
 
+import hashlib
+import json
 from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firstspin.operators.keys import union_rows
 from firstspin.runtime import files
 from firstspin.runtime.concurrency import map_together
 from firstspin.schemas import CATALOG, Tables
-from firstspin.sources.tables import LazyTables, empty_frame
+from firstspin.sources.tables import LazyTables, empty_frame, table_path
+
+_LAYOUT_FILE = "_layout.json"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How the files of a catalog are arranged. It is fixed when the catalog is created.
+
+    ``by_date`` partitions albums and singles by the day of their collection, so that announcing a
+    date reads no other date's items. ``buckets`` hashes every table by its key, so that an ingest
+    of any size finds its new rows without shuffling the stored ones.
+    """
+
+    by_date: bool = True
+    buckets: int | None = None
 
 
 class Catalog:
-    """Reads and appends to the tables under ``root``. ``init_catalog`` also creates them."""
+    """Reads and appends to the tables under ``root``. Open one with ``init_catalog``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = spark
         self.root = root
+        self.layout = layout
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return table_path(self.root, name)
 
     def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later appends do not show in the returned frame."""
         schema = CATALOG[name].schema
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        if self.layout.buckets:
+            stored = self.spark.table(self._bucketed_table(name))
+        else:
+            stored = self.spark.read.schema(schema).parquet(self.path(name))
+        return stored.select(*schema.names) if self._partitions(name) else stored
 
     def tables(self) -> Tables:
-        """All tables, each as it is when it is first used."""
+        """All tables. Each lists its files on first use, so ask again after an append."""
         return LazyTables(CATALOG, self.read)
 
     def append_rows(self, name: str, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be new. Stored rows are never touched."""
-        table = CATALOG[name]
+        table, partitions = CATALOG[name], self._partitions(name)
         typed = rows.to(table.schema)
-        if table.partition_by:
+        if self.layout.buckets:
+            target = self._bucketed_table(name)
+            by_bucket = typed.repartition(self.layout.buckets, *table.key)
+            by_bucket.select(*self.spark.table(target).columns).write.insertInto(target)
+            return
+        if partitions:
             # Gathers a small date into one file and splits a large one over many tasks.
-            typed = typed.hint("rebalance", *table.partition_by)
-        typed.write.partitionBy(*table.partition_by).mode("append").parquet(self.path(name))
+            typed = typed.hint("rebalance", *partitions)
+        typed.write.partitionBy(*partitions).mode("append").parquet(self.path(name))
 
     def load(self, source: Tables, names: Iterable[str] = CATALOG) -> None:
         """Fill empty tables with the rows of another catalog."""
         map_together(self.spark, lambda name: self.append_rows(name, source[name]), names)
 
+    def _partitions(self, name: str) -> tuple[str, ...]:
+        return CATALOG[name].partition_by if self.layout.by_date else ()
+
+    def _bucketed_table(self, name: str) -> str:
+        """Register the files as an external table, since only a table can declare buckets."""
+        table, partitions = CATALOG[name], self._partitions(name)
+        location = files.qualified(self.spark, self.path(name))
+        registered = f"firstspin_{name}_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
+        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {registered} ({table.schema.toDDL()}) USING parquet "
+            + (f"PARTITIONED BY ({', '.join(partitions)}) " if partitions else "")
+            + f"CLUSTERED BY ({', '.join(table.key)}) INTO {self.layout.buckets} BUCKETS "
+            + f"LOCATION '{quoted}'"
+        )
+        if partitions and files.exists(self.spark, location):
+            self.spark.catalog.recoverPartitions(registered)
+        self.spark.catalog.refreshTable(registered)
+        return registered
+
 
-def init_catalog(spark: SparkSession, root: str) -> Catalog:
-    """Open the catalog in ``root``, first creating any table that is absent, empty."""
-    catalog = Catalog(spark, root)
+def _open(spark: SparkSession, root: str, layout: Layout) -> Catalog:
+    record = f"{root}/{_LAYOUT_FILE}"
+    if not files.exists(spark, record):
+        files.write_text(spark, record, json.dumps(asdict(layout)))
+    return Catalog(spark, root, Layout(**json.loads(files.read_text(spark, record))))
+
+
+def init_catalog(spark: SparkSession, root: str, layout: Layout = Layout()) -> Catalog:
+    """Open the catalog in ``root``, first creating any table that is absent, empty.
+
+    ``layout`` applies only to a new catalog; an existing one keeps its own.
+    """
+    catalog = _open(spark, root, layout)
     absent = [name for name in CATALOG if not files.exists(spark, catalog.path(name))]
     catalog.load({name: empty_frame(spark, CATALOG[name].schema) for name in absent}, absent)
     return catalog
 
 
 def copy_catalog(
-    spark: SparkSession, source: Tables, root: str, names: Iterable[str] = CATALOG
+    spark: SparkSession,
+    source: Tables,
+    root: str,
+    layout: Layout = Layout(),
+    names: Iterable[str] = CATALOG,
 ) -> Catalog:
-    """A new catalog in ``root`` that holds the rows of ``source``."""
+    """A new catalog in ``root`` with the rows of ``source``. This is also how a layout changes."""
     if files.exists(spark, root):
         raise FileExistsError(f"{root} exists already; copying into it would repeat keys")
-    catalog = Catalog(spark, root)
+    catalog = _open(spark, root, layout)
     catalog.load(source, names)
     return catalog
 
@@ -73,29 +132,20 @@ def scan_stored_keys(tables: Tables, name: str) -> DataFrame:
     return tables[name].select(*CATALOG[name].key)
 
 
-def inventory(tables: Tables, keep_empty: bool = False) -> DataFrame:
-    """Every stored row as ``table_name``, its first ``id`` and the date it was ``collected``.
-
-    With ``keep_empty``, each table also gets a row without an id, so that none is ever absent.
-    """
-    parts = [
+def inventory(tables: Tables) -> DataFrame:
+    """Every stored row as ``table_name``, its first ``id`` and the date it was ``collected``."""
+    parts = (
         tables[name].selectExpr(
             f"'{name}' AS table_name",
             f"{table.key[0]} AS id",
             f"CAST({next(iter(table.partition_by), 'NULL')} AS DATE) AS collected",
         )
         for name, table in CATALOG.items()
-    ]
-    if keep_empty:
-        names = F.explode(F.lit(list(CATALOG))).alias("table_name")
-        parts.append(parts[0].sparkSession.range(1).select(names).to(parts[0].schema))
+    )
     return union_rows(*parts)
 
 
-def row_counts(tables: Tables) -> DataFrame:
-    """``table_name`` and ``row_count`` of the seven tables, empty ones included."""
-    counts = (
-        tables[name].selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-        for name in CATALOG
-    )
-    return union_rows(*counts)
+def row_counts(tables: Tables) -> dict[str, int]:
+    """The number of rows in each of the seven tables."""
+    counted = dict(inventory(tables).groupBy("table_name").count().collect())
+    return {name: counted.get(name, 0) for name in CATALOG}

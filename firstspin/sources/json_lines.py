@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firstspin.functions.dates import utc_zoneless
 from firstspin.functions.text import joined
 
+_KIND_FOLDER = r".*/kind=([^/]*)/"
 _OPENING = r"\A([ \t]*\{)"
 _NEXT_FIELD = r'(?=[ \t]*")'
 _STAMPED = _OPENING + r'"landed_at":"([0-9 T:.-]+)",' + _NEXT_FIELD
@@ -34,12 +35,12 @@ def land_lines(lines: DataFrame, folder: str) -> None:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file``, ``kind``, ``body`` and ``landed_at`` of every line in the folder."""
-    raw = spark.read.schema("value STRING, kind STRING").text(folder)
+    raw = spark.read.text(folder, recursiveFileLookup=True)
     stamp = F.regexp_extract("value", _STAMPED, 2).try_cast("timestamp_ntz")
     modified = utc_zoneless(F.col("_metadata.file_modification_time"))
     return raw.select(
         F.col("_metadata.file_path").alias("file"),
-        "kind",
+        F.regexp_extract("_metadata.file_path", _KIND_FOLDER, 1).alias("kind"),
         F.regexp_replace("value", _STAMPED, "$1").alias("body"),
         F.coalesce(stamp, modified).alias("landed_at"),
     )

@@ -1,27 +1,19 @@
 """Compare query results with their SQL forms in DuckDB."""
 
-import importlib
-import pkgutil
+import inspect
 from collections import Counter
 from pathlib import Path
 
 import duckdb
 import pytest
 
-import firstspin.queries
+from firstspin.queries import Query
 from firstspin.sources.tables import SCHEMAS, table_path
 
 
-def queries_with_sql() -> dict:
-    """Every query function that has a ``<NAME>_SQL`` constant beside it, with that SQL."""
-    found = {}
-    for entry in pkgutil.iter_modules(firstspin.queries.__path__, "firstspin.queries."):
-        members = vars(importlib.import_module(entry.name))
-        for constant, sql in members.items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                found[name] = (members[name], sql)
-    return found
+def sql_form(query: Query) -> str | None:
+    """The ``<NAME>_SQL`` constant beside a query, if it has one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
 
 def run_sql(sql: str, folder: str):
