@@ -17,7 +17,7 @@ def _items_with_genres(tables: Tables) -> DataFrame:
     """One row per album or single with a stored artist, with the distinct genres of its card."""
     return (
         skew_join(item_credits(tables), tables["artist_genre"], "artist_id", "left")
-        .groupBy(week_of("run_date").alias("week"), *ITEM_KEY)
+        .groupBy(*ITEM_KEY, week_of("run_date").alias("week"))
         .agg(
             F.any_value("name").alias("name"),
             F.max("popularity").alias("popularity"),

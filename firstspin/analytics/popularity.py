@@ -1,7 +1,7 @@
 """Popularity over time, from the repeated lookups of each artist.
 
-Lookups are first reduced to one row per artist and day, so no window here spans more rows than
-there are poll dates, however often an artist is looked up.
+Lookups are reduced to each day's distinct values before an artist's rows are brought together. So
+the calendar and the scale of 0 to 100 bound every window, however often an artist is looked up.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -13,9 +13,14 @@ from firstspin.schemas import Tables
 
 
 def _daily_popularity(lookups: DataFrame) -> DataFrame:
-    valid = lookups.where(has_valid_popularity())
-    days = valid.groupBy("artist_id", "collection_date")
-    return days.agg(first_landed_popularity().alias("popularity"))
+    return (
+        lookups.where(has_valid_popularity())
+        .groupBy("artist_id", "collection_date", "popularity")
+        .agg(F.min("landed_at").alias("landed_at"))
+        .repartition("artist_id")
+        .groupBy("artist_id", "collection_date")
+        .agg(first_landed_popularity().alias("popularity"))
+    )
 
 
 def _by_artist() -> WindowSpec:

@@ -6,6 +6,7 @@ document can be checked against its declared schema before it is cast.
 """
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -35,7 +36,7 @@ def parse_object(text: Column) -> Column:
     )
 
 
-def _with(value: Column, use) -> Column:
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
 
@@ -51,23 +52,25 @@ def is_missing(value: Column) -> Column:
 
 
 def conforms(value: Column, declared: T.DataType) -> Column:
-    """Whether a variant, and every declared field inside it, is missing or of its declared type."""
-    return is_missing(value) | _has_type(value, declared)
-
-
-def _has_type(value: Column, declared: T.DataType) -> Column:
+    """Whether a variant, and every declared field in it, is missing or of its declared type."""
     match declared:
-        case T.StructType():
-            is_object = value.try_cast("struct<any: variant>").isNotNull()
-            members = (conforms(field(value, part.name), part.dataType) for part in declared)
-            return reduce(operator.and_, members, is_object)
-        case T.ArrayType(elementType=element_type):
-            elements = value.try_cast("array<variant>")
-            return F.forall(elements, lambda item: conforms(item, element_type)).eqNullSafe(True)
         case T.StringType():
-            return F.schema_of_variant(value) == "STRING"
-        case T.DateType():
-            return _has_type(value, T.StringType()) & iso_day(value.try_cast("string")).isNotNull()
+            return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
         case T.IntegerType() | T.LongType():
-            return (F.schema_of_variant(value) == "BIGINT") & value.try_cast(declared).isNotNull()
-    raise TypeError(f"{declared.simpleString()} cannot be declared for a JSON field")
+            fits = (F.schema_of_variant(value) == "BIGINT") & value.try_cast(declared).isNotNull()
+        case T.DateType():
+            fits = iso_day(value.try_cast("string")).isNotNull()
+        case T.ArrayType(elementType=element_type):
+            elements = value.try_cast("array<variant>")
+            fits = F.forall(elements, lambda element: conforms(element, element_type))
+        case T.StructType():
+            untyped = T.StructType([T.StructField(name, T.VariantType()) for name in declared.names])
+            fits = _with(value.try_cast(untyped), lambda members: _all_conform(members, declared))
+        case _:
+            raise TypeError(f"{declared.simpleString()} cannot be declared for a JSON field")
+    return fits.eqNullSafe(True) | is_missing(value)
+
+
+def _all_conform(members: Column, declared: T.StructType) -> Column:
+    checks = (conforms(members[member.name], member.dataType) for member in declared)
+    return reduce(operator.and_, checks, members.isNotNull())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firstspin.graph.network import Network
 from firstspin.operators.feed import scan_release_tracks
 from firstspin.operators.joins import skew_join
-from firstspin.runtime.staging import Staged, stage
+from firstspin.runtime.staging import Progress, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,15 +16,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     graph is contracted (Boegeholz et al., ICDE 2020). The edge list shrinks geometrically, so even
     a long chain takes a logarithmic number of steps. The label is some node of the component.
     """
-    remaining = edges.toDF("a", "b")
-    merges = []
-    contracted = None
-    while contracted is None or contracted.row_count:
+    remaining, merges, progress = edges.toDF("a", "b"), [], Progress()
+    while True:
         merges.append(stage(_merge_targets(remaining, seed=len(merges))))
-        superseded, contracted = contracted, Staged(_contract(remaining, merges[-1]))
+        contracted = progress.save(_contract(remaining, merges[-1]))
+        if not contracted.row_count:
+            break
         remaining = contracted.frame
-        if superseded:
-            superseded.discard()
 
     labels = merges.pop()
     for merge in reversed(merges):
@@ -34,22 +32,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node's first neighbour or itself, followed two steps further to speed up chains."""
+    """Where each node gets by following first neighbours for three steps.
 
-    def ranked(end: str) -> str:
-        return f"struct(xxhash64({seed}, {end}) AS place, {end} AS node)"
-
-    first = f"least({ranked('a')}, {ranked('b')}) AS first"
-    parents = (
-        edges.selectExpr("explode(array(a, b)) AS node", first)
-        .groupBy("node")
-        .agg(F.expr("min(first).node AS component"))
-    )
-    targets = parents
+    Such a walk ends in two nodes that point at each other, so the earlier of its last two is taken.
+    """
+    first = F.expr(f"min(struct(xxhash64({seed}, other) AS place, other AS node)) AS next")
+    pointers = edges.selectExpr("stack(2, a, b, b, a) AS (at, other)").groupBy("at").agg(first)
+    walks = pointers.withColumnRenamed("at", "node")
     for _ in range(2):
-        followed = skew_join(targets, parents.toDF("component", "next"), "component")
-        targets = followed.selectExpr("node", "next AS component")
-    return targets
+        walks = skew_join(walks.selectExpr("node", "next AS last", "next.node AS at"), pointers, "at")
+    return walks.selectExpr("node", "least(last, next).node AS component")
 
 
 def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.graph.network import Network
-from firstspin.runtime.staging import Staged
+from firstspin.runtime.staging import Progress, Staged
 
 # Iterations that run as one plan, and so share one shuffle of the edges.
 _ITERATIONS_PER_PLAN = 5
@@ -18,20 +18,26 @@ def artist_influence(network: Network, iterations: int = 20, damping: float = 0.
     """
     artists = max(network.artists.count(), 1)
     lone_score = 1 / artists
-    saved = Staged(network.degrees().withColumn("influence", F.lit(lone_score)))
-    lone_artists = artists - saved.row_count
+    connected = Staged(network.degrees().withColumn("number", F.monotonically_increasing_id()))
+    lone_artists = artists - connected.row_count
+    # Numbers are several times cheaper to shuffle and compare than the ids.
+    names = connected.frame.select("artist_id", "number")
+    numbered = network.renamed(names)
     # With troupes an iteration reads its input several times, so plans cannot be chained.
     per_plan = 1 if network.troupes else _ITERATIONS_PER_PLAN
 
-    scores = saved.frame
+    scores = connected.frame.select(
+        F.col("number").alias("artist_id"), "neighbours", F.lit(lone_score).alias("influence")
+    )
+    progress = Progress()
     for done in range(1, iterations + 1):
         lone_score = (1 - damping + damping * lone_artists * lone_score) / artists
         shares = scores.selectExpr("artist_id", "influence / neighbours AS share")
         influence = (lone_score + damping * F.col("share")).alias("influence")
-        scores = network.sum_over_neighbours(shares).select("artist_id", "neighbours", influence)
+        scores = numbered.sum_over_neighbours(shares).select("artist_id", "neighbours", influence)
         if done % per_plan == 0:
-            superseded, saved = saved, Staged(scores)
-            scores = saved.frame
-            superseded.discard()
-    everyone = network.artists.join(scores, "artist_id", "left")
+            scores = progress.save(scores).frame
+
+    named = scores.withColumnRenamed("artist_id", "number").join(names, "number").drop("number")
+    everyone = network.artists.join(named, "artist_id", "left")
     return everyone.fillna({"neighbours": 0, "influence": lone_score})

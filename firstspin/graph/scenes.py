@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from firstspin.graph.network import Network
 from firstspin.operators.joins import skew_join
 from firstspin.operators.keys import union_rows
-from firstspin.runtime.staging import Staged, stage
+from firstspin.runtime.staging import Progress, Staged, stage
 
 # A tie is close if chance explains at most this share of it.
 _CHANCE_SHARE = 0.3
@@ -55,10 +55,10 @@ def _group_nodes(
     nodes: DataFrame, ties: DataFrame, total: float, levels: int, moves: int
 ) -> DataFrame:
     """Add each node's ``scene``, then group the scenes in the same way for the other levels."""
-    outward = ties.where("node != neighbour")
-    placed = stage(_follow_leaders(nodes, outward, total))
+    outward, progress = ties.where("node != neighbour"), Progress()
+    placed = progress.save(_follow_leaders(nodes, outward, total)).frame
     for step in range(moves):
-        placed = stage(_move(placed, outward, total, step))
+        placed = progress.save(_move(placed, outward, total, step)).frame
     if levels <= 1:
         return placed
     between = stage(_contract(ties, placed.select("node", "scene")))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.operators.joins import skew_join
-from firstspin.runtime.staging import Staged, stage
+from firstspin.runtime.staging import Progress, Staged, stage
 
 
 def cluster_artists(
@@ -23,11 +23,13 @@ def cluster_artists(
     coordinates = stage(skew_join(artist_genre, counts, "artist_id"))
     sizes = F.array(*(F.count_if(F.col("nearest") == index) for index in range(clusters)))
 
-    assigned = Staged(_seed(coordinates, clusters), sizes=sizes)
+    progress = Progress()
+    assigned = progress.save(_seed(coordinates, clusters), sizes=sizes)
     for _ in range(max_iterations):
         members = assigned.frame.selectExpr("artist_id", "nearest AS cluster")
         measured = _measure(skew_join(coordinates, members, "artist_id"), assigned.metrics["sizes"])
-        assigned = Staged(measured, sizes=sizes, restless=F.expr("count_if(nearest != cluster)"))
+        restless = F.count_if(F.col("nearest") != F.col("cluster"))
+        assigned = progress.save(measured, sizes=sizes, restless=restless)
         if assigned.metrics["restless"] <= tolerance * assigned.row_count:
             break
     return assigned.frame.drop("nearest")

@@ -22,7 +22,8 @@ from firstspin.schemas import Tables
 
 RunDates = date | Collection[date] | None
 
-ITEM_KEY = ["kind", "item_id"]
+# The id leads because Spark sorts fastest when the first key column tells rows apart.
+ITEM_KEY = ["item_id", "kind"]
 
 
 def _is_on(column: str, run_dates: RunDates) -> Column:
@@ -160,12 +161,13 @@ def card_index(tables: Tables, run_dates: RunDates = None) -> DataFrame:
     """One narrow row per item that can be announced, with its most popular artist."""
     return (
         item_credits(tables, run_dates)
-        .groupBy("run_date", *ITEM_KEY)
+        .groupBy(*ITEM_KEY, "run_date")
         .agg(
             F.min(credit_order())["artist_id"].alias("top_artist_id"),
             F.max("popularity").alias("popularity"),
             F.count("*").alias("artist_count"),
         )
+        .select("run_date", "kind", "item_id", "top_artist_id", "popularity", "artist_count")
     )
 
 

@@ -60,11 +60,14 @@ def scan_release_tracks(pages: DataFrame, fields: Sequence[str] | None = None) -
 
 def scan_artist_profiles(lookups: DataFrame) -> DataFrame:
     """One profile per artist and day: its lookups, first popularity and all genres, ascending."""
+    answers = lookups.groupBy("artist_id", "collection_date", "popularity", "genres").agg(
+        F.count("*").alias("copies"), F.min("landed_at").alias("landed_at")
+    )
     return (
-        lookups.select("*", F.posexplode_outer("genres").alias("genre_pos", "genre"))
+        answers.select("*", F.posexplode_outer("genres").alias("genre_pos", "genre"))
         .groupBy("artist_id", "collection_date")
         .agg(
-            F.expr("count_if(coalesce(genre_pos, 0) = 0)").alias("lookups"),
+            F.expr("sum(if(genre_pos > 0, 0, copies)) AS lookups"),
             first_landed_popularity().alias("popularity"),
             F.sort_array(F.collect_set("genre")).alias("genres"),
         )

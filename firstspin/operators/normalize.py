@@ -170,8 +170,10 @@ def enrich_artists(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def enriched_credits(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per day, release, source and artist, with the artist's profile of that day."""
-    credits = mentions.groupBy("collection_date", "release_id", "source", "artist_id")
-    return enrich_artists(credits.agg(F.min("name").alias("name")), profiles)
+    credits = mentions.groupBy("release_id", "source", *_ARTIST_DAY)
+    return enrich_artists(credits.agg(F.min("name").alias("name")), profiles).select(
+        "collection_date", "release_id", "source", "artist_id", "name", "popularity", "genres"
+    )
 
 
 def credited_artists(mentions: DataFrame, profiles: DataFrame) -> DataFrame:

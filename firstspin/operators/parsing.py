@@ -38,7 +38,7 @@ def _is_sound(response: Response) -> Column:
 
 def _with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column through a generator, so that later filters cannot inline copies of it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def _reason(responses: Sequence[Response]) -> Column:

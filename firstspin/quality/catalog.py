@@ -46,7 +46,8 @@ def unannounced_items(tables: Tables) -> DataFrame:
         .join(links, ITEM_KEY, "left")
         .where("has_artist IS NULL")
         .selectExpr(
-            *ITEM_KEY,
+            "kind",
+            "item_id",
             "name",
             "run_date AS collection_date",
             "coalesce(links, 0) AS links",

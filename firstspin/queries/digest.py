@@ -220,7 +220,7 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     index = credits.card_index(catalog.tables(), RUN_DATE).drop("top_artist_id", "artist_count")
     earlier = credits.dated_items(read_tables(spark, folder), RUN_DATE)
     return mark_stored(credits.rank_releases(index), earlier, ITEM_KEY).selectExpr(
-        *ITEM_KEY, "popularity", "rank", "NOT is_stored AS added"
+        "kind", "item_id", "popularity", "rank", "NOT is_stored AS added"
     )
 
 

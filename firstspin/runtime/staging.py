@@ -70,6 +70,20 @@ class Staged:
         system.delete(location, True)
 
 
+class Progress:
+    """The state of a loop in which each iteration needs only the one before."""
+
+    def __init__(self):
+        self._latest: Staged | None = None
+
+    def save(self, rows: DataFrame, **metrics: Column) -> Staged:
+        """Stage the new state and discard the previous one."""
+        superseded, self._latest = self._latest, Staged(rows, **metrics)
+        if superseded:
+            superseded.discard()
+        return self._latest
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, so that they can be read many times."""
     return Staged(rows).frame
