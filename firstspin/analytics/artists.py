@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstspin.operators.joins import skew_join
+from firstspin.operators.joins import skew_join, tiled_join
 from firstspin.operators.keys import new_rows
 from firstspin.operators.pairs import co_occurrences
 from firstspin.runtime.staging import stage
@@ -37,7 +37,7 @@ def artist_discography(tables: Tables) -> DataFrame:
     )
     credit = ["album_id", "artist_id"]
     links = skew_join(tables["album_track"], albums, "album_id", "left_semi")
-    appearances = links.join(credits, "track_id").select(*credit).distinct()
+    appearances = tiled_join(credits, links, ["track_id"]).select(*credit).distinct()
     as_guest = (
         new_rows(appearances, tables["album_artist"], credit)
         .groupBy("artist_id")

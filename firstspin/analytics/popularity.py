@@ -60,10 +60,9 @@ def popularity_movers(tables: Tables, limit: int = 10) -> DataFrame:
         .where("gain > 0")
     )
     order = [F.desc("gain"), F.desc("popularity"), "artist_id"]
-    return (
-        top_per_group(rises, ["collection_date"], order, limit)
-        .join(tables["artists"].select("artist_id", "name"), "artist_id", "left")
-        .select("collection_date", "rank", "artist_id", "name", "popularity", "previous_date", "gain")
+    leaders = top_per_group(rises, ["collection_date"], order, limit)
+    return leaders.join(tables["artists"].select("artist_id", "name"), "artist_id", "left").select(
+        "collection_date", "rank", "artist_id", "name", "popularity", "previous_date", "gain"
     )
 
 

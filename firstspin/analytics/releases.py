@@ -24,7 +24,8 @@ def release_lag(tables: Tables) -> DataFrame:
     return (
         dated_items(tables)
         .withColumn("lag", F.datediff("run_date", period_start(text)))
-        .groupBy("kind", week_of("run_date").alias("week"), precision.alias("date_precision"), "lag")
+        .withColumns({"week": week_of("run_date"), "date_precision": precision})
+        .groupBy("kind", "week", "date_precision", "lag")
         .agg(F.count("*").alias("items"))
         .groupBy("kind", "week", "date_precision")
         .agg(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firstspin.functions.dates import iso_day
+from firstspin.schemas import record
 
 
 def is_blank(text: Column) -> Column:
@@ -64,7 +65,7 @@ def conforms(value: Column, declared: T.DataType) -> Column:
             elements = value.try_cast("array<variant>")
             fits = F.forall(elements, lambda element: conforms(element, element_type))
         case T.StructType():
-            untyped = T.StructType([T.StructField(name, T.VariantType()) for name in declared.names])
+            untyped = record(**dict.fromkeys(declared.names, T.VariantType()))
             fits = _with(value.try_cast(untyped), lambda members: _all_conform(members, declared))
         case _:
             raise TypeError(f"{declared.simpleString()} cannot be declared for a JSON field")

@@ -40,7 +40,8 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     pointers = edges.selectExpr("stack(2, a, b, b, a) AS (at, other)").groupBy("at").agg(first)
     walks = pointers.withColumnRenamed("at", "node")
     for _ in range(2):
-        walks = skew_join(walks.selectExpr("node", "next AS last", "next.node AS at"), pointers, "at")
+        arrived = walks.selectExpr("node", "next AS last", "next.node AS at")
+        walks = skew_join(arrived, pointers, "at")
     return walks.selectExpr("node", "least(last, next).node AS component")
 
 

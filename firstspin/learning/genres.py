@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from firstspin.graph.network import Network
 from firstspin.learning.holdout import TRAIN, artist_split
-from firstspin.operators.joins import skew_join
 from firstspin.operators.keys import union_rows
 from firstspin.operators.ranking import top_per_group
 from firstspin.runtime.staging import stage

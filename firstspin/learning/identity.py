@@ -41,7 +41,7 @@ def resolve_identities(tables: Tables, network: Network, min_overlap: float = 0.
     common with the id that it was matched to.
     """
     artists = Staged(_with_name_groups(tables))
-    ambiguous = artists.frame.where("similar_names > 0").select("artist_id", "name_group", "credits")
+    ambiguous = artists.frame.where("similar_names > 0").drop("name", "similar_names")
     traits = stage(_traits(ambiguous, tables["artist_genre"], network, artists.row_count))
     alike = stage(_overlaps(traits).where(F.col("overlap") >= min_overlap))
     matches = stage(
@@ -61,8 +61,10 @@ def resolve_identities(tables: Tables, network: Network, min_overlap: float = 0.
         .when(F.col("similar_names") > 0, "namesake")
         .otherwise("unique")
     )
-    return skew_join(labelled, acts, "component").select(
-        "artist_id", "name", "similar_names", "act_id", "act_size", verdict.alias("verdict"), "overlap"
+    return (
+        skew_join(labelled, acts, "component")
+        .withColumn("verdict", verdict)
+        .select("artist_id", "name", "similar_names", "act_id", "act_size", "verdict", "overlap")
     )
 
 
@@ -79,39 +81,39 @@ def _folded(name: str) -> Column:
 
 
 def _with_name_groups(tables: Tables) -> DataFrame:
-    """All artists with their ``credits``, their ``name_group`` and its other ids' number.
+    """All artists with their ``credits``, their ``name_group`` and how many others are in it."""
+    named = stage(tables["artists"].select("artist_id", "name", _folded("name").alias("spelling")))
+    corrected = skew_join(named, _corrections(named.select("spelling")), "spelling", "left")
+    grouped = stage(
+        corrected.selectExpr("artist_id", "name", "coalesce(correction, spelling) AS name_group")
+    )
+    sizes = (
+        grouped.dropna(subset="name_group")
+        .groupBy("name_group")
+        .agg(F.expr("count(*) - 1 AS similar_names"))
+    )
+    credits = tables["track_artist"].groupBy("artist_id").agg(F.count("*").alias("credits"))
+    sized = skew_join(grouped, sizes, "name_group", "left")
+    return sized.join(credits, "artist_id", "left").fillna(0)
+
+
+def _corrections(spellings: DataFrame) -> DataFrame:
+    """The smallest spelling that is at most one typo from each, found without comparing pairs.
 
     Two spellings are one typo apart if deleting at most a character from each makes them equal.
-    A spelling's group is the smallest of those, which takes no comparison of pairs.
     """
-    named = stage(tables["artists"].select("artist_id", "name", _folded("name").alias("spelling")))
     deletions = F.expr(
         "transform(sequence(1, length(spelling) + 1), i -> xxhash64(overlay(spelling, '', i, 1)))"
     )
-    variants = (
-        named.select("spelling")
-        .where(F.length("spelling").between(*_TYPO_LENGTHS))
+    variants = stage(
+        spellings.where(F.length("spelling").between(*_TYPO_LENGTHS))
         .distinct()
-        .withColumn("variant", F.explode(deletions))
-    )
-    shared = (
-        variants.groupBy("variant")
-        .agg(F.min("spelling").alias("smallest"), F.max("spelling").alias("largest"))
-        .where("smallest != largest")
-    )
-    regrouped = variants.join(shared, "variant").groupBy("spelling").agg(F.min("smallest").alias("to"))
-    grouped = stage(
-        skew_join(named, regrouped, "spelling", "left").selectExpr(
-            "artist_id", "name", "coalesce(`to`, spelling) AS name_group"
-        )
-    )
-    others = grouped.dropna(subset="name_group").groupBy("name_group")
-    credits = tables["track_artist"].groupBy("artist_id").agg(F.count("*").alias("credits"))
-    return (
-        skew_join(grouped, others.agg(F.expr("count(*) - 1 AS similar_names")), "name_group", "left")
-        .join(credits, "artist_id", "left")
-        .fillna(0)
+        .withColumn("variant", F.explode(F.array_distinct(deletions)))
     )
+    shared = variants.join(variants.groupBy("variant").count().where("count > 1"), "variant")
+    smallest = shared.groupBy("variant").agg(F.min("spelling").alias("correction"))
+    matched = shared.join(smallest, "variant").groupBy("spelling")
+    return matched.agg(F.min("correction").alias("correction"))
 
 
 def _traits(artists: DataFrame, artist_genre: DataFrame, network: Network, total: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.runtime.staging import Staged
@@ -10,6 +10,11 @@ from firstspin.runtime.staging import Staged
 # At eight bytes a hash, ``narrow`` never broadcasts more than 16 MB of keys.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# ``tiled_join`` salts this many of the hottest keys, so any other holds under 0.01% of the rows.
+# The limit also tells the planner that their list is small enough to broadcast.
+_MAX_HOT_KEYS = 10_000
+_MAX_TILES = 4096
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -33,14 +38,26 @@ def tiled_join(
 ) -> DataFrame:
     """An inner join for keys that may repeat often on both sides.
 
-    Such a key's output dwarfs its input, which is all that adaptive execution sees. The key's right
-    rows are therefore salted into tiles, and each of its left rows is sent to every tile.
+    Such a key's output dwarfs its input, which is all that adaptive execution sees. A hot key's
+    right rows are therefore salted into tiles, and each of its left rows goes to every tile. All
+    other keys are joined as they are.
     """
-    tiles = right.groupBy(*on).agg(F.ceil(F.count("*") / tile_size).alias("_tiles"))
-    salt = F.pmod(F.xxhash64(*right.columns), "_tiles")
-    salted = skew_join(right, tiles, on).withColumn("_tile", salt)
-    copied = skew_join(left, tiles, on).withColumn("_tile", F.expr("explode(sequence(0, _tiles - 1))"))
-    return copied.join(salted, [*on, "_tiles", "_tile"]).drop("_tiles", "_tile")
+    hot = (
+        right.groupBy(F.xxhash64(*on).alias("_hash"))
+        .agg(F.least(F.ceil(F.count("*") / tile_size), F.lit(_MAX_TILES)).alias("_tiles"))
+        .where("_tiles > 1")
+        .orderBy(F.desc("_tiles"), "_hash")
+        .limit(_MAX_HOT_KEYS)
+    )
+    tiles = F.coalesce("_tiles", F.lit(1))
+
+    def with_tile(rows: DataFrame, tile: Column) -> DataFrame:
+        sized = rows.join(hot, F.xxhash64(*on) == F.col("_hash"), "left")
+        return sized.select(*rows.columns, tile.alias("_tile"))
+
+    salted = with_tile(right, F.pmod(F.xxhash64(*right.columns), tiles))
+    copied = with_tile(left, F.explode(F.sequence(F.lit(0), tiles - 1)))
+    return copied.join(salted, [*on, "_tile"]).drop("_tile")
 
 
 def narrow(table: DataFrame, column: str, wanted: Staged, wanted_column: str) -> DataFrame:

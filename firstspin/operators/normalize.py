@@ -20,7 +20,7 @@ from firstspin.operators.feed import (
     scan_release_tracks,
     sightings,
 )
-from firstspin.operators.joins import skew_join
+from firstspin.operators.joins import skew_join, tiled_join
 from firstspin.operators.keys import first_per_key, union_rows
 from firstspin.schemas import Tables
 
@@ -157,7 +157,7 @@ def artist_mentions(feed: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy("release_id", "artist_id")
         .agg(F.min("name").alias("name"))
     )
-    on_tracks = skew_join(performers, days, "release_id")
+    on_tracks = tiled_join(days, performers, ["release_id"])
     return union_rows(own.withColumn("source", F.lit(ALBUM)), on_tracks)
 
 

@@ -24,12 +24,12 @@ def classify_lines(lines: DataFrame, responses: Sequence[Response] = RESPONSES)
     """
     lines.sparkSession.conf.set(_REPEATED_NAMES_SETTING, "true")
     parsed = _with_column_once(lines, "document", parse_object(F.col("body")))
-    judged = _with_column_once(parsed, "reason", _reason(responses))
+    checked = _with_column_once(parsed, "reason", _reason(responses))
     typed = {
         response.kind: F.when(_is_sound(response), F.col("document").try_cast(response.schema))
         for response in responses
     }
-    return judged.withColumns(typed).drop("document")
+    return checked.withColumns(typed).drop("document")
 
 
 def _is_sound(response: Response) -> Column:

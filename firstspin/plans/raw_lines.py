@@ -43,11 +43,11 @@ def split_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
 
     The tables are ``verdict=accepted`` and ``verdict=quarantined``, and are returned in that order.
     """
-    judged = verdicts(classify_lines(lines))
+    checked = verdicts(classify_lines(lines))
     verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    judged.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(folder)
+    checked.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(folder)
     accepted, quarantined = (
-        read_output(lines.sparkSession, f"{folder}/verdict={name}", judged.schema)
+        read_output(lines.sparkSession, f"{folder}/verdict={name}", checked.schema)
         for name in ("accepted", "quarantined")
     )
     return accepted.drop("reason"), quarantined

@@ -5,7 +5,8 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstspin.operators import keys, normalize
+from firstspin.operators import keys
+from firstspin.operators.feed import DEFAULT_FEED_LIMIT
 from firstspin.operators.normalize import Polls
 from firstspin.plans import raw_lines
 from firstspin.plans.ingest import backfill, ingest_batch, merge_table
@@ -37,6 +38,30 @@ def ingest_catalog(spark: SparkSession, folder: str) -> DataFrame:
 INGEST_CATALOG_SQL = f"WITH {OFFERED} SELECT *, rows_before + rows_added AS rows_after FROM sizes"
 
 
+def ingest_leading_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the first ten entries of each poll, which is what a short daily digest needs."""
+    catalog = trial_catalog(spark, folder)
+    report = ingest_batch(read_tables(spark, folder), catalog, limit=DEFAULT_FEED_LIMIT)
+    after = row_counts(catalog.tables())
+    return table_report(spark, rows_added=report.rows_added, rows_after=after)
+
+
+INGEST_LEADING_RELEASES_SQL = f"""
+WITH entries AS (
+    SELECT collection_date, page_offset + n - 1 AS feed_pos, item, landed_at
+    FROM (SELECT *, unnest(albums.items) AS item, generate_subscripts(albums.items, 1) AS n
+          FROM release_pages)
+    WHERE item IS NOT NULL
+    QUALIFY dense_rank() OVER (PARTITION BY collection_date
+                               ORDER BY feed_pos, item.id, item.album_type) <= 10
+), release_pages AS (
+    SELECT collection_date, feed_pos AS page_offset, {{'items': [item]}} AS albums, landed_at
+    FROM entries
+), {OFFERED}
+SELECT table_name, rows_added, rows_before + rows_added AS rows_after FROM sizes
+"""
+
+
 def ingest_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land the raw lines as JSON Lines files and ingest these, quarantining unreadable lines."""
     files, catalog = scratch_folder(spark, "json"), trial_catalog(spark, folder)

@@ -43,8 +43,8 @@ class UnseenAlbums:
         known = union_rows(self.stored_albums.select("album_id"), self.read().select("album_id"))
         with staging_scope():
             first = Staged(first_per_key(albums, ["album_id"], order))
-            unseen = new_rows(first.frame, narrow(known, "album_id", first, "album_id"), ["album_id"])
-            unseen.write.mode("append").parquet(self.output)
+            rivals = narrow(known, "album_id", first, "album_id")
+            new_rows(first.frame, rivals, ["album_id"]).write.mode("append").parquet(self.output)
 
     def read(self) -> DataFrame:
         return read_output(self.spark, self.output, self.SCHEMA)
@@ -122,7 +122,7 @@ class ListingWatch:
         return start_batches(arrivals, self._arrivals.upsert, schedule, "update")
 
     def read(self) -> DataFrame:
-        """Each sighted release as ``waiting``, ``ready`` or ``delayed``, with the seconds waited."""
+        """Each sighted release as ``waiting``, ``ready`` or ``delayed``, and for how long."""
         wait = seconds_between(F.col("seen_at"), F.col("listed_at"))
         status = F.when(wait > 0, "delayed").when(wait <= 0, "ready").otherwise("waiting")
         whole_seconds = F.when(wait <= 0, 0).otherwise(wait.cast("bigint"))

@@ -16,7 +16,7 @@ def tables(spark, tmp_path_factory):
             album("duo", name="R&B <Live>", image_url="c?a=1&b='2'"),
             album("solo"),
             album("bare", name=None),
-            album("uncredited"),
+            album("lost"),
         ],
         artists=[
             ("a", "Ann", 10),
@@ -26,7 +26,7 @@ def tables(spark, tmp_path_factory):
             ("e", None, None),
         ],
         artist_genre=[("b", "rock"), ("b", "pop"), ("a", "pop"), ("a", "folk"), ("c", "jazz")],
-        album_artist=[("duo", "a"), ("duo", "b"), ("solo", "d"), ("bare", "e"), ("uncredited", "?")],
+        album_artist=[("duo", "a"), ("duo", "b"), ("solo", "d"), ("bare", "e"), ("lost", "?")],
         tracks=[
             album_song("t10", "Ten", preview_url=""),
             album_song("t2", '"Two"', preview_url="p/2"),

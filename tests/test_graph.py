@@ -37,7 +37,10 @@ ANALYSES = {
         lambda network, _: components.collaboration_components(network),
         graph.COLLABORATION_COMPONENTS_SQL,
     ),
-    "influence": (lambda network, _: influence.artist_influence(network), graph.ARTIST_INFLUENCE_SQL),
+    "influence": (
+        lambda network, _: influence.artist_influence(network),
+        graph.ARTIST_INFLUENCE_SQL,
+    ),
     "distance": (
         lambda network, tables: traversal.collaboration_distance(network, tables["track_artist"]),
         graph.COLLABORATION_DISTANCE_SQL,
@@ -57,7 +60,8 @@ def test_troupes_give_the_same_result_as_spelled_out_edges(crowded, tables, awkw
 
 def test_track_with_thousands_of_artists_makes_no_edges(make_tables):
     choir = [f"singer{n}" for n in range(5000)]
-    network = collaboration_network(make_tables(**credited([choir, choir[:2], [choir[0], "guest"]])))
+    line_ups = [choir, choir[:2], [choir[0], "guest"]]
+    network = collaboration_network(make_tables(**credited(line_ups)))
 
     assert rows_of(network.edges) == [("guest", "singer0"), ("singer0", "guest")]
     assert rows_of(network.degrees().groupBy("neighbours").count()) == [

@@ -73,10 +73,11 @@ def test_identity_is_the_id_and_the_first_sighting_wins(make_tables, catalog):
         ],
         track_pages=[
             listing("s", track("hit")),
-            listing("lp", track("hit"), track("i1", name="Intro"), track("i2", ["b"], name="Intro")),
+            listing("lp", track("hit"), track("i1", name="Intro")),
+            listing("lp", track("i2", ["b"], name="Intro")),
             listing("mix", track("skipped")),
         ],
-        artist_profiles=[profile(3, "a", 90, landed=at(3, 9)), profile(3, "a", 40, landed=at(3, 8))],
+        artist_profiles=[profile(3, "a", 30, landed=at(3, 9)), profile(3, "a", 40)],
     )
     ingest_batch(landing, catalog)
 

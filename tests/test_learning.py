@@ -152,7 +152,8 @@ def test_identity_needs_a_similar_name_and_shared_traits(make_tables):
     )
 
     result = resolve_identities(tables, collaboration_network(tables)).collect()
-    assert {row.artist_id: (row.act_id, row.verdict) for row in result if row.artist_id in names} == {
+    verdicts = {row.artist_id: (row.act_id, row.verdict) for row in result}
+    assert {artist: verdicts[artist] for artist in names} == {
         "main": ("main", "same_act"),
         "respelled": ("main", "same_act"),
         "typo": ("main", "same_act"),

@@ -61,7 +61,8 @@ def test_rows_occurring_once_drops_every_copy(spark, rows):
 
 def test_mark_stored_is_not_multiplied_by_repeated_stored_keys(spark):
     stored = spark.range(6).selectExpr("id % 2 AS id")
-    assert rows_of(mark_stored(spark.range(3), stored, ["id"])) == [(0, True), (1, True), (2, False)]
+    marked = mark_stored(spark.range(3), stored, ["id"])
+    assert rows_of(marked) == [(0, True), (1, True), (2, False)]
 
 
 def test_numbers_run_on_across_slices(lopsided):

@@ -60,7 +60,8 @@ def test_plan_stays_in_the_jvm_and_forces_no_broadcast(large, awkward_folder, na
 
 @pytest.mark.parametrize("name", ["limit_feed", "genre_top_releases", "popularity_movers"])
 def test_top_rows_are_cut_before_the_shuffle(large, awkward_folder, name):
-    assert re.search("WindowGroupLimit.*Partial", initial_plan(QUERIES[name](large, awkward_folder)))
+    plan = initial_plan(QUERIES[name](large, awkward_folder))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_run_date_reaches_the_scan(spark, awkward_folder):

@@ -24,7 +24,7 @@ from tests.comparison import assert_same_table, run_sql
 
 @pytest.fixture
 def crashing(tmp_path):
-    """Wraps a job's ``start`` so that every batch runs twice, as after a crash before its commit."""
+    """Wraps a job's ``start`` so that each batch runs twice, as after a crash before commit."""
     progress = tmp_path / "progress"
 
     def wrap(start):
@@ -103,7 +103,8 @@ def test_catalog_ingest(session, tables, awkward_folder, crashing, tmp_path):
     job = CatalogIngest(catalog, lookups=awkward_folder)
     replay(crashing(job.start), tables["release_pages"], order_by="page_offset")
     expected = run_sql(streams.STREAM_INGEST_CATALOG_SQL, awkward_folder).to_pylist()
-    assert row_counts(catalog.tables()) == {row["table_name"]: row["rows_after"] for row in expected}
+    sizes = {row["table_name"]: row["rows_after"] for row in expected}
+    assert row_counts(catalog.tables()) == sizes
 
 
 class BrokenOutbox(Outbox):
