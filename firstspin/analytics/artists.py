@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firstspin.functions.hashing import set_fingerprint
 from firstspin.operators.joins import skew_join, tiled_join
 from firstspin.operators.keys import new_rows
 from firstspin.operators.pairs import co_occurrences
@@ -61,12 +62,27 @@ def artist_discography(tables: Tables) -> DataFrame:
 
 
 def artist_collaborations(tables: Tables) -> DataFrame:
-    """Every two stored artists who share stored tracks, with how much of their work they share."""
+    """Every two stored artists who share stored tracks, with how much of their work they share.
+
+    Tracks with the same artists are counted first, so each line-up is paired up only once.
+    """
     credits = stage(skew_join(_track_credits(tables), tables["artists"], "artist_id", "left_semi"))
+    line_ups = (
+        credits.groupBy("track_id", "single_on")
+        .agg(set_fingerprint("artist_id").alias("line_up"))
+        .where("line_up.size > 1")
+        .groupBy("line_up")
+        .agg(
+            F.min("track_id").alias("track_id"),
+            F.count("*").alias("tracks"),
+            F.count("single_on").alias("singles"),
+        )
+    )
+    members = stage(skew_join(credits, line_ups, "track_id").drop("line_up", "single_on"))
     pairs = (
-        co_occurrences(credits, ["track_id", "single_on"], "artist_id")
+        co_occurrences(members, ["track_id", "tracks", "singles"], "artist_id")
         .groupBy(F.col("a.artist_id").alias("artist_a"), F.col("b.artist_id").alias("artist_b"))
-        .agg(F.count("*").alias("shared_tracks"), F.count("single_on").alias("shared_singles"))
+        .agg(F.sum("tracks").alias("shared_tracks"), F.sum("singles").alias("shared_singles"))
     )
     totals = credits.groupBy("artist_id").count()
     with_totals = pairs

@@ -35,6 +35,7 @@ def genre_reach(tables: Tables) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("track_id"), _HLL_BITS).alias("tracks"),
             F.hll_union_agg("albums", True).alias("albums"),
         )
+        # A union of no sketches has a default size, and would coarsen all that it is merged with.
         .withColumn("albums", F.when(F.hll_sketch_estimate("albums") > 0, F.col("albums")))
     )
     return (
@@ -94,5 +95,5 @@ def frequent_lookups(lookups: DataFrame, min_share: float = 0.001) -> DataFrame:
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share)})"))
     return merged.select(leaders.alias("artist_id", "approx_lookups"), "total_lookups").where(
-        F.col("approx_lookups") >= F.col("total_lookups") * min_share
+        F.col("approx_lookups") / F.col("total_lookups") >= min_share
     )

@@ -1,5 +1,6 @@
 """Build digests from the catalog and queue them in the outbox."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -17,6 +18,8 @@ from firstspin.runtime.staging import stage, staging_scope
 from firstspin.schemas import Tables
 from firstspin.sources.outbox import Outbox
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Mailing:
@@ -44,6 +47,7 @@ def write_outbox(
     run_dates = sorted(row.run_date for row in messages.select("run_date").collect())
     if run_dates:
         outbox.write(messages, delivery_list(run_dates, recipients, sender))
+    logger.info("Queued digests for: %s", ", ".join(map(str, run_dates)) or "no date")
     return run_dates
 
 

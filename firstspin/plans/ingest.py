@@ -5,6 +5,7 @@ not one transaction. Each table is therefore compared with its own keys only, so
 ingest again completes one that stopped and otherwise adds nothing.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -27,6 +28,8 @@ from firstspin.runtime.staging import Staged, stage, staging_scope
 from firstspin.schemas import CATALOG, Tables
 from firstspin.sources.catalog import Catalog, row_counts, scan_stored_keys
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -45,8 +48,10 @@ class Delta:
     def append_to(self, catalog: Catalog) -> IngestReport:
         """Append table by table, parents first, so that no new link points to a missing row."""
         for name in CATALOG:
-            if self.tables[name].row_count:
-                catalog.append_rows(name, self.tables[name].frame)
+            rows = self.tables[name]
+            if rows.row_count:
+                catalog.append_rows(name, rows.frame)
+                logger.info("Appended %d rows to %s", rows.row_count, name)
         return IngestReport(
             keys_offered={name: rows.metrics["offered"] for name, rows in self.tables.items()},
             rows_added={name: rows.row_count for name, rows in self.tables.items()},

@@ -1,7 +1,6 @@
 """Queries that read raw lines and landed responses."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firstspin.functions import releases
 from firstspin.functions.text import comma_list
@@ -158,7 +157,8 @@ SELECT line_id, kind, reason, body FROM verdicts WHERE reason IS NOT NULL
 
 def limit_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten entries of each poll, and where each is routed."""
-    entries = feed.scan_release_feed(read_table(spark, folder, "release_pages"))
+    details = ["name", "release_date", "images", "artists"]
+    entries = feed.scan_release_feed(read_table(spark, folder, "release_pages", skip=details))
     return feed.leading_entries(entries).select(
         "collection_date",
         "place",
@@ -212,9 +212,8 @@ FROM feed WHERE release_id IS NOT NULL
 
 def cover_url(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct covers that each release was shown with; null where it had none."""
-    items = read_table(spark, folder, "release_pages").select(F.inline("albums.items"))
-    cover = releases.cover_url("images").alias("image_url")
-    return items.where("id IS NOT NULL").select(F.col("id").alias("release_id"), cover).distinct()
+    entries = feed.scan_release_feed(read_table(spark, folder, "release_pages"), ["images"])
+    return entries.select("release_id", "image_url").distinct()
 
 
 COVER_URL_SQL = f"""
@@ -243,7 +242,7 @@ QUALIFY row_number() OVER (PARTITION BY release_id
 
 def rows_occurring_once(spark: SparkSession, folder: str) -> DataFrame:
     """The listed track rows that occur exactly once; every copy of a repeated row is dropped."""
-    listings = feed.scan_release_tracks(read_table(spark, folder, "track_pages"))
+    listings = feed.scan_release_tracks(read_table(spark, folder, "track_pages", skip=["artists"]))
     return keys.rows_occurring_once(
         listings.select("release_id", "track_id", "name", "track_number", "preview_url")
     )

@@ -1,6 +1,6 @@
 """Declared schemas of everything that is read or stored. No schema is ever inferred."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +20,17 @@ def record(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def without(schema: T.DataType, names: Collection[str]) -> T.DataType:
+    """The schema less the fields with these names, at any depth."""
+    match schema:
+        case T.StructType():
+            kept = (field for field in schema if field.name not in names)
+            return record(**{field.name: without(field.dataType, names) for field in kept})
+        case T.ArrayType():
+            return T.ArrayType(without(schema.elementType, names))
+    return schema
+
+
 @dataclass(frozen=True)
 class Response:
     """One kind of document that the music service answers with.

@@ -31,23 +31,28 @@ class BatchTable:
         self.schema = schema
         self.partition_by = partition_by
 
-    def batches(self) -> dict[int, str]:
-        """The folder of each finished batch."""
-        markers = files.matching(self.spark, f"{self.root}/batch_id=*/attempt=*/_SUCCESS")
-        return {int(found["batch"]): found["folder"] for found in map(_FINISHED.fullmatch, markers)}
+    def batches(self, only: int | None = None) -> dict[int, str]:
+        """The folder of each finished batch, or of ``only`` one if that is finished."""
+        pattern = f"{self.root}/batch_id={'*' if only is None else only}/attempt=*/_SUCCESS"
+        markers = map(_FINISHED.fullmatch, files.matching(self.spark, pattern))
+        return {int(marker["batch"]): marker["folder"] for marker in markers}
+
+    def __contains__(self, batch_id: int) -> bool:
+        return bool(self.batches(only=batch_id))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write the batch, unless an earlier attempt has."""
-        if batch_id not in self.batches():
+        if batch_id not in self:
             folder = f"{self.root}/batch_id={batch_id}/attempt=a{uuid4().hex}"
             rows.to(self.schema).write.partitionBy(*self.partition_by).parquet(folder)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their ``batch_id``."""
         schema = StructType([*self.schema, StructField("batch_id", LONG)])
+        only = batch_ids[0] if batch_ids and len(batch_ids) == 1 else None
         folders = [
             folder
-            for batch_id, folder in self.batches().items()
+            for batch_id, folder in self.batches(only).items()
             if batch_ids is None or batch_id in batch_ids
         ]
         if not folders:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firstspin.runtime import files
-from firstspin.schemas import CATALOG, LANDED_LINES, RECIPIENTS, RESPONSES, Tables
+from firstspin.schemas import CATALOG, LANDED_LINES, RECIPIENTS, RESPONSES, Tables, without
 
 SCHEMAS = {
     **{response.table: response.landed_schema for response in RESPONSES},
@@ -40,9 +40,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table with its declared schema. A missing table is an error."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+def read_table(
+    spark: SparkSession, folder: str, name: str, skip: Collection[str] = ()
+) -> DataFrame:
+    """One table with its declared schema, less any nested fields to ``skip``. It must exist."""
+    return spark.read.schema(without(SCHEMAS[name], skip)).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:

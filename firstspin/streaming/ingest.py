@@ -94,7 +94,7 @@ class DailyRuns:
         stored = self.catalog.tables()
         with staging_scope():
             delta = find_delta(_with_lookups(pages, run_dates, self.lookups), stored, self.limit)
-            if batch_id not in self._messages.batches():
+            if batch_id not in self._messages:
                 tables = delta.preview(stored)
                 self._items.append(card_index(tables, run_dates), batch_id)
                 index = self._items.read([batch_id])

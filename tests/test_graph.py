@@ -31,8 +31,14 @@ def crowded(tables):
     return network
 
 
+def neighbours(network):
+    ids = network.artists.selectExpr("artist_id", "artist_id AS neighbour_id")
+    received = network.sum_over_neighbours(ids, by=["neighbour_id"])
+    return received.where("neighbours = 1").drop("neighbours")
+
+
 ANALYSES = {
-    "edges": (lambda network, _: network.all_edges(), f"WITH {NEIGHBOURS} SELECT * FROM edges"),
+    "edges": (lambda network, _: neighbours(network), f"WITH {NEIGHBOURS} SELECT * FROM edges"),
     "components": (
         lambda network, _: components.collaboration_components(network),
         graph.COLLABORATION_COMPONENTS_SQL,
@@ -77,6 +83,33 @@ def test_long_chains_are_labelled_whole(spark):
     assert rows_of(labels.groupBy("component").count(), "count") == [(1501,), (2500,)]
 
 
+def assert_walks_match_sql(network, tables, folder, pace):
+    distances = traversal.collaboration_distance(network, tables["track_artist"], pace)
+    assert_same_table(distances.toArrow(), run_sql(graph.COLLABORATION_DISTANCE_SQL, folder))
+    genres = traversal.spread_genres(network, tables["artist_genre"], pace)
+    assert_same_table(genres.toArrow(), run_sql(graph.SPREAD_GENRES_SQL, folder))
+
+
+def test_walks_finish_a_chain_of_a_thousand_levels_in_few_jobs(spark, make_folder):
+    random = Random(2)
+    ladder = [[f"{n}a", f"{n}b", f"{n + 1}{random.choice('ab')}"] for n in range(1000)]
+    line_ups = [*ladder, *[["0a"]] * 3, ["apart", "also-apart"]]
+    folder = make_folder(artist_genre=[("0a", "pop"), ("700b", "")], **credited(line_ups))
+    tables = read_tables(spark, folder)
+    pace = traversal.Pace(patience=2)
+    assert_walks_match_sql(collaboration_network(tables), tables, folder, pace)
+
+
+def test_walks_go_on_through_regions_that_are_large_or_crowded(spark, make_folder):
+    def chain(name, length):
+        return [["hub", f"{name}0"], *([f"{name}{n}", f"{name}{n + 1}"] for n in range(length))]
+
+    line_ups = [*chain("short", 2), *chain("long", 5), *chain("to", 1), ["to1", "x", "y"]]
+    folder = make_folder(artist_genre=[("hub", "pop")], **credited(line_ups))
+    tables, pace = read_tables(spark, folder), traversal.Pace(patience=1, max_region_edges=7)
+    assert_walks_match_sql(collaboration_network(tables, crowd_size=2), tables, folder, pace)
+
+
 def test_scenes_recover_circles_despite_a_hub(make_tables):
     random = Random(3)
     circles = [[f"c{circle}-{n}" for n in range(12)] for circle in range(15)]

@@ -1,4 +1,5 @@
 import pytest
+from pyspark import TaskContext
 
 from firstspin.plans.daily import poll_of
 from firstspin.plans.ingest import backfill, collected_on, ingest_batch
@@ -6,8 +7,8 @@ from firstspin.plans.refresh import refresh_artists
 from firstspin.queries.digest import INGESTED
 from firstspin.queries.ingest import IngestStopped, StoppingCatalog
 from firstspin.queries.shared_sql import OFFERED
-from firstspin.schemas import CATALOG
-from firstspin.sources.catalog import Layout, copy_catalog, init_catalog
+from firstspin.schemas import CATALOG, RESPONSES
+from firstspin.sources.catalog import Layout, copy_catalog, init_catalog, row_counts
 from firstspin.sources.tables import read_tables
 from tests.builders import at, contents, day, listing, page, profile, release, rows_of, track
 from tests.comparison import assert_same_table, run_sql
@@ -65,6 +66,25 @@ def test_rerun_completes_an_ingest_that_stopped(spark, awkward, awkward_folder,
     assert_fully_ingested(catalog, awkward_folder)
 
 
+def test_tasks_that_die_halfway_change_neither_rows_nor_counts(
+    spark, awkward, awkward_folder, tmp_path
+):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+
+    def unreliable(name):
+        return awkward[name].mapInArrow(die_on_first_attempt, awkward[name].schema)
+
+    catalog = copy_catalog(spark, awkward, str(tmp_path / "catalog"))
+    report = ingest_batch({kind.table: unreliable(kind.table) for kind in RESPONSES}, catalog)
+
+    assert_fully_ingested(catalog, awkward_folder)
+    before, after = row_counts(awkward), row_counts(catalog.tables())
+    assert report.rows_added == {name: after[name] - before[name] for name in CATALOG}
+
+
 def test_identity_is_the_id_and_the_first_sighting_wins(make_tables, catalog):
     landing = make_tables(
         release_pages=[

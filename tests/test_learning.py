@@ -15,8 +15,10 @@ from firstspin.learning.popularity import predict_popularity
 from firstspin.learning.regression import fit_ridge
 from firstspin.learning.styles import cluster_artists
 from firstspin.queries import learning
+from firstspin.queries.shared_sql import NEIGHBOURS
 from firstspin.sources.tables import read_tables
 from tests.builders import rows_of
+from tests.comparison import run_sql
 
 HELD_OUT = "artist_id RLIKE '[0-9]$'"
 
@@ -87,10 +89,15 @@ def test_genres_beat_the_commonest_without_seeing_test_values(tables, network):
     assert ranked_lists(predict_genres(artist_genre, network), "genre") == suggested
 
 
-def test_recommendations_find_most_hidden_pairs(spark, folder, network):
-    edges = set(map(tuple, network.all_edges().collect()))
-    hidden = {(a, b) for a, b in edges if (ord(a[-1]) + ord(b[-1])) % 10 == 0}
-    known = grouped(edges - hidden)
+def known_and_hidden_pairs(folder) -> tuple[dict[str, set], set]:
+    table = run_sql(f"WITH {NEIGHBOURS} SELECT * FROM edges", folder)
+    edges = {tuple(edge.values()) for edge in table.to_pylist()}
+    hidden = {pair for pair in edges if sum(ord(end[-1]) for end in pair if end) % 10 == 0}
+    return {artist: set(circle) for artist, circle in grouped(edges - hidden).items()}, hidden
+
+
+def test_recommendations_find_most_hidden_pairs(spark, folder):
+    known, hidden = known_and_hidden_pairs(folder)
 
     picks = ranked_lists(learning.recommend_collaborators(spark, folder), "candidate_id")
     assert picks.keys() == known.keys()
@@ -101,8 +108,7 @@ def test_recommendations_find_most_hidden_pairs(spark, folder, network):
 
 def test_pools_give_the_exact_leaders_when_every_collaborator_is_a_hub(spark, awkward_folder):
     tables = read_tables(spark, awkward_folder)
-    edges = collaboration_network(tables).all_edges()
-    known = {artist: set(circle) for artist, circle in grouped(edges.collect()).items()}
+    known, _ = known_and_hidden_pairs(awkward_folder)
 
     def leaders(artist):
         def place(other):
@@ -111,10 +117,25 @@ def test_pools_give_the_exact_leaders_when_every_collaborator_is_a_hub(spark, aw
 
         return sorted(known.keys() - known[artist] - {artist}, key=place)[:4]
 
-    picks = recommend_collaborators(edges, tables, limit=4, hub_degree=0)
+    network = collaboration_network(tables)
+    picks = recommend_collaborators(network, tables, limit=4, hold_out=True, hub_degree=0)
     assert ranked_lists(picks, "candidate_id") == {artist: leaders(artist) for artist in known}
 
 
+def test_artists_of_a_crowded_track_are_not_recommended_to_each_other(spark, make_folder):
+    choir = [f"singer{n}" for n in range(85)]
+    folder = make_folder(
+        artists=[(artist, artist, 1) for artist in (*choir, "guest")],
+        track_artist=[("anthem", artist) for artist in choir] + [("t", choir[0]), ("t", "guest")],
+    )
+    tables, (known, _) = read_tables(spark, folder), known_and_hidden_pairs(folder)
+
+    result = recommend_collaborators(collaboration_network(tables), tables, hold_out=True)
+    picks = {artist: set(found) for artist, found in ranked_lists(result, "candidate_id").items()}
+    strangers = {artist: sorted(known.keys() - known[artist] - {artist}) for artist in known}
+    assert picks == {artist: set(others[:10]) for artist, others in strangers.items()}
+
+
 def test_clusters_are_tight_settled_and_repeatable(tables):
     result = cluster_artists(tables["artist_genre"])
     pairs = tables["artist_genre"].toPandas()
