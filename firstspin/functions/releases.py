@@ -23,13 +23,6 @@ def cover_url(images: str | Column) -> Column:
     return F.get(images, 0)["url"]
 
 
-def featured_artists(track_artists: Column, album_artist_ids: Column) -> Column:
-    """A track's artists that are not the album's own. Ids decide, so namesakes stay guests."""
-    return F.filter(
-        track_artists, lambda artist: ~F.array_contains(album_artist_ids, artist["artist_id"])
-    )
-
-
 def has_track_list() -> Column:
     """Whether a track page has ``items``, even none. Only their narrowest field is read."""
     return F.col("items.track_number").isNotNull()

@@ -68,11 +68,8 @@ def spread_genres(network: Network, artist_genre: DataFrame, pace: Pace = Pace()
     """
 
     def vote(holders: DataFrame) -> DataFrame:
-        ballots = network.sum_over_neighbours(holders.select("artist_id", "label"), by=["label"])
-        return ballots.groupBy("artist_id").agg(
-            F.expr("min(struct(-neighbours, label)).label AS label"),
-            F.max("neighbours").alias("votes"),
-        )
+        ballots = holders.selectExpr("artist_id", "label", "1L AS votes")
+        return network.leading_labels(ballots, 1).drop("rank")
 
     taken = _spread(network, artist_genre.withColumnRenamed("genre", "label"), vote, "label", pace)
     without = new_rows(network.artists, artist_genre.select("artist_id").distinct(), ["artist_id"])

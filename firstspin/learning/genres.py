@@ -31,30 +31,27 @@ def predict_genres(artist_genre: DataFrame, network: Network, suggestions: int =
         )
     )
     known = artist_genre.join(artists.where(F.col("split") == TRAIN), "artist_id")
-    own_votes = known.selectExpr("artist_id", "genre", "say AS votes")
-
-    def tally(votes: DataFrame) -> DataFrame:
-        return network.sum_over_neighbours(votes, by=["genre"]).drop("neighbours")
-
-    def leading(votes: DataFrame) -> DataFrame:
-        return top_per_group(votes, ["artist_id"], [F.desc("votes"), "genre"], suggestions)
-
+    own_votes = known.selectExpr("artist_id", "genre AS label", "say AS votes")
     circle_votes = (
-        leading(tally(own_votes))
+        network.leading_labels(own_votes, suggestions)
         .join(artists, "artist_id")
-        .selectExpr("artist_id", "genre", "say DIV (rank + 1) AS votes")
+        .selectExpr("artist_id", "label", "say DIV (rank + 1) AS votes")
     )
-    received = tally(stage(_summed(union_rows(own_votes, circle_votes))))
+    ballots = stage(_summed(own_votes, circle_votes))
+    elected = network.leading_labels(ballots, suggestions).drop("rank")
 
     targets = artists.where(F.col("split") != TRAIN).select("artist_id", "split")
     commonest = known.groupBy("genre").count().orderBy(F.desc("count"), "genre").head(suggestions)
     defaults = F.posexplode(F.lit([row.genre for row in commonest]).cast("array<string>"))
-    fallback = targets.select("artist_id", defaults.alias("place", "genre")).selectExpr(
-        "artist_id", "genre", f"{suggestions} - place AS votes"
+    fallback = targets.select("artist_id", defaults.alias("place", "label")).selectExpr(
+        "artist_id", "label", f"{suggestions} - place AS votes"
+    )
+    order = [F.desc("votes"), "label"]
+    ranked = top_per_group(_summed(elected, fallback), ["artist_id"], order, suggestions)
+    return ranked.join(targets, "artist_id").selectExpr(
+        "artist_id", "rank", "split", "label AS genre"
     )
-    ranked = leading(_summed(union_rows(received, fallback))).join(targets, "artist_id")
-    return ranked.select("artist_id", "rank", "split", "genre")
 
 
-def _summed(votes: DataFrame) -> DataFrame:
-    return votes.groupBy("artist_id", "genre").agg(F.sum("votes").alias("votes"))
+def _summed(*ballots: DataFrame) -> DataFrame:
+    return union_rows(*ballots).groupBy("artist_id", "label").agg(F.sum("votes").alias("votes"))

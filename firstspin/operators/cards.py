@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.functions.ordering import credit_order, nulls_last, sorted_list
-from firstspin.functions.releases import featured_artists
 from firstspin.functions.text import comma_list, joined, labelled_list
 from firstspin.operators.credits import (
     RunDates,
@@ -19,7 +18,7 @@ from firstspin.operators.credits import (
 )
 from firstspin.schemas import Tables
 
-_ARTIST = "struct(artist_id, artist_name AS name) AS artist"
+_ARTIST = "struct(artist_id, artist_name AS name)"
 _PER_ARTIST = ("artist_id", "artist_name", "popularity", "genres")
 
 
@@ -33,7 +32,7 @@ def credit_lists(credits: DataFrame, item: str) -> DataFrame:
     folded = credits.groupBy(item).agg(
         *(F.any_value(name).alias(name) for name in details),
         F.max("popularity").alias("popularity"),
-        sorted_list(credit_order(F.expr(_ARTIST), "genres")).alias("credits"),
+        sorted_list(credit_order(F.expr(_ARTIST).alias("artist"), "genres")).alias("credits"),
     )
     return folded.selectExpr(
         item,
@@ -45,14 +44,17 @@ def credit_lists(credits: DataFrame, item: str) -> DataFrame:
 
 
 def track_artist_lists(track_credits: DataFrame) -> DataFrame:
-    """One row per album and track, with the track's ``artists`` in id order."""
-    track = ["album_id", "track_id", "track_number", "track_name", "preview_url"]
-    return track_credits.groupBy(*track).agg(sorted_list(F.expr(_ARTIST)).alias("artists"))
+    """One row per album and track, with its ``artists`` and, of these, its ``guests``, by id."""
+    track = ["track_id", "album_id", "track_number", "track_name", "preview_url"]
+    return track_credits.groupBy(*track).agg(
+        sorted_list(F.expr(_ARTIST)).alias("artists"),
+        sorted_list(F.when(F.col("featured"), F.expr(_ARTIST))).alias("guests"),
+    )
 
 
 def album_tracklists(track_rows: DataFrame) -> DataFrame:
     """One row per album, with its ``tracks`` by number, unnumbered last, then by id."""
-    track = F.expr("struct(track_id, track_number, track_name AS name, preview_url, artists)")
+    track = F.expr("struct(track_id, track_number, track_name AS name, preview_url, guests)")
     entry = F.struct(nulls_last("track_number").alias("place"), track.alias("track"))
     return track_rows.groupBy("album_id").agg(sorted_list(entry)["track"].alias("tracks"))
 
@@ -68,15 +70,9 @@ def album_cards(tables: Tables, run_dates: RunDates = None) -> DataFrame:
 
     Each track lists as ``guests`` those of its artists that are not the album's.
     """
-
-    def with_guests(track: Column) -> Column:
-        guests = featured_artists(track["artists"], F.col("artists.artist_id"))
-        return track.withField("guests", guests).dropFields("artists")
-
     albums = credit_lists(attach_genres(album_credits(tables, run_dates), tables), "album_id")
     tracklists = album_tracklists(track_artist_lists(album_track_credits(tables, run_dates)))
-    cards = attach_tracklists(albums, tracklists).withColumnRenamed("album_name", "name")
-    return cards.withColumn("tracks", F.transform("tracks", with_guests))
+    return attach_tracklists(albums, tracklists).withColumnRenamed("album_name", "name")
 
 
 def single_cards(tables: Tables, run_dates: RunDates = None) -> DataFrame:

@@ -18,6 +18,7 @@ from firstspin.functions.releases import ALBUM, SINGLE
 from firstspin.operators.joins import skew_join
 from firstspin.operators.keys import union_rows
 from firstspin.operators.ranking import number_rows
+from firstspin.runtime.staging import stage
 from firstspin.schemas import Tables
 
 RunDates = date | Collection[date] | None
@@ -79,17 +80,28 @@ def single_credits(tables: Tables, run_dates: RunDates = None) -> DataFrame:
 
 
 def album_track_credits(tables: Tables, run_dates: RunDates = None) -> DataFrame:
-    """One row per album, track on it and artist of that track."""
+    """One row per album, track on it and artist of that track, guests marked as ``featured``."""
     albums = albums_collected_on(tables, run_dates).selectExpr(
         "album_id", "collection_date AS run_date"
     )
     links = _join_known(albums, tables["album_track"], "album_id")
-    credited = _with_artists(_join_known(links, tables["track_artist"], "track_id"), tables)
+    marked = mark_featured(_join_known(links, tables["track_artist"], "track_id"), tables)
+    credited = _with_artists(marked, tables)
     tracks = tables["tracks"].withColumnRenamed("name", "track_name")
     titles = tracks.drop(*(name for name in tracks.columns if name.startswith("single_")))
     return _join_known(credited, titles, "track_id")
 
 
+def mark_featured(track_credits: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``featured``: the artist is not the album's own. Ids decide, so a namesake is a guest."""
+    own = tables["album_artist"].withColumn("is_own", F.lit(True))
+    is_own = F.col("is_own").isNotNull()
+    if "added_on" in own.columns:
+        is_own &= _is_known(F.col("added_on"))
+    linked = skew_join(track_credits, own, ["album_id", "artist_id"], "left")
+    return linked.select(*track_credits.columns, (~is_own).alias("featured"))
+
+
 def attach_genres(credits: DataFrame, tables: Tables) -> DataFrame:
     """Add each credited artist's ``genres``, ascending; empty for an artist without any."""
     pairs = tables["artist_genre"]
@@ -110,17 +122,11 @@ def order_credits(credits: DataFrame, item: str) -> DataFrame:
 
 def order_album_tracks(track_rows: DataFrame) -> DataFrame:
     """Add ``track_pos``: an album's tracks by number, unnumbered last. A track's rows share it."""
+    track_rows = stage(track_rows)
     tracks = track_rows.select("album_id", "track_id", "track_number").distinct()
     order = [F.asc_nulls_last("track_number"), "track_id"]
     positions = number_rows(tracks, ["album_id"], order, "track_pos").drop("track_number")
-    return skew_join(track_rows, positions, ["album_id", "track_id"])
-
-
-def mark_featured(track_credits: DataFrame, tables: Tables) -> DataFrame:
-    """Add ``featured``: whether the track's artist is not among the album's own."""
-    key = ["album_id", "artist_id"]
-    own = tables["album_artist"].select(*key, F.lit(False).alias("featured"))
-    return skew_join(track_credits, own, key, "left").fillna({"featured": True})
+    return skew_join(track_rows, positions, ["track_id", "album_id"])
 
 
 def dated_items(tables: Tables, run_dates: RunDates = None) -> DataFrame:

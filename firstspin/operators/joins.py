@@ -50,10 +50,12 @@ def tiled_join(
         .limit(_MAX_HOT_KEYS)
     )
     tiles = F.coalesce("_tiles", F.lit(1))
+    # A stated number of tasks, or adaptive execution would merge the small tiles again.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def with_tile(rows: DataFrame, tile: Column) -> DataFrame:
         sized = rows.join(hot, F.xxhash64(*on) == F.col("_hash"), "left")
-        return sized.select(*rows.columns, tile.alias("_tile"))
+        return sized.select(*rows.columns, tile.alias("_tile")).repartition(tasks, *on, "_tile")
 
     salted = with_tile(right, F.pmod(F.xxhash64(*right.columns), tiles))
     copied = with_tile(left, F.explode(F.sequence(F.lit(0), tiles - 1)))

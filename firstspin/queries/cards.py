@@ -98,9 +98,8 @@ FROM tracks JOIN credits ON kind = 'single' AND item_id = track_id WHERE run_dat
 
 def album_track_credits(spark: SparkSession, folder: str) -> DataFrame:
     """The tracks of the run date's albums with each of their artists, guests marked."""
-    tables = read_tables(spark, folder)
-    ordered = credits.order_album_tracks(credits.album_track_credits(tables, RUN_DATE))
-    return credits.mark_featured(ordered, tables).select(
+    rows = credits.album_track_credits(read_tables(spark, folder), RUN_DATE)
+    return credits.order_album_tracks(rows).select(
         "album_id",
         "track_id",
         "track_number",

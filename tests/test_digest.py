@@ -98,3 +98,17 @@ def test_digest_counts_what_it_omits_and_drops_empty_sections(tables):
         f"{html['duo']}{html['solo']}</body></html>"
     )
     assert "Albums" not in singles_only.html and "<h2><u>Singles</u></h2>" in singles_only.html
+
+
+def test_card_of_an_album_with_thousands_of_tracks_and_artists(make_tables):
+    numbers = range(20_000)
+    tables = make_tables(
+        albums=[album("box")],
+        artists=[(f"a{n}", f"Artist {n}", 1) for n in numbers],
+        album_artist=[("box", f"a{n}") for n in numbers if n != 2],
+        tracks=[album_song(f"t{n}") for n in numbers],
+        album_track=[("box", f"t{n}", n) for n in numbers],
+        track_artist=[(f"t{n}", f"a{n}") for n in numbers],
+    )
+    lines = flatten_cards(album_cards(tables)).first().tracks.split("\n")
+    assert lines == [f"{n}. Song" + (" ft. Artist 2" if n == 2 else "") for n in numbers]
