@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from firstspin.functions.dates import week_of
 from firstspin.functions.ordering import most_popular_first
 from firstspin.functions.releases import ALBUM, SINGLE
-from firstspin.operators.credits import ITEM_KEY, item_credits
+from firstspin.operators.credits import ITEM_KEY, attach_genres, item_credits
 from firstspin.operators.joins import skew_join
 from firstspin.operators.pairs import co_occurrences
 from firstspin.operators.ranking import top_per_group
@@ -16,7 +16,8 @@ from firstspin.schemas import Tables
 def _items_with_genres(tables: Tables) -> DataFrame:
     """One row per album or single with a stored artist, with the distinct genres of its card."""
     return (
-        skew_join(item_credits(tables), tables["artist_genre"], "artist_id", "left")
+        item_credits(attach_genres(tables))
+        .withColumn("genre", F.explode_outer("genres"))
         .groupBy(*ITEM_KEY, week_of("run_date").alias("week"))
         .agg(
             F.any_value("name").alias("name"),

@@ -70,14 +70,14 @@ def album_cards(tables: Tables, run_dates: RunDates = None) -> DataFrame:
 
     Each track lists as ``guests`` those of its artists that are not the album's.
     """
-    albums = credit_lists(attach_genres(album_credits(tables, run_dates), tables), "album_id")
+    albums = credit_lists(album_credits(attach_genres(tables), run_dates), "album_id")
     tracklists = album_tracklists(track_artist_lists(album_track_credits(tables, run_dates)))
     return attach_tracklists(albums, tracklists).withColumnRenamed("album_name", "name")
 
 
 def single_cards(tables: Tables, run_dates: RunDates = None) -> DataFrame:
     """One card per single with a stored artist: ordered ``artists`` and ``genres``."""
-    cards = credit_lists(attach_genres(single_credits(tables, run_dates), tables), "track_id")
+    cards = credit_lists(single_credits(attach_genres(tables), run_dates), "track_id")
     return cards.withColumnsRenamed(
         {
             "track_name": "name",

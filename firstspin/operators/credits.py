@@ -7,6 +7,7 @@ A table may carry an ``added_on`` column. Its rows are then hidden from earlier
 lets one pass announce several days as each of them saw the catalog.
 """
 
+from collections import ChainMap
 from collections.abc import Collection
 from datetime import date
 
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 
 from firstspin.functions.ordering import credit_order, most_popular_first, sorted_list
 from firstspin.functions.releases import ALBUM, SINGLE
-from firstspin.operators.joins import skew_join
+from firstspin.operators.joins import narrow, skew_join
 from firstspin.operators.keys import union_rows
 from firstspin.operators.ranking import number_rows
-from firstspin.runtime.staging import stage
+from firstspin.runtime.staging import Staged, stage
 from firstspin.schemas import Tables
 
 RunDates = date | Collection[date] | None
@@ -46,7 +47,42 @@ def _join_known(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataF
 
 def _with_artists(rows: DataFrame, tables: Tables) -> DataFrame:
     artists = tables["artists"].withColumnRenamed("name", "artist_name")
-    return _join_known(rows, artists, "artist_id")
+    credits = _join_known(rows, artists, "artist_id")
+    if "dated_genres" not in artists.columns:
+        return credits
+    known = F.filter("dated_genres", lambda pair: _is_known(pair["added_on"]))
+    return credits.withColumn("genres", known["genre"]).drop("dated_genres")
+
+
+def attach_genres(tables: Tables) -> Tables:
+    """The tables with each artist's ``genres``, ascending, which every credit then carries.
+
+    They are attached to the artists and not to the credits, so that the many credits of a prolific
+    artist go through one join and not two.
+    """
+    pairs = tables["artist_genre"]
+    if "added_on" in pairs.columns:
+        column, entry = "dated_genres", F.struct("genre", "added_on")
+    else:
+        column, entry = "genres", F.col("genre")
+    lists = pairs.groupBy("artist_id").agg(sorted_list(entry).alias(column))
+    artists = tables["artists"].join(lists, "artist_id", "left")
+    return ChainMap({"artists": artists.withColumn(column, F.coalesce(column, F.array()))}, tables)
+
+
+def narrow_links(tables: Tables, run_dates: RunDates) -> Tables:
+    """The tables with fewer artist links, so that a few dates' items do not shuffle all of them.
+
+    The credits of the dates' albums and singles are all kept; those of album tracks may not be.
+    """
+    if run_dates is None:
+        return tables
+    items = Staged(dated_items(tables, run_dates).select("item_id"))
+    links = {
+        "album_artist": narrow(tables["album_artist"], "album_id", items, "item_id"),
+        "track_artist": narrow(tables["track_artist"], "track_id", items, "item_id"),
+    }
+    return ChainMap(links, tables)
 
 
 def albums_collected_on(tables: Tables, run_dates: RunDates = None) -> DataFrame:
@@ -102,19 +138,6 @@ def mark_featured(track_credits: DataFrame, tables: Tables) -> DataFrame:
     return linked.select(*track_credits.columns, (~is_own).alias("featured"))
 
 
-def attach_genres(credits: DataFrame, tables: Tables) -> DataFrame:
-    """Add each credited artist's ``genres``, ascending; empty for an artist without any."""
-    pairs = tables["artist_genre"]
-    if "added_on" in pairs.columns:
-        collected = sorted_list(F.struct("genre", "added_on"))
-        genres = F.filter("genres", lambda pair: _is_known(pair["added_on"]))["genre"]
-    else:
-        collected, genres = sorted_list("genre"), F.col("genres")
-    per_artist = pairs.groupBy("artist_id").agg(collected.alias("genres"))
-    attached = skew_join(credits, per_artist, "artist_id", "left")
-    return attached.withColumn("genres", F.coalesce(genres, F.array()))
-
-
 def order_credits(credits: DataFrame, item: str) -> DataFrame:
     """Add ``credit_pos``: the artists of each ``item`` from most to least popular."""
     return number_rows(credits, [item], most_popular_first("artist_id"), "credit_pos")

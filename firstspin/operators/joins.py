@@ -19,12 +19,14 @@ _MAX_TILES = 4096
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys adaptive execution is always able to split across tasks.
+    """An equi-join shaped so that adaptive execution can split its hot keys across tasks.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. A plain join next to an aggregation on the same
     key shares that aggregation's shuffle and fails the test. A null-safe join is partitioned by
     other expressions than the bare key, so it gets shuffles of its own. Null keys match.
+
+    Two of these in a row on one key would share a shuffle again; join their right sides first.
     """
     key = [on] if isinstance(on, str) else list(on)
     renamed = {name: f"_right_{name}" for name in key}

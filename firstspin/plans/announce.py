@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from firstspin.operators.credits import RunDates, card_index
+from firstspin.operators.credits import RunDates, card_index, narrow_links
 from firstspin.operators.digest import (
     DEFAULT_MAX_CARDS,
     DEFAULT_TITLE,
@@ -63,6 +63,7 @@ def announce(
     A date without cards writes nothing. Announcing a date again replaces its message.
     """
     with staging_scope():
-        index = stage(card_index(tables, run_dates).drop("top_artist_id", "artist_count"))
+        cards = card_index(narrow_links(tables, run_dates), run_dates)
+        index = stage(cards.drop("top_artist_id", "artist_count"))
         messages = stage(compose_messages(tables, index, mailing))
         return write_outbox(messages, recipients, outbox, mailing.sender)

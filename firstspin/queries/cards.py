@@ -131,8 +131,7 @@ WITH {CARDS} SELECT album_id, track_id, track_number, track_pos FROM track_lines
 
 def attach_genres(spark: SparkSession, folder: str) -> DataFrame:
     """Every credit of an album or single, with the genres of its artist."""
-    tables = read_tables(spark, folder)
-    rows = credits.attach_genres(credits.item_credits(tables), tables)
+    rows = credits.item_credits(credits.attach_genres(read_tables(spark, folder)))
     return rows.select("kind", "item_id", "artist_id", comma_list("genres").alias("genres"))
 
 

@@ -97,6 +97,8 @@ class Catalog:
 def _open(spark: SparkSession, root: str, layout: Layout) -> Catalog:
     record = f"{root}/{_LAYOUT_FILE}"
     if not files.exists(spark, record):
+        if any(files.exists(spark, table_path(root, name)) for name in CATALOG):
+            raise ValueError(f"{root} holds tables of an unknown layout; copy them to a catalog")
         files.write_text(spark, record, json.dumps(asdict(layout)))
     return Catalog(spark, root, Layout(**json.loads(files.read_text(spark, record))))
 

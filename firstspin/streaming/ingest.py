@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firstspin.operators.credits import card_index
+from firstspin.operators.credits import card_index, narrow_links
 from firstspin.plans.announce import Mailing, compose_messages, write_outbox
 from firstspin.plans.ingest import find_delta, ingest_batch
 from firstspin.runtime.staging import staging_scope
@@ -55,12 +55,13 @@ class CatalogIngest:
 
 
 class DailyRuns:
-    """Ingests and announces each poll as it arrives. Polls must land whole and in date order.
+    """Ingests and announces each poll as it arrives. Polls should land whole and in date order.
 
     A batch with several dates is handled in one pass, yet each digest shows the catalog as it was
     right after its own date. That view exists only before the append, so a batch first writes its
     digests to the ``journal``, then appends, then queues them. After a crash it takes the digests
-    from the journal, and a date's message is neither skipped, doubled nor changed.
+    from the journal, and a date's message is neither skipped, doubled nor changed. A page that
+    does come late is still ingested, and its date's message is replaced as by a rerun.
     """
 
     def __init__(
@@ -96,7 +97,7 @@ class DailyRuns:
             delta = find_delta(_with_lookups(pages, run_dates, self.lookups), stored, self.limit)
             if batch_id not in self._messages:
                 tables = delta.preview(stored)
-                self._items.append(card_index(tables, run_dates), batch_id)
+                self._items.append(card_index(narrow_links(tables, run_dates), run_dates), batch_id)
                 index = self._items.read([batch_id])
                 self._messages.append(compose_messages(tables, index, self.mailing), batch_id)
             delta.append_to(self.catalog)
@@ -104,5 +105,6 @@ class DailyRuns:
 
     def announced_items(self) -> DataFrame:
         """Every album and single of a queued digest, with the artists it had at the time."""
-        queued = self.outbox.messages().select("run_date")
-        return self._items.read().drop("batch_id").join(queued, "run_date", "left_semi")
+        queued = self._messages.read().join(self.outbox.messages(), "run_date", "left_semi")
+        latest = queued.groupBy("run_date").agg(F.max("batch_id").alias("batch_id"))
+        return self._items.read().join(F.broadcast(latest), latest.columns).drop("batch_id")

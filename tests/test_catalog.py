@@ -30,6 +30,11 @@ def test_copy_refuses_a_folder_that_exists(spark, make_tables, tmp_path):
         copy_catalog(spark, make_tables(), str(tmp_path))
 
 
+def test_tables_of_an_unknown_layout_are_not_taken_for_a_catalog(spark, make_folder):
+    with pytest.raises(ValueError, match="unknown layout"):
+        init_catalog(spark, make_folder())
+
+
 def test_one_date_is_read_without_the_others(spark, make_tables, tmp_path):
     given = make_tables(
         albums=[album("old", 2), album("new", 3)],

@@ -11,7 +11,7 @@ from firstspin.plans.daily import run_daily
 from firstspin.sources.catalog import Catalog
 from firstspin.sources.outbox import Outbox
 from firstspin.sources.tables import read_tables, table_path
-from tests.builders import day, listing, page, profile, release, rows_of, track
+from tests.builders import append_rows, day, listing, page, profile, release, rows_of, track
 
 MAILING = Mailing("digest@example.com")
 
@@ -84,11 +84,28 @@ def test_rerun_replaces_only_its_own_date(spark, awkward_folder, tmp_path):
     assert rows_of(rerun, "address", "subject") == [("desk@example.com", "Correction")]
 
 
-def test_command_line_runs_the_jobs(spark, places, tmp_path, capsys):
-    def run(*words, **options):
+@pytest.fixture
+def run(spark, capsys):
+    """Runs a command of the command line and returns what it printed."""
+
+    def run_command(*words, **options):
         main([*words, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
         return json.loads(capsys.readouterr().out or "null")
 
+    return run_command
+
+
+def test_late_page_in_the_stream_replaces_its_dates_message(spark, places, tmp_path, run):
+    options = {**places, "sender": MAILING.sender, "state": tmp_path / "state"}
+    run("stream", **options)
+    append_rows(places["landing"], "release_pages", [page(3, release("late"), offset=10)])
+    run("stream", **options)
+
+    messages = Outbox(spark, places["outbox"]).messages()
+    assert rows_of(messages, "run_date", "album_cards") == [(day(3), 2), (day(4), 0)]
+
+
+def test_command_line_runs_the_jobs(spark, places, tmp_path, run):
     landing, catalog = places.pop("landing"), places["catalog"]
     places["sender"] = MAILING.sender
     assert run("init", catalog=catalog)["albums"] == 0

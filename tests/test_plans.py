@@ -9,6 +9,7 @@ from firstspin.operators.joins import skew_join
 from firstspin.operators.normalize import Polls
 from firstspin.queries import find_queries
 from firstspin.sources.tables import read_tables
+from tests.builders import single
 from tests.plans import final_plan, initial_plan
 
 QUERIES = find_queries()
@@ -22,6 +23,7 @@ def large(session_with):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.shuffle.partitions": "32",
         }
@@ -39,6 +41,17 @@ def test_hot_key_is_split_even_between_aggregations_on_that_key(large):
     assert "skew=true" not in plan(rows.join(totals, "key"))
 
 
+def test_prolific_artist_is_split_when_cards_are_built(large, make_folder):
+    numbers = range(30_000)
+    folder = make_folder(
+        tracks=[single(f"t{n}", name=f"Song {n}") for n in numbers],
+        track_artist=[(f"t{n}", f"a{n % 900 if n % 3 else 0}") for n in numbers],
+        artists=[(f"a{n}", "Name", 1) for n in range(900)],
+        artist_genre=[("a0", "pop")],
+    )
+    assert re.search(r"skew=true.*artist_id", final_plan(QUERIES["single_cards"](large, folder)))
+
+
 @pytest.mark.parametrize(
     "name",
     [
