@@ -70,21 +70,6 @@ def attach_genres(tables: Tables) -> Tables:
     return ChainMap({"artists": artists.withColumn(column, F.coalesce(column, F.array()))}, tables)
 
 
-def narrow_links(tables: Tables, run_dates: RunDates) -> Tables:
-    """The tables with fewer artist links, so that a few dates' items do not shuffle all of them.
-
-    The credits of the dates' albums and singles are all kept; those of album tracks may not be.
-    """
-    if run_dates is None:
-        return tables
-    items = Staged(dated_items(tables, run_dates).select("item_id"))
-    links = {
-        "album_artist": narrow(tables["album_artist"], "album_id", items, "item_id"),
-        "track_artist": narrow(tables["track_artist"], "track_id", items, "item_id"),
-    }
-    return ChainMap(links, tables)
-
-
 def albums_collected_on(tables: Tables, run_dates: RunDates = None) -> DataFrame:
     return tables["albums"].where(_is_on("collection_date", run_dates))
 
@@ -200,6 +185,19 @@ def card_index(tables: Tables, run_dates: RunDates = None) -> DataFrame:
     )
 
 
+def narrow_links(tables: Tables, run_dates: RunDates = None) -> Tables:
+    """The tables for ``card_index``, less most links that are not those of the dates' items.
+
+    A day's items are few next to the catalog, and should not cost a shuffle of all its links.
+    """
+    items = Staged(dated_items(tables, run_dates).select("item_id"))
+    links = {
+        "album_artist": narrow(tables["album_artist"], "album_id", items, "item_id"),
+        "track_artist": narrow(tables["track_artist"], "track_id", items, "item_id"),
+    }
+    return ChainMap(links, tables)
+
+
 def rank_releases(index: DataFrame) -> DataFrame:
     """Add every card's ``rank`` within its date and kind, in the digest's order."""
     return number_rows(index, ["run_date", "kind"], most_popular_first("item_id"), "rank")

@@ -1,4 +1,4 @@
-"""Damage that stopped runs leave in a catalog whose foreign keys nothing enforces."""
+"""Damage that stopped runs leave in a catalog whose keys nothing enforces."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,26 @@ from firstspin.operators.keys import union_rows
 from firstspin.schemas import CATALOG, PARENT_TABLE, Tables
 
 
+def catalog_key_audit(tables: Tables) -> DataFrame:
+    """Per table: its rows, those that repeat another row's key, and those with a null in the key.
+
+    Both faults are zero unless two ingests ran at once or rows were loaded from elsewhere.
+    """
+
+    def audit(name: str) -> DataFrame:
+        key = CATALOG[name].key
+        has_null = " OR ".join(f"{column} IS NULL" for column in key)
+        copies = tables[name].groupBy(*key).agg(F.count("*").alias("copies"))
+        return copies.selectExpr(
+            f"'{name}' AS table_name",
+            "sum(copies) AS row_count",
+            "sum(copies - 1) AS repeated_keys",
+            f"sum(if({has_null}, copies, 0)) AS null_keys",
+        )
+
+    return union_rows(*map(audit, CATALOG)).fillna(0)
+
+
 def catalog_orphans(tables: Tables) -> DataFrame:
     """One row per link and foreign key whose parent is not stored."""
 

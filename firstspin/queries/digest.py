@@ -107,8 +107,8 @@ FROM rendered_lines SEMI JOIN cards ON kind = 'album' AND item_id = album_id
 def build_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Each date's HTML digest, with at most 100 albums and 100 singles."""
     tables = read_tables(spark, folder)
-    index = stage(credits.card_index(tables).drop("top_artist_id", "artist_count"))
-    return digest.build_digest(tables, index).drop("album_cards", "single_cards")
+    index = credits.card_index(credits.narrow_links(tables)).drop("top_artist_id", "artist_count")
+    return digest.build_digest(tables, stage(index)).drop("album_cards", "single_cards")
 
 
 BUILD_DIGEST_SQL = f"""
@@ -207,7 +207,7 @@ FROM card_counts
 
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and announce the run date. Returns its ranked cards and which this run ``added``."""
-    catalog = trial_catalog(spark, folder, by_date=True)
+    catalog = trial_catalog(spark, folder)
     run_daily(
         spark,
         RUN_DATE,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstspin.quality import catalog, census, duplicates, landing, recipients
 from firstspin.queries.responses import PARSED_LINES
-from firstspin.queries.shared_sql import ITEMS, LANDED
+from firstspin.queries.shared_sql import ITEMS, LANDED, for_each_table
 from firstspin.sources.tables import read_table, read_tables
 
 
@@ -147,6 +147,18 @@ FROM recipients GROUP BY address
 """
 
 
+def catalog_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each table's key is unique and never null, which Parquet does not enforce."""
+    return catalog.catalog_key_audit(read_tables(spark, folder))
+
+
+CATALOG_KEY_AUDIT_SQL = for_each_table("""
+SELECT '{name}' AS table_name, count(*) AS row_count,
+       count(*) - count(DISTINCT [{key}]) AS repeated_keys,
+       count(*) FILTER (list_count([{key}]) < len([{key}])) AS null_keys
+FROM {name}""")
+
+
 def catalog_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Every link that points to a missing album, track or artist."""
     return catalog.catalog_orphans(read_tables(spark, folder))

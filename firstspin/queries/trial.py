@@ -17,12 +17,10 @@ RUN_DATE = date(2024, 1, 3)
 MAILING = Mailing(sender="digest@example.com")
 
 
-def trial_catalog(
-    spark: SparkSession, folder: str, names: Iterable[str] = CATALOG, by_date: bool = False
-) -> Catalog:
-    """A writable copy of the folder's catalog. Only one that is announced from needs dates."""
+def trial_catalog(spark: SparkSession, folder: str, names: Iterable[str] = CATALOG) -> Catalog:
+    """A writable copy of the folder's catalog. It is too short-lived to repay partitioning."""
     root = scratch_folder(spark, "catalog")
-    return copy_catalog(spark, read_tables(spark, folder), root, Layout(by_date), names)
+    return copy_catalog(spark, read_tables(spark, folder), root, Layout(by_date=False), names)
 
 
 def trial_outbox(spark: SparkSession) -> Outbox:

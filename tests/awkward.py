@@ -122,3 +122,24 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "track_artist": invent.links(TRACKS, ARTISTS, 130),
         "recipients": [(invent.choice(ADDRESSES), invent.choice(NAMES)) for _ in range(25)],
     }
+
+
+def circle_tables(seed: int) -> dict[str, list[tuple]]:
+    """The awkward tables plus circles of artists with related genres and popularity, and a hub."""
+    invent, tables = Inventor(seed), awkward_tables(seed)
+    for number in range(40):
+        circle = [f"circle{number}-{ending}" for ending in "012abcdefg"]
+        level = invent.randint(10, 90)
+        for artist in circle:
+            popularity = invent.maybe(level + invent.randint(-8, 8))
+            tables["artists"].append((artist, invent.choice(NAMES), popularity))
+            genres = [f"style {number % 16}", f"sound {number}"][: invent.randint(0, 3)]
+            tables["artist_genre"] += [(artist, genre) for genre in genres]
+        line_ups = [invent.sample(circle, 3) for _ in range(14)] + [["hub", circle[-1]]]
+        tables["track_artist"] += [
+            (f"song{number}-{index}", artist)
+            for index, line_up in enumerate(line_ups)
+            for artist in line_up
+        ]
+    tables["artists"].append(("hub", None, 100))
+    return tables

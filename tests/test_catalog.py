@@ -2,6 +2,7 @@ import pytest
 
 from firstspin.operators.credits import card_index
 from firstspin.operators.keys import mark_stored
+from firstspin.quality.catalog import catalog_key_audit
 from firstspin.schemas import CATALOG
 from firstspin.sources.catalog import Layout, copy_catalog, init_catalog, row_counts
 from firstspin.sources.tables import read_tables
@@ -35,6 +36,11 @@ def test_tables_of_an_unknown_layout_are_not_taken_for_a_catalog(spark, make_fol
         init_catalog(spark, make_folder())
 
 
+def test_key_audit_counts_repeated_and_null_keys(make_tables):
+    tables = make_tables(album_track=[("a", "t", 1), ("a", "t", 2), ("a", None, 3), ("b", "t", 1)])
+    assert rows_of(catalog_key_audit(tables).where("row_count > 0")) == [("album_track", 4, 1, 1)]
+
+
 def test_one_date_is_read_without_the_others(spark, make_tables, tmp_path):
     given = make_tables(
         albums=[album("old", 2), album("new", 3)],

@@ -7,7 +7,7 @@ from firstspin.analytics.estimates import frequent_lookups
 from firstspin.operators.key_filter import check_keys, load_key_filter, save_key_filter
 from firstspin.queries import analytics
 from firstspin.queries.shared_sql import LANDED
-from tests.comparison import run_sql
+from tests.comparison import assert_same_table, run_sql
 
 EXACT_REACH = """
 SELECT genre, count(DISTINCT artist_id) AS artists, count(DISTINCT track_id) AS tracks,
@@ -15,6 +15,10 @@ SELECT genre, count(DISTINCT artist_id) AS artists, count(DISTINCT track_id) AS
 FROM artist_genre LEFT JOIN track_artist USING (artist_id) LEFT JOIN album_track USING (track_id)
 GROUP BY genre
 """
+EXACT_FREQUENT_LOOKUPS = """
+SELECT artist_id, count(*) AS approx_lookups, sum(count(*)) OVER ()::BIGINT AS total_lookups
+FROM artist_profiles GROUP BY artist_id QUALIFY approx_lookups * 1000 >= total_lookups
+"""
 EXACT_TRACK_CHECK = f"""
 WITH {LANDED}
 SELECT track_id, count(*) AS listings, track_id IN (SELECT track_id FROM tracks) AS stored
@@ -57,6 +61,11 @@ def test_key_filter_is_small_and_selective(spark, tmp_path):
     assert sum(file.stat().st_size for file in path.glob("*.parquet")) <= 3.2 * stored
 
 
+def test_frequent_lookups_are_exact_while_all_artists_fit_the_sketch(spark, folder):
+    found = analytics.approx_frequent_lookups(spark, folder).toArrow()
+    assert_same_table(found, run_sql(EXACT_FREQUENT_LOOKUPS, folder))
+
+
 def test_frequent_lookups_with_far_more_artists_than_counters(spark):
     total = 600_000
     artist = """CASE WHEN id % 3 = 0 THEN 'hub' WHEN id % 1500 IN (1, 2) THEN 'frequent'

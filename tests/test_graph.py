@@ -124,3 +124,16 @@ def test_scenes_recover_circles_despite_a_hub(make_tables):
     ]
     assert found["loner"][1:] == ("loner", 1, None)
     assert sum(found[circle[0]].scene_cohesion > 0.8 for circle in circles) >= len(circles) - 1
+
+
+def test_scene_figures_agree_with_the_edges(tables, awkward_folder):
+    found = scenes.artist_scenes(collaboration_network(tables)).collect()
+    scene_of = {row.artist_id: row.scene_id for row in found}
+    edges = run_sql(f"WITH {NEIGHBOURS} SELECT * FROM edges", awkward_folder).to_pylist()
+    assert len(found) == len(scene_of) == tables["artists"].count()
+
+    for row in found:
+        members = {artist for artist, scene in scene_of.items() if scene == row.scene_id}
+        inside = [edge["neighbour_id"] in members for edge in edges if edge["artist_id"] in members]
+        cohesion = sum(inside) / len(inside) if inside else None
+        assert row[1:] == (min(members), len(members), cohesion)

@@ -17,15 +17,18 @@ from firstspin.learning.styles import cluster_artists
 from firstspin.queries import learning
 from firstspin.queries.shared_sql import NEIGHBOURS
 from firstspin.sources.tables import read_tables
-from tests.builders import rows_of
+from tests.awkward import circle_tables
+from tests.builders import rows_of, write_tables
 from tests.comparison import run_sql
 
 HELD_OUT = "artist_id RLIKE '[0-9]$'"
 
 
-@pytest.fixture(scope="module")
-def folder(data_dir):
-    return f"{data_dir}/sf0.1"
+@pytest.fixture(scope="module", params=["built", "supplied"])
+def folder(request, data_dir, tmp_path_factory):
+    if request.param == "supplied":
+        return f"{data_dir}/sf0.1"
+    return write_tables(tmp_path_factory.mktemp("circles"), **circle_tables(seed=1))
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +77,7 @@ def test_popularity_beats_the_mean_without_seeing_test_values(tables, network):
 def test_genres_beat_the_commonest_without_seeing_test_values(tables, network):
     stored = {row.artist_id for row in network.artists.collect()}
     truth = {a: g for a, g in grouped(tables["artist_genre"].collect()).items() if a in stored}
-    test = {artist for artist in truth if artist[-1].isdigit()}
+    test = {artist for artist in truth if artist[-1:].isdigit()}
     seen = Counter(genre for artist in truth.keys() - test for genre in truth[artist])
     commonest = {genre for genre, _ in seen.most_common(3)}
 
