@@ -10,6 +10,7 @@ ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#39;"}
 
 
 def escape(value: Column) -> Column:
+    """The text made safe for HTML content and quoted attributes. Null stays null."""
     for character, entity in ENTITIES.items():
         value = F.replace(value, F.lit(character), F.lit(entity))
     return value

@@ -71,6 +71,7 @@ def attach_genres(tables: Tables) -> Tables:
 
 
 def albums_collected_on(tables: Tables, run_dates: RunDates = None) -> DataFrame:
+    """Albums first collected on the run dates."""
     return tables["albums"].where(_is_on("collection_date", run_dates))
 
 

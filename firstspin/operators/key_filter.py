@@ -36,6 +36,7 @@ def save_key_filter(stored: DataFrame, key: str, path: str) -> None:
 
 
 def load_key_filter(spark: SparkSession, path: str) -> DataFrame:
+    """A filter that ``save_key_filter`` wrote, to check later polls against."""
     return spark.read.schema(_SCHEMA).parquet(path)
 
 

@@ -53,6 +53,7 @@ def attach_tracks(feed: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def project_albums(album_feed: DataFrame) -> DataFrame:
+    """One album row per sighting. The release date stays text, as it was received."""
     return album_feed.selectExpr(
         "release_id AS album_id",
         "collection_date",
@@ -93,6 +94,7 @@ def _project_tracks(listings: DataFrame, as_singles: bool) -> DataFrame:
 
 
 def link_album_tracks(album_listings: DataFrame) -> DataFrame:
+    """One link per listing of a track on an album, with its number there."""
     return album_listings.selectExpr(
         "release_id AS album_id",
         "track_id",
@@ -103,21 +105,25 @@ def link_album_tracks(album_listings: DataFrame) -> DataFrame:
 
 
 def link_album_artists(album_feed: DataFrame) -> DataFrame:
+    """One link per sighting and own artist of an album."""
     credits = _credits(album_feed, "release_id", "collection_date")
     return credits.selectExpr("release_id AS album_id", "artist_id", "collection_date AS added_on")
 
 
 def link_track_artists(attached: DataFrame) -> DataFrame:
+    """One link per listing and artist of a track, on albums and singles alike."""
     credits = _credits(attached, "track_id", "collection_date")
     return credits.selectExpr("track_id", "artist_id", "collection_date AS added_on")
 
 
 def offered_albums(feed: DataFrame) -> DataFrame:
+    """Each sighted album, whole from its earliest poll and lowest position."""
     album_feed, _ = route_releases(feed)
     return first_per_key(project_albums(album_feed), ["album_id"], ["added_on", "feed_pos"])
 
 
 def offered_album_artists(feed: DataFrame) -> DataFrame:
+    """The credits of every sighting, so that a known album can gain an artist."""
     album_feed, _ = route_releases(feed)
     return _earliest(link_album_artists(album_feed), "album_id", "artist_id")
 
@@ -131,11 +137,13 @@ def offered_tracks(attached: DataFrame) -> DataFrame:
 
 
 def offered_album_tracks(attached: DataFrame) -> DataFrame:
+    """Each album's tracks, numbered as in the listing that landed first."""
     on_albums, _ = route_releases(attached)
     return first_per_key(link_album_tracks(on_albums), ["album_id", "track_id"], ["landed_at"])
 
 
 def offered_track_artists(attached: DataFrame) -> DataFrame:
+    """The credits of every listing of a sighted release."""
     return _earliest(link_track_artists(attached), "track_id", "artist_id")
 
 
@@ -191,6 +199,7 @@ def distinct_artists(enriched: DataFrame) -> DataFrame:
 
 
 def unnest_artist_genres(enriched: DataFrame) -> DataFrame:
+    """One row per credit and genre. An artist without genres gives none."""
     return enriched.selectExpr(
         "artist_id", "explode(genres) AS genre", "collection_date AS added_on"
     )

@@ -16,6 +16,8 @@ from firstspin.sources.tables import read_tables, scan_recipients
 
 @dataclass(frozen=True)
 class DailyReport:
+    """What a run added to the catalog, and whether it queued a message."""
+
     ingest: IngestReport
     announced: bool
 

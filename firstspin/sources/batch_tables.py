@@ -94,6 +94,7 @@ class KeyedTable:
             self._merged.append(self._latest(union_rows(self._history(), newest)), batch_id)
 
     def read(self) -> DataFrame:
+        """The current row of each key."""
         return self._latest(self._history())
 
     def _current_batches(self) -> tuple[int, list[int]]:
