@@ -132,10 +132,16 @@ def backfill(landing: Tables, catalog: Catalog, limit: int | None = None) -> Dat
     """Ingest many days in one pass and report, per poll and table, the rows added and in all."""
     stored = catalog.tables()
     sizes = row_counts(stored)
-    delta = find_delta(landing, stored, limit)
-    delta.append_to(catalog)
+    with staging_scope():
+        delta = find_delta(landing, stored, limit)
+        delta.append_to(catalog)
+        # Seven rows per day, fetched so that the report outlives the staged rows.
+        growth = _growth_by_poll(delta, landing["release_pages"], sizes)
+        return catalog.spark.createDataFrame(growth.toArrow(), growth.schema)
+
 
-    polls = landing["release_pages"].selectExpr("collection_date AS added_on").distinct()
+def _growth_by_poll(delta: Delta, pages: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    polls = pages.selectExpr("collection_date AS added_on").distinct()
     entries = (
         rows.selectExpr("added_on", f"'{name}' AS table_name", f"{sizes[name]}L AS size", added)
         for name in CATALOG
