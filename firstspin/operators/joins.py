@@ -64,6 +64,14 @@ def tiled_join(
     return copied.join(salted, [*on, "_tile"]).drop("_tile")
 
 
+def broadcast_if_few(keys: Staged) -> DataFrame:
+    """Rows of a few fixed-width columns, marked for broadcast if there are few enough.
+
+    More rows are returned unmarked, so that a join with them shuffles.
+    """
+    return F.broadcast(keys.frame) if keys.row_count <= MAX_BROADCAST_KEYS else keys.frame
+
+
 def narrow(table: DataFrame, column: str, wanted: Staged, wanted_column: str) -> DataFrame:
     """Drop, during the scan, rows of a large table that cannot match ``wanted``.
 

@@ -4,20 +4,25 @@ A written table cuts lineage and outlives any executor. Unlike an RDD checkpoint
 column by column, and the planner knows its true size when it chooses how to join it.
 """
 
-import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import cache, wraps
+from tempfile import TemporaryDirectory
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from firstspin.runtime import files
+from firstspin.runtime.settings import switched_on
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
+_local_root_lock = Lock()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -33,8 +38,14 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="firstspin-"))
-    return context.getCheckpointDir()
+    with _local_root_lock:
+        return _local_root().name
+
+
+@cache
+def _local_root() -> TemporaryDirectory:
+    """Stands in for the shared folder on a single machine. It goes when the process ends."""
+    return TemporaryDirectory(prefix="firstspin-", ignore_cleanup_errors=True)
 
 
 class Staged:
@@ -99,3 +110,21 @@ def staging_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
+
+
+def staged_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job of several steps run when it is called, and leave only its result on disk.
+
+    A step's shuffle files go as soon as the step is staged, and the steps go when the job ends.
+    The result belongs to the caller's scope.
+    """
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        given = (*args, *kwargs.values())
+        spark = next(value.sparkSession for value in given if isinstance(value, DataFrame))
+        caller = copy_context()
+        with switched_on(spark, _RELEASE_SHUFFLES), staging_scope():
+            return caller.run(stage, job(*args, **kwargs))
+
+    return run
