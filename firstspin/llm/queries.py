@@ -7,15 +7,22 @@ are taken from the folder that the environment variable ``TOKENIZER_DIR`` names.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstspin.llm.corpus import read_documents
+from firstspin.llm.corpus import join_ids, read_benchmark, read_documents, read_labels
+from firstspin.llm.decontamination import contamination_report
 from firstspin.llm.encoding import ID_TYPE, Encoder, tokenizer_file
+from firstspin.llm.jaccard_join import jaccard_classes
 from firstspin.llm.licenses import scan_licenses
+from firstspin.llm.line_dedup import dedup_lines
 from firstspin.llm.packing import cut_pieces, pack_pieces
+from firstspin.llm.quality_classifier import classify_quality
 from firstspin.llm.quality_rules import apply_quality_rules
+from firstspin.llm.token_counts import UnigramModel, count_tokens, sentencepiece_vocabulary
 from firstspin.llm.token_files import read_token_files, write_token_files
+from firstspin.llm.toxicity import score_toxicity
 from firstspin.runtime.staging import scratch_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
+SENTENCE_PIECES = "piece_bpe_32k.model"
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +30,36 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(read_documents(spark, folder))
 
 
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens under a unigram model of 32,000 pieces."""
+    model = UnigramModel(sentencepiece_vocabulary(tokenizer_file(SENTENCE_PIECES)))
+    return count_tokens(read_documents(spark, folder), model)
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether it is kept."""
+    docs = read_documents(spark, folder)
+    return classify_quality(docs, labelled_good(docs, read_labels(spark, folder)))
+
+
+def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return join_ids(docs, labels.where("quality = 1 AND doc_id IS NOT NULL"), "left_semi")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class and links, at a Jaccard similarity of 0.8 in runs of five words."""
+    classes = jaccard_classes(read_documents(spark, folder))
+    return classes.select("doc_id", "class_id", "n_links")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity. The labels of a quarter of the ids are held out from learning."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    labels = read_labels(spark, folder).where(~held_out)
+    scored = score_toxicity(read_documents(spark, folder), labels)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back."""
     store = scratch_folder(spark, "tokens")
@@ -35,6 +72,11 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that are within one edit of an earlier line."""
+    return dedup_lines(read_documents(spark, folder).select("doc_id", "text"))
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packing_plan(read_documents(spark, folder))
@@ -49,3 +91,8 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts of words, symbols and repetitions, and the rules that it fails."""
     return apply_quality_rules(read_documents(spark, folder))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words that repeat ten consecutive words of a benchmark item."""
+    return contamination_report(read_documents(spark, folder), read_benchmark(spark, folder))
