@@ -90,7 +90,8 @@ def perplexities(docs: DataFrame, model: LanguageModel, hot_share: float = 1e-6)
     that make up ``hot_share`` of the trusted text would overload their shards, and there are at
     most ``order / hot_share`` of them: every task gets these. That changes no result.
 
-    Rows that share an id, null included, are scored together. An empty text has only its end.
+    A token that repeats the one before it is counted but costs nothing. Rows that share an id, null
+    included, are scored together. An empty text has only its end.
     """
     is_hot = F.col("seen") >= max(2, hot_share * model.tokens)
     hot = model.weights.where(is_hot).select("gram", "weight").toArrow()
@@ -198,7 +199,7 @@ def _longest_grams(symbols: np.ndarray, bounds: np.ndarray, order: int) -> np.nd
 
 
 def _count_grams(block: pa.RecordBatch, vocabulary: Vocabulary, order: int) -> Columns:
-    symbols, bounds = vocabulary.symbols(block["text"])
+    symbols, bounds, _ = vocabulary.symbols(block["text"])
     predicted = np.delete(_longest_grams(symbols, bounds, order), bounds[:-1])
     grams, seen = np.unique(predicted, return_counts=True)
     return {"gram": grams, "seen": seen}
@@ -214,9 +215,9 @@ def _look_up(
     """Per text, one row with what is ``settled`` here, and one per n-gram that is left to join."""
     hot_grams, weights = hot_weights.value.index, np.append(hot_weights.value, 0)
     for block in text_blocks(batches):
-        symbols, bounds = vocabulary.symbols(block["text"])
+        symbols, bounds, token_counts = vocabulary.symbols(block["text"])
         longest, text = _longest_grams(symbols, bounds, order), owners(bounds)
-        tokens = np.diff(bounds) - 1
+        tokens = token_counts + 1
         # A shape's probability is shared by all the rare words.
         rare = sums((symbols >= FIRST_SHAPE) & (symbols < FIRST_WORD), bounds)
         nats = tokens * log(floor) - rare * log(vocabulary.rare_types)

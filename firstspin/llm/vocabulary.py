@@ -15,7 +15,7 @@ from firstspin.runtime.staging import Staged
 SYMBOL_BITS = 15
 
 # No symbol is 0, so keys of different lengths differ.
-BEGIN, END, REPEAT, FIRST_SHAPE = 1, 2, 3, 4
+BEGIN, END, FIRST_SHAPE = 1, 2, 3
 _SHAPES = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_digit, pc.utf8_is_alnum)
 FIRST_WORD = FIRST_SHAPE + len(_SHAPES) + 1
 
@@ -29,7 +29,7 @@ class Vocabulary:
 
     A token in ``words`` has a symbol of its own. Any other is one of about ``rare_types`` and
     stands for its shape: lower case, capitalized, upper case, digits, mixed or none of these.
-    A token that equals the one before it is ``REPEAT``.
+    A token that equals the one before it says nothing new and gets no symbol.
     """
 
     words: list[str]
@@ -40,22 +40,22 @@ class Vocabulary:
         """How many symbols can follow another."""
         return FIRST_WORD + len(self.words) - END
 
-    def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's symbols between ``BEGIN`` and ``END``, and the bounds between the texts."""
+    def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's symbols between ``BEGIN`` and ``END``, their bounds, and its token count."""
         tokens = split_words(texts, _TOKEN_KINDS)
         spelled = tokens.vocabulary.cast(pa.large_string())
         place = pc.index_in(spelled, pa.array(self.words, pa.large_string()))
         fits = [np.asarray(has_shape(spelled)) for has_shape in _SHAPES]
         shape = np.select(fits, range(len(_SHAPES)), len(_SHAPES))
         symbols = pc.coalesce(pc.add(place, FIRST_WORD), FIRST_SHAPE + shape).to_numpy()
-        repeats = np.diff(tokens.text_numbers << 32 | tokens.codes, prepend=-1) == 0
+        text = tokens.text_numbers
+        fresh = np.flatnonzero(np.diff(text << 32 | tokens.codes, prepend=-1))
 
-        bounds = tokens.bounds + 2 * np.arange(len(tokens.bounds))
+        bounds = np.searchsorted(fresh, tokens.bounds) + 2 * np.arange(len(tokens.bounds))
         framed = np.full(bounds[-1], END, np.int64)
         framed[bounds[:-1]] = BEGIN
-        inside = np.arange(len(tokens.codes)) + 2 * tokens.text_numbers + 1
-        framed[inside] = np.where(repeats, REPEAT, symbols[tokens.codes])
-        return framed, bounds
+        framed[np.arange(len(fresh)) + 2 * text[fresh] + 1] = symbols[tokens.codes[fresh]]
+        return framed, bounds, np.diff(tokens.bounds)
 
 
 def learn_vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
