@@ -220,7 +220,7 @@ def _look_up(
         tokens = token_counts + 1
         # A shape's probability is shared by all the rare words.
         rare = sums((symbols >= FIRST_SHAPE) & (symbols < FIRST_WORD), bounds)
-        nats = tokens * log(floor) - rare * log(vocabulary.rare_types)
+        nats = (np.diff(bounds) - 1) * log(floor) - rare * log(vocabulary.rare_types)
         settled = np.rint(nats * _STEPS_PER_NAT).astype(np.int64)
         for length in range(1, order + 1):
             grams = np.where(longest > _mask(length - 1), longest & _mask(length), 0)

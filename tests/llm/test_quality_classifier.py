@@ -79,7 +79,7 @@ def test_joined_weights_give_the_textbook_perplexity(make_docs, order):
             - (FIRST_SHAPE <= own[at] < FIRST_WORD) * log(model.vocabulary.rare_types)
             for at in range(1, len(own))
         )
-        return -nats / (len(own) - 1)
+        return -nats / (len(text.replace(".", " .").split()) + 1)
 
     rows = [*TRUSTED[:3], *((seed, prose(seed)) for seed in range(70, 80)), (80, ""), (81, "a a a")]
     docs, expected = make_docs(rows), {row[0]: log_perplexity(row[1]) for row in rows}
