@@ -146,11 +146,8 @@ def _only(postings: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
 
 def _rarest_first(index: DataFrame, windows: DataFrame) -> DataFrame:
     """The terms of each window with their ``offset`` and ``rank``, unless one of them is absent."""
-    terms = (
-        windows.select("window", "terms")
-        .distinct()
-        .select("window", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    )
+    distinct = windows.select("window", F.size("terms").alias("length"), "terms").distinct()
+    terms = distinct.select("window", "length", F.posexplode("terms").alias("offset", "term"))
     counted = skew_join(terms, index.groupBy("term").count(), "term")
     of_window = Window.partitionBy("window")
     ranked = counted.withColumns(

@@ -24,6 +24,7 @@ from firstspin.runtime.staging import Staged, stage, staged_result
 
 TILE_TEXTS = 1024
 _TILE_BYTES = 2 << 20
+_SKETCHES = "doc_id bigint, text_md5 string, size bigint, bands array<bigint>"
 
 
 @staged_result
@@ -49,9 +50,7 @@ def jaccard_classes(
     """
     sketch = partial(_sketch, n=n, banding=choose_banding(threshold, recall, max_hashes))
     hashed = texts(docs, _text_md5())
-    rows = stage(
-        map_texts(hashed, sketch, "doc_id bigint, text_md5 string, size bigint, bands array<bigint>")
-    )
+    rows = stage(map_texts(hashed, sketch, _SKETCHES))
     distinct = stage(
         rows.groupBy("text_md5")
         .agg(

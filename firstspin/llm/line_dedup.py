@@ -109,7 +109,7 @@ def _rewrite(lines: Column) -> Column:
 
 @staged_result
 def _first_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """Per document: how many of its lines are ``firsts`` of their kind, and those to be ``kept``."""
+    """Per document: how many of its lines are ``firsts`` of their kind, and those ``kept``."""
     lines = (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         .select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_number", "text"))

@@ -104,7 +104,8 @@ def learn_insults(examples: DataFrame, toxic_rate: float, max_terms: int) -> dic
     in_toxic = mentions.where("doc_id IS NOT NULL").select("doc_id", _terms().alias("term"))
     own_terms = F.sort_array(F.collect_set(F.struct("term", "strength", "support")))
     cases = skew_join(in_toxic, strong, "term").groupBy("doc_id").agg(own_terms.alias("terms"))
-    claims = cases.select("terms").distinct().select(F.xxhash64("terms").alias("case"), F.inline("terms"))
+    distinct = cases.select("terms").distinct()
+    claims = distinct.select(F.xxhash64("terms").alias("case"), F.inline("terms"))
     credit = F.col("support") / F.sum("support").over(Window.partitionBy("case"))
     earned = (
         claims.withColumn("credit", credit)
@@ -159,7 +160,8 @@ def _calibrate(labelled: DataFrame) -> list[float]:
 def _tokens(strings: pa.Array) -> Words:
     """Lower-case words, and the punctuation that the grammar reads."""
     quoted = pc.replace_substring_regex(strings, "[“”„«»]", '"')
-    return split_words(pc.utf8_lower(pc.replace_substring_regex(quoted, "[‘’–—…¡¿]", " ")), _TOKEN_KINDS)
+    spaced = pc.replace_substring_regex(quoted, "[‘’–—…¡¿]", " ")
+    return split_words(pc.utf8_lower(spaced), _TOKEN_KINDS)
 
 
 def _kinds(tokens: Words) -> np.ndarray:

@@ -30,6 +30,9 @@ def plain_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
 
 
+_UNUSUAL = (
+    "İstanbul K É ß 漢字かな 🙂\u00a0nbsp\u2003 wide\u0085 \x00nul\x1f it's  two   \n\n  end "
+)
 ODD_ROWS = [
     (9001, None),
     (9002, ""),
@@ -42,6 +45,6 @@ ODD_ROWS = [
     (9007, "and the same id with quite another"),
     (None, "a text that has lost its id somewhere"),
     (None, None),
-    (-9008, "İstanbul K É ß 漢字かな 🙂 nbsp  wide\u0085 \x00nul\x1f it's  two   \n\n  end "),
+    (-9008, _UNUSUAL),
     (2**62, "?!... <|endoftext|> ###"),
 ]

@@ -75,9 +75,7 @@ def test_banding_is_the_strictest_that_reaches_the_recall():
 
 def test_bands_collide_as_often_as_theory_says():
     starts, banding = range(0, 200_000, 100), Banding(4, 5)
-    longer, shorter = (
-        band_hashes(*ngram_hashes(pa.array(numbered_words(at, at + n) for at in starts), 5), banding)
-        for n in (54, 44)
-    )
+    texts = (pa.array(numbered_words(at, at + length) for at in starts) for length in (54, 44))
+    longer, shorter = (band_hashes(*ngram_hashes(side, 5), banding) for side in texts)
     agree = np.array(longer.to_pylist()) == np.array(shorter.to_pylist())
     assert agree.any(axis=1).mean() == pytest.approx(banding.recall(0.8), abs=0.03)

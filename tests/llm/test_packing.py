@@ -53,7 +53,7 @@ def test_bound_never_exceeds_the_optimum():
         capacity = random.randint(1, 30)
         lengths = [random.randint(1, capacity) for _ in range(6)]
         # Best fit finds an optimum if it is given the items in the right order.
-        optimum = min(best_fit(order, capacity)[0].max() + 1 for order in set(permutations(lengths)))
+        optimum = min(best_fit(order, capacity)[0].max() + 1 for order in permutations(lengths))
         assert sum(lengths) / capacity <= fewest_bins(np.array(lengths), capacity) <= optimum
 
 

@@ -52,9 +52,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, make_corpus):
 def test_each_stage_has_a_defined_result_for_odd_rows(spark, make_corpus):
     folder = make_corpus(ODD_ROWS, benchmark=[(1, "quite another"), (None, None)])
     docs = read_documents(spark, folder)
-    ids = map_together(
-        spark, lambda name: [row.doc_id for row in STAGES[name](spark, docs, folder).collect()], STAGES
-    )
+    found = map_together(spark, lambda name: STAGES[name](spark, docs, folder).collect(), STAGES)
+    ids = {name: [row.doc_id for row in rows] for name, rows in found.items()}
 
     def lost(name):
         return {doc_id for doc_id, _ in ODD_ROWS} - set(ids[name])

@@ -18,7 +18,7 @@ from firstspin.llm.token_files import read_token_files, write_token_files
 from tests.builders import rows_of
 from tests.llm.samples import ODD_ROWS, prose
 
-TRICKY = [*"as1.'é漢🙂 \n\t\x1c\x85\xa0 ᠎   　", "'ll", "<|endoftext|>"]
+TRICKY = [*"as1.'é漢🙂 \n\t\x1c\x85\xa0\u1680\u180e\u2003\u2028\u205f\u3000", "'ll", "<|endoftext|>"]
 
 
 def encode(encoder, texts) -> list[list[int]]:

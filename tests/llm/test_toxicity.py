@@ -37,7 +37,8 @@ def test_clauses_are_scored_and_not_words(spark, make_corpus):
 
 def test_composed_machine_equals_the_cascade():
     names = ("insult", "threat", "target", "negation", "reported_speech")
-    cascade, machine = [getattr(toxicity_grammar, name) for name in names], toxicity_grammar.grammar()
+    cascade = [getattr(toxicity_grammar, name) for name in names]
+    machine = toxicity_grammar.grammar()
     state, states = 0, [0] * len(cascade)
     for symbol in Random(1).choices(list(Symbol), k=20_000):
         state, arc = machine[state][symbol]
