@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from firstspin.functions.dates import iso_day
+from firstspin.functions.outsized import within_parser_limits
 from firstspin.schemas import record
 
 
@@ -29,7 +30,8 @@ def parse_object(text: Column) -> Column:
     the first element of a list whose second element must be the text's own hash.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    readable = within_parser_limits(text)
+    sealed = F.concat(F.lit("["), readable, F.lit(","), seal.cast("string"), F.lit("]"))
     values = F.try_parse_json(sealed).try_cast("array<variant>")
     return _with(
         F.when(text.rlike(r"\A[ \t\r\n]*\{"), values),

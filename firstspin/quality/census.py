@@ -4,15 +4,15 @@ import json
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from copy import copy
+from json.scanner import py_make_scanner
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# Tasks get this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from firstspin.runtime.shipping import ship_package
 
 _JSON_TYPES = {
     dict: "object",
@@ -40,6 +40,7 @@ def json_field_census(lines: DataFrame) -> DataFrame:
     Lines that are not exactly one JSON object are skipped. Documents nest to any depth, which no
     built-in can walk, so tasks do it in Python and emit only their tallies.
     """
+    ship_package(lines.sparkSession)
     landed = lines.select("kind", F.col("landed_at").cast("date"), "body")
     return (
         landed.mapInArrow(_tally, from_arrow_schema(_TALLY))
@@ -74,11 +75,25 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
+def _decode(decoder: json.JSONDecoder, body: str):
+    """Decode at any depth. Where the C stack ends, the slower scanner in Python takes over."""
+    try:
+        return decoder.decode(body)
+    except RecursionError:
+        patient, limit = copy(decoder), sys.getrecursionlimit()
+        patient.scan_once = py_make_scanner(patient)
+    sys.setrecursionlimit(limit + 2 * len(body))
+    try:
+        return patient.decode(body)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def _shape(decoder: json.JSONDecoder, body: str | None) -> frozenset:
     """How often each path and type occurs below the root; empty unless the body is an object."""
     try:
-        document = decoder.decode(body or "")
-    except (ValueError, RecursionError):
+        document = _decode(decoder, body or "")
+    except ValueError:
         return frozenset()
     pending = list(document.items()) if isinstance(document, dict) else []
     for path, value in pending:

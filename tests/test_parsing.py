@@ -70,6 +70,25 @@ CASES = [
 ]
 
 
+def nested(core: str, levels: int = 1200) -> str:
+    return '[{"k":' * (levels // 2) + core + "}]" * (levels // 2)
+
+
+# Fields that are too deep or too long for Spark's parser, and the reason that their line gets.
+OUTSIZED = {
+    "deep": (f'"other": {nested("""[1, "]", {}]""")}, "popularity": 7', None),
+    "deep but broken": (f'"other": {nested("[1,]")}', "malformed"),
+    "deep and run together": (f'"other": {nested("1[]")}', "malformed"),
+    "deep and unclosed": (f'"other": {nested("1")[:-1]}', "malformed"),
+    "deep where text belongs": (f'"genres": {nested("1")}', "wrong_type"),
+    "wide": (f'"other": [{"[], " * 900}0], "popularity": 7', None),
+    "long number": (f'"other": -{"9" * 1200}.{"1" * 1200}, "popularity": 7', None),
+    "long popularity": (f'"popularity": {"9" * 1200}', "wrong_type"),
+    "long name": (f'"{"n" * 60_000}": 1, "popularity": 7', None),
+    "long name with a tab": (f'"{"n" * 60_000}\t": 1', "malformed"),
+}
+
+
 @pytest.fixture(scope="module")
 def reasons(spark, tmp_path_factory):
     lines = [(index, kind, body, at(24)) for index, (kind, body, _) in enumerate(CASES)]
@@ -94,6 +113,26 @@ def test_responses_survive_being_written_as_json_and_parsed(
     assert rows_of(parsed, *given.columns) == rows_of(given)
 
 
+def test_outsized_fields_are_no_fault_and_the_census_agrees(make_tables):
+    digits = "7" * 50_000
+    lines = [(n, *lookup(fields), at(24)) for n, (fields, _) in enumerate(OUTSIZED.values())]
+    lines.append((len(lines), *lookup(f'"genres": ["{digits}"], "popularity": 7'), at(24)))
+    table = make_tables(landed_lines=lines)["landed_lines"]
+
+    reasons = [line.reason for line in classify_lines(table).orderBy("line_id").collect()]
+    assert reasons == [*(reason for _, reason in OUTSIZED.values()), None]
+    parsed = parse_responses(table, ARTIST_PROFILE)
+    assert rows_of(parsed, "popularity", "genres") == [(7, None)] * 4 + [(7, [digits])]
+    objects = json_field_census(table).where("path = 'artist_id'").first().line_count
+    assert objects == len(lines) - reasons.count("malformed")
+
+
+def test_census_counts_a_line_that_is_deeper_than_the_stack(make_tables):
+    line = (0, "k", f'{{"a": {nested("1", 100_000)}, "a": 1}}', at(24))
+    census = json_field_census(make_tables(landed_lines=[line])["landed_lines"])
+    assert rows_of(census, "path", "json_type") == [("a", "number")]
+
+
 def test_every_line_ends_in_exactly_one_table(spark, awkward_folder, tmp_path):
     lines = read_table(spark, awkward_folder, "landed_lines")
     accepted, quarantined = split_lines(lines, str(tmp_path / "lines"))
