@@ -4,111 +4,144 @@ This is the Louvain method (Blondel et al., 2008) with all nodes moving at once.
 scene to which it has the most ties beyond those that chance would give it. A very prolific artist
 is tied to everyone by chance alone, and so pulls no scenes together.
 
-At each level a node is an artist or a scene of the level below. ``ties`` has ``node``,
-``neighbour`` and ``weight`` in both directions; a tie of a node to itself is its inner weight.
+At each level a node is an artist or a scene of the level below. A placement gives each ``node``
+its ``scene``, the ``strength`` of all its ties and the ``inner`` part of these.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.graph.network import Network
 from firstspin.operators.joins import skew_join
 from firstspin.operators.keys import union_rows
-from firstspin.runtime.staging import Progress, Staged, stage
+from firstspin.runtime.staging import Staged, stage, staged_result
+
+# From a placement to the ``weight`` of each node's ties to the other nodes of each ``scene``.
+Pulls = Callable[[DataFrame], DataFrame]
+
+_NODE = ["node", "strength", "inner"]
+
+
+@dataclass(frozen=True)
+class _Judged:
+    """A placement with each node's weight ``inside`` its scene and the scene that it ``wants``."""
 
-# A tie is close if chance explains at most this share of it.
-_CHANCE_SHARE = 0.3
-# A node moves only for a gain this much larger than that of staying, which damps oscillation.
-_LOYALTY = 1.2
+    modularity: float
+    placed: DataFrame
 
 
-def artist_scenes(network: Network, levels: int = 2, moves: int = 3) -> DataFrame:
+@staged_result
+def artist_scenes(network: Network, track_artist: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Each artist's ``scene_id`` (the scene's smallest id), ``scene_size`` and ``scene_cohesion``.
 
     Cohesion is the share of the scene's ties that stay inside it; null for an artist who works
-    alone. The artists of a crowded track are tied through its first artist.
+    alone. Nodes move, and scenes merge, while that raises modularity by more than ``tolerance``.
     """
-    edges = network.spanning_edges()
-    ties = edges.selectExpr("artist_id AS node", "neighbour_id AS neighbour", "1L AS weight")
-    artists = Staged(_strengths(ties), total=F.sum("strength"))
-    total = float(artists.metrics["total"] or 1)
-    grouped = stage(_group_nodes(artists.frame, ties, total, levels, moves))
-    # Merging whole groups cannot free an artist who joined the wrong one; a last move does.
-    scenes = stage(_move(grouped, ties, total).select("node", "scene"))
-
-    members = network.artists.join(scenes.toDF("artist_id", "node"), "artist_id", "left")
-    members = members.withColumn("node", F.coalesce("node", "artist_id"))
-    cohesion = F.expr("sum(if(node = neighbour, weight, 0)) / sum(weight) AS scene_cohesion")
-    summary = (
-        members.groupBy("node")
-        .agg(F.min("artist_id").alias("scene_id"), F.count("*").alias("scene_size"))
-        .join(_contract(ties, scenes).groupBy("node").agg(cohesion), "node", "left")
-    )
-    return skew_join(members, summary, "node").drop("node")
-
-
-def _strengths(ties: DataFrame) -> DataFrame:
-    return ties.groupBy("node").agg(F.sum("weight").alias("strength"))
-
-
-def _group_nodes(
-    nodes: DataFrame, ties: DataFrame, total: float, levels: int, moves: int
-) -> DataFrame:
-    """Add each node's ``scene``, then group the scenes in the same way for the other levels."""
-    outward, progress = ties.where("node != neighbour"), Progress()
-    placed = progress.save(_follow_leaders(nodes, outward, total)).frame
-    for step in range(moves):
-        placed = progress.save(_move(placed, outward, total, step)).frame
-    if levels <= 1:
-        return placed
-    between = stage(_contract(ties, placed.select("node", "scene")))
-    merged = _group_nodes(_strengths(between), between, total, levels - 1, moves)
-    renamed = skew_join(placed, merged.selectExpr("node AS scene", "scene AS merged"), "scene")
-    return renamed.selectExpr("node", "strength", "merged AS scene")
-
-
-def _follow_leaders(nodes: DataFrame, ties: DataFrame, total: float) -> DataFrame:
-    """A first grouping: each node joins its closest neighbour, if that one is better connected."""
-    leaders = nodes.toDF("neighbour", "pull")
-    closest = (
-        skew_join(skew_join(ties, nodes, "node"), leaders, "neighbour")
-        .where(F.col("strength") / total * F.col("pull") <= _CHANCE_SHARE * F.col("weight"))
-        .groupBy("node")
-        .agg(F.max(F.struct("weight", "pull", "neighbour")).alias("leader"))
-    )
-    scene = F.expr(
-        "greatest(struct(strength AS pull, node), struct(leader.pull, leader.neighbour AS node))"
+
+    def artist_pulls(placed: DataFrame) -> DataFrame:
+        scenes = placed.selectExpr("node AS artist_id", "scene")
+        return network.sum_over_neighbours(scenes, by=["scene"]).toDF("node", "scene", "weight")
+
+    first = Staged(_follow_leaders(network, track_artist), total=F.sum("strength"))
+    search = _Search(first.metrics["total"] or 1, tolerance)
+    merged = search.merge(search.settle(first.frame, artist_pulls), artist_pulls)
+    # Merging whole groups cannot free an artist who joined the wrong one; moving again does.
+    placed = search.settle(stage(merged), artist_pulls).placed
+
+    members = network.artists.join(placed.withColumn("artist_id", placed.node), "artist_id", "left")
+    members = members.withColumn("scene", F.coalesce("scene", "artist_id"))
+    # A scene may bear the name of an artist who has left it, but never of one who works alone.
+    summary = members.groupBy("scene").agg(
+        F.min("artist_id").alias("scene_id"),
+        F.count("*").alias("scene_size"),
+        (F.sum("inside") / F.sum("strength")).alias("scene_cohesion"),
     )
-    followed = nodes.join(closest, "node", "left")
-    return followed.select("node", "strength", scene["node"].alias("scene"))
+    return skew_join(members.select("artist_id", "scene"), summary, "scene").drop("scene")
 
 
-def _move(placed: DataFrame, ties: DataFrame, total: float, step: int | None = None) -> DataFrame:
-    """Let every node move to the neighbouring scene that raises modularity most.
+def _follow_leaders(network: Network, track_artist: DataFrame) -> DataFrame:
+    """A first placement: each artist joins whoever around it has the most neighbours per track.
 
-    With a ``step``, moves go only downward in an order of that step, so two nodes never swap.
+    That is rarely a prolific artist. A crowded track starts out in one scene or few, which keeps
+    the later sums over its artists small.
     """
-    volumes = placed.groupBy("scene").agg(F.sum("strength").alias("volume"))
-    of_neighbour = placed.selectExpr("node AS neighbour", "scene")
-    options = union_rows(
-        skew_join(ties, of_neighbour, "neighbour").drop("neighbour"),
-        placed.selectExpr("node", "0L AS weight", "scene"),
-    )
-    pulls = options.groupBy("node", "scene").agg(F.sum("weight").alias("weight"))
-    own = placed.withColumnRenamed("scene", "current")
-    others = F.expr("volume - if(scene = current, strength, 0)")
-    gain = F.col("weight") - F.col("strength") / total * others
-    appeal = F.when(F.col("scene") == F.col("current"), gain * _LOYALTY).otherwise(gain)
-    return (
-        skew_join(skew_join(pulls, own, "node"), volumes, "scene")
-        .where("true" if step is None else f"xxhash64({step}, scene) <= xxhash64({step}, current)")
-        .groupBy("node", "strength")
-        .agg(F.max(F.struct(appeal, "scene"))["scene"].alias("scene"))
+    artists = stage(network.degrees().join(track_artist.groupBy("artist_id").count(), "artist_id"))
+    standing = artists.selectExpr("artist_id", "struct(-neighbours / count, artist_id) AS leader")
+    return artists.join(network.least_around(standing, "leader"), "artist_id").selectExpr(
+        "artist_id AS node", "neighbours AS strength", "0L AS `inner`", "leader.artist_id AS scene"
     )
 
 
-def _contract(ties: DataFrame, scenes: DataFrame) -> DataFrame:
-    for end in ("node", "neighbour"):
-        ties = skew_join(ties, scenes.toDF(end, "scene"), end).drop(end)
-        ties = ties.withColumnRenamed("scene", end)
-    return ties.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+@dataclass(frozen=True)
+class _Search:
+    """``total`` is the sum of all strengths."""
+
+    total: int
+    tolerance: float
+
+    def settle(self, placed: DataFrame, pulls: Pulls) -> _Judged:
+        """Move nodes until none wants to, or two steps gain too little. Returns the best placement.
+
+        Steps go up and down a fixed order of the scenes in turn, so that two nodes never swap.
+        """
+        history: list[_Judged] = []
+        for step in count():
+            judged = Staged(
+                self._judge(placed, pulls(placed)),
+                inside=F.coalesce(F.sum("inside"), F.lit(0)),
+                by_chance=F.expr("coalesce(sum(CAST(strength AS DECIMAL(18)) * volume), 0)"),
+                restless=F.expr("count_if(wants != scene)"),
+            )
+            surplus = judged.metrics["inside"] - int(judged.metrics["by_chance"]) / self.total
+            history.append(_Judged(surplus / self.total, judged.frame))
+            best = max(history, key=lambda entry: entry.modularity)
+            earlier = max((entry.modularity for entry in history[:-2]), default=-1)
+            if not judged.metrics["restless"] or best.modularity - earlier <= self.tolerance:
+                return best
+            may_move = (F.xxhash64("wants") < F.xxhash64("scene")) == F.lit(step % 2 == 0)
+            scene = F.when(may_move, F.col("wants")).otherwise(F.col("scene"))
+            placed = judged.frame.select(*_NODE, scene.alias("scene"))
+
+    def merge(self, level: _Judged, pulls: Pulls) -> DataFrame:
+        """Group the scenes of a level as nodes of the next, and so on while that gains enough."""
+        own = level.placed.selectExpr("node", "scene AS own")
+        between = skew_join(pulls(level.placed), own, "node").groupBy("own", "scene")
+        ties = stage(between.agg(F.sum("weight")).toDF("node", "neighbour", "weight"))
+
+        def scene_pulls(placed: DataFrame) -> DataFrame:
+            scenes = placed.selectExpr("node AS neighbour", "scene")
+            return skew_join(ties.where("node != neighbour"), scenes, "neighbour").drop("neighbour")
+
+        nodes = ties.groupBy("node").agg(
+            F.sum("weight").alias("strength"),
+            F.expr("sum(if(node = neighbour, weight, 0))").alias("inner"),
+        )
+        upper = self.settle(nodes.withColumn("scene", F.col("node")), scene_pulls)
+        has_gained = upper.modularity - level.modularity > self.tolerance
+        merged = self.merge(upper, scene_pulls) if has_gained else upper.placed
+        renamed = merged.selectExpr("node AS scene", "scene AS merged")
+        return skew_join(level.placed, renamed, "scene").select(*_NODE, F.expr("merged AS scene"))
+
+    def _judge(self, placed: DataFrame, pulls: DataFrame) -> DataFrame:
+        volumes = placed.groupBy("scene").agg(F.sum("strength").alias("volume"))
+        staying = placed.selectExpr("node", "scene", "0L AS weight")
+        options = union_rows(pulls, staying).groupBy("node", "scene")
+        options = options.agg(F.sum("weight").alias("weight"))
+        is_own = F.col("scene") == F.col("own")
+        others = F.col("volume") - F.when(is_own, F.col("strength")).otherwise(0)
+        gain = F.col("weight") - F.col("strength") / self.total * others
+        current = placed.withColumnRenamed("scene", "own")
+        return (
+            skew_join(skew_join(options, current, "node"), volumes, "scene")
+            .groupBy(*_NODE, "own")
+            .agg(
+                F.max(F.struct(gain, is_own, "scene"))["scene"].alias("wants"),
+                F.max(F.when(is_own, F.col("weight") + F.col("inner"))).alias("inside"),
+                F.max(F.when(is_own, F.col("volume"))).alias("volume"),
+            )
+            .withColumnRenamed("own", "scene")
+        )

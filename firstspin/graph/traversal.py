@@ -1,50 +1,35 @@
-"""Walks that spread outward through the collaboration network, one level at a time.
+"""Walks that spread outward through the collaboration network.
 
-Each level is a Spark job. That suits the dense core, which is crossed in a few levels, but not the
-long chains that hang off it. A walk that is still going after ``patience`` levels therefore splits
-what is left into connected regions, and finishes each region of a checked size in a single task.
+The dense core is crossed in a few levels, with a Spark job for each. Whatever lies beyond those
+is long chains, which are contracted and crossed in far fewer jobs than they have levels.
 """
 
-import sys
-from collections import Counter, defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstspin.graph.components import label_components
+from firstspin.graph.chains import inherit_labels, levels_beyond
 from firstspin.graph.network import Network
-from firstspin.operators.joins import skew_join
 from firstspin.operators.keys import new_rows, union_rows
 from firstspin.runtime.staging import Staged, stage
 
-# Tasks get this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_ARRIVALS = pa.schema(
-    {"artist_id": pa.string(), "label": pa.string(), "votes": pa.int64(), "level": pa.int32()}
-)
-
-
-@dataclass(frozen=True)
-class Pace:
-    """After how many levels regions are first looked for, and how many edges a task may hold."""
-
-    patience: int = 16
-    max_region_edges: int = 500_000
+# About as many jobs as contracting takes. Results do not depend on it.
+CORE_LEVELS = 32
 
 
 def collaboration_distance(
-    network: Network, track_artist: DataFrame, pace: Pace = Pace()
+    network: Network, track_artist: DataFrame, core_levels: int = CORE_LEVELS
 ) -> DataFrame:
     """Each artist's ``hops`` from the most credited one, and the neighbour that leads there."""
 
     def step(frontier: DataFrame) -> DataFrame:
-        reached = network.reached_from(frontier)
-        return reached.selectExpr("artist_id", "via_artist_id AS label", "1L AS votes")
+        return network.least_around(frontier.selectExpr("artist_id", "artist_id AS label"), "label")
+
+    def finish(levelled: DataFrame) -> DataFrame:
+        places = levelled.selectExpr("artist_id", "struct(level, artist_id) AS nearest")
+        around = levelled.join(network.least_around(places, "nearest"), "artist_id")
+        return around.selectExpr("artist_id", "nearest.artist_id AS label", "level")
 
     credits = track_artist.groupBy("artist_id").count()
     origin = stage(
@@ -53,14 +38,16 @@ def collaboration_distance(
         .limit(1)
         .selectExpr("artist_id", "0 AS level")
     )
-    arrivals = _spread(network, origin, step, "artist_id", pace)
+    arrivals = _spread(network, origin, step, finish, core_levels)
     reached = origin.unionByName(arrivals, allowMissingColumns=True)
     return network.artists.join(reached, "artist_id", "left").selectExpr(
         "artist_id", "level AS hops", "label AS via_artist_id"
     )
 
 
-def spread_genres(network: Network, artist_genre: DataFrame, pace: Pace = Pace()) -> DataFrame:
+def spread_genres(
+    network: Network, artist_genre: DataFrame, core_levels: int = CORE_LEVELS
+) -> DataFrame:
     """Give each artist without genres the one that most of its neighbours hold.
 
     An artist keeps the genre that it took and offers it to its own neighbours in the next step,
@@ -71,7 +58,8 @@ def spread_genres(network: Network, artist_genre: DataFrame, pace: Pace = Pace()
         ballots = holders.selectExpr("artist_id", "label", "1L AS votes")
         return network.leading_labels(ballots, 1).drop("rank")
 
-    taken = _spread(network, artist_genre.withColumnRenamed("genre", "label"), vote, "label", pace)
+    seeds = artist_genre.withColumnRenamed("genre", "label")
+    taken = _spread(network, seeds, vote, lambda rest: inherit_labels(network, rest), core_levels)
     without = new_rows(network.artists, artist_genre.select("artist_id").distinct(), ["artist_id"])
     return without.join(taken, "artist_id", "left").selectExpr(
         "artist_id", "label AS genre", "level AS round_number", "votes"
@@ -82,79 +70,28 @@ def _spread(
     network: Network,
     seeds: DataFrame,
     advance: Callable[[DataFrame], DataFrame],
-    offered: str,
-    pace: Pace,
+    finish: Callable[[DataFrame], DataFrame],
+    core_levels: int,
 ) -> DataFrame:
-    """All artists that are reached from the seeds, with their ``label``, ``votes`` and ``level``.
+    """All artists that are reached from the seeds, with their ``label`` and ``level``.
 
-    Each artist of a level offers its ``offered`` column to its neighbours, and ``advance`` gives
-    each of these the commonest offer, the smallest on a tie. Edges run both ways, so a level can
-    lead back only to itself and the one before, and older levels need not be read again.
+    ``advance`` labels the neighbours of one level. Edges run both ways, so a level can lead back
+    only to itself and the one before, and older levels need not be read again. ``finish`` labels
+    all levels after the core at once, given the labels of the core's last.
     """
     found: list[Staged] = []
     frontier, behind = seeds, []
-    level, shortcut_level = 1, pace.patience
-    while True:
+    for level in range(1, core_levels + 1):
         visited = union_rows(*(artists.select("artist_id") for artists in (frontier, *behind)))
         reached = new_rows(advance(frontier), visited, ["artist_id"])
         found.append(Staged(reached.withColumn("level", F.lit(level))))
         if not found[-1].row_count:
             return Staged.union(found)
         frontier, behind = found[-1].frame, [frontier]
-        if level == shortcut_level:
-            done = union_rows(seeds.select("artist_id"), Staged.union(found).select("artist_id"))
-            offers = frontier.select("artist_id", F.col(offered).alias("offer"))
-            regions = _small_regions(network, done, offers, pace.max_region_edges)
-            finished = regions.groupBy("component").applyInArrow(
-                _region_walker(level, offered), frontier.schema
-            )
-            found.append(Staged(finished))
-            behind.append(found[-1].frame)
-            shortcut_level *= 2
-        level += 1
-
-
-def _small_regions(network: Network, done: DataFrame, offers: DataFrame, limit: int) -> DataFrame:
-    """The edges into each unvisited ``component`` that is small and borders on an ``offer``.
-
-    A region with part in a crowded track has more neighbours than its edges show, and is left out.
-    """
-    remaining = new_rows(network.artists, done, ["artist_id"])
-    inward = stage(skew_join(network.edges, remaining.toDF("neighbour_id"), "neighbour_id"))
-    inner = skew_join(inward.where("artist_id < neighbour_id"), remaining, "artist_id")
-    regions = label_components(remaining, "artist_id", inner)
-    if network.troupes:
-        crowded = regions.join(network.troupes.members, "artist_id").select("component").distinct()
-        regions = skew_join(regions, crowded, "component", "left_anti")
-
-    placed = skew_join(inward, regions.toDF("neighbour_id", "component"), "neighbour_id")
-    edges = stage(skew_join(placed, offers, "artist_id", "left"))
-    is_ready = (F.count("*") <= limit) & (F.count("offer") > 0)
-    ready = edges.groupBy("component").agg(is_ready.alias("is_ready")).where("is_ready")
-    return skew_join(edges, ready, "component", "left_semi")
-
-
-def _region_walker(start: int, offered: str) -> Callable[[pa.Table], pa.Table]:
-    """What ``_spread`` does from level ``start`` on, for the edges of one region."""
-
-    def walk(edges: pa.Table) -> pa.Table:
-        neighbours, frontier, arrivals = defaultdict(list), {}, {}
-        for edge in edges.to_pylist():
-            neighbours[edge["artist_id"]].append(edge["neighbour_id"])
-            if edge["offer"] is not None:
-                frontier[edge["artist_id"]] = edge["offer"]
-        level = start
-        while frontier:
-            level += 1
-            ballots = defaultdict(Counter)
-            for artist, offer in frontier.items():
-                for neighbour in neighbours[artist]:
-                    if neighbour not in arrivals:
-                        ballots[neighbour][offer] += 1
-            for artist, votes in ballots.items():
-                label = max(sorted(votes), key=votes.get)
-                arrivals[artist] = dict(zip(_ARRIVALS.names, (artist, label, votes[label], level)))
-            frontier = {artist: arrivals[artist][offered] for artist in ballots}
-        return pa.Table.from_pylist(list(arrivals.values()), _ARRIVALS)
-
-    return walk
+
+    core = Staged.union(found)
+    visited = union_rows(seeds.select("artist_id"), core.select("artist_id"))
+    unvisited = stage(new_rows(network.artists, visited, ["artist_id"]))
+    levels = levels_beyond(network, frontier, unvisited)
+    beyond = finish(levels.join(frontier.select("artist_id", "label"), "artist_id", "left"))
+    return union_rows(core, beyond.where(F.col("level") > core_levels))

@@ -1,154 +1,167 @@
-"""Decide which artist ids with equal or similar names are one act, and which are namesakes.
+"""Decide which artists with equal or similar names are one act, and which are namesakes.
 
-Names only propose. Two ids are taken for one act if they share most of their traits, which are
+Names only propose. Two ids are taken for one act if they share enough of their traits, which are
 collaborators and genres weighted by rarity, and are never credited on the same track.
 """
 
-import unicodedata
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.graph.components import label_components
 from firstspin.graph.network import Network
-from firstspin.operators.joins import skew_join
+from firstspin.learning.names import name_groups
+from firstspin.operators.joins import skew_join, tiled_join
 from firstspin.operators.keys import new_rows, union_rows
 from firstspin.runtime.staging import Staged, stage
 from firstspin.schemas import Tables
 
-# Words that acts add to or drop from their name.
-_FILLER_WORDS = ["the", "and", "band", "collective", "ensemble", "orchestra", "trio", "quartet"]
-
-# Accented Latin, Greek and Cyrillic letters, each with its base letter.
-_BASE_LETTERS = {
-    letter: decomposed[0]
-    for letter in map(chr, [*range(0xC0, 0x500), *range(0x1E00, 0x1F00)])
-    if letter.islower() and len(decomposed := unicodedata.normalize("NFD", letter)) > 1
-}
-
-# Names of these lengths match with one typo; shorter and longer ones must match as they are.
-_TYPO_LENGTHS = (6, 80)
-_MIN_SHARED_TRAITS = 2
-
 _PAIR = ["artist_id", "anchor_id"]
+_COLLABORATOR, _GENRE = "with ", "plays "
+# Prefixes that keep the ids of two catalogs apart.
+_STORED, _IMPORTED = "s", "i"
 
 
 def resolve_identities(tables: Tables, network: Network, min_overlap: float = 0.5) -> DataFrame:
     """Each artist's ``act_id``, which is the most credited id of its act, and a ``verdict``.
 
     The verdict is ``same_act`` if the act has several ids, ``namesake`` if only other acts have a
-    similar name, and else ``unique``. ``overlap`` is the share of an id's traits that it has in
-    common with the id that it was matched to.
+    similar name, and else ``unique``. ``similar_names`` counts the others in the id's largest group
+    of names. ``overlap`` is the share of its traits that the id it was matched to has as well; a
+    match also takes two shared traits.
     """
-    artists = Staged(_with_name_groups(tables))
-    ambiguous = artists.frame.where("similar_names > 0").drop("name", "similar_names")
-    traits = stage(_traits(ambiguous, tables["artist_genre"], network, artists.row_count))
-    alike = stage(_overlaps(traits).where(F.col("overlap") >= min_overlap))
-    matches = stage(
-        new_rows(alike, _credited_together(alike, tables["track_artist"]), _PAIR)
-        .groupBy("artist_id")
-        .agg(F.max(F.struct("overlap", "anchor_id")).alias("best"))
-        .select("artist_id", "best.*")
-    )
+    artists = Staged(_with_credits(tables))
+    groups = stage(name_groups(artists.frame))
+    similar = groups.groupBy("artist_id").agg(F.expr("max(group_size) - 1 AS similar_names"))
+    traits = _weighted(_stored_traits(similar, tables, network), tables, network, artists.row_count)
+    compared = _overlaps(artists.frame, groups, stage(traits))
+    alike = stage(compared.where(f"shared_traits >= 2 AND overlap >= {min_overlap}"))
+    apart = new_rows(alike, _credited_together(alike, tables["track_artist"]), _PAIR)
 
-    matched = artists.frame.join(matches, "artist_id", "left")
-    labelled = label_components(matched, "artist_id", matches.select(*_PAIR))
-    acts = labelled.groupBy("component").agg(
-        _most_credited().alias("act_id"), F.count("*").alias("act_size")
-    )
     verdict = (
         F.when(F.col("act_size") > 1, "same_act")
         .when(F.col("similar_names") > 0, "namesake")
         .otherwise("unique")
     )
-    return (
-        skew_join(labelled, acts, "component")
-        .withColumn("verdict", verdict)
-        .select("artist_id", "name", "similar_names", "act_id", "act_size", "verdict", "overlap")
+    described = artists.frame.join(similar, "artist_id", "left").fillna(0)
+    judged = _acts(described, apart).withColumn("verdict", verdict)
+    return judged.select(
+        "artist_id", "name", "similar_names", "act_id", "act_size", "verdict", "overlap"
     )
 
 
-def _most_credited() -> Column:
-    return F.expr("min(struct(-credits, artist_id)).artist_id")
+def match_imported_artists(tables: Tables, network: Network, min_overlap: float = 0.2) -> DataFrame:
+    """For each entry of ``imported_artists``, the stored ``artist_id`` that it stands for, if any.
 
+    The entries of one act, stored or new, share their ``first_import_id``. Another catalog knows
+    only some of an act's traits, so one shared collaborator is enough here, or two shared genres,
+    if they make up ``min_overlap`` of the entry's traits.
+    """
+    imported, stored = tables["imported_artists"], Staged(_with_credits(tables))
+    entry_id = F.concat(F.lit(_IMPORTED), "import_id").alias("artist_id")
+    stored_id = F.concat(F.lit(_STORED), "artist_id")
+
+    def listed(column: str, prefix: str) -> DataFrame:
+        values = imported.select(entry_id, F.explode(F.array_distinct(column)).alias("value"))
+        return values.dropna().select("artist_id", _trait(prefix, "value"))
+
+    # With fewer credits than any stored artist, an entry is compared with these first.
+    entries = imported.select(entry_id, "name", F.lit(-1).alias("credits"), "import_id")
+    everyone = entries.unionByName(stored.frame.withColumn("artist_id", stored_id), True)
+    groups = stage(name_groups(everyone))
+    rivals = groups.select(_without(_STORED, "artist_id")).dropna().distinct()
+    held = union_rows(
+        _stored_traits(rivals, tables, network).withColumn("artist_id", stored_id),
+        listed("collaborators", _COLLABORATOR),
+        listed("genres", _GENRE),
+    )
+    traits = stage(_weighted(held, tables, network, stored.row_count))
+    compared = _overlaps(everyone, groups, traits)
+    alike = compared.where(F.col("artist_id").startswith(_IMPORTED)).where(
+        f"(shared_collaborators >= 1 OR shared_traits >= 2) AND overlap >= {min_overlap}"
+    )
+    matched = _acts(everyone, alike, F.min("import_id").alias("first_import_id"))
+    return matched.where("import_id IS NOT NULL").select(
+        "import_id", "name", _without(_STORED, "act_id"), "first_import_id", "overlap"
+    )
 
-def _folded(name: str) -> Column:
-    """A name without case, accents, punctuation, filler words or word order; null if blank."""
-    letters = F.translate(F.lower(name), "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
-    words = F.split(F.regexp_replace(letters, r"[\p{M}'’]", ""), r"[^\p{L}\p{N}]+")
-    folded = F.array_join(F.sort_array(F.array_except(words, F.lit(_FILLER_WORDS))), "")
-    return F.coalesce(F.nullif(folded, F.lit("")), F.nullif(F.trim(name), F.lit("")))
 
+def _without(prefix: str, column: str) -> Column:
+    """The ``artist_id`` after a prefix; null after another."""
+    rest = F.substr(column, F.lit(len(prefix) + 1))
+    return F.when(F.col(column).startswith(prefix), rest).alias("artist_id")
 
-def _with_name_groups(tables: Tables) -> DataFrame:
-    """All artists with their ``credits``, their ``name_group`` and how many others are in it."""
-    named = stage(tables["artists"].select("artist_id", "name", _folded("name").alias("spelling")))
-    corrected = skew_join(named, _corrections(named.select("spelling")), "spelling", "left")
-    grouped = stage(
-        corrected.selectExpr("artist_id", "name", "coalesce(correction, spelling) AS name_group")
-    )
-    sizes = (
-        grouped.dropna(subset="name_group")
-        .groupBy("name_group")
-        .agg(F.expr("count(*) - 1 AS similar_names"))
-    )
-    credits = tables["track_artist"].groupBy("artist_id").agg(F.count("*").alias("credits"))
-    sized = skew_join(grouped, sizes, "name_group", "left")
-    return sized.join(credits, "artist_id", "left").fillna(0)
 
+def _trait(prefix: str, column: str) -> Column:
+    return F.concat(F.lit(prefix), column).alias("trait")
 
-def _corrections(spellings: DataFrame) -> DataFrame:
-    """The smallest spelling that is at most one typo from each, found without comparing pairs.
 
-    Two spellings are one typo apart if deleting at most a character from each makes them equal.
-    """
-    deletions = F.expr(
-        "transform(sequence(1, length(spelling) + 1), i -> xxhash64(overlay(spelling, '', i, 1)))"
-    )
-    variants = stage(
-        spellings.where(F.length("spelling").between(*_TYPO_LENGTHS))
-        .distinct()
-        .withColumn("variant", F.explode(F.array_distinct(deletions)))
+def _most_credited() -> Column:
+    return F.expr("min(struct(-credits, artist_id)).artist_id")
+
+
+def _with_credits(tables: Tables) -> DataFrame:
+    credits = tables["track_artist"].groupBy("artist_id").agg(F.count("*").alias("credits"))
+    return tables["artists"].drop("popularity").join(credits, "artist_id", "left").fillna(0)
+
+
+def _stored_traits(artists: DataFrame, tables: Tables, network: Network) -> DataFrame:
+    genres = tables["artist_genre"].join(artists, "artist_id", "left_semi")
+    return union_rows(
+        network.edges_of(artists).select("artist_id", _trait(_COLLABORATOR, "neighbour_id")),
+        genres.select("artist_id", _trait(_GENRE, "genre")),
     )
-    shared = variants.join(variants.groupBy("variant").count().where("count > 1"), "variant")
-    smallest = shared.groupBy("variant").agg(F.min("spelling").alias("correction"))
-    matched = shared.join(smallest, "variant").groupBy("spelling")
-    return matched.agg(F.min("correction").alias("correction"))
 
 
-def _traits(artists: DataFrame, artist_genre: DataFrame, network: Network, total: int) -> DataFrame:
-    """The given artists' collaborators and genres, each weighted by how few artists have it."""
-    held = union_rows(
-        network.spanning_edges().selectExpr("artist_id", "'with ' || neighbour_id AS trait"),
-        artist_genre.selectExpr("artist_id", "'plays ' || genre AS trait"),
+def _weighted(traits: DataFrame, tables: Tables, network: Network, total: int) -> DataFrame:
+    """Add each trait's ``weight``, by how few of the ``total`` stored artists have it."""
+    genres = tables["artist_genre"].groupBy("genre").count()
+    holders = union_rows(
+        network.degrees().select(_trait(_COLLABORATOR, "artist_id"), F.expr("neighbours AS count")),
+        genres.select(_trait(_GENRE, "genre"), "count"),
     )
-    rarity = F.ceil(1000 * F.log1p(total / F.count("*")))
-    own = skew_join(held, artists, "artist_id")
-    return skew_join(own, held.groupBy("trait").agg(rarity.alias("weight")), "trait")
+    rarity = F.ceil(1000 * F.log1p(max(total, 1) / F.coalesce("count", F.lit(1))))
+    return skew_join(traits, holders, "trait", "left").withColumn("weight", rarity).drop("count")
 
 
-def _overlaps(traits: DataFrame) -> DataFrame:
+def _overlaps(artists: DataFrame, groups: DataFrame, traits: DataFrame) -> DataFrame:
     """Compare each id with its anchors: per trait, the most credited similar name that has it.
 
-    An id thus meets at most as many others as it has traits, however common its name is.
+    An id thus meets, per group, at most as many others as it has traits, however common its name.
     """
     block = ["name_group", "trait"]
-    anchors = traits.groupBy(*block).agg(_most_credited().alias("anchor_id"))
-    pairs = skew_join(traits, anchors, block).select(*_PAIR).where("artist_id != anchor_id")
+    members = groups.join(artists.select("artist_id", "credits"), "artist_id")
+    held = skew_join(traits, members, "artist_id")
+    anchors = held.groupBy(*block).agg(_most_credited().alias("anchor_id"))
+    pairs = skew_join(held, anchors, block).select(*_PAIR).where("artist_id != anchor_id")
     of_anchor = traits.selectExpr("artist_id AS anchor_id", "trait", "weight AS shared_weight")
+    is_shared = F.col("shared_weight").isNotNull()
+    is_collaborator = F.col("trait").startswith(_COLLABORATOR)
     return (
-        skew_join(traits, pairs.distinct(), "artist_id")
+        tiled_join(pairs.distinct(), traits, ["artist_id"])
         .join(of_anchor, ["anchor_id", "trait"], "left")
         .groupBy(*_PAIR)
         .agg(
-            F.count("shared_weight").alias("shared_traits"),
+            F.count_if(is_shared).alias("shared_traits"),
+            F.count_if(is_shared & is_collaborator).alias("shared_collaborators"),
             F.expr("sum(shared_weight) / sum(weight) AS overlap"),
         )
-        .where(F.col("shared_traits") >= _MIN_SHARED_TRAITS)
     )
 
 
 def _credited_together(pairs: DataFrame, track_artist: DataFrame) -> DataFrame:
     of_anchor = track_artist.withColumnRenamed("artist_id", "anchor_id")
-    tracks = skew_join(track_artist, pairs.select(*_PAIR), "artist_id")
+    own_tracks = skew_join(track_artist, pairs, "artist_id", "left_semi")
+    tracks = tiled_join(pairs.select(*_PAIR), own_tracks, ["artist_id"])
     return tracks.join(of_anchor, ["track_id", "anchor_id"]).select(*_PAIR).distinct()
+
+
+def _acts(artists: DataFrame, alike: DataFrame, *summaries: Column) -> DataFrame:
+    """Tie each id to its best match, and add ``act_id``, ``act_size`` and the act's summaries."""
+    best = F.max(F.struct("overlap", "anchor_id")).alias("best")
+    matches = stage(alike.groupBy("artist_id").agg(best).select("artist_id", "best.*"))
+    matched = artists.join(matches, "artist_id", "left")
+    labelled = label_components(matched, "artist_id", matches.select(*_PAIR))
+    acts = labelled.groupBy("component").agg(
+        _most_credited().alias("act_id"), F.count("*").alias("act_size"), *summaries
+    )
+    return skew_join(labelled, acts, "component")

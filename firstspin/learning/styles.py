@@ -13,11 +13,12 @@ from firstspin.runtime.staging import Progress, Staged, stage
 
 
 def cluster_artists(
-    artist_genre: DataFrame, clusters: int = 12, tolerance: float = 0.01, max_iterations: int = 50
+    artist_genre: DataFrame, clusters: int = 12, tolerance: float = 0.01
 ) -> DataFrame:
     """Each artist's ``cluster`` and its squared ``distance`` to that cluster's mean.
 
-    Iteration ends when at most the ``tolerance`` share of artists is nearer to another mean.
+    Iteration ends only when at most the ``tolerance`` share of artists is nearer to another mean.
+    It gets there, since every iteration lowers the sum of the distances.
     """
     counts = artist_genre.groupBy("artist_id").agg(F.count("*").alias("genre_count"))
     coordinates = stage(skew_join(artist_genre, counts, "artist_id"))
@@ -25,14 +26,13 @@ def cluster_artists(
 
     progress = Progress()
     assigned = progress.save(_seed(coordinates, clusters), sizes=sizes)
-    for _ in range(max_iterations):
+    while True:
         members = assigned.frame.selectExpr("artist_id", "nearest AS cluster")
         measured = _measure(skew_join(coordinates, members, "artist_id"), assigned.metrics["sizes"])
         restless = F.count_if(F.col("nearest") != F.col("cluster"))
         assigned = progress.save(measured, sizes=sizes, restless=restless)
         if assigned.metrics["restless"] <= tolerance * assigned.row_count:
-            break
-    return assigned.frame.drop("nearest")
+            return assigned.frame.drop("nearest")
 
 
 def _exact_sum(value: Column) -> Column:

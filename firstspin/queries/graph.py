@@ -115,4 +115,5 @@ FROM artists ANTI JOIN artist_genre USING (artist_id) LEFT JOIN held USING (arti
 
 def artist_scenes(spark: SparkSession, folder: str) -> DataFrame:
     """The collaboration network split into scenes of artists who mostly work with each other."""
-    return scenes.artist_scenes(collaboration_network(read_tables(spark, folder)))
+    tables = read_tables(spark, folder)
+    return scenes.artist_scenes(collaboration_network(tables), tables["track_artist"])

@@ -128,7 +128,11 @@ CATALOG = {
 PARENT_TABLE = {"album_id": "albums", "track_id": "tracks", "artist_id": "artists"}
 
 LANDED_LINES = record(line_id=LONG, kind=TEXT, body=TEXT, landed_at=UTC_TIME)
+IMPORTED_ARTISTS = record(
+    import_id=LONG, name=TEXT, genres=T.ArrayType(TEXT), collaborators=T.ArrayType(TEXT)
+)
 RECIPIENTS = record(email_address=TEXT, name=TEXT)
+INTERESTS = record(address=TEXT, genre=TEXT)
 MESSAGES = record(
     run_date=DATE,
     subject=TEXT,
@@ -140,3 +144,28 @@ MESSAGES = record(
     html=TEXT,
 )
 DELIVERIES = record(run_date=DATE, address=TEXT)
+PERSONAL_MESSAGES = record(
+    run_date=DATE,
+    subject=TEXT,
+    from_address=TEXT,
+    to_address=TEXT,
+    cards=T.ArrayType(record(rank=LONG, kind=TEXT, item_id=TEXT, popularity=INT)),
+    html=TEXT,
+)
+
+_CARD_ARTISTS = T.ArrayType(record(artist_id=TEXT, name=TEXT))
+NESTED_CARDS = record(
+    kind=TEXT,
+    item_id=TEXT,
+    run_date=DATE,
+    name=TEXT,
+    release_date=TEXT,
+    image_url=TEXT,
+    preview_url=TEXT,
+    popularity=INT,
+    artists=_CARD_ARTISTS,
+    genres=T.ArrayType(TEXT),
+    tracks=T.ArrayType(
+        record(track_id=TEXT, track_number=INT, name=TEXT, preview_url=TEXT, guests=_CARD_ARTISTS)
+    ),
+)

@@ -7,13 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firstspin.runtime import files
-from firstspin.schemas import CATALOG, LANDED_LINES, RECIPIENTS, RESPONSES, Tables, without
+from firstspin.schemas import (
+    CATALOG,
+    IMPORTED_ARTISTS,
+    LANDED_LINES,
+    RECIPIENTS,
+    RESPONSES,
+    Tables,
+    without,
+)
 
 SCHEMAS = {
     **{response.table: response.landed_schema for response in RESPONSES},
     **{name: table.schema for name, table in CATALOG.items()},
     "landed_lines": LANDED_LINES,
     "recipients": RECIPIENTS,
+    "imported_artists": IMPORTED_ARTISTS,
 }
 
 

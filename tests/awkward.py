@@ -92,6 +92,10 @@ class Inventor(Random):
         details = self.choice(NAMES), self.choice(RELEASE_DATES), self.choice(URLS)
         return album_id, self.stored_day(), *details
 
+    def imported_artist(self, import_id: int) -> tuple:
+        genres = self.some(lambda: self.choice(GENRES), 3)
+        return import_id, self.choice(NAMES), genres, self.some(lambda: self.choice(ARTISTS), 4)
+
     def stored_day(self):
         return day(self.choice([-20, -6, -5, 1, 3, 3, 4]))
 
@@ -121,6 +125,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "album_track": [(*link, invent.choice(NUMBERS)) for link in tracklists],
         "track_artist": invent.links(TRACKS, ARTISTS, 130),
         "recipients": [(invent.choice(ADDRESSES), invent.choice(NAMES)) for _ in range(25)],
+        "imported_artists": [invent.imported_artist(import_id) for import_id in range(30)],
     }
 
 

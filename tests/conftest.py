@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from firstspin.runtime.staging import Staged
 from firstspin.session import build_session
 from firstspin.sources.tables import read_tables
 from tests.awkward import awkward_tables
@@ -55,3 +56,16 @@ def make_folder(tmp_path_factory):
 @pytest.fixture
 def make_tables(spark, make_folder):
     return lambda **rows: read_tables(spark, make_folder(**rows))
+
+
+@pytest.fixture
+def staged_frames(monkeypatch):
+    """Everything that a job stages, as it was before it was written."""
+    frames, write = [], Staged.__init__
+
+    def record(staged, rows, *arguments, **metrics):
+        frames.append(rows)
+        write(staged, rows, *arguments, **metrics)
+
+    monkeypatch.setattr(Staged, "__init__", record)
+    return frames

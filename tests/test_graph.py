@@ -83,31 +83,32 @@ def test_long_chains_are_labelled_whole(spark):
     assert rows_of(labels.groupBy("component").count(), "count") == [(1501,), (2500,)]
 
 
-def assert_walks_match_sql(network, tables, folder, pace):
-    distances = traversal.collaboration_distance(network, tables["track_artist"], pace)
+def assert_walks_match_sql(network, tables, folder):
+    distances = traversal.collaboration_distance(network, tables["track_artist"], core_levels=1)
     assert_same_table(distances.toArrow(), run_sql(graph.COLLABORATION_DISTANCE_SQL, folder))
-    genres = traversal.spread_genres(network, tables["artist_genre"], pace)
+    genres = traversal.spread_genres(network, tables["artist_genre"], core_levels=1)
     assert_same_table(genres.toArrow(), run_sql(graph.SPREAD_GENRES_SQL, folder))
 
 
-def test_walks_finish_a_chain_of_a_thousand_levels_in_few_jobs(spark, make_folder):
+def test_walks_finish_a_chain_of_a_thousand_levels_in_few_jobs(spark, make_folder, staged_frames):
     random = Random(2)
     ladder = [[f"{n}a", f"{n}b", f"{n + 1}{random.choice('ab')}"] for n in range(1000)]
     line_ups = [*ladder, *[["0a"]] * 3, ["apart", "also-apart"]]
     folder = make_folder(artist_genre=[("0a", "pop"), ("700b", "")], **credited(line_ups))
     tables = read_tables(spark, folder)
-    pace = traversal.Pace(patience=2)
-    assert_walks_match_sql(collaboration_network(tables), tables, folder, pace)
+    assert_walks_match_sql(collaboration_network(tables), tables, folder)
+    assert len(staged_frames) < 200
 
 
-def test_walks_go_on_through_regions_that_are_large_or_crowded(spark, make_folder):
+def test_walks_go_on_through_crowds_and_where_chains_meet(spark, make_folder):
     def chain(name, length):
         return [["hub", f"{name}0"], *([f"{name}{n}", f"{name}{n + 1}"] for n in range(length))]
 
     line_ups = [*chain("short", 2), *chain("long", 5), *chain("to", 1), ["to1", "x", "y"]]
-    folder = make_folder(artist_genre=[("hub", "pop")], **credited(line_ups))
-    tables, pace = read_tables(spark, folder), traversal.Pace(patience=1, max_region_edges=7)
-    assert_walks_match_sql(collaboration_network(tables, crowd_size=2), tables, folder, pace)
+    line_ups += [["rival", "r0"], ["r0", "r1"], ["r1", "meet"], ["long1", "meet"], ["meet", "on"]]
+    folder = make_folder(artist_genre=[("hub", "pop"), ("rival", "folk")], **credited(line_ups))
+    tables = read_tables(spark, folder)
+    assert_walks_match_sql(collaboration_network(tables, crowd_size=2), tables, folder)
 
 
 def test_scenes_recover_circles_despite_a_hub(make_tables):
@@ -116,7 +117,8 @@ def test_scenes_recover_circles_despite_a_hub(make_tables):
     line_ups = [random.sample(circle, 3) for circle in circles for _ in range(25)]
     line_ups += [["hub", artist] for circle in circles for artist in circle] + [["loner"]]
 
-    result = scenes.artist_scenes(collaboration_network(make_tables(**credited(line_ups))))
+    tables = make_tables(**credited(line_ups))
+    result = scenes.artist_scenes(collaboration_network(tables), tables["track_artist"])
     found = {row.artist_id: row for row in result.collect()}
 
     assert [{found[artist].scene_id for artist in circle} for circle in circles] == [
@@ -126,8 +128,8 @@ def test_scenes_recover_circles_despite_a_hub(make_tables):
     assert sum(found[circle[0]].scene_cohesion > 0.8 for circle in circles) >= len(circles) - 1
 
 
-def test_scene_figures_agree_with_the_edges(tables, awkward_folder):
-    found = scenes.artist_scenes(collaboration_network(tables)).collect()
+def test_scene_figures_agree_with_the_true_edges(crowded, tables, awkward_folder):
+    found = scenes.artist_scenes(crowded, tables["track_artist"]).collect()
     scene_of = {row.artist_id: row.scene_id for row in found}
     edges = run_sql(f"WITH {NEIGHBOURS} SELECT * FROM edges", awkward_folder).to_pylist()
     assert len(found) == len(scene_of) == tables["artists"].count()
@@ -137,3 +139,11 @@ def test_scene_figures_agree_with_the_edges(tables, awkward_folder):
         inside = [edge["neighbour_id"] in members for edge in edges if edge["artist_id"] in members]
         cohesion = sum(inside) / len(inside) if inside else None
         assert row[1:] == (min(members), len(members), cohesion)
+
+
+def test_scenes_of_the_supplied_network_settle_at_a_high_modularity(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    scene_of = graph.artist_scenes(spark, folder).toPandas().set_index("artist_id").scene_id
+    edges = run_sql(f"WITH {NEIGHBOURS} SELECT * FROM edges", folder).to_pandas()
+    here, there = edges.artist_id.map(scene_of), edges.neighbour_id.map(scene_of)
+    assert (here == there).mean() - (here.value_counts(normalize=True) ** 2).sum() >= 0.7

@@ -1,6 +1,7 @@
 """The models, scored on what was held out from them."""
 
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pandas as pd
@@ -8,14 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstspin.graph.network import collaboration_network
+from firstspin.graph.scenes import artist_scenes
 from firstspin.learning.collaborators import recommend_collaborators
 from firstspin.learning.genres import predict_genres
-from firstspin.learning.identity import resolve_identities
+from firstspin.learning.identity import match_imported_artists, resolve_identities
+from firstspin.learning.names import name_groups
 from firstspin.learning.popularity import predict_popularity
 from firstspin.learning.regression import fit_ridge
 from firstspin.learning.styles import cluster_artists
 from firstspin.queries import learning
 from firstspin.queries.shared_sql import NEIGHBOURS
+from firstspin.runtime.concurrency import map_together
 from firstspin.sources.tables import read_tables
 from tests.awkward import circle_tables
 from tests.builders import rows_of, write_tables
@@ -109,20 +113,39 @@ def test_recommendations_find_most_hidden_pairs(spark, folder):
     assert sum(b in picks.get(a, ()) for a, b in hidden) >= 0.7 * len(hidden)
 
 
-def test_pools_give_the_exact_leaders_when_every_collaborator_is_a_hub(spark, awkward_folder):
+def test_best_connected_strangers_follow_those_who_were_introduced(spark, awkward_folder):
     tables = read_tables(spark, awkward_folder)
     known, _ = known_and_hidden_pairs(awkward_folder)
+    picks = recommend_collaborators(collaboration_network(tables), tables, hold_out=True)
 
-    def leaders(artist):
-        def place(other):
-            hubs = [len(known[hub]) for hub in known[artist] & known[other]]
-            return min(hubs, default=np.inf), -len(known[other]), other
+    for artist, candidates in ranked_lists(picks, "candidate_id").items():
+        strangers = known.keys() - known[artist] - {artist}
+        introduced = {other for other in strangers if known[artist] & known[other]}
+        others = sorted(strangers - introduced, key=lambda other: (-len(known[other]), other))
+        assert set(candidates[: len(introduced)]) <= introduced
+        assert candidates[len(introduced) :] == others[: max(0, 10 - len(introduced))]
 
-        return sorted(known.keys() - known[artist] - {artist}, key=place)[:4]
 
-    network = collaboration_network(tables)
-    picks = recommend_collaborators(network, tables, limit=4, hold_out=True, hub_degree=0)
-    assert ranked_lists(picks, "candidate_id") == {artist: leaders(artist) for artist in known}
+MODELS = {
+    "collaborators": lambda tables, net: recommend_collaborators(net, tables, hold_out=True),
+    "genres": lambda tables, network: predict_genres(tables["artist_genre"], network),
+    "identity": resolve_identities,
+    "scenes": lambda tables, network: artist_scenes(network, tables["track_artist"]),
+}
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_no_row_depends_on_which_tracks_count_as_crowded(make_tables, name):
+    rows = circle_tables(seed=2)
+    members = [artist for artist, _, _ in rows["artists"] if artist.startswith("circle")]
+    rows["track_artist"] += [("anthem", artist) for artist in members[:130:2]]
+    tables = make_tables(**rows)
+
+    def result(crowd_size):
+        return rows_of(MODELS[name](tables, collaboration_network(tables, crowd_size)))
+
+    found = map_together(tables["artists"].sparkSession, result, [2, 64, 10**9])
+    assert found[2] == found[64] == found[10**9] != []
 
 
 def test_artists_of_a_crowded_track_are_not_recommended_to_each_other(spark, make_folder):
@@ -187,3 +210,86 @@ def test_identity_needs_a_similar_name_and_shared_traits(make_tables):
         "nameless": ("nameless", "unique"),
         "also-nameless": ("also-nameless", "unique"),
     }
+
+
+def test_names_of_any_length_are_grouped_despite_a_typo_or_a_third_name(make_tables):
+    long_name = "".join(Random(1).choices("abcdefgh", k=20_000))
+    names = {
+        "marlin": "Marlin Grove",
+        "grovs": "Marlin Grovs",
+        "karlin": "Karlin Grove",
+        "carlin": "Carlin Grove",
+        "turned": "Grove, Marlin",
+        "ninety": long_name[:90],
+        "ninety-typo": long_name[:40] + long_name[41:90],
+        "long": long_name,
+        "long-typo": long_name[:9000] + "z" + long_name[9001:],
+        "short": "Abe",
+        "short-typo": "Abbe",
+        "apart": "Marvin Grave",
+    }
+    groups = name_groups(make_tables(artists=[(*row, 1) for row in names.items()])["artists"])
+    members = grouped(groups.select("name_group", "artist_id").collect()).values()
+
+    def similar(artist):
+        return {other for group in members if artist in group for other in group} - {artist}
+
+    assert similar("marlin") == {"grovs", "karlin", "carlin", "turned"}
+    assert similar("grovs") == {"marlin", "turned"}
+    assert all(similar(name) == {f"{name}-typo"} for name in ("ninety", "long", "short"))
+    assert not similar("apart")
+
+
+@pytest.fixture(scope="module")
+def planted():
+    """Circles with made-up names, and for some artists a respelling, friends and strangers."""
+    random, rows = Random(4), circle_tables(seed=3)
+    members = [artist for artist, _, _ in rows["artists"] if artist.startswith("circle")]
+    words = {id_: ["".join(random.choices("aeiklmnorstu", k=7)) for _ in "ab"] for id_ in members}
+    rows["artists"] = [(artist, " ".join(name).title(), 1) for artist, name in words.items()]
+    line_ups = grouped(rows["track_artist"]).values()
+
+    cases = {}
+    for artist in members[::10]:
+        first, last = words[artist]
+        forms = [f"The {first} {last}".upper(), f"{last}, {first}", f"z{first[1:]} {last}"]
+        friends = sorted({id_ for line_up in line_ups if artist in line_up for id_ in line_up})
+        friends.remove(artist)
+        if len(friends) >= 3:
+            strangers = random.sample(sorted(set(members) - set(friends) - {artist}), 3)
+            cases[artist] = random.choice(forms), random.sample(friends, 3), strangers
+    return rows, cases
+
+
+def test_planted_respellings_are_found_and_namesakes_kept_apart(make_tables, planted):
+    rows, cases = planted
+    artists, links = [*rows["artists"]], [*rows["track_artist"]]
+    for artist, (name, *circles) in cases.items():
+        for new_id, circle in zip((f"again:{artist}", f"other:{artist}"), circles):
+            artists.append((new_id, name, 1))
+            links += [(f"{new_id}+{friend}", end) for friend in circle for end in (new_id, friend)]
+    tables = make_tables(artists=artists, track_artist=links)
+
+    acts = resolve_identities(tables, collaboration_network(tables)).where("act_size > 1")
+    found = {frozenset(act) for act in grouped(rows_of(acts, "act_id", "artist_id")).values()}
+    true = {frozenset([artist, f"again:{artist}"]) for artist in cases}
+    assert len(true) >= 30
+    assert len(found & true) >= 0.95 * max(len(found), len(true))
+
+
+def test_imported_entries_are_matched_to_stored_artists_and_to_each_other(make_tables, planted):
+    rows, cases = planted
+    entries = [
+        (1, "Brand New", ["folk", None], ["unstored"]),
+        (2, "The Brand-New Band", None, ["unstored", "unstored"]),
+        (3, None, [], None),
+    ]
+    expected = [(1, None, 1), (2, None, 1), (3, None, 3)]
+    for artist, (name, friends, strangers) in cases.items():
+        for stored_id, collaborators in ((artist, friends), (None, strangers)):
+            entries.append((len(entries) + 1, name, [], collaborators))
+            expected.append((len(entries), stored_id, len(entries)))
+
+    tables = make_tables(**rows | {"imported_artists": entries})
+    found = match_imported_artists(tables, collaboration_network(tables))
+    assert rows_of(found, "import_id", "artist_id", "first_import_id") == sorted(expected, key=repr)
