@@ -6,33 +6,28 @@ from pyspark.sql import functions as F
 from firstspin.functions.dates import week_of
 from firstspin.functions.ordering import most_popular_first
 from firstspin.functions.releases import ALBUM, SINGLE
-from firstspin.operators.credits import ITEM_KEY, attach_genres, item_credits
+from firstspin.operators.credits import ITEM_KEY, dated_items, item_credits, item_links
 from firstspin.operators.joins import skew_join
 from firstspin.operators.pairs import co_occurrences
 from firstspin.operators.ranking import top_per_group
 from firstspin.schemas import Tables
 
 
-def _items_with_genres(tables: Tables) -> DataFrame:
-    """One row per album or single with a stored artist, with the distinct genres of its card."""
-    return (
-        item_credits(attach_genres(tables))
-        .withColumn("genre", F.explode_outer("genres"))
-        .groupBy(*ITEM_KEY, week_of("run_date").alias("week"))
-        .agg(
-            F.any_value("name").alias("name"),
-            F.max("popularity").alias("popularity"),
-            F.collect_set("genre").alias("genres"),
-        )
-    )
+def _item_genres(tables: Tables) -> DataFrame:
+    """The distinct genres of each item's stored artists, and a null one if it has any such."""
+    artists = tables["artists"].select("artist_id")
+    held = tables["artist_genre"].join(artists, "artist_id", "left_semi")
+    genres = held.unionByName(artists, allowMissingColumns=True)
+    items = dated_items(tables).select(*ITEM_KEY, week_of("run_date").alias("week"))
+    linked = skew_join(items, item_links(tables), ITEM_KEY)
+    return skew_join(linked, genres, "artist_id").drop("artist_id").distinct()
 
 
 def genre_weekly_trends(tables: Tables) -> DataFrame:
     """Per week and genre: new albums and singles, their share of the week, and the change."""
     # Every item is also counted under a null genre, which gives the week's total in the same pass.
     counts = (
-        _items_with_genres(tables)
-        .selectExpr("week", "kind", "explode(array_append(genres, NULL)) AS genre")
+        _item_genres(tables)
         .groupBy("week", "genre")
         .agg(
             F.count_if(F.col("kind") == ALBUM).alias("album_count"),
@@ -50,7 +45,9 @@ def genre_weekly_trends(tables: Tables) -> DataFrame:
 def genre_top_releases(tables: Tables, limit: int = 10) -> DataFrame:
     """The leading albums and singles of each week and genre, in the digest's order."""
     group = ["week", "genre", "kind"]
-    items = _items_with_genres(tables).withColumn("genre", F.explode("genres"))
+    cards = item_credits(tables).groupBy(*ITEM_KEY, "name")
+    cards = cards.agg(F.max("popularity").alias("popularity"))
+    items = skew_join(_item_genres(tables).where("genre IS NOT NULL"), cards, ITEM_KEY)
     leaders = top_per_group(items, group, most_popular_first("item_id"), limit)
     return leaders.select(*group, "rank", "item_id", "name", "popularity")
 

@@ -11,15 +11,25 @@ from pyspark.sql import SparkSession
 
 from firstspin.operators.digest import DEFAULT_MAX_CARDS, DEFAULT_TITLE
 from firstspin.plans.announce import Mailing, announce
-from firstspin.plans.daily import run_daily
+from firstspin.plans.daily import DailyReport, run_daily, run_daily_from_json
+from firstspin.plans.export import export_cards
 from firstspin.plans.ingest import collected_on, ingest_batch
+from firstspin.plans.personal import announce_personally
 from firstspin.plans.raw_lines import ingest_json_files
 from firstspin.queries import find_queries
 from firstspin.runtime.staging import staging_scope
+from firstspin.schemas import INTERESTS, RESPONSES
 from firstspin.session import build_session
-from firstspin.sources.catalog import Layout, copy_catalog, init_catalog, row_counts
+from firstspin.sources.catalog import (
+    DEFAULT_BUCKETS,
+    Layout,
+    copy_catalog,
+    init_catalog,
+    row_counts,
+)
 from firstspin.sources.outbox import Outbox
 from firstspin.sources.tables import read_tables, scan_recipients, table_path
+from firstspin.streaming.completion import CompletingIngest
 from firstspin.streaming.ingest import DailyRuns
 from firstspin.streaming.runner import Schedule
 
@@ -30,9 +40,13 @@ def _mailing(args: Arguments) -> Mailing:
     return Mailing(args.sender, args.subject, args.max_cards)
 
 
+def _summary(report: DailyReport) -> dict:
+    return {"ingest": asdict(report.ingest), "announced": report.announced}
+
+
 def _init(spark: SparkSession, args: Arguments) -> dict:
     """Create a catalog, either empty or as a copy of existing tables."""
-    layout = Layout(buckets=args.buckets)
+    layout = Layout(buckets=args.buckets or None)
     if args.copy_from:
         catalog = copy_catalog(spark, read_tables(spark, args.copy_from), args.catalog, layout)
     else:
@@ -52,7 +66,23 @@ def _daily(spark: SparkSession, args: Arguments) -> dict:
         mailing=_mailing(args),
         limit=args.limit,
     )
-    return asdict(report)
+    return _summary(report)
+
+
+def _daily_json(spark: SparkSession, args: Arguments) -> dict:
+    """Ingest the JSON Lines files that are new and queue the digest of what they add."""
+    report = run_daily_from_json(
+        spark,
+        args.run_date,
+        files=args.files,
+        state=args.state,
+        quarantine=args.quarantine,
+        catalog=args.catalog,
+        recipients=args.recipients,
+        outbox=args.outbox,
+        mailing=_mailing(args),
+    )
+    return _summary(report)
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> dict:
@@ -91,14 +121,36 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     runs.start(table_path(args.landing, "release_pages"), schedule).awaitTermination()
 
 
+def _complete(spark: SparkSession, args: Arguments) -> dict:
+    """Ingest pages, track lists and profiles in whatever order they land."""
+    ingest = CompletingIngest(init_catalog(spark, args.catalog), args.state)
+    folders = (table_path(args.landing, response.table) for response in RESPONSES)
+    ingest.start(*folders, Schedule(f"{args.state}/progress", args.interval)).awaitTermination()
+    if args.give_up_before:
+        ingest.store_waiting_artists(args.give_up_before)
+    return {"waiting_artists": ingest.waiting_artists().count()}
+
+
+def _personal(spark: SparkSession, args: Arguments) -> None:
+    """Queue for each subscriber the day's leading releases in the genres they follow."""
+    interests = spark.read.schema(INTERESTS).parquet(args.interests)
+    tables, outbox = read_tables(spark, args.catalog), Outbox(spark, args.outbox)
+    mailing = Mailing(args.sender, args.subject)
+    announce_personally(tables, interests, outbox, mailing, args.run_date)
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Publish the cards of the given dates, or of all dates, as a nested table."""
+    export_cards(spark, args.dates, catalog=args.catalog, output=args.cards)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    with staging_scope():
-        result = find_queries()[args.name](spark, args.tables)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show()
+    result = find_queries()[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
 
 
 def _options() -> dict[str, dict]:
@@ -117,9 +169,12 @@ def _options() -> dict[str, dict]:
         "--collected-on": {**day, "help": "count all polls as collected on this date"},
         "--files": {"required": True, "help": "folder with a kind=... folder per kind of line"},
         "--quarantine": {"required": True, "help": "table for rejected lines"},
-        "--state": {"required": True, "help": "folder for the stream's progress and journal"},
+        "--state": {"required": True, "help": "folder in which the job keeps its progress"},
+        "--give-up-before": {**day, "help": "store artists still without a profile from before"},
+        "--interests": {"required": True, "help": "Parquet table of address and followed genre"},
+        "--cards": {"required": True, "help": "folder of the nested table"},
         "--interval": {"help": "such as '10 minutes'; without it, stop once caught up"},
-        "--buckets": {"type": int, "help": "hash each table into this many buckets"},
+        "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "per table; 0 for none"},
         "--copy-from": {"help": "folder with the seven tables to start from"},
         "--tables": {"required": True, "help": "folder with the input tables"},
         "--output": {"help": "new folder for the result as Parquet"},
@@ -131,10 +186,14 @@ _MAIL = "--recipients --outbox --sender --subject --max-cards"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], dict | None], str]] = {
     "init": (_init, "--catalog --buckets --copy-from"),
     "daily": (_daily, f"--run-date --landing --catalog --limit {_MAIL}"),
+    "daily-json": (_daily_json, f"--run-date --files --state --quarantine --catalog {_MAIL}"),
     "ingest": (_ingest, "--landing --catalog --limit --collected-on"),
     "ingest-json": (_ingest_json, "--files --catalog --quarantine --limit"),
     "announce": (_announce, f"--dates --catalog {_MAIL}"),
     "stream": (_stream, f"--landing --catalog --state --interval --limit {_MAIL}"),
+    "complete": (_complete, "--landing --catalog --state --interval --give-up-before"),
+    "personal": (_personal, "--run-date --catalog --interests --outbox --sender --subject"),
+    "export": (_export, "--dates --catalog --cards"),
     "query": (_query, "name --tables --output"),
 }
 
@@ -155,6 +214,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("firstspin").setLevel(logging.INFO)
-    report = args.run(build_session(f"firstspin {args.command}"), args)
+    with staging_scope():
+        report = args.run(build_session(f"firstspin {args.command}"), args)
     if report is not None:
         print(json.dumps(report, default=str))

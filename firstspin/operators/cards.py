@@ -8,12 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.functions.ordering import credit_order, nulls_last, sorted_list
+from firstspin.functions.releases import ALBUM
 from firstspin.functions.text import comma_list, joined, labelled_list
 from firstspin.operators.credits import (
+    ITEM_KEY,
     RunDates,
     album_credits,
     album_track_credits,
     attach_genres,
+    credits_of,
+    illustrated_items,
     single_credits,
 )
 from firstspin.schemas import Tables
@@ -22,20 +26,20 @@ _ARTIST = "struct(artist_id, artist_name AS name)"
 _PER_ARTIST = ("artist_id", "artist_name", "popularity", "genres")
 
 
-def credit_lists(credits: DataFrame, item: str) -> DataFrame:
+def credit_lists(credits: DataFrame, *item: str) -> DataFrame:
     """Fold credits with genres into one row per ``item``.
 
     ``artists`` run from most to least popular and ``popularity`` is the first one's. ``genres``
     follow their artists' order, each at its first occurrence.
     """
-    details = [name for name in credits.columns if name not in (item, *_PER_ARTIST)]
-    folded = credits.groupBy(item).agg(
+    details = [name for name in credits.columns if name not in (*item, *_PER_ARTIST)]
+    folded = credits.groupBy(*item).agg(
         *(F.any_value(name).alias(name) for name in details),
         F.max("popularity").alias("popularity"),
         sorted_list(credit_order(F.expr(_ARTIST).alias("artist"), "genres")).alias("credits"),
     )
     return folded.selectExpr(
-        item,
+        *item,
         *details,
         "popularity",
         "credits.artist AS artists",
@@ -87,6 +91,46 @@ def single_cards(tables: Tables, run_dates: RunDates = None) -> DataFrame:
     )
 
 
+def nested_cards(tables: Tables, run_dates: RunDates = None) -> DataFrame:
+    """The cards of both kinds in one table, by ``kind`` and ``item_id``. Singles list no tracks."""
+    credits = credits_of(illustrated_items(tables, run_dates), attach_genres(tables))
+    tracklists = album_tracklists(track_artist_lists(album_track_credits(tables, run_dates)))
+    of_albums = tracklists.selectExpr("album_id AS item_id", f"'{ALBUM}' AS kind", "tracks")
+    cards = credit_lists(credits, *ITEM_KEY).join(of_albums, ITEM_KEY, "left")
+    return cards.withColumn("tracks", F.coalesce("tracks", F.array()))
+
+
+def card_elements(cards: DataFrame) -> DataFrame:
+    """One row per element of each list of nested cards, with its ``pos`` there from 1.
+
+    ``list_name`` is ``artists``, ``genres``, ``tracks`` or ``guests``. ``track_pos`` is the place
+    of a guest's track, and 0 in the other lists.
+    """
+
+    def listed(name: str, ids: Column, names: Column, track_pos: Column | int = 0) -> Column:
+        return F.struct(
+            F.lit(name).alias("list_name"),
+            F.lit(track_pos).cast("bigint").alias("track_pos"),
+            ids.alias("ids"),
+            names.alias("names"),
+        )
+
+    def guests(track: Column, index: Column) -> Column:
+        return listed("guests", track["guests"]["artist_id"], track["guests"]["name"], index + 1)
+
+    own = F.array(
+        listed("artists", F.col("artists.artist_id"), F.col("artists.name")),
+        listed("genres", F.col("genres"), F.col("genres")),
+        listed("tracks", F.col("tracks.track_id"), F.col("tracks.name")),
+    )
+    card = ["kind", "item_id", "run_date"]
+    lists = cards.select(*card, F.inline(F.concat(own, F.transform("tracks", guests))))
+    key = [*card, "list_name", "track_pos"]
+    return lists.select(*key, F.posexplode(F.arrays_zip("ids", "names"))).selectExpr(
+        *key, "pos + 1L AS pos", "col.ids AS element_id", "col.names AS name"
+    )
+
+
 def flatten_cards(cards: DataFrame) -> DataFrame:
     """Cards of either kind with their lists as plain text, one line per track."""
 

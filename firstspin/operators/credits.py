@@ -11,12 +11,12 @@ from collections import ChainMap
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstspin.functions.ordering import credit_order, most_popular_first, sorted_list
 from firstspin.functions.releases import ALBUM, SINGLE
-from firstspin.operators.joins import narrow, skew_join
+from firstspin.operators.joins import KeySieve, skew_join
 from firstspin.operators.keys import union_rows
 from firstspin.operators.ranking import number_rows
 from firstspin.runtime.staging import Staged, stage
@@ -45,6 +45,14 @@ def _join_known(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataF
     return joined.where(_is_known(F.col("added_on"))).drop("added_on")
 
 
+def _joined_tables(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Two catalog tables as one, whose rows are added when both of their parts are."""
+    if "added_on" not in left.columns:
+        return left.join(right, on)
+    joined = left.join(right.withColumnRenamed("added_on", "also_on"), on)
+    return joined.withColumn("added_on", F.greatest("added_on", "also_on")).drop("also_on")
+
+
 def _with_artists(rows: DataFrame, tables: Tables) -> DataFrame:
     artists = tables["artists"].withColumnRenamed("name", "artist_name")
     credits = _join_known(rows, artists, "artist_id")
@@ -107,11 +115,11 @@ def album_track_credits(tables: Tables, run_dates: RunDates = None) -> DataFrame
         "album_id", "collection_date AS run_date"
     )
     links = _join_known(albums, tables["album_track"], "album_id")
-    marked = mark_featured(_join_known(links, tables["track_artist"], "track_id"), tables)
-    credited = _with_artists(marked, tables)
     tracks = tables["tracks"].withColumnRenamed("name", "track_name")
     titles = tracks.drop(*(name for name in tracks.columns if name.startswith("single_")))
-    return _join_known(credited, titles, "track_id")
+    performed = _joined_tables(titles, tables["track_artist"], "track_id")
+    credited = _join_known(links, performed, "track_id")
+    return _with_artists(mark_featured(credited, tables), tables)
 
 
 def mark_featured(track_credits: DataFrame, tables: Tables) -> DataFrame:
@@ -125,8 +133,12 @@ def mark_featured(track_credits: DataFrame, tables: Tables) -> DataFrame:
 
 
 def order_credits(credits: DataFrame, item: str) -> DataFrame:
-    """Add ``credit_pos``: the artists of each ``item`` from most to least popular."""
-    return number_rows(credits, [item], most_popular_first("artist_id"), "credit_pos")
+    """Add ``credit_pos``: the artists of each ``item`` from most to least popular.
+
+    One task sorts an item's credits, just as its card holds them in one row.
+    """
+    window = Window.partitionBy(item).orderBy(*most_popular_first("artist_id"))
+    return credits.withColumn("credit_pos", F.row_number().over(window).cast("bigint"))
 
 
 def order_album_tracks(track_rows: DataFrame) -> DataFrame:
@@ -138,14 +150,16 @@ def order_album_tracks(track_rows: DataFrame) -> DataFrame:
     return skew_join(track_rows, positions, ["track_id", "album_id"])
 
 
-def dated_items(tables: Tables, run_dates: RunDates = None) -> DataFrame:
-    """Albums and singles side by side: ``kind``, ``item_id``, ``run_date``, name, release date."""
+def illustrated_items(tables: Tables, run_dates: RunDates = None) -> DataFrame:
+    """``dated_items`` with their ``image_url`` and, for singles, their ``preview_url``."""
     albums = albums_collected_on(tables, run_dates).selectExpr(
         f"'{ALBUM}' AS kind",
         "album_id AS item_id",
         "collection_date AS run_date",
         "name",
         "release_date",
+        "image_url",
+        "NULL AS preview_url",
     )
     singles = singles_collected_on(tables, run_dates).selectExpr(
         f"'{SINGLE}' AS kind",
@@ -153,10 +167,17 @@ def dated_items(tables: Tables, run_dates: RunDates = None) -> DataFrame:
         "single_collection_date AS run_date",
         "name",
         "single_release_date AS release_date",
+        "single_image_url AS image_url",
+        "preview_url",
     )
     return union_rows(albums, singles)
 
 
+def dated_items(tables: Tables, run_dates: RunDates = None) -> DataFrame:
+    """Albums and singles side by side: ``kind``, ``item_id``, ``run_date``, name, release date."""
+    return illustrated_items(tables, run_dates).drop("image_url", "preview_url")
+
+
 def item_links(tables: Tables) -> DataFrame:
     """Both artist link tables under the ``kind`` and ``item_id`` that they would credit."""
     of_albums = tables["album_artist"].withColumnRenamed("album_id", "item_id")
@@ -166,17 +187,40 @@ def item_links(tables: Tables) -> DataFrame:
     )
 
 
-def item_credits(tables: Tables, run_dates: RunDates = None) -> DataFrame:
+def credits_of(items: DataFrame, tables: Tables) -> DataFrame:
     """One row per album or single and each of its artists. Guests do not count for an album."""
-    linked = _join_known(dated_items(tables, run_dates), item_links(tables), ITEM_KEY)
-    return _with_artists(linked, tables)
+    return _with_artists(_join_known(items, item_links(tables), ITEM_KEY), tables)
+
+
+def item_credits(tables: Tables, run_dates: RunDates = None) -> DataFrame:
+    """The credits of all albums and singles of the run dates."""
+    return credits_of(dated_items(tables, run_dates), tables)
 
 
 def card_index(tables: Tables, run_dates: RunDates = None) -> DataFrame:
     """One narrow row per item that can be announced, with its most popular artist."""
+    return _index(item_credits(tables, run_dates))
+
+
+def sieved_card_index(tables: Tables, run_dates: RunDates = None) -> DataFrame:
+    """``card_index`` by way of ``sieved_credits``, unless all dates are wanted."""
+    return card_index(tables) if run_dates is None else _index(sieved_credits(tables, run_dates))
+
+
+def sieved_credits(tables: Tables, run_dates: RunDates) -> DataFrame:
+    """The credits of a few days' items, which are staged first to spare a shuffle of all links."""
+    items = Staged(dated_items(tables, run_dates).select(*ITEM_KEY, "run_date"))
+    sieve = KeySieve(items, "item_id")
+    links = {
+        "album_artist": sieve.narrow(tables["album_artist"], "album_id"),
+        "track_artist": sieve.narrow(tables["track_artist"], "track_id"),
+    }
+    return credits_of(items.frame, ChainMap(links, tables))
+
+
+def _index(credits: DataFrame) -> DataFrame:
     return (
-        item_credits(tables, run_dates)
-        .groupBy(*ITEM_KEY, "run_date")
+        credits.groupBy(*ITEM_KEY, "run_date")
         .agg(
             F.min(credit_order())["artist_id"].alias("top_artist_id"),
             F.max("popularity").alias("popularity"),
@@ -186,19 +230,6 @@ def card_index(tables: Tables, run_dates: RunDates = None) -> DataFrame:
     )
 
 
-def narrow_links(tables: Tables, run_dates: RunDates = None) -> Tables:
-    """The tables for ``card_index``, less most links that are not those of the dates' items.
-
-    A day's items are few next to the catalog, and should not cost a shuffle of all its links.
-    """
-    items = Staged(dated_items(tables, run_dates).select("item_id"))
-    links = {
-        "album_artist": narrow(tables["album_artist"], "album_id", items, "item_id"),
-        "track_artist": narrow(tables["track_artist"], "track_id", items, "item_id"),
-    }
-    return ChainMap(links, tables)
-
-
 def rank_releases(index: DataFrame) -> DataFrame:
     """Add every card's ``rank`` within its date and kind, in the digest's order."""
     return number_rows(index, ["run_date", "kind"], most_popular_first("item_id"), "rank")

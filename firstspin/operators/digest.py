@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from firstspin.functions.ordering import most_popular_first, sorted_list
 from firstspin.functions.releases import ALBUM, SINGLE
 from firstspin.functions.text import joined
-from firstspin.operators.cards import album_cards, single_cards
+from firstspin.operators.cards import nested_cards
 from firstspin.operators.credits import ITEM_KEY, card_counts
-from firstspin.operators.joins import narrow
+from firstspin.operators.joins import KeySieve
 from firstspin.operators.keys import union_rows
 from firstspin.operators.ranking import top_per_group
-from firstspin.operators.render import render_album_cards, render_single_cards
-from firstspin.runtime.staging import Staged
-from firstspin.schemas import Tables
+from firstspin.operators.render import render_cards
+from firstspin.runtime.concurrency import map_together
+from firstspin.runtime.staging import Staged, stage
+from firstspin.schemas import CATALOG, Tables
 
 DEFAULT_TITLE = "New Releases"
 DEFAULT_MAX_CARDS = 100
@@ -38,51 +39,53 @@ def build_digest(
     order = most_popular_first("item_id")
     leaders = top_per_group(index, ["run_date", "kind"], order, max_cards)
     shown = Staged(leaders.select("run_date", *ITEM_KEY, "rank"))
-    cards = shown.frame.join(_rendered_cards(_tables_behind(tables, shown)), ITEM_KEY)
-    sections = cards.groupBy("run_date").agg(
-        _cards_of(ALBUM).alias("albums"), _cards_of(SINGLE).alias("singles")
-    )
-    return sections.join(card_counts(index), "run_date").select(
+    cards = shown.frame.join(rendered_cards(tables, shown), ITEM_KEY)
+    return gather_cards(cards, "run_date").join(card_counts(index), "run_date").select(
         "run_date",
         F.array_join("albums.item_id", ",").alias("album_ids"),
         F.array_join("singles.item_id", ",").alias("single_ids"),
         "album_cards",
         "single_cards",
         F.expr("album_cards + single_cards - size(albums) - size(singles) AS cards_omitted"),
-        joined(
-            f"<html><head></head><body><h1>{html.escape(title, quote=False)}</h1>",
-            _section("Albums", F.col("albums")),
-            _section("Singles", F.col("singles")),
-            "</body></html>",
-        ).alias("html"),
+        digest_html(title),
     )
 
 
+def rendered_cards(tables: Tables, items: Staged) -> DataFrame:
+    """The ``html`` of the items' cards, and perhaps of others, by ``kind`` and ``item_id``."""
+    return render_cards(nested_cards(_tables_behind(tables, items)))
+
+
+def gather_cards(cards: DataFrame, digest: str, *others: Column) -> DataFrame:
+    """Per value of ``digest``: its ``albums`` and ``singles`` by ``rank``, and other aggregates."""
+    sections = _cards_of(ALBUM).alias("albums"), _cards_of(SINGLE).alias("singles")
+    return cards.groupBy(digest).agg(*sections, *others)
+
+
+def digest_html(title: str) -> Column:
+    """The page for a row of ``gather_cards``. A section without cards has no heading."""
+    return joined(
+        f"<html><head></head><body><h1>{html.escape(title, quote=False)}</h1>",
+        _section("Albums", F.col("albums")),
+        _section("Singles", F.col("singles")),
+        "</body></html>",
+    ).alias("html")
+
+
 def _tables_behind(tables: Tables, items: Staged) -> Tables:
-    """The catalog cut down to what the items' cards need, so that the rest is never shuffled."""
+    """The catalog cut down to what the items' cards need, reading each of its tables once."""
 
-    def of_items(name: str, column: str) -> DataFrame:
-        return narrow(tables[name], column, items, "item_id")
+    def cut_down(wanted: Staged, column: str, *names: str) -> dict[str, DataFrame]:
+        sieve = KeySieve(wanted, column)
+        narrowed = {name: sieve.narrow(tables[name], CATALOG[name].key[0]) for name in names}
+        return map_together(items.frame.sparkSession, lambda name: stage(narrowed[name]), names)
 
-    cut = {name: of_items(name, "album_id") for name in ("albums", "album_artist", "album_track")}
+    cut = cut_down(items, "item_id", "albums", "album_artist", "album_track")
     singles = items.frame.where(F.col("kind") == SINGLE).selectExpr("item_id AS track_id")
     tracks = Staged(union_rows(singles, cut["album_track"].select("track_id")))
-    for name in ("tracks", "track_artist"):
-        cut[name] = narrow(tables[name], "track_id", tracks, "track_id")
+    cut |= cut_down(tracks, "track_id", "tracks", "track_artist")
     credited = (cut[name].select("artist_id") for name in ("album_artist", "track_artist"))
-    artists = Staged(union_rows(*credited))
-    for name in ("artists", "artist_genre"):
-        cut[name] = narrow(tables[name], "artist_id", artists, "artist_id")
-    return cut
-
-
-def _rendered_cards(tables: Tables) -> DataFrame:
-    albums = render_album_cards(album_cards(tables))
-    singles = render_single_cards(single_cards(tables))
-    return union_rows(
-        albums.selectExpr(f"'{ALBUM}' AS kind", "album_id AS item_id", "html"),
-        singles.selectExpr(f"'{SINGLE}' AS kind", "track_id AS item_id", "html"),
-    )
+    return cut | cut_down(Staged(union_rows(*credited)), "artist_id", "artists", "artist_genre")
 
 
 def _cards_of(kind: str) -> Column:

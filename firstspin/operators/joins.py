@@ -1,14 +1,18 @@
 """Joins for keys that may be hot and for tables that dwarf the other side."""
 
+import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.runtime.staging import Staged
 
-# At eight bytes a hash, ``narrow`` never broadcasts more than 16 MB of keys.
+# At eight bytes a hash, a ``KeySieve`` never broadcasts more than 16 MB of keys.
 MAX_BROADCAST_KEYS = 2_000_000
+# So many keys are written into a scan's filter instead, where they let it skip data.
+MAX_LISTED_KEYS = 2_000
 
 # ``tiled_join`` salts this many of the hottest keys, so any other holds under 0.01% of the rows.
 # The limit also tells the planner that their list is small enough to broadcast.
@@ -65,20 +69,43 @@ def tiled_join(
 
 
 def broadcast_if_few(keys: Staged) -> DataFrame:
-    """Rows of a few fixed-width columns, marked for broadcast if there are few enough.
+    """Rows of numbers and 32-character digests, marked for broadcast if they fit in 16 MB.
 
     More rows are returned unmarked, so that a join with them shuffles.
     """
-    return F.broadcast(keys.frame) if keys.row_count <= MAX_BROADCAST_KEYS else keys.frame
+    width = sum(4 if kind == "string" else 1 for _, kind in keys.frame.dtypes)
+    return F.broadcast(keys.frame) if keys.row_count * width <= MAX_BROADCAST_KEYS else keys.frame
 
 
-def narrow(table: DataFrame, column: str, wanted: Staged, wanted_column: str) -> DataFrame:
-    """Drop, during the scan, rows of a large table that cannot match ``wanted``.
+class KeySieve:
+    """Drops, during the scan, rows of large tables that match no key in a staged column.
 
-    This spares a small batch the shuffle of the whole catalog. It is only a shortcut: the table
-    is returned as it is when there are too many keys to broadcast, so an exact join must follow.
+    This spares a small batch the shuffle of the whole catalog. A few keys become a list in the
+    scan's filter, so that buckets and row groups are skipped, and more are broadcast as hashes. It
+    is only a shortcut: too many distinct keys drop nothing, so an exact join must follow.
     """
-    if wanted.row_count > MAX_BROADCAST_KEYS:
-        return table
-    hashes = wanted.frame.select(F.xxhash64(wanted_column).alias("_hash"))
-    return table.join(F.broadcast(hashes), F.xxhash64(column) == F.col("_hash"), "left_semi")
+
+    def __init__(self, wanted: Staged, column: str):
+        if wanted.row_count > MAX_BROADCAST_KEYS:
+            wanted = Staged(wanted.frame.select(column).distinct())
+        self._count = wanted.row_count
+        self._keys = wanted.frame.select(F.col(column).alias("_key")).dropna()
+
+    def narrow(self, table: DataFrame, column: str) -> DataFrame:
+        if self._count > MAX_BROADCAST_KEYS:
+            return table
+        if self._count <= MAX_LISTED_KEYS:
+            return table.where(f"`{column}` IN ({self._listed})")
+        hashes = F.broadcast(self._keys.select(F.xxhash64("_key").alias("_hash")))
+        return table.join(hashes, F.xxhash64(column) == F.col("_hash"), "left_semi")
+
+    @cached_property
+    def _listed(self) -> str:
+        return ", ".join(sorted({_literal(key) for (key,) in self._keys.collect()})) or "NULL"
+
+
+def _literal(key: str | int) -> str:
+    """A key as SQL, which for thousands is much faster than a call into the JVM for each."""
+    if isinstance(key, str) and not re.fullmatch(r"[\w-]*", key, re.ASCII):
+        return f"CAST(X'{key.encode().hex()}' AS STRING)"
+    return repr(key)

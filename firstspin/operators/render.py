@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.functions.html import cover_image, element, escape, preview_link, track_line
+from firstspin.functions.releases import ALBUM
 from firstspin.functions.text import joined, labelled_list
 
 # Edge lengths of the square covers.
@@ -24,16 +25,29 @@ def _card(cover_pixels: int, title: Column, *body: Column) -> Column:
         "<h3>Released: ",
         escape(F.col("release_date")),
         "</h3></td></tr></table>",
-    ).alias("html")
+    )
+
+
+def _album_card() -> Column:
+    track_lines = F.array_join(F.transform("tracks", track_line), "")
+    return _card(ALBUM_COVER_PIXELS, escape(F.col("name")), track_lines)
+
+
+def _single_card() -> Column:
+    return _card(SINGLE_COVER_PIXELS, preview_link(F.col("name"), F.col("preview_url")))
 
 
 def render_album_cards(cards: DataFrame) -> DataFrame:
     """``album_id`` and ``html``: cover, title, byline, track lines, genres and release date."""
-    track_lines = F.array_join(F.transform("tracks", track_line), "")
-    return cards.select("album_id", _card(ALBUM_COVER_PIXELS, escape(F.col("name")), track_lines))
+    return cards.select("album_id", _album_card().alias("html"))
 
 
 def render_single_cards(cards: DataFrame) -> DataFrame:
     """``track_id`` and ``html``: cover, linked title, byline, genres and release date."""
-    title = preview_link(F.col("name"), F.col("preview_url"))
-    return cards.select("track_id", _card(SINGLE_COVER_PIXELS, title))
+    return cards.select("track_id", _single_card().alias("html"))
+
+
+def render_cards(cards: DataFrame) -> DataFrame:
+    """``kind``, ``item_id`` and ``html`` of nested cards of both kinds."""
+    html = F.when(F.col("kind") == ALBUM, _album_card()).otherwise(_single_card())
+    return cards.select("kind", "item_id", html.alias("html"))

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from firstspin.operators.credits import RunDates, card_index, narrow_links
+from firstspin.operators.credits import RunDates, sieved_card_index
 from firstspin.operators.digest import (
     DEFAULT_MAX_CARDS,
     DEFAULT_TITLE,
@@ -63,7 +63,18 @@ def announce(
     A date without cards writes nothing. Announcing a date again replaces its message.
     """
     with staging_scope():
-        cards = card_index(narrow_links(tables, run_dates), run_dates)
-        index = stage(cards.drop("top_artist_id", "artist_count"))
+        return announce_cards(tables, staged_index(tables, run_dates), recipients, outbox, mailing)
+
+
+def staged_index(tables: Tables, run_dates: RunDates = None) -> DataFrame:
+    """The ``run_date``, ``kind``, ``item_id`` and ``popularity`` of every card of the dates."""
+    return stage(sieved_card_index(tables, run_dates).drop("top_artist_id", "artist_count"))
+
+
+def announce_cards(
+    tables: Tables, index: DataFrame, recipients: DataFrame, outbox: Outbox, mailing: Mailing
+) -> list[date]:
+    """``announce`` for a caller that has the ``staged_index`` already."""
+    with staging_scope():
         messages = stage(compose_messages(tables, index, mailing))
         return write_outbox(messages, recipients, outbox, mailing.sender)

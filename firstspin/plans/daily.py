@@ -3,23 +3,28 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstspin.plans.announce import Mailing, announce
+from firstspin.plans.announce import Mailing, announce_cards, staged_index
 from firstspin.plans.ingest import IngestReport, ingest_batch
+from firstspin.plans.raw_lines import ingest_new_json_files
 from firstspin.schemas import Tables
-from firstspin.sources.catalog import init_catalog
+from firstspin.sources.catalog import Catalog, init_catalog
 from firstspin.sources.outbox import Outbox
 from firstspin.sources.tables import read_tables, scan_recipients
 
 
 @dataclass(frozen=True)
 class DailyReport:
-    """What a run added to the catalog, and whether it queued a message."""
+    """What a run added to the catalog, whether it queued a message, and the index of its cards.
+
+    ``cards`` is staged in the caller's scope.
+    """
 
     ingest: IngestReport
     announced: bool
+    cards: DataFrame
 
 
 def poll_of(landing: Tables, run_date: date) -> Tables:
@@ -51,5 +56,41 @@ def run_daily(
     sign_ups = scan_recipients(spark, recipients)
     store = init_catalog(spark, catalog)
     report = ingest_batch(poll_of(read_tables(spark, landing), run_date), store, limit)
-    announced = announce(store.tables(), sign_ups, Outbox(spark, outbox), mailing, run_date)
-    return DailyReport(report, bool(announced))
+    return _announce_day(report, store, run_date, sign_ups, Outbox(spark, outbox), mailing)
+
+
+def run_daily_from_json(
+    spark: SparkSession,
+    run_date: date,
+    *,
+    files: str,
+    state: str,
+    quarantine: str,
+    catalog: str,
+    recipients: str,
+    outbox: str,
+    mailing: Mailing,
+) -> DailyReport:
+    """``run_daily`` from raw responses: ingest the JSON Lines files that are new, and announce.
+
+    Whatever they add is collected on ``run_date``, whichever poll it comes from, so that a late
+    response is announced by the first run that sees it. ``state`` is this job's own folder.
+    """
+    sign_ups = scan_recipients(spark, recipients)
+    store = init_catalog(spark, catalog)
+    report = ingest_new_json_files(files, store, quarantine, state, collected_on=run_date)
+    return _announce_day(report, store, run_date, sign_ups, Outbox(spark, outbox), mailing)
+
+
+def _announce_day(
+    report: IngestReport,
+    catalog: Catalog,
+    run_date: date,
+    sign_ups: DataFrame,
+    outbox: Outbox,
+    mailing: Mailing,
+) -> DailyReport:
+    tables = catalog.tables()
+    index = staged_index(tables, run_date)
+    announced = announce_cards(tables, index, sign_ups, outbox, mailing)
+    return DailyReport(report, bool(announced), index)

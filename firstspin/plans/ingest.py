@@ -5,7 +5,6 @@ not one transaction. Each table is therefore compared with its own keys only, so
 ingest again completes one that stopped and otherwise adds nothing.
 """
 
-import logging
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,14 +20,23 @@ from firstspin.operators.feed import (
     sightings,
     stamp_collection_date,
 )
-from firstspin.operators.joins import narrow
+from firstspin.operators.joins import KeySieve
 from firstspin.operators.keys import mark_stored, new_rows, union_rows
 from firstspin.runtime.concurrency import map_together, run_together
 from firstspin.runtime.staging import Staged, stage, staging_scope
 from firstspin.schemas import CATALOG, Tables
 from firstspin.sources.catalog import Catalog, row_counts, scan_stored_keys
 
-logger = logging.getLogger(__name__)
+# What makes each table's rows, from sightings, listed tracks or credited artists.
+_OFFERS = {
+    "albums": normalize.offered_albums,
+    "artists": normalize.distinct_artists,
+    "artist_genre": normalize.distinct_artist_genres,
+    "album_artist": normalize.offered_album_artists,
+    "tracks": normalize.offered_tracks,
+    "track_artist": normalize.offered_track_artists,
+    "album_track": normalize.offered_album_tracks,
+}
 
 
 @dataclass(frozen=True)
@@ -48,10 +56,7 @@ class Delta:
     def append_to(self, catalog: Catalog) -> IngestReport:
         """Append table by table, parents first, so that no new link points to a missing row."""
         for name in CATALOG:
-            rows = self.tables[name]
-            if rows.row_count:
-                catalog.append_rows(name, rows.frame)
-                logger.info("Appended %d rows to %s", rows.row_count, name)
+            catalog.append_staged(name, self.tables[name])
         return IngestReport(
             keys_offered={name: rows.metrics["offered"] for name, rows in self.tables.items()},
             rows_added={name: rows.row_count for name, rows in self.tables.items()},
@@ -79,39 +84,56 @@ def find_delta(landing: Tables, stored: Tables, limit: int | None = None) -> Del
 
     With ``limit``, only that many entries at the head of each poll's feed are considered.
     """
-    spark = landing["release_pages"].sparkSession
     feed = scan_release_feed(landing["release_pages"].drop("landed_at"))
-    seen = Staged(sightings(feed if limit is None else limit_feed(feed, limit)))
+    return delta_of(sightings(feed if limit is None else limit_feed(feed, limit)), landing, stored)
 
-    track_pages = narrow(landing["track_pages"], "release_id", seen, "release_id")
-    mentions = normalize.artist_mentions(seen.frame, scan_release_tracks(track_pages, ["artists"]))
-    profiles = scan_artist_profiles(landing["artist_profiles"])
-    listed, credited = run_together(
-        spark,
-        lambda: Staged(normalize.attach_tracks(seen.frame, scan_release_tracks(track_pages))),
-        lambda: Staged(normalize.credited_artists(mentions, profiles)),
-    )
 
-    # Per table: what makes its rows, from which input, and that input's column with its first key.
-    recipes = {
-        "albums": (normalize.offered_albums, seen, "release_id"),
-        "artists": (normalize.distinct_artists, credited, "artist_id"),
-        "artist_genre": (normalize.distinct_artist_genres, credited, "artist_id"),
-        "album_artist": (normalize.offered_album_artists, seen, "release_id"),
-        "tracks": (normalize.offered_tracks, listed, "track_id"),
-        "track_artist": (normalize.offered_track_artists, listed, "track_id"),
-        "album_track": (normalize.offered_album_tracks, listed, "release_id"),
-    }
+def delta_of(
+    sighted: DataFrame, lookups: Tables, stored: Tables, collected_on: date | None = None
+) -> Delta:
+    """What some sightings add, given ``track_pages`` and ``artist_profiles``. Each is read once.
 
-    def unseen(name: str) -> Staged:
-        offer, source, id_column = recipes[name]
+    With ``collected_on``, new albums and singles get that date in place of their poll's.
+    """
+    spark = sighted.sparkSession
+    seen = Staged(sighted, polls=F.collect_set("collection_date"))
+    releases = KeySieve(seen, "release_id")
+    listings = scan_release_tracks(releases.narrow(lookups["track_pages"], "release_id"))
+    in_polls = F.col("collection_date").isin(seen.metrics["polls"])
+    profiles = lookups["artist_profiles"].where(in_polls)
+
+    def unseen(name: str, source: Staged, first_keys: KeySieve) -> Staged:
         table = CATALOG[name]
-        offered = offer(source.frame).select(*table.schema.names, "added_on")
-        known = narrow(scan_stored_keys(stored, name), table.key[0], source, id_column)
+        offered = _OFFERS[name](source.frame).select(*table.schema.names, "added_on")
+        for column in table.partition_by if collected_on else ():
+            offered = offered.withColumn(column, F.when(F.col(column).isNotNull(), collected_on))
+        known = first_keys.narrow(scan_stored_keys(stored, name), table.key[0])
         marked = mark_stored(offered, known, table.key)
         return Staged(marked, keep="NOT is_stored", offered=F.count("*"))
 
-    return Delta(map_together(spark, unseen, CATALOG))
+    def from_source(source: Staged, first_keys: KeySieve, *names: str) -> dict[str, Staged]:
+        return map_together(spark, lambda name: unseen(name, source, first_keys), names)
+
+    of_albums, listed, daily_profiles = run_together(
+        spark,
+        lambda: from_source(seen, releases, "albums", "album_artist"),
+        lambda: Staged(normalize.attach_tracks(seen.frame, listings)),
+        lambda: stage(scan_artist_profiles(profiles)),
+    )
+
+    def from_credits() -> dict[str, Staged]:
+        mentions = normalize.artist_mentions(seen.frame, listed.frame)
+        credited = Staged(normalize.credited_artists(mentions, daily_profiles))
+        return from_source(credited, KeySieve(credited, "artist_id"), "artists", "artist_genre")
+
+    of_artists, of_tracks, of_tracklists = run_together(
+        spark,
+        from_credits,
+        lambda: from_source(listed, KeySieve(listed, "track_id"), "tracks", "track_artist"),
+        lambda: from_source(listed, releases, "album_track"),
+    )
+    found = of_albums | of_artists | of_tracks | of_tracklists
+    return Delta({name: found[name] for name in CATALOG})
 
 
 def ingest_batch(landing: Tables, catalog: Catalog, limit: int | None = None) -> IngestReport:

@@ -1,17 +1,22 @@
 """Jobs that start from unparsed lines and set the unreadable ones aside."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.functions.documents import is_blank
 from firstspin.operators.keys import new_rows
 from firstspin.operators.parsing import accepted_responses, classify_lines, verdicts
+from firstspin.plans.completion import arrivals, find_completions
 from firstspin.plans.ingest import IngestReport, ingest_batch
+from firstspin.runtime.concurrency import map_together
 from firstspin.runtime.staging import stage, staging_scope
-from firstspin.schemas import RESPONSES, TEXT, UTC_TIME, record
+from firstspin.schemas import CATALOG, RESPONSES, TEXT, UTC_TIME, Tables, record
 from firstspin.sources.catalog import Catalog
-from firstspin.sources.json_lines import read_lines
-from firstspin.sources.tables import read_output
+from firstspin.sources.json_lines import read_lines, stream_lines
+from firstspin.sources.tables import read_output, read_tables, table_path
+from firstspin.streaming.runner import Schedule, start_batches
 
 QUARANTINE = record(file=TEXT, kind=TEXT, reason=TEXT, body=TEXT, landed_at=UTC_TIME)
 
@@ -24,18 +29,50 @@ def ingest_json_files(
     A rejected line contributes nothing and, unless it is blank, goes to the ``quarantine`` table
     with its reason. Running the job again quarantines no line a second time.
     """
-    spark = catalog.spark
     with staging_scope():
-        classified = classify_lines(read_lines(spark, folder))
-        rejected_body = F.when(F.col("reason").isNotNull(), F.col("body"))
-        lines = stage(classified.withColumn("body", rejected_body))
+        return ingest_batch(_parse(read_lines(catalog.spark, folder), quarantine), catalog, limit)
+
+
+def ingest_new_json_files(
+    folder: str, catalog: Catalog, quarantine: str, state: str, collected_on: date | None = None
+) -> IngestReport:
+    """``ingest_json_files`` for only the files that no finished run has parsed.
+
+    Parsed responses are kept under ``state``, so that a new track list or profile completes the
+    releases of earlier files. If a run fails, the next one takes its files again.
+    """
+    spark, landing, reports = catalog.spark, f"{state}/landing", []
+
+    def ingest(lines: DataFrame, _batch_id: int) -> None:
+        def keep(name: str) -> None:
+            arrived[name].write.mode("append").parquet(table_path(landing, name))
+
+        with staging_scope():
+            arrived = _parse(lines, quarantine)
+            # A batch that runs twice repeats its rows here, which changes nothing that they offer.
+            map_together(spark, keep, arrived)
+            history, stored = read_tables(spark, landing), catalog.tables()
+            delta = find_completions(arrivals(arrived), history, stored, collected_on)
+            reports.append(delta.append_to(catalog))
+
+    schedule = Schedule(f"{state}/progress")
+    start_batches(stream_lines(spark, folder), ingest, schedule).awaitTermination()
+    return IngestReport(
+        keys_offered={name: sum(each.keys_offered[name] for each in reports) for name in CATALOG},
+        rows_added={name: sum(each.rows_added[name] for each in reports) for name in CATALOG},
+    )
+
 
-        rejects = lines.where(~is_blank(F.col("body")))
-        unreported = new_rows(rejects, read_output(spark, quarantine, QUARANTINE), ["file", "body"])
-        unreported.to(QUARANTINE).write.mode("append").parquet(quarantine)
+def _parse(lines: DataFrame, quarantine: str) -> Tables:
+    """The responses in the lines. Rejects are quarantined, unless they are there already."""
+    rejected_body = F.when(F.col("reason").isNotNull(), F.col("body"))
+    classified = stage(classify_lines(lines).withColumn("body", rejected_body))
 
-        landing = {kind.table: accepted_responses(lines.drop("file"), kind) for kind in RESPONSES}
-        return ingest_batch(landing, catalog, limit)
+    rejects = classified.where(~is_blank(F.col("body")))
+    reported = read_output(lines.sparkSession, quarantine, QUARANTINE)
+    unreported = new_rows(rejects, reported, ["file", "body"])
+    unreported.to(QUARANTINE).write.mode("append").parquet(quarantine)
+    return {kind.table: accepted_responses(classified.drop("file"), kind) for kind in RESPONSES}
 
 
 def split_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

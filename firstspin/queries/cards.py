@@ -7,8 +7,10 @@ from firstspin.functions import text
 from firstspin.functions.releases import ALBUM, SINGLE
 from firstspin.functions.text import comma_list
 from firstspin.operators import cards, credits
+from firstspin.plans.export import export_cards
 from firstspin.queries.shared_sql import CARDS, ITEMS, RUN_DAY
 from firstspin.queries.trial import RUN_DATE
+from firstspin.runtime.staging import scratch_folder
 from firstspin.sources.tables import read_tables
 
 
@@ -279,3 +281,32 @@ WITH {ITEMS}
 SELECT item_id AS track_id, popularity, rank
 FROM ranked WHERE kind = 'single' AND run_date = {RUN_DAY}
 """
+
+
+def export_nested_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all cards as a nested table, and list the elements of what it then holds."""
+    published = export_cards(spark, catalog=folder, output=scratch_folder(spark, "cards"))
+    return cards.card_elements(published.read())
+
+
+EXPORT_NESTED_CARDS_SQL = f"""
+WITH {CARDS}, elements AS (
+    SELECT kind, item_id, 'artists' AS list_name, 0::BIGINT AS track_pos, credit_pos AS pos,
+           artist_id AS element_id, artist_name AS name
+    FROM credits
+    UNION ALL
+    SELECT kind, item_id, 'genres', 0,
+           row_number() OVER (PARTITION BY kind, item_id ORDER BY min(credit_pos), genre),
+           genre, genre
+    FROM credits JOIN artist_genre USING (artist_id) GROUP BY kind, item_id, genre
+    UNION ALL
+    SELECT 'album', album_id, 'tracks', 0, track_pos, track_id, track_name FROM track_lines
+    UNION ALL
+    SELECT 'album', album_id, 'guests', track_pos,
+           row_number() OVER (PARTITION BY album_id, track_id ORDER BY artist_id),
+           artist_id, artist_name
+    FROM track_credits WHERE featured
+)
+SELECT kind, item_id, run_date, list_name, track_pos, pos, element_id, name
+FROM elements JOIN ranked USING (kind, item_id)
+"""

@@ -1,20 +1,25 @@
 """Queries that render cards, build digests and queue them in a scratch outbox."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstspin.functions import html
 from firstspin.operators import cards, credits, digest, render
 from firstspin.operators.credits import ITEM_KEY
-from firstspin.operators.keys import mark_stored
-from firstspin.plans.announce import announce
-from firstspin.plans.daily import run_daily
+from firstspin.operators.keys import mark_stored, union_rows
+from firstspin.plans.announce import announce, staged_index
+from firstspin.plans.daily import run_daily, run_daily_from_json
 from firstspin.queries.shared_sql import CARDS, ITEMS, OFFERED, RUN_DAY
 from firstspin.queries.trial import MAILING, RUN_DATE, trial_catalog, trial_outbox
-from firstspin.runtime.staging import scratch_folder, stage
+from firstspin.runtime.staging import scratch_folder
 from firstspin.schemas import CATALOG
 from firstspin.sources import tables as stores
-from firstspin.sources.tables import read_tables, table_path
+from firstspin.sources.json_lines import land_lines
+from firstspin.sources.tables import read_table, read_tables, table_path
+
+RAW_RUN_DATES = (date(2024, 1, 24), date(2024, 1, 25), date(2024, 1, 26))
 
 
 def _escaped(value: str) -> str:
@@ -107,8 +112,7 @@ FROM rendered_lines SEMI JOIN cards ON kind = 'album' AND item_id = album_id
 def build_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Each date's HTML digest, with at most 100 albums and 100 singles."""
     tables = read_tables(spark, folder)
-    index = credits.card_index(credits.narrow_links(tables)).drop("top_artist_id", "artist_count")
-    return digest.build_digest(tables, stage(index)).drop("album_cards", "single_cards")
+    return digest.build_digest(tables, staged_index(tables)).drop("album_cards", "single_cards")
 
 
 BUILD_DIGEST_SQL = f"""
@@ -207,19 +211,17 @@ FROM card_counts
 
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and announce the run date. Returns its ranked cards and which this run ``added``."""
-    catalog = trial_catalog(spark, folder)
-    run_daily(
+    report = run_daily(
         spark,
         RUN_DATE,
         landing=folder,
-        catalog=catalog.root,
+        catalog=trial_catalog(spark, folder).root,
         recipients=table_path(folder, "recipients"),
         outbox=scratch_folder(spark, "outbox"),
         mailing=MAILING,
     )
-    index = credits.card_index(catalog.tables(), RUN_DATE).drop("top_artist_id", "artist_count")
     earlier = credits.dated_items(read_tables(spark, folder), RUN_DATE)
-    return mark_stored(credits.rank_releases(index), earlier, ITEM_KEY).selectExpr(
+    return mark_stored(credits.rank_releases(report.cards), earlier, ITEM_KEY).selectExpr(
         "kind", "item_id", "popularity", "rank", "NOT is_stored AS added"
     )
 
@@ -254,3 +256,22 @@ SELECT kind, item_id, popularity,
        row_number() OVER (PARTITION BY kind ORDER BY popularity DESC, item_id) AS rank, added
 FROM announced
 """
+
+
+def daily_run_from_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Three daily runs from raw lines, each after its day's lines have landed as files.
+
+    The last run also gets all later lines. Returns every announced item with its rank.
+    """
+    lines, catalog = read_table(spark, folder, "landed_lines"), trial_catalog(spark, folder)
+    written = "files", "state", "quarantine", "outbox"
+    places = {name: scratch_folder(spark, name) for name in written}
+    places |= {"catalog": catalog.root, "recipients": table_path(folder, "recipients")}
+    first, *_, last = map(F.lit, RAW_RUN_DATES)
+    seen_on, cards = F.least(F.greatest(F.col("landed_at").cast("date"), first), last), []
+    for run_date in RAW_RUN_DATES:
+        land_lines(lines.where(seen_on == run_date), places["files"], join_lines=True)
+        cards.append(run_daily_from_json(spark, run_date, mailing=MAILING, **places).cards)
+    names = credits.dated_items(catalog.tables(), RAW_RUN_DATES).select(*ITEM_KEY, "name")
+    ranked = credits.rank_releases(union_rows(*cards)).join(names, ITEM_KEY)
+    return ranked.select("run_date", "kind", "item_id", "name", "popularity", "rank")

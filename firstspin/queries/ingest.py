@@ -1,7 +1,5 @@
 """Queries that merge landed polls into a copy of the catalog and report what they added."""
 
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +11,9 @@ from firstspin.plans.ingest import backfill, ingest_batch, merge_table
 from firstspin.plans.refresh import refresh_artists
 from firstspin.queries.responses import PARSED_LINES
 from firstspin.queries.shared_sql import LANDED, OFFERED, for_each_table
-from firstspin.queries.trial import table_report, trial_catalog
-from firstspin.runtime.staging import scratch_folder
-from firstspin.schemas import CATALOG
+from firstspin.queries.trial import table_report, trial_catalog, trial_layout
+from firstspin.runtime.staging import Staged, scratch_folder
+from firstspin.schemas import CATALOG, Tables
 from firstspin.sources import catalog as storage
 from firstspin.sources.catalog import Catalog, init_catalog, row_counts
 from firstspin.sources.json_lines import land_lines
@@ -79,7 +77,7 @@ SELECT table_name, rows_added, rows_before + rows_added AS rows_after FROM sizes
 
 def ingest_first_run(spark: SparkSession, folder: str) -> DataFrame:
     """Create a catalog where there is none, fill it from the landed polls and count its rows."""
-    catalog = init_catalog(spark, scratch_folder(spark, "catalog"))
+    catalog = init_catalog(spark, scratch_folder(spark, "catalog"), trial_layout(spark, folder))
     ingest_batch(read_tables(spark, folder), catalog)
     rows = storage.inventory(catalog.tables()).groupBy("table_name")
     counts = rows.agg(F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids"))
@@ -120,10 +118,18 @@ class StoppingCatalog(Catalog):
         super().__init__(catalog.spark, catalog.root, catalog.layout)
         self._writable = list(CATALOG)[:writable_tables]
 
-    def append_rows(self, name: str, rows: DataFrame) -> None:
+    def append_staged(self, name: str, rows: Staged) -> None:
         if name not in self._writable:
             raise IngestStopped(f"Stopped before appending to {name}")
-        super().append_rows(name, rows)
+        super().append_staged(name, rows)
+
+
+def _stops(landing: Tables, catalog: Catalog) -> bool:
+    try:
+        ingest_batch(landing, catalog)
+    except IngestStopped:
+        return True
+    return False
 
 
 def ingest_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,8 +137,8 @@ def ingest_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     landing, catalog = read_tables(spark, folder), trial_catalog(spark, folder)
     reports, before = [], row_counts(landing)
     for attempt, target in enumerate([StoppingCatalog(catalog, 3), catalog, catalog], start=1):
-        with suppress(IngestStopped):
-            ingest_batch(landing, target)
+        if _stops(landing, target) != (attempt == 1):
+            raise AssertionError(f"Attempt {attempt} of the drill did not go as planned")
         after = row_counts(catalog.tables())
         added = {name: after[name] - before[name] for name in CATALOG}
         report = table_report(spark, rows_added=added, rows_after=after)
@@ -156,7 +162,7 @@ FROM attempts a
 def catalog_create_and_reopen(spark: SparkSession, folder: str) -> DataFrame:
     """Create a catalog, load the stored rows, open it anew and count them per table and date."""
     root = scratch_folder(spark, "catalog")
-    init_catalog(spark, root).load(read_tables(spark, folder))
+    init_catalog(spark, root, trial_layout(spark, folder)).load(read_tables(spark, folder))
     collected = F.coalesce(F.col("collected").cast("string"), F.lit("none")).alias("collected")
     return (
         storage.inventory(init_catalog(spark, root).tables())

@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firstspin.quality.completion import completion_report
 from firstspin.queries.digest import ANNOUNCED
-from firstspin.queries.shared_sql import LANDED, OFFERED
+from firstspin.queries.shared_sql import LANDED, OFFERED, for_each_table
 from firstspin.queries.trial import MAILING, table_report, trial_catalog, trial_outbox
 from firstspin.runtime.staging import scratch_folder
+from firstspin.schemas import RESPONSES
 from firstspin.sources.catalog import row_counts
 from firstspin.sources.tables import read_table, read_tables, table_path
+from firstspin.streaming.completion import CompletingIngest
 from firstspin.streaming.feed import FeedRouter, ListingWatch, UnseenAlbums
 from firstspin.streaming.ingest import CatalogIngest, DailyRuns
 from firstspin.streaming.lookups import LatestProfiles, LookupRate
@@ -28,6 +31,51 @@ WITH {OFFERED} SELECT table_name, rows_added, rows_before + rows_added AS rows_a
 """
 
 
+def stream_complete_releases(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all three kinds of response as they land, so that late ones complete their releases.
+
+    Per table and day: the appended keys that became complete then, and those that had waited.
+    """
+    tables, catalog = read_tables(spark, folder), trial_catalog(spark, folder)
+    ingest = CompletingIngest(catalog, scratch_folder(spark, "state"))
+    replay(ingest.start, *(tables[response.table] for response in RESPONSES))
+    ingest.store_waiting_artists()
+    return completion_report(tables, before=tables, after=catalog.tables())
+
+
+STREAM_COMPLETE_RELEASES_SQL = f"""
+WITH {LANDED}, listed AS (
+    SELECT release_id, album_type, collection_date, track_id, l.artists, s.landed_at AS paged_at,
+           greatest(s.landed_at, l.landed_at) AS complete_at
+    FROM sightings s JOIN listings l USING (release_id) WHERE track_id IS NOT NULL
+), credited AS (
+    SELECT *, artist.id AS artist_id
+    FROM (SELECT 'album_artist' AS link, release_id AS id, collection_date, landed_at AS paged_at,
+                 landed_at AS complete_at, unnest(artists) AS artist
+          FROM sightings WHERE album_type = 'album'
+          UNION ALL
+          SELECT 'track_artist', track_id, collection_date, paged_at, complete_at, unnest(artists)
+          FROM listed)
+    WHERE artist.id IS NOT NULL
+), offers(table_name, key, paged_at, complete_at) AS (
+    SELECT 'albums', [release_id], landed_at, landed_at FROM sightings WHERE album_type = 'album'
+    UNION ALL SELECT 'tracks', [track_id], paged_at, complete_at FROM listed
+    UNION ALL SELECT 'album_track', [release_id, track_id], paged_at, complete_at
+              FROM listed WHERE album_type = 'album'
+    UNION ALL SELECT link, [id, artist_id], paged_at, complete_at FROM credited
+    UNION ALL SELECT 'artists', [artist_id], paged_at, complete_at FROM credited
+    UNION ALL SELECT 'artist_genre', [artist_id, genre], paged_at, greatest(complete_at, landed_at)
+              FROM credited JOIN (SELECT *, unnest(genres) AS genre FROM artist_profiles)
+              USING (artist_id, collection_date) WHERE genre IS NOT NULL
+), given AS ({for_each_table("SELECT '{name}' AS table_name, [{key}] AS key FROM {name}")})
+SELECT table_name, completed_on, count(*) AS rows_added,
+       count(*) FILTER (paged_on < completed_on) AS rows_waited
+FROM (SELECT table_name, min(paged_at)::DATE AS paged_on, min(complete_at)::DATE AS completed_on
+      FROM offers ANTI JOIN given USING (table_name, key) GROUP BY table_name, key)
+GROUP BY ALL
+"""
+
+
 def stream_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest and announce each poll as it arrives. Returns every announced album and single."""
     runs = DailyRuns(

@@ -7,20 +7,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from firstspin.plans.announce import Mailing
+from firstspin.runtime import files
 from firstspin.runtime.staging import scratch_folder
 from firstspin.schemas import CATALOG
 from firstspin.sources.catalog import Catalog, Layout, copy_catalog
 from firstspin.sources.outbox import Outbox
-from firstspin.sources.tables import read_tables
+from firstspin.sources.tables import read_tables, table_path
 
 RUN_DATE = date(2024, 1, 3)
 MAILING = Mailing(sender="digest@example.com")
 
+_BYTES_PER_BUCKET = 32 << 20
+
+
+def trial_layout(spark: SparkSession, folder: str) -> Layout:
+    """The default layout, with a number of buckets that suits the folder's tracks."""
+    paths = (table_path(folder, name) for name in ("tracks", "track_pages", "landed_lines"))
+    size = sum(files.size(spark, path) for path in paths if files.exists(spark, path))
+    return Layout(buckets=1 + size // _BYTES_PER_BUCKET)
+
 
 def trial_catalog(spark: SparkSession, folder: str, names: Iterable[str] = CATALOG) -> Catalog:
-    """A writable copy of the folder's catalog. It is too short-lived to repay partitioning."""
-    root = scratch_folder(spark, "catalog")
-    return copy_catalog(spark, read_tables(spark, folder), root, Layout(by_date=False), names)
+    """A writable copy of the folder's catalog."""
+    root, layout = scratch_folder(spark, "catalog"), trial_layout(spark, folder)
+    return copy_catalog(spark, read_tables(spark, folder), root, layout, names)
 
 
 def trial_outbox(spark: SparkSession) -> Outbox:

@@ -1,7 +1,8 @@
-"""Parquet sinks for ``foreachBatch`` that take each micro-batch once, however often it is run."""
+"""Parquet sinks that take each batch once, however often it is run, and never delete a file."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,19 +49,51 @@ class BatchTable:
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their ``batch_id``."""
-        schema = StructType([*self.schema, StructField("batch_id", LONG)])
         only = batch_ids[0] if batch_ids and len(batch_ids) == 1 else None
         folders = [
             folder
             for batch_id, folder in self.batches(only).items()
             if batch_ids is None or batch_id in batch_ids
         ]
+        return self.read_folders(folders)
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in the folders of some finished batches, or of some of their partitions."""
+        schema = StructType([*self.schema, StructField("batch_id", LONG)])
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root)
         return reader.parquet(*folders).select(*schema.names)
 
 
+class DatedTable:
+    """A table in which a write replaces the ``run_date`` partitions that it holds.
+
+    Each write is a batch, and a date is read from the newest finished batch that has it. So a
+    reader sees a date's old rows or its new ones, but never a part or neither.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self._editions = BatchTable(spark, root, schema, partition_by=["run_date"])
+
+    def replace(self, rows: DataFrame, run_dates: Collection[date] = ()) -> None:
+        """Replace the dates in ``rows``. Any further ``run_dates`` are replaced by nothing."""
+        edition = max(self._editions.batches(), default=-1) + 1
+        self._editions.append(rows, edition)
+        for run_date in run_dates:
+            folder = self._editions.batches(only=edition)[edition]
+            files.make_folder(self.spark, f"{folder}/run_date={run_date}")
+
+    def read(self) -> DataFrame:
+        current = {
+            partition.rpartition("=")[2]: partition
+            for _, folder in sorted(self._editions.batches().items())
+            for partition in files.matching(self.spark, f"{folder}/run_date=*")
+        }
+        return self._editions.read_folders(current.values()).drop("batch_id")
+
+
 class KeyedTable:
     """A table with one current row per key, kept up to date by upserts.
 

@@ -5,19 +5,26 @@ Parquet enforces no keys, so run one writer at a time.
 
 import hashlib
 import json
+import logging
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firstspin.operators.keys import union_rows
 from firstspin.runtime import files
 from firstspin.runtime.concurrency import map_together
+from firstspin.runtime.staging import Staged
 from firstspin.schemas import CATALOG, Tables
 from firstspin.sources.tables import LazyTables, empty_frame, table_path
 
+DEFAULT_BUCKETS = 32
+
 _LAYOUT_FILE = "_layout.json"
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -25,11 +32,12 @@ class Layout:
 
     ``by_date`` partitions albums and singles by the day of their collection, so that announcing a
     date reads no other date's items. ``buckets`` hashes every table by its key, so that an ingest
-    of any size finds its new rows without shuffling the stored ones.
+    of any size finds its new rows without shuffling the stored ones. Choose one per gigabyte that
+    the largest table will grow to, or None for plain files.
     """
 
     by_date: bool = True
-    buckets: int | None = None
+    buckets: int | None = DEFAULT_BUCKETS
 
 
 class Catalog:
@@ -46,7 +54,7 @@ class Catalog:
     def read(self, name: str) -> DataFrame:
         schema = CATALOG[name].schema
         if self.layout.buckets:
-            stored = self.spark.table(self._bucketed_table(name))
+            stored = self.spark.table(self._refreshed(name))
         else:
             stored = self.spark.read.schema(schema).parquet(self.path(name))
         return stored.select(*schema.names) if self._partitions(name) else stored
@@ -61,14 +69,25 @@ class Catalog:
         typed = rows.to(table.schema)
         if self.layout.buckets:
             target = self._bucketed_table(name)
-            by_bucket = typed.repartition(self.layout.buckets, *table.key)
-            by_bucket.select(*self.spark.table(target).columns).write.insertInto(target)
+            bucket = F.pmod(F.hash(*table.key), F.lit(self.layout.buckets))
+            if partitions:
+                writers = max(self.layout.buckets, self.spark.sparkContext.defaultParallelism)
+                by_file = typed.repartition(writers, *partitions, bucket)
+            else:
+                by_file = typed.repartition(self.layout.buckets, *table.key)
+            by_file.select(*typed.drop(*partitions).columns, *partitions).write.insertInto(target)
             return
         if partitions:
             # Gathers a small date into one file and splits a large one over many tasks.
             typed = typed.hint("rebalance", *partitions)
         typed.write.partitionBy(*partitions).mode("append").parquet(self.path(name))
 
+    def append_staged(self, name: str, rows: Staged) -> None:
+        """``append_rows`` for rows whose number is known. None leave the table untouched."""
+        if rows.row_count:
+            self.append_rows(name, rows.frame)
+            logger.info("Appended %d rows to %s", rows.row_count, name)
+
     def load(self, source: Tables, names: Iterable[str] = CATALOG) -> None:
         """Fill empty tables with the rows of another catalog."""
         map_together(self.spark, lambda name: self.append_rows(name, source[name]), names)
@@ -82,13 +101,19 @@ class Catalog:
         location = files.qualified(self.spark, self.path(name))
         registered = f"firstspin_{name}_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
+        key = ", ".join(table.key)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {registered} ({table.schema.toDDL()}) USING parquet "
             + (f"PARTITIONED BY ({', '.join(partitions)}) " if partitions else "")
-            + f"CLUSTERED BY ({', '.join(table.key)}) INTO {self.layout.buckets} BUCKETS "
+            + f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.layout.buckets} BUCKETS "
             + f"LOCATION '{quoted}'"
         )
-        if partitions and files.exists(self.spark, location):
+        return registered
+
+    def _refreshed(self, name: str) -> str:
+        """The registered table with all dates and files, whichever session wrote them."""
+        registered = self._bucketed_table(name)
+        if self._partitions(name) and files.exists(self.spark, self.path(name)):
             self.spark.catalog.recoverPartitions(registered)
         self.spark.catalog.refreshTable(registered)
         return registered

@@ -17,17 +17,20 @@ _STAMPED = _OPENING + r'"landed_at":"([0-9 T:.-]+)",' + _NEXT_FIELD
 
 # JSON allows this control character nowhere, neither inside a string nor outside.
 _RECORD_SEPARATOR = "\x1e"
+# A stream would otherwise skip files that look a week older than the newest one.
+_ANY_AGE = "36500d"
 
 
-def land_lines(lines: DataFrame, folder: str) -> None:
+def land_lines(lines: DataFrame, folder: str, join_lines: bool = False) -> None:
     """Append each ``body``, stamped with its ``landed_at``, to the files of its ``kind``.
 
     A body that spans lines is no JSON line. It is kept on one line, in a form that is rejected
-    whole, so that none of its parts can pass for a document.
+    whole, so that none of its parts can pass for a document. With ``join_lines`` its line breaks
+    become tabs instead, which JSON allows in just the same places.
     """
     trimmed = F.btrim(F.coalesce("body", F.lit("")), F.lit(" \t\r\n"))
     body = F.when(F.col("body").rlike(r"[\r\n]"), trimmed).otherwise(joined(F.col("body")))
-    one_line = F.regexp_replace(body, r"[\r\n]", _RECORD_SEPARATOR)
+    one_line = F.regexp_replace(body, r"[\r\n]", "\t" if join_lines else _RECORD_SEPARATOR)
     stamp = joined('$1"landed_at":"', F.col("landed_at").cast("string"), '",')
     stamped = F.regexp_replace(one_line, F.lit(_OPENING + _NEXT_FIELD), stamp)
     lines.select(stamped, "kind").write.partitionBy("kind").mode("append").text(folder)
@@ -35,7 +38,16 @@ def land_lines(lines: DataFrame, folder: str) -> None:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file``, ``kind``, ``body`` and ``landed_at`` of every line in the folder."""
-    raw = spark.read.text(folder, recursiveFileLookup=True)
+    return _described(spark.read.text(folder, recursiveFileLookup=True))
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_lines`` as a stream, which yields each file once."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return _described(reader.text(folder, recursiveFileLookup=True))
+
+
+def _described(raw: DataFrame) -> DataFrame:
     stamp = F.regexp_extract("value", _STAMPED, 2).try_cast("timestamp_ntz")
     modified = utc_zoneless(F.col("_metadata.file_modification_time"))
     return raw.select(

@@ -1,24 +1,29 @@
-"""The outbox: what a mail system should send, as two tables partitioned by run date."""
+"""The outbox: what a mail system should send, as tables partitioned by run date."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstspin.schemas import DELIVERIES, MESSAGES
-from firstspin.sources.tables import read_output
+from firstspin.schemas import DELIVERIES, MESSAGES, PERSONAL_MESSAGES
+from firstspin.sources.batch_tables import DatedTable
 
 
 class Outbox:
-    """``messages`` holds one digest per date and ``deliveries`` the addresses it goes to."""
+    """``messages`` holds one digest per date and ``deliveries`` the addresses it goes to.
+
+    ``personal`` holds the digests that are made for a single address.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root
+        self._messages = DatedTable(spark, f"{root}/messages", MESSAGES)
+        self._deliveries = DatedTable(spark, f"{root}/deliveries", DELIVERIES)
+        self.personal = DatedTable(spark, f"{root}/personal", PERSONAL_MESSAGES)
 
     def messages(self) -> DataFrame:
-        return read_output(self.spark, f"{self.root}/messages", MESSAGES)
+        return self._messages.read()
 
     def deliveries(self) -> DataFrame:
-        return read_output(self.spark, f"{self.root}/deliveries", DELIVERIES)
+        return self._deliveries.read()
 
     def envelopes(self) -> DataFrame:
         """Each delivery with its message's headers, of which there is one short row per date."""
@@ -29,13 +34,9 @@ class Outbox:
 
         Other dates are untouched. Deliveries go first, so a message never lacks its addresses.
         """
-        self._write_dates("deliveries", deliveries.to(DELIVERIES))
+        self._deliveries.replace(deliveries)
         writers = self.spark.sparkContext.defaultParallelism
-        self._write_dates("messages", messages.to(MESSAGES).repartition(writers, "run_date"))
-
-    def _write_dates(self, table: str, rows: DataFrame) -> None:
-        writer = rows.write.partitionBy("run_date").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(f"{self.root}/{table}")
+        self._messages.replace(messages.repartition(writers, "run_date"))
 
     def summary(self) -> DataFrame:
         """Per date: messages, deliveries, and the cards that were shown or left out."""

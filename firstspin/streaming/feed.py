@@ -1,5 +1,7 @@
 """Watch the release feed as it lands: new albums, routes, and releases that await track lists."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from firstspin.functions.dates import seconds_between
 from firstspin.functions.releases import has_track_list, route
 from firstspin.operators.feed import route_releases, scan_release_feed, sightings
-from firstspin.operators.joins import narrow
+from firstspin.operators.joins import KeySieve
 from firstspin.operators.keys import first_per_key, mark_stored, new_rows, union_rows
-from firstspin.runtime.staging import Staged, staging_scope
+from firstspin.runtime import files
+from firstspin.runtime.staging import Staged, stage, staging_scope
 from firstspin.schemas import DATE, LONG, RELEASE_PAGE, TEXT, TRACK_PAGE, UTC_TIME, record
 from firstspin.sources.batch_tables import BatchTable, KeyedTable
-from firstspin.sources.tables import read_output
+from firstspin.sources.tables import empty_frame, read_output
 from firstspin.streaming.runner import Schedule, landed_stream, start_batches
 
 
@@ -43,7 +46,7 @@ class UnseenAlbums:
         known = union_rows(self.stored_albums.select("album_id"), self.read().select("album_id"))
         with staging_scope():
             first = Staged(first_per_key(albums, ["album_id"], order))
-            rivals = narrow(known, "album_id", first, "album_id")
+            rivals = KeySieve(first, "album_id").narrow(known, "album_id")
             new_rows(first.frame, rivals, ["album_id"]).write.mode("append").parquet(self.output)
 
     def read(self) -> DataFrame:
@@ -54,10 +57,12 @@ class FeedRouter:
     """Writes each feed entry once to its route's folder and keeps running counts per poll.
 
     A late page counts for its own poll however late it is, so there is no watermark. Each batch
-    records what it adds to the counts, which keeps the totals cheap to read at any time.
+    records what it adds to the counts, which keeps the totals cheap to read at any time. The
+    releases seen so far are kept by poll, and a batch opens only the polls that it holds.
     """
 
     _RELEASE = ["collection_date", "route", "release_id"]
+    _SEEN = record(collection_date=DATE, route=TEXT, release_id=TEXT, batch_id=LONG)
 
     def __init__(self, spark: SparkSession, output: str):
         entry = record(
@@ -73,24 +78,36 @@ class FeedRouter:
         self.spark = spark
         self.entries = BatchTable(spark, f"{output}/entries", entry, partition_by=["route"])
         self._tallies = BatchTable(spark, f"{output}/tallies", tally)
+        self._seen = f"{output}/seen"
 
     def start(self, pages: str, schedule: Schedule) -> StreamingQuery:
-        feed = scan_release_feed(landed_stream(self.spark, pages, RELEASE_PAGE))
+        stream = landed_stream(self.spark, pages, RELEASE_PAGE, schedule.batch_bytes)
+        feed = scan_release_feed(stream)
         routed = feed.withColumn("route", route()).select(*self.entries.schema.names)
         return start_batches(routed, self.run_batch, schedule)
 
     def run_batch(self, routed: DataFrame, batch_id: int) -> None:
         self.entries.append(routed, batch_id)
-        written = self.entries.read([batch_id])
-        oldest_poll = written.agg(F.min("collection_date")).first()[0]
-        earlier = self.entries.read(range(batch_id)).where(F.col("collection_date") >= oldest_poll)
-        seen = written.groupBy(*self._RELEASE).agg(F.count("*").alias("sightings"))
-        marked = mark_stored(seen, earlier.select(*self._RELEASE).distinct(), self._RELEASE)
-        tallies = marked.groupBy("collection_date", "route").agg(
-            F.sum("sightings").alias("sightings"),
-            F.expr("count_if(release_id IS NOT NULL AND NOT is_stored) AS releases"),
-        )
-        self._tallies.append(tallies, batch_id)
+        releases = self.entries.read([batch_id]).groupBy(*self._RELEASE)
+        with staging_scope():
+            held = Staged(releases.count(), polls=F.collect_set("collection_date"))
+            earlier = self._seen_in(held.metrics["polls"]).where(F.col("batch_id") < batch_id)
+            marked = stage(mark_stored(held.frame, earlier, self._RELEASE))
+            is_new = F.expr("release_id IS NOT NULL AND NOT is_stored")
+            # A batch that runs twice repeats its rows here, where only their presence counts.
+            new = marked.where(is_new).withColumn("batch_id", F.lit(batch_id)).to(self._SEEN)
+            new.write.partitionBy("collection_date").mode("append").parquet(self._seen)
+            tallies = marked.groupBy("collection_date", "route").agg(
+                F.sum("count").alias("sightings"), F.count_if(is_new).alias("releases")
+            )
+            self._tallies.append(tallies, batch_id)
+
+    def _seen_in(self, polls: list[date]) -> DataFrame:
+        folders = (f"{self._seen}/collection_date={poll}" for poll in polls)
+        if present := [folder for folder in folders if files.exists(self.spark, folder)]:
+            reader = self.spark.read.schema(self._SEEN).option("basePath", self._seen)
+            return reader.parquet(*present)
+        return empty_frame(self.spark, self._SEEN)
 
     def counts(self) -> DataFrame:
         """Per poll and route, the ``sightings`` and the distinct ``releases`` so far."""

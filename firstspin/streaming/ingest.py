@@ -2,7 +2,8 @@
 
 Keys must be remembered for all time, which no watermark allows, so the catalog itself is the state
 of these streams. ``lookups`` is the folder with ``track_pages`` and ``artist_profiles``. It is read
-anew for each batch, and a page's lookups must land before the page does.
+anew for each batch, and a page's lookups must land before the page does. Where they may not, use
+``streaming.completion``.
 """
 
 from datetime import date
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firstspin.operators.credits import card_index, narrow_links
+from firstspin.operators.credits import sieved_card_index
 from firstspin.plans.announce import Mailing, compose_messages, write_outbox
 from firstspin.plans.ingest import find_delta, ingest_batch
 from firstspin.runtime.staging import staging_scope
@@ -47,7 +48,7 @@ class CatalogIngest:
         self.lookups = lookups
 
     def start(self, pages: str, schedule: Schedule) -> StreamingQuery:
-        stream = landed_stream(self.catalog.spark, pages, RELEASE_PAGE)
+        stream = landed_stream(self.catalog.spark, pages, RELEASE_PAGE, schedule.batch_bytes)
         return start_batches(stream, self.run_batch, schedule)
 
     def run_batch(self, pages: DataFrame, _batch_id: int) -> None:
@@ -97,7 +98,7 @@ class DailyRuns:
             delta = find_delta(_with_lookups(pages, run_dates, self.lookups), stored, self.limit)
             if batch_id not in self._messages:
                 tables = delta.preview(stored)
-                self._items.append(card_index(narrow_links(tables, run_dates), run_dates), batch_id)
+                self._items.append(sieved_card_index(tables, run_dates), batch_id)
                 index = self._items.read([batch_id])
                 self._messages.append(compose_messages(tables, index, self.mailing), batch_id)
             delta.append_to(self.catalog)

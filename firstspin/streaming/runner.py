@@ -13,16 +13,21 @@ from firstspin.schemas import Response
 class Schedule:
     """Where a stream saves its progress, and how often it looks for new files.
 
-    Without an ``interval`` it takes what has landed and stops; started again, it resumes.
+    Without an ``interval`` it takes what has landed and stops; started again, it resumes. Streams
+    that take their input in any order work off a backlog in batches of about ``batch_bytes``.
     """
 
     progress: str
     interval: str | None = None
+    batch_bytes: int = 64 << 30
 
 
-def landed_stream(spark: SparkSession, folder: str, response: Response) -> DataFrame:
-    """Responses as their Parquet files land. A batch takes all files that are there."""
-    return spark.readStream.schema(response.landed_schema).parquet(folder)
+def landed_stream(
+    spark: SparkSession, folder: str, response: Response, batch_bytes: int | None = None
+) -> DataFrame:
+    """Responses as their Parquet files land. Without a size, a batch takes all files there are."""
+    limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(response.landed_schema).options(**limits).parquet(folder)
 
 
 def start_batches(

@@ -10,7 +10,7 @@ from tests.builders import album, contents, day, rows_of, single
 from tests.plans import final_plan
 
 
-@pytest.mark.parametrize("layout", [Layout(), Layout(buckets=2)], ids=str)
+@pytest.mark.parametrize("layout", [Layout(), Layout(buckets=None)], ids=str)
 def test_catalog_starts_empty_and_reopens_row_for_row(spark, awkward_folder, tmp_path, layout):
     root, given = str(tmp_path / "the label's catalog"), read_tables(spark, awkward_folder)
     created = init_catalog(spark, root, layout)

@@ -3,15 +3,28 @@
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from firstspin.cli import main
 from firstspin.plans.announce import Mailing, announce
 from firstspin.plans.daily import run_daily
+from firstspin.schemas import NESTED_CARDS, RESPONSES
+from firstspin.sources.batch_tables import DatedTable
 from firstspin.sources.catalog import Catalog
 from firstspin.sources.outbox import Outbox
 from firstspin.sources.tables import read_tables, table_path
-from tests.builders import append_rows, day, listing, page, profile, release, rows_of, track
+from tests.builders import (
+    album,
+    append_rows,
+    day,
+    listing,
+    page,
+    profile,
+    release,
+    rows_of,
+    single,
+    track,
+)
 
 MAILING = Mailing("digest@example.com")
 
@@ -115,3 +128,88 @@ def test_command_line_runs_the_jobs(spark, places, tmp_path, run):
 
     run("query", "single_cards", tables=catalog, output=tmp_path / "cards")
     assert rows_of(spark.read.parquet(str(tmp_path / "cards")), "track_id") == [("t2",), ("t3",)]
+
+
+def test_raw_files_are_parsed_once_and_none_is_lost(spark, places, tmp_path, run, monkeypatch):
+    del places["landing"]
+    places |= {name: tmp_path / name for name in ("files", "state", "quarantine")}
+
+    def land(name, response, *rows):
+        lines = [json.dumps(dict(zip(response.schema.names, row)), default=str) for row in rows]
+        file = places["files"] / f"kind={response.kind}" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("\n".join([*lines, "", "{corrupted on purpose"]))
+        return file
+
+    def run_day(number):
+        return run("daily-json", run_date=day(number), sender=MAILING.sender, **places)
+
+    pages, track_pages, _ = RESPONSES
+    first = land("first", pages, page(3, release("lp"), release("s", "single")))
+    assert run_day(3)["announced"]
+    first.write_text(first.read_text().replace('"lp"', '"never-read"'))
+
+    land("late", track_pages, listing("s", track("t")))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.delattr(Catalog, "append_rows")
+        run_day(4)
+    assert [run_day(5)["ingest"]["rows_added"]["tracks"] for _ in range(2)] == [1, 0]
+
+    messages = Outbox(spark, places["outbox"]).messages()
+    assert rows_of(messages, "run_date", "album_cards", "single_cards") == [
+        (day(3), 1, 0),
+        (day(5), 0, 1),
+    ]
+    quarantined = spark.read.parquet(str(places["quarantine"]))
+    assert rows_of(quarantined, "kind") == [("release_page",), ("track_page",)]
+
+
+def test_each_subscriber_gets_the_leaders_of_their_genres(spark, make_folder, tmp_path, run):
+    numbers = range(12)
+    catalog = make_folder(
+        albums=[album("lp"), album("old", 2)],
+        tracks=[single(f"t{n}") for n in numbers],
+        artists=[(f"a{n}", "Name", n) for n in numbers],
+        artist_genre=[*((f"a{n}", "pop") for n in numbers), ("a0", "folk"), ("a11", "folk")],
+        album_artist=[("lp", "a0"), ("lp", "a5"), ("old", "a11")],
+        track_artist=[(f"t{n}", f"a{n}") for n in numbers],
+    )
+    outbox = Outbox(spark, str(tmp_path / "outbox"))
+
+    def queue(name, *interests):
+        path = str(tmp_path / name)
+        spark.createDataFrame(interests, "address string, genre string").write.parquet(path)
+        places = {"catalog": catalog, "interests": path, "outbox": tmp_path / "outbox"}
+        run("personal", run_date=day(3), sender=MAILING.sender, **places)
+        return {message.to_address: message for message in outbox.personal.read().collect()}
+
+    followed = [("x", "pop"), ("x", "folk"), ("y", "folk"), ("z", "jazz")]
+    sent = queue("first", *((f"{name}@a.example", genre) for name, genre in followed))
+    assert {to: [card.item_id for card in message.cards] for to, message in sent.items()} == {
+        "x@a.example": ["t11", "t10", "t9", "t8", "t7", "t6", "lp", "t5", "t4", "t3"],
+        "y@a.example": ["t11", "lp", "t0"],
+    }
+    albums, singles = sent["y@a.example"].html.split("<h2><u>Singles</u></h2>")
+    assert (albums.count("<table>"), singles.count("<table>")) == (1, 2)
+    assert "x@a.example" not in str(sent["y@a.example"])
+    assert not queue("second", ("z@a.example", "jazz"))
+
+
+def test_exporting_a_date_again_replaces_only_that_date(spark, make_folder, tmp_path, run):
+    catalog = make_folder(
+        albums=[album("lp")],
+        tracks=[single("t", 4, preview_url="p/t")],
+        artists=[("a", "Ann", 5), ("g", "Gil", 9)],
+        album_artist=[("lp", "a"), ("lp", "a")],
+        album_track=[("lp", "t", 1)],
+        track_artist=[("t", "g"), ("t", "g")],
+    )
+    run("export", catalog=catalog, cards=tmp_path / "cards")
+    append_rows(catalog, "artist_genre", [("a", "folk"), ("g", "pop")])
+    run("export", dates=day(3), catalog=catalog, cards=tmp_path / "cards")
+
+    cards = DatedTable(spark, str(tmp_path / "cards"), NESTED_CARDS).read()
+    assert rows_of(cards, "item_id", *cards.columns[-5:]) == [
+        ("lp", None, 5, [("a", "Ann")], ["folk"], [("t", 1, "Song", "p/t", [("g", "Gil")])]),
+        ("t", "p/t", 9, [("g", "Gil")], [], []),
+    ]

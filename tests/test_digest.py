@@ -100,6 +100,18 @@ def test_digest_counts_what_it_omits_and_drops_empty_sections(tables):
     assert "Albums" not in singles_only.html and "<h2><u>Singles</u></h2>" in singles_only.html
 
 
+def test_digest_shows_a_hundred_of_a_hundred_and_one_albums(make_tables):
+    numbers = range(101)
+    tables = make_tables(
+        albums=[album(f"lp{n}") for n in numbers],
+        artists=[(f"a{n}", "Name", n or None) for n in numbers],
+        album_artist=[(f"lp{n}", f"a{n}") for n in numbers],
+    )
+    (digest,) = build_digest(tables, card_index(tables)).collect()
+    assert digest.album_ids.split(",") == [f"lp{n}" for n in range(100, 0, -1)]
+    assert (digest.cards_omitted, digest.html.count("<table>")) == (1, 100)
+
+
 def test_card_of_an_album_with_thousands_of_tracks_and_artists(make_tables):
     numbers = range(20_000)
     tables = make_tables(

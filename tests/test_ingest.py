@@ -30,7 +30,7 @@ def assert_fully_ingested(catalog, folder):
         assert_same_table(catalog.read(name).toArrow(), run_sql(sql, folder))
 
 
-@pytest.mark.parametrize("layout", [Layout(), Layout(by_date=False), Layout(buckets=3)], ids=str)
+@pytest.mark.parametrize("layout", [Layout(), Layout(False, 3), Layout(buckets=None)], ids=str)
 def test_ingest_writes_the_right_rows_and_a_second_adds_none(
     spark, awkward, awkward_folder, tmp_path, layout
 ):
@@ -66,6 +66,11 @@ def test_rerun_completes_an_ingest_that_stopped(spark, awkward, awkward_folder,
     assert_fully_ingested(catalog, awkward_folder)
 
 
+def test_drill_stops_even_if_nothing_is_left_to_append(make_tables, catalog):
+    with pytest.raises(IngestStopped):
+        ingest_batch(make_tables(), StoppingCatalog(catalog, 3))
+
+
 def test_tasks_that_die_halfway_change_neither_rows_nor_counts(
     spark, awkward, awkward_folder, tmp_path
 ):

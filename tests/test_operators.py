@@ -16,6 +16,7 @@ from firstspin.queries import quality
 from firstspin.runtime.staging import Staged
 from tests.builders import album, album_song, rows_of
 from tests.comparison import assert_same_table, run_sql
+from tests.plans import initial_plan
 
 SCHEMA = "key STRING, number INT, text STRING"
 TEXTS = st.sampled_from([None, "", "a", "B", "～", "\U0001f3b5"])
@@ -93,11 +94,22 @@ def test_tiled_join_equals_a_plain_one(spark):
     assert rows_of(tiled) == rows_of(left.join(right, "key"))
 
 
-def test_narrow_broadcasts_only_a_checked_number_of_keys(spark, monkeypatch):
-    table, wanted = spark.range(100), Staged(spark.range(3))
-    assert rows_of(joins.narrow(table, "id", wanted, "id")) == [(0,), (1,), (2,)]
+def test_sieve_broadcasts_only_a_checked_number_of_distinct_keys(spark, monkeypatch):
+    table, wanted = spark.range(100), Staged(spark.range(30).selectExpr("id % 3 AS id"))
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 3)
+    assert rows_of(joins.KeySieve(wanted, "id").narrow(table, "id")) == [(0,), (1,), (2,)]
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
-    assert joins.narrow(table, "id", wanted, "id") is table
+    assert joins.KeySieve(wanted, "id").narrow(table, "id") is table
+
+
+def test_few_keys_of_any_spelling_reach_the_scan(make_tables):
+    keys = ["", "plain", "it's", "back\\slash", "${env:HOME}", "line\nbreak", "🎵"]
+    artists = make_tables(artists=[(key, "Name", 1) for key in (*keys, "other")])["artists"]
+    sieve = joins.KeySieve(Staged(artists.where("artist_id != 'other'")), "artist_id")
+    narrowed = sieve.narrow(artists, "artist_id")
+    assert {row.artist_id for row in narrowed.collect()} == set(keys)
+    assert "PushedFilters: [In(artist_id" in initial_plan(narrowed, "formatted")
 
 
 def test_similarity_join_misses_no_pair_among_albums_of_common_titles(spark, make_folder):

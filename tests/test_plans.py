@@ -5,11 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from firstspin.operators import joins
 from firstspin.operators.joins import skew_join
 from firstspin.operators.normalize import Polls
+from firstspin.plans.announce import Mailing, announce
+from firstspin.plans.ingest import find_delta
 from firstspin.queries import find_queries
+from firstspin.schemas import CATALOG
+from firstspin.sources.catalog import copy_catalog
+from firstspin.sources.outbox import Outbox
 from firstspin.sources.tables import read_tables
-from tests.builders import single
+from tests.builders import day, single
 from tests.plans import final_plan, initial_plan
 
 QUERIES = find_queries()
@@ -93,3 +99,23 @@ def test_each_line_is_parsed_once(spark, awkward_folder):
     plan = initial_plan(QUERIES["scan_release_tracks"](spark, awkward_folder), "formatted")
     assert plan.count("parseJson") == 1
     assert "EqualTo(kind,track_page)" in plan
+
+
+def test_large_ingest_reads_track_pages_once_and_shuffles_no_stored_key(
+    large, awkward_folder, tmp_path, staged_frames, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    given = read_tables(large, awkward_folder)
+    find_delta(given, copy_catalog(large, given, str(tmp_path / "catalog")).tables())
+
+    plans = "".join(initial_plan(frame, "formatted") for frame in staged_frames)
+    assert len(re.findall(r"ReadSchema: struct<release_id:string,items", plans)) == 1
+    # Spark switches a bucketed scan off wherever a shuffle follows it anyway.
+    assert re.findall(r"Bucketed: (\w+)", plans) == ["true"] * len(CATALOG)
+
+
+def test_announcing_reads_no_table_more_than_twice(spark, awkward_folder, tmp_path, staged_frames):
+    tables = read_tables(spark, awkward_folder)
+    announce(tables, tables["recipients"], Outbox(spark, str(tmp_path)), Mailing("a@b.c"), day(3))
+    plans = "".join(initial_plan(frame, "formatted") for frame in staged_frames)
+    assert all(1 <= plans.count(f"/{name}.parquet") <= 2 for name in CATALOG)

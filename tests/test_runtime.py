@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from firstspin.runtime.concurrency import map_together, run_together
 from firstspin.runtime.files import exists
-from firstspin.runtime.staging import Staged, scratch_folder, stage, staging_scope
+from firstspin.runtime.settings import switched_on
+from firstspin.runtime.staging import Staged, scratch_folder, stage, staged_result, staging_scope
 from tests.builders import rows_of
 
 
@@ -46,3 +47,28 @@ def test_failure_of_one_action_is_raised(spark):
     assert map_together(spark, lambda n: 6 // n, [2, 3]) == {2: 3, 3: 2}
     with pytest.raises(ZeroDivisionError):
         map_together(spark, lambda n: 6 // n, [2, 0])
+
+
+def test_job_leaves_only_its_result_and_that_to_its_caller(spark):
+    steps = []
+
+    @staged_result
+    def doubled(rows):
+        steps.append(stage(rows))
+        return steps[0].selectExpr("2 * id AS id")
+
+    with staging_scope():
+        result = doubled(spark.range(2))
+        assert not any(exists(spark, file) for file in steps[0].inputFiles())
+        assert rows_of(result) == [(0,), (2,)]
+    assert not any(exists(spark, file) for file in result.inputFiles())
+
+
+def test_setting_is_restored_by_the_last_job_that_holds_it(session_with):
+    setting = "spark.sql.caseSensitive"
+    spark = session_with({setting: "false"})
+    with switched_on(spark, setting):
+        with switched_on(spark, setting):
+            pass
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"

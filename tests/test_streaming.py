@@ -8,17 +8,29 @@ from pyspark.errors import StreamingQueryException
 from firstspin.plans.announce import Mailing
 from firstspin.plans.daily import run_daily
 from firstspin.queries import streams
-from firstspin.schemas import LONG, TEXT, record
+from firstspin.schemas import LONG, RESPONSES, TEXT, record
 from firstspin.sources.batch_tables import BatchTable, KeyedTable
-from firstspin.sources.catalog import copy_catalog, init_catalog, row_counts
+from firstspin.sources.catalog import Layout, copy_catalog, init_catalog, row_counts
 from firstspin.sources.outbox import Outbox
 from firstspin.sources.tables import read_tables, table_path
+from firstspin.streaming.completion import CompletingIngest
 from firstspin.streaming.feed import FeedRouter, ListingWatch, UnseenAlbums
 from firstspin.streaming.ingest import CatalogIngest, DailyRuns
 from firstspin.streaming.lookups import LatestProfiles, LookupRate
 from firstspin.streaming.replay import replay
 from firstspin.streaming.runner import Schedule
-from tests.builders import at, contents, day, listing, page, profile, release, rows_of, track
+from tests.builders import (
+    append_rows,
+    at,
+    contents,
+    day,
+    listing,
+    page,
+    profile,
+    release,
+    rows_of,
+    track,
+)
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -77,6 +89,48 @@ def test_routes_in_any_order(session, tables, crashing, tmp_path, assert_equals_
     assert rows_of(written) == rows_of(job.counts().drop("releases"))
 
 
+def test_router_opens_only_the_polls_of_its_batch(session, tmp_path):
+    job, schedule = FeedRouter(session, str(tmp_path / "out")), Schedule(str(tmp_path / "progress"))
+    first = append_rows(tmp_path, "release_pages", [page(3, release("x")), page(4, release("x"))])
+    job.start(first, schedule).awaitTermination()
+    others = [*tmp_path.glob(f"out/seen/*={day(4)}/*.parquet")]
+    others += tmp_path.glob("out/entries/**/*.parquet")
+    for file in others:
+        file.write_text("Corrupted on purpose: reading this file would fail the test.")
+
+    append_rows(tmp_path, "release_pages", [page(3, release("x"), release("y"))])
+    job.start(first, schedule).awaitTermination()
+    assert len(others) >= 2
+    assert rows_of(job.counts()) == [(day(3), "album", 3, 2), (day(4), "album", 1, 1)]
+
+
+def test_late_responses_complete_a_release_without_a_new_sighting(
+    session, make_folder, crashing, tmp_path
+):
+    landing = make_folder(release_pages=[page(3, release("lp"))])
+    catalog = init_catalog(session, str(tmp_path / "catalog"), Layout(buckets=2))
+
+    def catch_up():
+        job = CompletingIngest(catalog, str(tmp_path / "state"))
+        folders = (table_path(landing, response.table) for response in RESPONSES)
+        crashing(job.start)(*folders, None).awaitTermination()
+        return job, contents(catalog)
+
+    job, stored = catch_up()
+    assert (len(stored["albums"]), stored["tracks"], stored["artists"]) == (1, [], [])
+    assert rows_of(job.waiting_artists(), "artist_id") == [("a",)]
+
+    append_rows(landing, "track_pages", [listing("lp", track("t", ["a", "b"]), landed=at(40))])
+    append_rows(landing, "artist_profiles", [profile(3, "a", 70, ["folk"], landed=at(90))])
+    job, stored = catch_up()
+    assert stored["album_track"] == [("lp", "t", 1)]
+    assert (stored["artists"], stored["artist_genre"]) == ([("a", "A", 70)], [("a", "folk")])
+
+    for _ in range(2):
+        job.store_waiting_artists()
+    assert rows_of(catalog.read("artists")) == [("a", "A", 70), ("b", "B", None)]
+
+
 def test_latest_profiles(session, tables, crashing, tmp_path, assert_equals_sql):
     job = LatestProfiles(session, str(tmp_path / "out"))
     replay(crashing(job.start), tables["artist_profiles"], waves=3)
