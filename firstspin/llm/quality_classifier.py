@@ -16,16 +16,17 @@ _DECIMALS = 2
 
 
 class Fences(NamedTuple):
-    """The perplexities to keep: those between two quantiles of the language, and a margin.
+    """The perplexities to keep, given a ``quantile`` of those of the language.
 
-    Garbled text lies above them and monotonous text below. The margin is the factor ``tolerance``,
-    so that no fixed share of a clean corpus is lost. As a mean over few tokens is uncertain, it
-    widens by ``noise / sqrt(n_tokens)`` nats. ``Fences(0, 0.9, 1, 0)`` drops the worst tenth.
+    Garbled text exceeds it by more than the factor ``tolerance``, so no fixed share of a clean
+    corpus is lost. Monotonous text has less than the share ``monotony`` of its logarithm. A mean
+    over few tokens is uncertain, so both limits widen by ``noise / sqrt(n_tokens)`` nats.
+    ``Fences(0.9, 1, 0, 0)`` simply drops the worst tenth of each language.
     """
 
-    low_quantile: float = 0.25
-    high_quantile: float = 0.6
+    quantile: float = 0.6
     tolerance: float = 8.0
+    monotony: float = 0.3
     noise: float = 8.0
 
 
@@ -50,11 +51,11 @@ def classify_quality(
     level, has_words = F.round("log_perplexity", _DECIMALS), F.col("n_tokens") > F.col("rows")
     histogram = scored.where(has_words).groupBy("lang", level.alias("level")).count()
     quantiles = histogram.groupBy("lang").agg(
-        F.percentile("level", float(fences.low_quantile), F.col("count")).alias("low"),
-        F.percentile("level", float(fences.high_quantile), F.col("count")).alias("high"),
+        F.percentile("level", float(fences.quantile), F.col("count")).alias("usual")
     )
-    margin = log(fences.tolerance) + fences.noise / F.sqrt("n_tokens")
-    low, high = F.col("low") - margin, F.col("high") + margin
+    margin = fences.noise / F.sqrt("n_tokens")
+    low = F.col("usual") * fences.monotony - margin
+    high = F.col("usual") + log(fences.tolerance) + margin
     return skew_join(scored, stage(quantiles), "lang", "left").select(
         "doc_id",
         "lang",

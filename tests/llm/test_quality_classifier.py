@@ -104,7 +104,7 @@ def test_garbled_and_blank_texts_are_rejected(make_docs):
 def test_each_language_has_its_own_quantile(make_docs):
     own = [(seed, prose(seed), "en") for seed in range(100, 121)]
     foreign = [(seed, prose(seed)[::-1], "xx") for seed in range(200, 221)]
-    found = classify_quality(make_docs(own + foreign), make_docs(TRUSTED), Fences(0, 0.5, 1, 0))
+    found = classify_quality(make_docs(own + foreign), make_docs(TRUSTED), Fences(0.5, 1, 0, 0))
     for _, rows in found.toPandas().groupby("lang"):
         level = np.log(rows.perplexity).round(2)
         assert rows.kept.tolist() == (level <= level.median()).tolist()
