@@ -48,7 +48,6 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_LENGT
     return map_texts(texts(docs), partial(_cut, encoder=shared, capacity=capacity), schema)
 
 
-@staged_result
 def pack_pieces(
     pieces: DataFrame,
     capacity: int = SEQUENCE_LENGTH,
@@ -70,31 +69,7 @@ def pack_pieces(
     unplaced = numbered.frame.select(
         "row", F.xxhash64("given.doc_id", "given.piece").alias("tie"), "given.length"
     )
-
-    def pack(items: DataFrame, item_count: int, moving: str, exchange: int) -> Staged:
-        partitions = max(1, -(-item_count // partition_size))
-        dealt = items.withColumn("partition", F.pmod(F.xxhash64(moving), F.lit(partitions)))
-        work = partial(_pack_partition, capacity=capacity, exchange=exchange)
-        return Staged(
-            map_groups(dealt, ["partition"], work, _PLACEMENT),
-            sequences=F.count_if(F.col("offset") == 0),
-            open_sequences=F.expr(f"count_if(offset = 0 AND {_CAN_IMPROVE})"),
-            open_pieces=F.expr(f"count_if({_CAN_IMPROVE})"),
-        )
-
-    placed, settled = pack(unplaced, numbered.row_count, "tie", exchange=0), []
-    worthwhile = min_gain * placed.metrics["sequences"]
-    # A single partition has no other to exchange with.
-    for exchange in count(1) if numbered.row_count > partition_size else ():
-        offered = placed.metrics
-        if not offered["open_pieces"]:
-            break
-        settled.append(placed.frame.where(f"NOT ({_CAN_IMPROVE})"))
-        movers = placed.frame.where(_CAN_IMPROVE)
-        placed = pack(movers, offered["open_pieces"], "sequence_id", exchange)
-        if offered["open_sequences"] - placed.metrics["sequences"] <= worthwhile:
-            break
-    placements = union_rows(*settled, placed.frame)
+    placements = _place(unplaced, numbered.row_count, capacity, partition_size, min_gain)
     return numbered.frame.join(placements, "row").select("given.*", *PLACEMENT_COLUMNS)
 
 
@@ -154,6 +129,38 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     return int(best)
 
 
+@staged_result
+def _place(
+    unplaced: DataFrame, piece_count: int, capacity: int, partition_size: int, min_gain: float
+) -> DataFrame:
+    """Pack and exchange by lengths alone, so that no token moves until its place is final."""
+
+    def pack(items: DataFrame, item_count: int, moving: str, exchange: int) -> Staged:
+        partitions = max(1, -(-item_count // partition_size))
+        dealt = items.withColumn("partition", F.pmod(F.xxhash64(moving), F.lit(partitions)))
+        work = partial(_pack_partition, capacity=capacity, exchange=exchange)
+        return Staged(
+            map_groups(dealt, ["partition"], work, _PLACEMENT),
+            sequences=F.count_if(F.col("offset") == 0),
+            open_sequences=F.expr(f"count_if(offset = 0 AND {_CAN_IMPROVE})"),
+            open_pieces=F.expr(f"count_if({_CAN_IMPROVE})"),
+        )
+
+    placed, settled = pack(unplaced, piece_count, "tie", exchange=0), []
+    worthwhile = min_gain * placed.metrics["sequences"]
+    # A single partition has no other to exchange with.
+    for exchange in count(1) if piece_count > partition_size else ():
+        offered = placed.metrics
+        if not offered["open_pieces"]:
+            break
+        settled.append(placed.frame.where(f"NOT ({_CAN_IMPROVE})"))
+        movers = placed.frame.where(_CAN_IMPROVE)
+        placed = pack(movers, offered["open_pieces"], "sequence_id", exchange)
+        if offered["open_sequences"] - placed.metrics["sequences"] <= worthwhile:
+            break
+    return union_rows(*settled, placed.frame).select("row", *PLACEMENT_COLUMNS)
+
+
 def _cut(block: pa.RecordBatch, encoder: Broadcast, capacity: int) -> Columns:
     ids, bounds = encoder.value.encode(block["text"])
     piece_counts = -(-np.diff(bounds) // capacity)

@@ -79,13 +79,12 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_plan(read_documents(spark, folder))
+    return pack_pieces(checksummed_pieces(read_documents(spark, folder)).drop("ids"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The packed pieces of ``docs``, with a checksum in place of their ids."""
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
     pieces = cut_pieces(docs, Encoder(tokenizer_file(BYTE_BPE)))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

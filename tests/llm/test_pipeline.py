@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -24,7 +25,7 @@ QUERIES = [
 ]
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, make_corpus):
+def test_each_stage_removes_its_own_cases_and_nothing_else(spark, make_corpus, token_ids):
     clean = [(seed, prose(seed, 150), "en") for seed in range(100)]
     planted = [
         # Garbled on purpose.
@@ -46,7 +47,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, make_corpus):
     assert removed == [[(200,)], [(201,)], [(203,)], [(204,)]]
     shortened = prose(202, 150)
     assert rows_of(docs.where("doc_id = 202"), "text", "n_chars") == [(shortened, len(shortened))]
-    assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(queries.packing_plan(docs))
+    packed = rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids")
+    assert dict(packed) == {
+        doc_id: np.array(token_ids(text), "<u4").tobytes()
+        for doc_id, text in rows_of(docs, "doc_id", "text")
+    }
 
 
 def test_each_stage_has_a_defined_result_for_odd_rows(spark, make_corpus):
