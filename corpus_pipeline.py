@@ -17,8 +17,9 @@ from firstspin.llm.corpus import DOCUMENT_COLUMNS, read_benchmark, read_document
 from firstspin.llm.decontamination import drop_contaminated
 from firstspin.llm.jaccard_join import drop_near_duplicates
 from firstspin.llm.line_dedup import dedup_lines
+from firstspin.llm.packing import pack_pieces
 from firstspin.llm.quality_classifier import drop_low_quality
-from firstspin.llm.queries import labelled_good, packing_plan
+from firstspin.llm.queries import checksummed_pieces, labelled_good
 from firstspin.runtime.staging import Progress, staging_scope
 from firstspin.session import build_session
 
@@ -63,9 +64,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every piece of every document in a sequence of at most 2,048 tokens.
 
-    A null or empty text is one token. Every row is packed, whether its id is null or repeated.
+    Each piece comes with its token ``ids``, which ``assemble_sequences`` joins up. A null or empty
+    text is one token. Every row is packed, whether its id is null or repeated.
     """
-    return packing_plan(docs)
+    packed = pack_pieces(checksummed_pieces(docs))
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
