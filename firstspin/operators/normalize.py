@@ -20,7 +20,7 @@ from firstspin.operators.feed import (
     scan_release_tracks,
     sightings,
 )
-from firstspin.operators.joins import skew_join, tiled_join
+from firstspin.operators.joins import skew_join
 from firstspin.operators.keys import first_per_key, union_rows
 from firstspin.schemas import Tables
 
@@ -151,7 +151,8 @@ def artist_mentions(feed: DataFrame, listings: DataFrame) -> DataFrame:
     """Who each sighting credits, by ``source``: ``album``, ``album_track`` or ``single_track``.
 
     A single's own artists are not credited, only those of its tracks. Both sides of the join are
-    reduced first, to a release's days and to its artists, so repeats do not multiply.
+    reduced first, to a release's days and to its artists, so repeats do not multiply and no row has
+    more matches than there are polls.
     """
     album_feed, _ = route_releases(feed)
     own = _credits(album_feed, "collection_date", "feed_pos", "release_id")
@@ -165,7 +166,7 @@ def artist_mentions(feed: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy("release_id", "artist_id")
         .agg(F.min("name").alias("name"))
     )
-    on_tracks = tiled_join(days, performers, ["release_id"])
+    on_tracks = skew_join(performers, days, "release_id")
     return union_rows(own.withColumn("source", F.lit(ALBUM)), on_tracks)
 
 
