@@ -31,7 +31,7 @@ from firstspin.llm.vocabulary import (
 from firstspin.llm.words import owners, sums
 from firstspin.operators.joins import skew_join
 from firstspin.operators.keys import union_rows
-from firstspin.runtime.staging import Staged, stage
+from firstspin.runtime.staging import Staged, stage, staged_result
 
 MAX_ORDER = 63 // SYMBOL_BITS
 # The discounts of counts 1, 2 and more, where there is too little text to estimate them.
@@ -44,16 +44,14 @@ _LOOKUPS = "doc_id bigint, gram bigint, times bigint, settled bigint"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has each ``gram``, its ``weight``, and how often it was ``seen`` in ``tokens``.
+    """``weights`` has each ``gram``, its ``weight``, and how often it was ``seen``.
 
-    ``floor`` is the probability of a symbol that was never seen, after a context never seen.
+    The weight of the empty n-gram is the back-off mass that all symbols share evenly.
     """
 
     vocabulary: Vocabulary
     order: int
     weights: DataFrame
-    floor: float
-    tokens: int
 
 
 def train_language_model(
@@ -64,52 +62,66 @@ def train_language_model(
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}")
     vocabulary = learn_vocabulary(texts(trusted), min_word_share)
     count = partial(_count_grams, vocabulary=vocabulary, order=order)
-    counts = map_texts(texts(trusted), count, "gram bigint, seen bigint").groupBy("gram")
-    pending = counts.agg(F.sum("seen").alias("count"), F.sum("seen").alias("seen"))
-
-    # Below the highest order, an n-gram counts the different symbols that precede it. Those at
-    # the beginning of a text have none and keep their own counts.
-    levels, tallies = {}, {}
-    for length in range(order, 0, -1):
-        is_due = F.col("gram") > _mask(length - 1)
-        staged = Staged(pending, **_tally(F.when(is_due, F.col("count"))))
-        tallies[length] = staged.metrics
-        levels[length] = staged.frame.where(is_due).withColumn("discount", _discount(staged.metrics))
-        continued = levels[length].groupBy(_suffix(length - 1).alias("gram"))
-        shorter = continued.agg(F.count("*").alias("count"), F.sum("seen").alias("seen"))
-        pending = union_rows(shorter, staged.frame.where(~is_due))
-
-    floor = _freed_share(tallies[1]) / vocabulary.size
-    return LanguageModel(vocabulary, order, _weights(levels, floor), floor, tallies[1]["seen"])
+    counts = map_texts(texts(trusted), count, "gram bigint, seen bigint")
+    return LanguageModel(vocabulary, order, _estimate(counts, order, vocabulary.size))
 
 
-def perplexities(docs: DataFrame, model: LanguageModel, hot_share: float = 1e-6) -> DataFrame:
+def perplexities(docs: DataFrame, model: LanguageModel, hot_grams: int = 1_000_000) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, with the end of the text, and ``log_perplexity`` in nats.
 
-    N-grams are counted per document and joined to the model, which the join shards by key. Those
-    that make up ``hot_share`` of the trusted text would overload their shards, and there are at
-    most ``order / hot_share`` of them: every task gets these. That changes no result.
+    N-grams are counted per document and joined to the model, which the join shards by key. The
+    commonest would overload their shards, so every task gets up to ``hot_grams`` of them. That
+    changes no result.
 
     A token that repeats the one before it is counted but costs nothing. Rows that share an id, null
     included, are scored together. An empty text has only its end.
     """
-    is_hot = F.col("seen") >= max(2, hot_share * model.tokens)
+    is_hot = _is_among_commonest(model.weights, hot_grams) | (F.col("gram") == 0)
     hot = model.weights.where(is_hot).select("gram", "weight").toArrow()
     hot_weights = pd.Series(hot["weight"].to_numpy(), hot["gram"].to_numpy())
     work = partial(
         _look_up,
         vocabulary=model.vocabulary,
         order=model.order,
-        floor=model.floor,
-        hot_weights=docs.sparkSession.sparkContext.broadcast(hot_weights),
+        log_floor=hot_weights.get(0, 0) / _STEPS_PER_NAT - log(model.vocabulary.size),
+        hot_weights=docs.sparkSession.sparkContext.broadcast(hot_weights[hot_weights.index > 0]),
     )
     lookups = map_partitions(texts(docs), work, _LOOKUPS)
     weighted = skew_join(lookups, model.weights.where(~is_hot).drop("seen"), "gram", "left")
     tokens = F.sum(F.when(F.col("settled").isNotNull(), F.col("times")))
-    steps = F.sum(F.coalesce("settled", F.col("times") * F.col("weight")))
-    return weighted.groupBy("doc_id").agg(
-        tokens.alias("n_tokens"), (-steps / _STEPS_PER_NAT / tokens).alias("log_perplexity")
-    )
+    steps = F.coalesce("settled", F.col("times") * F.col("weight"))
+    found = weighted.where(steps.isNotNull()).groupBy("doc_id")
+    mean = -F.sum(steps) / _STEPS_PER_NAT / tokens
+    return found.agg(tokens.alias("n_tokens"), mean.alias("log_perplexity"))
+
+
+def _is_among_commonest(weights: DataFrame, limit: int) -> Column:
+    """True for at most ``limit`` n-grams that were seen twice or more, the commonest first."""
+    level, lowest = F.floor(4 * F.log2("seen")), 1
+    for row in sorted(weights.groupBy(level.alias("level")).count().collect(), reverse=True):
+        limit -= row["count"]
+        if limit < 0:
+            lowest = row.level + 1
+            break
+    return level >= lowest
+
+
+@staged_result
+def _estimate(counts: DataFrame, order: int, symbols: int) -> DataFrame:
+    total = F.sum("seen")
+    pending = counts.groupBy("gram").agg(total.alias("count"), total.alias("seen"))
+    # Below the highest order, an n-gram counts the different symbols that precede it. Those at
+    # the beginning of a text have none and keep their own counts.
+    levels = {}
+    for length in range(order, 0, -1):
+        is_due = F.col("gram") > _mask(length - 1)
+        staged = Staged(pending, **_tally(F.when(is_due, F.col("count"))))
+        tally = staged.metrics
+        levels[length] = staged.frame.where(is_due).withColumn("discount", _discount(tally))
+        continued = levels[length].groupBy(_suffix(length - 1).alias("gram"))
+        shorter = continued.agg(F.count("*").alias("count"), total.alias("seen"))
+        pending = union_rows(shorter, staged.frame.where(~is_due))
+    return _weights(levels, floor=_freed_share(tally) / symbols)
 
 
 def _mask(length: int) -> int:
@@ -121,12 +133,11 @@ def _suffix(length: int) -> Column:
 
 
 def _tally(count: Column) -> dict[str, Column]:
-    """How many n-grams there are, how many count 1 to 4, and their totals."""
+    """How many n-grams there are, how many count 1 to 4, and their total count."""
     return {
         **{f"n{times}": F.count_if(count == times) for times in range(1, 5)},
         "grams": F.count(count),
         "total": F.coalesce(F.sum(count), F.lit(0)),
-        "seen": F.coalesce(F.sum("seen"), F.lit(0)),
     }
 
 
@@ -151,7 +162,7 @@ def _freed_share(tally: Mapping[str, int]) -> float:
 
 
 def _weights(levels: Mapping[int, DataFrame], floor: float) -> DataFrame:
-    """Interpolate the orders from the lowest up. No key here has more rows than there are symbols."""
+    """Interpolate the orders from the lowest up. No key has more rows than there are symbols."""
     context = F.shiftright("gram", SYMBOL_BITS).alias("context")
     discounted = F.sum(F.col("discount").cast("decimal(12, 10)")).cast("double")
     contexts = stage(
@@ -179,9 +190,9 @@ def _weights(levels: Mapping[int, DataFrame], floor: float) -> DataFrame:
         lower = table.select(F.col("gram").alias("suffix"), "lower")
 
     masses = contexts.select(F.col("context").alias("gram"), _in_steps(F.col("mass")), "seen")
-    as_both = union_rows(*gains[:-1], masses.where("gram > 0")).groupBy("gram")
+    as_both = union_rows(*gains[:-1], masses).groupBy("gram")
     shorter = as_both.agg(F.sum("weight").alias("weight"), F.max("seen").alias("seen"))
-    return union_rows(stage(shorter), gains[-1])
+    return union_rows(shorter, gains[-1])
 
 
 def _in_steps(factor: Column) -> Column:
@@ -209,7 +220,7 @@ def _look_up(
     batches: Iterator[pa.RecordBatch],
     vocabulary: Vocabulary,
     order: int,
-    floor: float,
+    log_floor: float,
     hot_weights: Broadcast,
 ) -> Iterator[Columns]:
     """Per text, one row with what is ``settled`` here, and one per n-gram that is left to join."""
@@ -220,7 +231,7 @@ def _look_up(
         tokens = token_counts + 1
         # A shape's probability is shared by all the rare words.
         rare = sums((symbols >= FIRST_SHAPE) & (symbols < FIRST_WORD), bounds)
-        nats = (np.diff(bounds) - 1) * log(floor) - rare * log(vocabulary.rare_types)
+        nats = (np.diff(bounds) - 1) * log_floor - rare * log(vocabulary.rare_types)
         settled = np.rint(nats * _STEPS_PER_NAT).astype(np.int64)
         for length in range(1, order + 1):
             grams = np.where(longest > _mask(length - 1), longest & _mask(length), 0)
@@ -228,7 +239,8 @@ def _look_up(
             settled += sums(weights[place], bounds)
             missed = np.flatnonzero((place < 0) & (grams > 0))
             left = pa.table({"text": text[missed], "gram": grams[missed]})
-            counted = left.group_by(["text", "gram"], use_threads=False).aggregate([([], "count_all")])
+            grouped = left.group_by(left.column_names, use_threads=False)
+            counted = grouped.aggregate([([], "count_all")])
             yield {
                 "doc_id": block["doc_id"].take(counted["text"]),
                 "gram": counted["gram"],

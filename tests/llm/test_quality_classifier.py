@@ -83,7 +83,7 @@ def test_joined_weights_give_the_textbook_perplexity(make_docs, order):
 
     rows = [*TRUSTED[:3], *((seed, prose(seed)) for seed in range(70, 80)), (80, ""), (81, "a a a")]
     docs, expected = make_docs(rows), {row[0]: log_perplexity(row[1]) for row in rows}
-    all_joined, mostly_local = (rows_of(perplexities(docs, model, share)) for share in (2, 1e-6))
+    all_joined, mostly_local = (rows_of(perplexities(docs, model, hot)) for hot in (0, 500))
     assert all_joined == mostly_local
     assert {row[0]: row[2] for row in all_joined} == pytest.approx(expected, abs=1e-4)
 
