@@ -38,7 +38,7 @@ def stream_complete_releases(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables, catalog = read_tables(spark, folder), trial_catalog(spark, folder)
     ingest = CompletingIngest(catalog, scratch_folder(spark, "state"))
-    replay(ingest.start, *(tables[response.table] for response in RESPONSES))
+    replay(ingest.start, *(tables[response.table] for response in RESPONSES), waves=3)
     ingest.store_waiting_artists()
     return completion_report(tables, before=tables, after=catalog.tables())
 
