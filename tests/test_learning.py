@@ -159,6 +159,8 @@ def test_artists_of_a_crowded_track_are_not_recommended_to_each_other(spark, mak
     result = recommend_collaborators(collaboration_network(tables), tables, hold_out=True)
     picks = {artist: set(found) for artist, found in ranked_lists(result, "candidate_id").items()}
     strangers = {artist: sorted(known.keys() - known[artist] - {artist}) for artist in known}
+    # The guest is introduced to those who share only the crowded track with its collaborator.
+    assert len(picks.pop("guest") & known["singer0"] & set(strangers.pop("guest"))) == 10
     assert picks == {artist: set(others[:10]) for artist, others in strangers.items()}
 
 
