@@ -18,12 +18,14 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def find_queries() -> dict[str, Query]:
-    """The public functions of ``(spark, folder)`` in this package, by name."""
+    """The public functions of ``(spark, folder)`` in this package that give rows, by name."""
     found = {}
     for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
         module = importlib.import_module(entry.name)
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_own = function.__module__ == entry.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters) == ["spark", "folder"]:
+            signature = inspect.signature(function)
+            takes_folder = list(signature.parameters) == ["spark", "folder"]
+            if is_own and takes_folder and signature.return_annotation is DataFrame:
                 found[name] = function
     return found
