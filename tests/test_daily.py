@@ -1,18 +1,24 @@
 """The daily job, the outbox and the command line. The addresses are made up for the tests."""
 
 import json
+from datetime import date, timedelta
 
+import duckdb
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from firstspin.cli import main
 from firstspin.plans.announce import Mailing, announce
 from firstspin.plans.daily import run_daily
-from firstspin.schemas import NESTED_CARDS, RESPONSES
+from firstspin.queries.digest import RAW_RUN_DATES, daily_run_from_json
+from firstspin.queries.responses import PARSED_LINES
+from firstspin.queries.shared_sql import ITEMS, OFFERED
+from firstspin.schemas import CATALOG, NESTED_CARDS, RESPONSES
 from firstspin.sources.batch_tables import DatedTable
 from firstspin.sources.catalog import Catalog
 from firstspin.sources.outbox import Outbox
 from firstspin.sources.tables import read_tables, table_path
+from tests.awkward import awkward_tables
 from tests.builders import (
     album,
     append_rows,
@@ -213,3 +219,32 @@ def test_exporting_a_date_again_replaces_only_that_date(spark, make_folder, tmp_
         ("lp", None, 5, [("a", "Ann")], ["folk"], [("t", 1, "Song", "p/t", [("g", "Gil")])]),
         ("t", "p/t", 9, [("g", "Gil")], [], []),
     ]
+
+
+def test_runs_from_raw_lines_equal_one_ingest_of_all_lines_per_day(spark, make_folder):
+    rows = awkward_tables(seed=2)
+    lines = [(*line, landed + timedelta(days=22)) for *line, landed in rows["landed_lines"]]
+    folder, expected = make_folder(**rows | {"landed_lines": lines}), []
+    with duckdb.connect() as database:
+        for name, table in [*zip(CATALOG, CATALOG), ("all_lines", "landed_lines")]:
+            database.read_parquet(f"{table_path(folder, table)}/*.parquet").create(name)
+        for run_date in RAW_RUN_DATES:
+            until = date.max if run_date == RAW_RUN_DATES[-1] else run_date
+            seen = database.sql(f"FROM all_lines WHERE landed_at::DATE <= '{until}'")
+            seen.create_view("landed_lines")
+            for name, table in CATALOG.items():
+                columns = ", ".join(
+                    f"if({column} IS NULL, NULL, DATE '{run_date}')"
+                    if column in table.partition_by
+                    else column
+                    for column in table.schema.names
+                )
+                database.sql(f"""INSERT INTO {name} WITH {PARSED_LINES}, {OFFERED} SELECT {columns}
+                    FROM offered_{name} ANTI JOIN {name} USING ({", ".join(table.key)})""")
+            expected += database.sql(f"""WITH {ITEMS}
+                SELECT run_date, kind, item_id, name, popularity, rank
+                FROM ranked JOIN items USING (run_date, kind, item_id)
+                WHERE run_date = '{run_date}'""").fetchall()
+
+    assert len({row[0] for row in expected}) == len(RAW_RUN_DATES)
+    assert rows_of(daily_run_from_json(spark, folder)) == sorted(expected, key=repr)

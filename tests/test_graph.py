@@ -6,6 +6,7 @@ from firstspin.graph import components, influence, scenes, traversal
 from firstspin.graph.network import collaboration_network
 from firstspin.queries import graph
 from firstspin.queries.shared_sql import NEIGHBOURS
+from firstspin.runtime.concurrency import run_together
 from firstspin.sources.tables import read_tables
 from tests.builders import rows_of
 from tests.comparison import assert_same_table, run_sql
@@ -84,9 +85,12 @@ def test_long_chains_are_labelled_whole(spark):
 
 
 def assert_walks_match_sql(network, tables, folder):
-    distances = traversal.collaboration_distance(network, tables["track_artist"], core_levels=1)
+    distances, genres = run_together(
+        network.artists.sparkSession,
+        lambda: traversal.collaboration_distance(network, tables["track_artist"], core_levels=1),
+        lambda: traversal.spread_genres(network, tables["artist_genre"], core_levels=1),
+    )
     assert_same_table(distances.toArrow(), run_sql(graph.COLLABORATION_DISTANCE_SQL, folder))
-    genres = traversal.spread_genres(network, tables["artist_genre"], core_levels=1)
     assert_same_table(genres.toArrow(), run_sql(graph.SPREAD_GENRES_SQL, folder))
 
 

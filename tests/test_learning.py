@@ -1,6 +1,7 @@
 """The models, scored on what was held out from them."""
 
 from collections import Counter, defaultdict
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -134,18 +135,19 @@ MODELS = {
 }
 
 
-@pytest.mark.parametrize("name", MODELS)
-def test_no_row_depends_on_which_tracks_count_as_crowded(make_tables, name):
+def test_no_row_depends_on_which_tracks_count_as_crowded(spark, make_tables):
     rows = circle_tables(seed=2)
     members = [artist for artist, _, _ in rows["artists"] if artist.startswith("circle")]
     rows["track_artist"] += [("anthem", artist) for artist in members[:130:2]]
     tables = make_tables(**rows)
 
-    def result(crowd_size):
+    def result(case):
+        name, crowd_size = case
         return rows_of(MODELS[name](tables, collaboration_network(tables, crowd_size)))
 
-    found = map_together(tables["artists"].sparkSession, result, [2, 64, 10**9])
-    assert found[2] == found[64] == found[10**9] != []
+    found = map_together(spark, result, product(MODELS, [2, 64, 10**9]))
+    for name in MODELS:
+        assert found[name, 2] == found[name, 64] == found[name, 10**9] != [], name
 
 
 def test_artists_of_a_crowded_track_are_not_recommended_to_each_other(spark, make_folder):
