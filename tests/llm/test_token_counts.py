@@ -1,6 +1,5 @@
 from math import inf
 
-import pytest
 from tokenizers import Tokenizer, models
 
 from firstspin.llm.encoding import tokenizer_file
