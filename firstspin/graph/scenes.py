@@ -64,13 +64,14 @@ def artist_scenes(network: Network, track_artist: DataFrame, tolerance: float =
 
 
 def _follow_leaders(network: Network, track_artist: DataFrame) -> DataFrame:
-    """A first placement: each artist joins whoever around it has the most neighbours per track.
+    """A first placement: each artist joins whoever around it has many neighbours on few tracks.
 
-    That is rarely a prolific artist. A crowded track starts out in one scene or few, which keeps
+    A prolific artist comes last. A crowded track starts out in one scene or few, which keeps
     the later sums over its artists small.
     """
     artists = stage(network.degrees().join(track_artist.groupBy("artist_id").count(), "artist_id"))
-    standing = artists.selectExpr("artist_id", "struct(-neighbours / count, artist_id) AS leader")
+    leader = F.expr("struct(-neighbours / count / count, artist_id) AS leader")
+    standing = artists.select("artist_id", leader)
     return artists.join(network.least_around(standing, "leader"), "artist_id").selectExpr(
         "artist_id AS node", "neighbours AS strength", "0L AS `inner`", "leader.artist_id AS scene"
     )
@@ -109,7 +110,9 @@ class _Search:
     def merge(self, level: _Judged, pulls: Pulls) -> DataFrame:
         """Group the scenes of a level as nodes of the next, and so on while that gains enough."""
         own = level.placed.selectExpr("node", "scene AS own")
-        between = skew_join(pulls(level.placed), own, "node").groupBy("own", "scene")
+        inner = level.placed.select("node", "scene", F.col("inner").alias("weight"))
+        weights = union_rows(pulls(level.placed), inner)
+        between = skew_join(weights, own, "node").groupBy("own", "scene")
         ties = stage(between.agg(F.sum("weight")).toDF("node", "neighbour", "weight"))
 
         def scene_pulls(placed: DataFrame) -> DataFrame:
