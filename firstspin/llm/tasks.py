@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from firstspin.runtime.shipping import ship_package
 
 BLOCK_BYTES = 2 << 20
+_SMALL_GROUP_BYTES = 1 << 18
 
 Columns = Mapping[str, Any]
 
@@ -45,6 +46,7 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield from pa.table(columns, schema=fields).to_batches()
+            _return_free_memory()
 
     return rows.mapInArrow(run, declared)
 
@@ -68,6 +70,17 @@ def map_groups(
     ship_package(rows.sparkSession)
     declared = StructType.fromDDL(schema)
     fields = to_arrow_schema(declared)
-    return rows.groupBy(*key).applyInArrow(
-        lambda group: pa.table(work(group), schema=fields), declared
-    )
+
+    def run(group: pa.Table) -> pa.Table:
+        result = pa.table(work(group), schema=fields)
+        if group.nbytes > _SMALL_GROUP_BYTES:
+            _return_free_memory()
+        return result
+
+    return rows.groupBy(*key).applyInArrow(run, declared)
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and would each hold on to the most that any task needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
