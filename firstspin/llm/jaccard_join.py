@@ -4,6 +4,9 @@ Exact copies are first counted away. Distinct texts are shuffled on their MinHas
 that meet in a bucket are compared on their full n-gram sets. A bucket of any size is split into
 tiles, and a task compares two tiles at a time. Pairs never become rows: a task returns, per text,
 its number of links and one edge that ties it to the others it is connected with.
+
+A large group of near copies is spared most comparisons. Its texts are first measured against their
+consensus, and those close to it form a core, in which every pair is provably linked.
 """
 
 from functools import partial
@@ -11,19 +14,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstspin.functions.hashing import set_fingerprint
 from firstspin.graph.components import connected_components
 from firstspin.llm.corpus import texts, whole_text
-from firstspin.llm.minhash import Banding, band_hashes, choose_banding, ngram_hashes, overlaps
+from firstspin.llm.minhash import Banding, NgramSets, band_hashes, choose_banding, ngram_hashes
 from firstspin.llm.tasks import Columns, map_groups, map_texts
 from firstspin.operators.joins import broadcast_if_few, skew_join
+from firstspin.operators.keys import union_rows
 from firstspin.runtime.staging import Staged, stage, staged_result
 
 TILE_TEXTS = 1024
 _TILE_BYTES = 2 << 20
+_CORES = "node bigint, copies bigint, core bigint"
 _SKETCHES = "doc_id bigint, text_md5 string, size bigint, bands array<bigint>"
 
 
@@ -61,14 +66,7 @@ def jaccard_classes(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    compared = stage(
-        map_groups(
-            _tile_pairs(distinct, hashed, tile_texts),
-            ["bucket", "low_tile", "high_tile"],
-            partial(_compare, n=n, threshold=threshold),
-            "node bigint, root bigint, links bigint",
-        )
-    )
+    compared = _links(distinct, hashed, n, threshold, tile_texts)
     edges = compared.where("node != root").select("node", "root").distinct()
     linked = compared.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = stage(
@@ -112,34 +110,101 @@ def _among(rows: DataFrame, listed: Staged, how: str) -> DataFrame:
     return skew_join(rows, broadcast_if_few(listed), ["doc_id", "text_md5"], how)
 
 
-def _tile_pairs(distinct: DataFrame, hashed: DataFrame, tile_texts: int) -> DataFrame:
-    """Each text that shares a bucket, once for every pair of tiles there that includes its own."""
+def _links(
+    distinct: DataFrame, hashed: DataFrame, n: int, threshold: float, tile_texts: int
+) -> DataFrame:
+    """Rows that add ``links`` to a ``node`` and tie it to a ``root``."""
+    members = stage(_bucket_members(distinct, tile_texts))
+    sharing = distinct.join(members.select("node").distinct(), "node")
+    wanted = Staged(sharing.select("doc_id", "text_md5"))
+    fetched = _among(hashed, wanted, "left_semi").select("text_md5", "text").distinct()
+    candidates = stage(distinct.join(fetched, "text_md5").drop("text_md5", "doc_id", "size"))
+
+    find_core = partial(_find_core, n=n, threshold=threshold)
+    crowded = _one_tile_each(members.where("tiles > 1"), tile_texts)
+    tiled = candidates.drop("bands").join(crowded, "node")
+    cores = stage(map_groups(tiled, ["bucket", "tile"], find_core, _CORES))
+    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    mates = F.expr("total - copies AS links")
+    in_cores = skew_join(cores, totals, "core").select("node", "root", mates)
+
+    in_tiles = map_groups(
+        _tile_pairs(members.join(cores.drop("copies"), "node", "left"), candidates, tile_texts),
+        ["bucket", "low_tile", "high_tile"],
+        partial(_compare, n=n, threshold=threshold),
+        "node bigint, root bigint, links bigint",
+    )
+    return stage(union_rows(in_tiles, in_cores.where("links > 0")))
+
+
+def _tiles_for(text_count: Column, size: Column, tile_texts: int) -> Column:
+    return F.least(F.ceil(F.greatest(text_count / tile_texts, size / _TILE_BYTES)), text_count)
+
+
+def _tile_among(tiles: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), tiles)
+
+
+def _bucket_members(distinct: DataFrame, tile_texts: int) -> DataFrame:
+    """Each ``node`` with every ``band`` and ``bucket`` that it shares, and the bucket's tiles."""
     banded = distinct.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
-    tiles = F.ceil(F.greatest(F.count("*") / tile_texts, F.sum("size") / _TILE_BYTES))
+    tiles = _tiles_for(F.count("*"), F.sum("size"), tile_texts)
     shared = (
         banded.groupBy("band", "bucket")
-        .agg(set_fingerprint("node").alias("members"), F.least(tiles, F.count("*")).alias("tiles"))
+        .agg(set_fingerprint("node").alias("members"), tiles.alias("tiles"))
         .where("members.size > 1")
     )
     # Close texts meet in most bands. Of buckets with the same members only the first is needed.
     first = F.min(F.struct("band", "bucket", "tiles")).alias("first")
     buckets = Staged(shared.groupBy("members").agg(first).select("first.*"))
-    places = (
-        banded.join(broadcast_if_few(buckets), ["band", "bucket"])
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("band", "bucket", "tiles")).alias("places"))
-    )
-    candidates = stage(distinct.join(stage(places), "node"))
-    wanted = Staged(candidates.select("doc_id", "text_md5"))
-    fetched = _among(hashed, wanted, "left_semi").select("text_md5", "text").distinct()
+    return banded.join(broadcast_if_few(buckets), ["band", "bucket"])
 
-    placed = candidates.join(fetched, "text_md5").select(
-        "node", "copies", "bands", "text", F.inline("places")
+
+def _one_tile_each(members: DataFrame, tile_texts: int) -> DataFrame:
+    """Deal each text to a ``tile`` of just one of its large buckets.
+
+    A far smaller one gathers the texts that share an edit, and would have another consensus.
+    """
+    largest = F.max("tiles").over(Window.partitionBy("node"))
+    members = members.withColumn("largest", largest).where("2 * tiles > largest")
+    drawn = F.min(F.struct(F.xxhash64("node", "bucket"), "bucket"))["bucket"]
+    dealt = members.groupBy("node", "size").agg(drawn.alias("bucket"))
+    tiles = _tiles_for(F.count("*"), F.sum("size"), tile_texts).alias("tiles")
+    sized = skew_join(dealt, dealt.groupBy("bucket").agg(tiles), "bucket")
+    return sized.select("node", "bucket", _tile_among(F.col("tiles")).alias("tile"))
+
+
+def _tile_pairs(members: DataFrame, candidates: DataFrame, tile_texts: int) -> DataFrame:
+    """Each text once for every pair of tiles that includes its own and has to be compared.
+
+    A bucket's largest core fills its inner tiles, which meet only the outer ones.
+    """
+    amounts = F.count("*").alias("n"), F.sum("size").alias("size")
+    parts = members.groupBy("bucket", "core").agg(*amounts)
+    main = F.max(F.when(F.col("core").isNotNull(), F.struct("n", "size", "core")))
+    main_n, main_size = (F.coalesce(main[name], F.lit(0)) for name in ("n", "size"))
+    layouts = parts.groupBy("bucket").agg(
+        main["core"].alias("main_core"),
+        _tiles_for(main_n, main_size, tile_texts).alias("inner"),
+        _tiles_for(F.sum("n") - main_n, F.sum("size") - main_size, tile_texts).alias("outer"),
+    )
+    is_inner, inner, outer = F.col("core") == F.col("main_core"), F.col("inner"), F.col("outer")
+    place = F.struct(
+        "band",
+        "bucket",
+        F.when(is_inner, outer + _tile_among(inner)).otherwise(_tile_among(outer)).alias("tile"),
+        F.when(is_inner, outer).otherwise(outer + inner).alias("partners"),
+    )
+    placed = (
+        skew_join(members, layouts.where(outer > 0), "bucket")
+        .groupBy("node", "core")
+        .agg(F.collect_list(place).alias("places"))
+        .join(candidates, "node")
+        .select(*candidates.columns, F.coalesce("core", "node").alias("core"), F.inline("places"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
     )
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    tiled = placed.withColumns({"tile": F.pmod(F.xxhash64("node"), "tiles"), "other": other})
     pairs = {"low_tile": F.least("tile", "other"), "high_tile": F.greatest("tile", "other")}
-    return tiled.withColumns(pairs).drop("tiles", "other")
+    return placed.withColumns(pairs).drop("partners", "other")
 
 
 def _sketch(block: pa.RecordBatch, n: int, banding: Banding) -> Columns:
@@ -151,27 +216,39 @@ def _sketch(block: pa.RecordBatch, n: int, banding: Banding) -> Columns:
     }
 
 
+def _find_core(members: pa.Table, n: int, threshold: float) -> Columns:
+    core, is_close = NgramSets(members["text"].combine_chunks(), n).core(threshold)
+    close = members.filter(is_close)
+    return {"node": close["node"], "copies": close["copies"], "core": np.full(len(close), core)}
+
+
 def _compare(members: pa.Table, n: int, threshold: float) -> Columns:
-    """Verify two tiles of a bucket, or one with itself. A link counts in its first shared band."""
+    """Verify two tiles of a bucket, or one with itself.
+
+    A link counts in the first band that its texts share, unless their core has counted it.
+    """
     members = members.sort_by("node").combine_chunks().to_batches()[0]
-    node, tile, copies = (members[name].to_numpy() for name in ("node", "tile", "copies"))
-    shared = overlaps(*ngram_hashes(members["text"], n))
-    sizes = shared.diagonal()
-    similar = shared / (np.add.outer(sizes, sizes) - shared) >= threshold
-    np.fill_diagonal(similar, False)
-
-    is_one_tile = members["low_tile"][0] == members["high_tile"][0]
-    counted = similar & (is_one_tile | np.not_equal.outer(tile, tile))
+    node, tile, core, copies = (members[x].to_numpy() for x in ("node", "tile", "core", "copies"))
+    band, low_tile, high_tile = (members[x][0].as_py() for x in ("band", "low_tile", "high_tile"))
+    left, right = np.flatnonzero(tile == low_tile), np.flatnonzero(tile == high_tile)
+    similar = NgramSets(members["text"], n).similarities(left, right) >= threshold
+    if low_tile == high_tile:
+        similar = np.triu(similar, 1)
+
+    counted = similar.copy()
     bands = members["bands"].flatten().to_numpy().reshape(len(node), -1)
-    for earlier in bands.T[: members["band"][0].as_py()].copy():
-        counted &= np.not_equal.outer(earlier, earlier)
+    for elsewhere in (core, *bands.T[:band]):
+        counted &= np.not_equal.outer(elsewhere[left], elsewhere[right])
+    links = np.zeros(len(node), np.int64)
+    links[left] += counted @ copies[right]
+    links[right] += copies[left] @ counted
 
-    linked = np.flatnonzero(similar.any(axis=1))
-    return {
-        "node": node[linked],
-        "root": node[_first_connected(similar)[linked]],
-        "links": np.where(counted[linked], copies, 0).sum(axis=1),
-    }
+    adjacent = np.zeros((len(node), len(node)), bool)
+    adjacent[np.ix_(left, right)] = similar
+    adjacent |= adjacent.T
+    linked = np.flatnonzero(adjacent.any(axis=1))
+    roots = node[_first_connected(adjacent)[linked]]
+    return {"node": node[linked], "root": roots, "links": links[linked]}
 
 
 def _first_connected(adjacent: np.ndarray) -> np.ndarray:

@@ -78,28 +78,43 @@ def band_hashes(ngrams: np.ndarray, bounds: np.ndarray, banding: Banding) -> pa.
     )
 
 
-def overlaps(ngrams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """How many distinct n-grams each two texts share. The diagonal has each text's own number."""
-    count = len(bounds) - 1
-    order = np.argsort(ngrams, kind="stable")
-    ngram, text = ngrams[order], owners(bounds)[order]
-    is_new = np.append(True, ngram[1:] != ngram[:-1])
-    is_distinct = is_new | np.append(True, text[1:] != text[:-1])
-    is_new, text = is_new[is_distinct], text[is_distinct]
-    sizes = np.bincount(text, minlength=count)
-
-    # Only n-grams of two or more texts become columns of the matrix whose square is wanted.
-    is_shared = ~(is_new & np.append(is_new[1:], True))
-    column, text = np.cumsum(is_new[is_shared]) - 1, text[is_shared]
-    columns, width = column.max(initial=-1) + 1, max(1, _MATRIX_CELLS // count)
-    shared = np.zeros((count, count), np.int32)
-    for first in range(0, columns, width):
-        entries = slice(*np.searchsorted(column, [first, first + width]))
-        holds = np.zeros((count, min(width, columns - first)), np.float32)
-        holds[text[entries], column[entries] - first] = 1
-        shared += (holds @ holds.T).astype(np.int32)
-    np.fill_diagonal(shared, sizes)
-    return shared
+class NgramSets:
+    """The full n-gram sets of a bounded number of texts, as a sparse matrix sorted by n-gram."""
+
+    def __init__(self, texts: pa.Array, n: int):
+        ngrams, bounds = ngram_hashes(texts, n)
+        order = np.argsort(ngrams, kind="stable")
+        ngram, text = ngrams[order], owners(bounds)[order]
+        is_new = np.append(True, ngram[1:] != ngram[:-1])
+        is_distinct = is_new | np.append(True, text[1:] != text[:-1])
+        self._ngrams, self._text = ngram[is_new], text[is_distinct]
+        self._holders = np.diff(np.flatnonzero(np.append(is_new[is_distinct], True)))
+        self._sizes = np.bincount(self._text, minlength=len(texts))
+
+    def similarities(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The Jaccard similarity of each text numbered in ``left`` to each one in ``right``."""
+        is_shared = self._holders > 1
+        text = self._text[np.repeat(is_shared, self._holders)]
+        column = owners(bounds_of(self._holders[is_shared]))
+        columns, width = is_shared.sum(), max(1, _MATRIX_CELLS // len(self._sizes))
+        shared = np.zeros((len(left), len(right)))
+        for first in range(0, columns, width):
+            entries = slice(*np.searchsorted(column, [first, first + width]))
+            holds = np.zeros((len(self._sizes), min(width, columns - first)), np.float32)
+            holds[text[entries], column[entries] - first] = 1
+            shared += holds[left] @ holds[right].T
+        return shared / (np.add.outer(self._sizes[left], self._sizes[right]) - shared)
+
+    def core(self, threshold: float) -> tuple[int, np.ndarray]:
+        """A hash of the n-grams that most texts have, and which texts are close to that consensus.
+
+        Two texts share at least what each has of the consensus, less its size. Close ones have so
+        much of it that this alone links any two of them, wherever each was found to be close.
+        """
+        is_common = 2 * self._holders > len(self._sizes)
+        held = np.bincount(self._text, np.repeat(is_common, self._holders), len(self._sizes))
+        surplus = (1 + threshold) * (held - is_common.sum() / 2) - threshold * self._sizes
+        return int(self._ngrams[is_common].sum().view(np.int64)), surplus > 1e-6
 
 
 def _odd_numbers(count: int) -> np.ndarray:

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from firstspin.llm import jaccard_join
 from firstspin.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from firstspin.llm.minhash import Banding, band_hashes, choose_banding, ngram_hashes
 from tests.builders import rows_of
@@ -57,6 +58,22 @@ def test_classes_and_links_equal_a_comparison_of_all_pairs(make_docs, rows, tile
     assert rows_of(found.drop("text_md5")) == compare_all_pairs(rows)
 
 
+def test_large_group_of_near_copies_is_counted_without_comparing_its_pairs(make_docs, monkeypatch):
+    random, shuffled, tile_pairs = Random(2), [], jaccard_join._tile_pairs
+
+    def counting(*arguments):
+        pairs = tile_pairs(*arguments)
+        shuffled.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_tile_pairs", counting)
+    docs = make_docs([(doc_id, edited(prose(1, 150), 1, random)) for doc_id in range(5000)])
+    found = jaccard_classes(docs, tile_texts=100)
+    assert set(rows_of(found, "class_id", "n_links")) == {(0, 4999)}
+    # Comparing all tiles would move each text about a thousand times.
+    assert shuffled[0] < 5000 * 60
+
+
 def test_one_row_of_each_class_stays(make_docs):
     docs = make_docs([(3, prose(1)), (2, prose(1) + " end"), (4, prose(2)), *ODD_ROWS])
     kept = drop_near_duplicates(docs)
