@@ -2,11 +2,12 @@
 
 import os
 from functools import cached_property
-from itertools import batched, chain, pairwise
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from firstspin.llm.words import bounds_of, byte_kinds, cut_words, flat_bytes, look_up, ranges
@@ -14,7 +15,7 @@ from firstspin.llm.words import bounds_of, byte_kinds, cut_words, flat_bytes, lo
 # Columns named ``ids`` hold token ids as bytes of this type.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_MEMORY_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
 _BLANKS = byte_kinds(b" \n")
@@ -37,7 +38,8 @@ class Encoder:
 
     def __init__(self, tokenizer_path: str, end_id: int = 0):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids, self._known_bounds = np.empty(0, ID_TYPE), bounds_of([])
         self.end_id = end_id
         self.largest_id = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
 
@@ -88,29 +90,56 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = flat_bytes(texts)
-        ends_word = data > 0x20
-        ends_word[1:] &= (data[1:] < 0x80) | (look_up(_WIDE_SPACE_BYTES, data[:-1]) == 0)
-        words = cut_words(data, bounds, ends_word[:-1] & (look_up(_BLANKS, data[1:]) != 0))
-
-        encoded = self._recall(words.spellings)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        places = ranges(bounds_of(lengths)[words.codes], lengths[words.codes])
-        return np.frombuffer(b"".join(encoded), ID_TYPE)[places], bounds_of(words.totals(lengths))
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, from a memory that is emptied when it is full."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        inner, outer = [], []
-        for word in (word.decode() for word in words if word not in self._known):
-            (inner if word[0] in " \n" and not word[-1].isspace() else outer).append(word)
-
-        # Words from inside a text can be strung together in any order and keep their tokens.
-        calls = [*map("".join, batched(inner, _WORDS_PER_CALL)), *outer]
-        ids = np.fromiter(chain.from_iterable(map(self._ids, calls)), ID_TYPE)
-        new_words = [word.encode() for word in inner + outer]
-        word_bounds = bounds_of([len(word) for word in new_words])
-        cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * ID_TYPE.itemsize
-        content = ids.tobytes()
-        self._known.update(zip(new_words, (content[a:b] for a, b in pairwise(cuts.tolist()))))
-        return [self._known[word] for word in words]
+        words = cut_words(data, bounds, _ends_word(data)[:-1] & _is_blank(data[1:]))
+        known = self._recall(words.vocabulary)
+        starts = self._known_bounds[known]
+        lengths = self._known_bounds[known + 1] - starts
+        ids = self._known_ids[ranges(starts[words.codes], lengths[words.codes])]
+        return ids, bounds_of(words.totals(lengths))
+
+    def _recall(self, words: pa.Array) -> np.ndarray:
+        """The place of each distinct word among the known ones, which it joins if it is new."""
+        memory = self._known_words, self._known_ids, self._known_bounds
+        if sum(part.nbytes for part in memory) > _MEMORY_BYTES:
+            self._forget_newer_half()
+        asked = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        found = np.flatnonzero(asked >= 0)
+        places = np.full(len(words), -1)
+        places[asked[found]] = found
+
+        data, bounds = flat_bytes(words)
+        is_inner = _is_blank(data[bounds[:-1]]) & _ends_word(data)[bounds[1:] - 1]
+        inner, outer = (np.flatnonzero((places < 0) & kind) for kind in (is_inner, ~is_inner))
+        new = np.concatenate([inner, outer])
+        places[new] = len(self._known_words) + np.arange(len(new))
+        self._learn(words.take(new), len(inner))
+        return places
+
+    def _learn(self, words: pa.Array, inner: int) -> None:
+        """The first words are from inside texts, and keep their tokens if strung together."""
+        data, bounds = flat_bytes(words)
+        calls = pairwise([*bounds[:inner:_WORDS_PER_CALL], *bounds[inner:]])
+        encoded = (self._ids(data[start:stop].tobytes().decode()) for start, stop in calls)
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        stops = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds[1:])
+        self._known_words = pa.concat_arrays([self._known_words, words])
+        self._known_bounds = np.concatenate([self._known_bounds, len(self._known_ids) + stops])
+        self._known_ids = np.concatenate([self._known_ids, ids])
+
+    def _forget_newer_half(self) -> None:
+        """Common words turn up early, so the older half is the one worth keeping."""
+        half = len(self._known_words) // 2
+        self._known_words = self._known_words[:half]
+        self._known_bounds = self._known_bounds[: half + 1]
+        self._known_ids = self._known_ids[: self._known_bounds[-1]]
+
+
+def _is_blank(data: np.ndarray) -> np.ndarray:
+    return look_up(_BLANKS, data) != 0
+
+
+def _ends_word(data: np.ndarray) -> np.ndarray:
+    """For the last byte of a character, whether that character is certainly no white space."""
+    is_solid = data > 0x20
+    is_solid[1:] &= (data[1:] < 0x80) | (look_up(_WIDE_SPACE_BYTES, data[:-1]) == 0)
+    return is_solid

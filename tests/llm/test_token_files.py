@@ -98,3 +98,10 @@ def test_store_ignores_failed_attempts_and_is_never_overwritten(
     }
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_token_files(docs, str(store), encoder)
+
+
+def test_full_memory_of_words_changes_no_id(token_ids, monkeypatch):
+    monkeypatch.setattr("firstspin.llm.encoding._MEMORY_BYTES", 2000)
+    forgetful = Encoder(tokenizer_file(queries.BYTE_BPE))
+    for seed in range(20):
+        assert encode(forgetful, [prose(seed)]) == [token_ids(prose(seed))]
