@@ -37,6 +37,12 @@ _OFFERS = {
     "track_artist": normalize.offered_track_artists,
     "album_track": normalize.offered_album_tracks,
 }
+# The tables of one step are appended side by side. They link only to those of earlier steps.
+_APPEND_STEPS = (
+    ("albums", "artists"),
+    ("artist_genre", "album_artist", "tracks"),
+    ("track_artist", "album_track"),
+)
 
 
 @dataclass(frozen=True)
@@ -54,9 +60,13 @@ class Delta:
     tables: dict[str, Staged]
 
     def append_to(self, catalog: Catalog) -> IngestReport:
-        """Append table by table, parents first, so that no new link points to a missing row."""
-        for name in CATALOG:
+        """Append parents first, so that no new link points to a missing row."""
+
+        def append(name: str) -> None:
             catalog.append_staged(name, self.tables[name])
+
+        for names in _APPEND_STEPS:
+            map_together(catalog.spark, append, names)
         return IngestReport(
             keys_offered={name: rows.metrics["offered"] for name, rows in self.tables.items()},
             rows_added={name: rows.row_count for name, rows in self.tables.items()},
