@@ -21,10 +21,10 @@ def element(tag: str, content: Column) -> Column:
     return F.concat(F.lit(f"<{tag}>"), content, F.lit(f"</{tag}>"))
 
 
-def cover_image(url: Column, pixels: int) -> Column:
+def cover_image(url: Column, pixels: int | Column) -> Column:
     """A square image, or null without a URL."""
-    size = f"' width='{pixels}' height='{pixels}'>"
-    return F.concat(F.lit("<img src='"), escape(url), F.lit(size))
+    size = F.format_string("' width='%1$s' height='%1$s'>", F.lit(pixels))
+    return F.concat(F.lit("<img src='"), escape(url), size)
 
 
 def preview_link(title: Column, url: Column) -> Column:

@@ -8,16 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.functions.ordering import credit_order, nulls_last, sorted_list
-from firstspin.functions.releases import ALBUM
 from firstspin.functions.text import comma_list, joined, labelled_list
 from firstspin.operators.credits import (
-    ITEM_KEY,
     RunDates,
     album_credits,
     album_track_credits,
     attach_genres,
-    credits_of,
-    illustrated_items,
     single_credits,
 )
 from firstspin.schemas import Tables
@@ -91,15 +87,6 @@ def single_cards(tables: Tables, run_dates: RunDates = None) -> DataFrame:
     )
 
 
-def nested_cards(tables: Tables, run_dates: RunDates = None) -> DataFrame:
-    """The cards of both kinds in one table, by ``kind`` and ``item_id``. Singles list no tracks."""
-    credits = credits_of(illustrated_items(tables, run_dates), attach_genres(tables))
-    tracklists = album_tracklists(track_artist_lists(album_track_credits(tables, run_dates)))
-    of_albums = tracklists.selectExpr("album_id AS item_id", f"'{ALBUM}' AS kind", "tracks")
-    cards = credit_lists(credits, *ITEM_KEY).join(of_albums, ITEM_KEY, "left")
-    return cards.withColumn("tracks", F.coalesce("tracks", F.array()))
-
-
 def card_elements(cards: DataFrame) -> DataFrame:
     """One row per element of each list of nested cards, with its ``pos`` there from 1.
 

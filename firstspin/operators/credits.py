@@ -38,7 +38,8 @@ def _is_known(added_on: Column) -> Column:
     return added_on.isNull() | (added_on <= F.col("run_date"))
 
 
-def _join_known(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
+def join_known(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
+    """Join the rows of a catalog table that were there on each row's ``run_date``."""
     joined = skew_join(rows, table, on)
     if "added_on" not in table.columns:
         return joined
@@ -53,9 +54,10 @@ def _joined_tables(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     return joined.withColumn("added_on", F.greatest("added_on", "also_on")).drop("also_on")
 
 
-def _with_artists(rows: DataFrame, tables: Tables) -> DataFrame:
+def with_artists(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Add the stored artist's ``artist_name``, ``popularity`` and any attached ``genres``."""
     artists = tables["artists"].withColumnRenamed("name", "artist_name")
-    credits = _join_known(rows, artists, "artist_id")
+    credits = join_known(rows, artists, "artist_id")
     if "dated_genres" not in artists.columns:
         return credits
     known = F.filter("dated_genres", lambda pair: _is_known(pair["added_on"]))
@@ -93,7 +95,7 @@ def album_credits(tables: Tables, run_dates: RunDates = None) -> DataFrame:
     albums = albums_collected_on(tables, run_dates).selectExpr(
         "album_id", "collection_date AS run_date", "name AS album_name", "release_date", "image_url"
     )
-    return _with_artists(_join_known(albums, tables["album_artist"], "album_id"), tables)
+    return with_artists(join_known(albums, tables["album_artist"], "album_id"), tables)
 
 
 def single_credits(tables: Tables, run_dates: RunDates = None) -> DataFrame:
@@ -106,7 +108,7 @@ def single_credits(tables: Tables, run_dates: RunDates = None) -> DataFrame:
         "single_release_date",
         "single_image_url",
     )
-    return _with_artists(_join_known(singles, tables["track_artist"], "track_id"), tables)
+    return with_artists(join_known(singles, tables["track_artist"], "track_id"), tables)
 
 
 def album_track_credits(tables: Tables, run_dates: RunDates = None) -> DataFrame:
@@ -114,12 +116,12 @@ def album_track_credits(tables: Tables, run_dates: RunDates = None) -> DataFrame
     albums = albums_collected_on(tables, run_dates).selectExpr(
         "album_id", "collection_date AS run_date"
     )
-    links = _join_known(albums, tables["album_track"], "album_id")
+    links = join_known(albums, tables["album_track"], "album_id")
     tracks = tables["tracks"].withColumnRenamed("name", "track_name")
     titles = tracks.drop(*(name for name in tracks.columns if name.startswith("single_")))
     performed = _joined_tables(titles, tables["track_artist"], "track_id")
-    credited = _join_known(links, performed, "track_id")
-    return _with_artists(mark_featured(credited, tables), tables)
+    credited = join_known(links, performed, "track_id")
+    return with_artists(mark_featured(credited, tables), tables)
 
 
 def mark_featured(track_credits: DataFrame, tables: Tables) -> DataFrame:
@@ -150,16 +152,14 @@ def order_album_tracks(track_rows: DataFrame) -> DataFrame:
     return skew_join(track_rows, positions, ["track_id", "album_id"])
 
 
-def illustrated_items(tables: Tables, run_dates: RunDates = None) -> DataFrame:
-    """``dated_items`` with their ``image_url`` and, for singles, their ``preview_url``."""
+def dated_items(tables: Tables, run_dates: RunDates = None) -> DataFrame:
+    """Albums and singles side by side: ``kind``, ``item_id``, ``run_date``, name, release date."""
     albums = albums_collected_on(tables, run_dates).selectExpr(
         f"'{ALBUM}' AS kind",
         "album_id AS item_id",
         "collection_date AS run_date",
         "name",
         "release_date",
-        "image_url",
-        "NULL AS preview_url",
     )
     singles = singles_collected_on(tables, run_dates).selectExpr(
         f"'{SINGLE}' AS kind",
@@ -167,15 +167,13 @@ def illustrated_items(tables: Tables, run_dates: RunDates = None) -> DataFrame:
         "single_collection_date AS run_date",
         "name",
         "single_release_date AS release_date",
-        "single_image_url AS image_url",
-        "preview_url",
     )
     return union_rows(albums, singles)
 
 
-def dated_items(tables: Tables, run_dates: RunDates = None) -> DataFrame:
-    """Albums and singles side by side: ``kind``, ``item_id``, ``run_date``, name, release date."""
-    return illustrated_items(tables, run_dates).drop("image_url", "preview_url")
+def staged_items(tables: Tables, run_dates: RunDates = None) -> Staged:
+    """The ``kind``, ``item_id`` and ``run_date`` of the run dates' albums and singles."""
+    return Staged(dated_items(tables, run_dates).select(*ITEM_KEY, "run_date"))
 
 
 def item_links(tables: Tables) -> DataFrame:
@@ -189,7 +187,7 @@ def item_links(tables: Tables) -> DataFrame:
 
 def credits_of(items: DataFrame, tables: Tables) -> DataFrame:
     """One row per album or single and each of its artists. Guests do not count for an album."""
-    return _with_artists(_join_known(items, item_links(tables), ITEM_KEY), tables)
+    return with_artists(join_known(items, item_links(tables), ITEM_KEY), tables)
 
 
 def item_credits(tables: Tables, run_dates: RunDates = None) -> DataFrame:
@@ -209,7 +207,7 @@ def sieved_card_index(tables: Tables, run_dates: RunDates = None) -> DataFrame:
 
 def sieved_credits(tables: Tables, run_dates: RunDates) -> DataFrame:
     """The credits of a few days' items, which are staged first to spare a shuffle of all links."""
-    items = Staged(dated_items(tables, run_dates).select(*ITEM_KEY, "run_date"))
+    items = staged_items(tables, run_dates)
     sieve = KeySieve(items, "item_id")
     links = {
         "album_artist": sieve.narrow(tables["album_artist"], "album_id"),

@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from firstspin.functions.ordering import most_popular_first, sorted_list
 from firstspin.functions.releases import ALBUM, SINGLE
 from firstspin.functions.text import joined
-from firstspin.operators.cards import nested_cards
+from firstspin.operators.assembly import nested_cards
 from firstspin.operators.credits import ITEM_KEY, card_counts
-from firstspin.operators.joins import KeySieve
 from firstspin.operators.keys import union_rows
 from firstspin.operators.ranking import top_per_group
 from firstspin.operators.render import render_cards
-from firstspin.runtime.concurrency import map_together
-from firstspin.runtime.staging import Staged, stage
-from firstspin.schemas import CATALOG, Tables
+from firstspin.runtime.staging import Staged
+from firstspin.schemas import Tables
 
 DEFAULT_TITLE = "New Releases"
 DEFAULT_MAX_CARDS = 100
@@ -39,8 +37,9 @@ def build_digest(
     order = most_popular_first("item_id")
     leaders = top_per_group(index, ["run_date", "kind"], order, max_cards)
     shown = Staged(leaders.select("run_date", *ITEM_KEY, "rank"))
-    cards = shown.frame.join(rendered_cards(tables, shown), ITEM_KEY)
-    return gather_cards(cards, "run_date").join(card_counts(index), "run_date").select(
+    sections = gather_cards(rendered_cards(tables, shown), "run_date")
+    # Both sides are partitioned by date already, so a broadcast would only add a step.
+    return sections.join(card_counts(index).hint("shuffle_hash"), "run_date").select(
         "run_date",
         F.array_join("albums.item_id", ",").alias("album_ids"),
         F.array_join("singles.item_id", ",").alias("single_ids"),
@@ -52,8 +51,8 @@ def build_digest(
 
 
 def rendered_cards(tables: Tables, items: Staged) -> DataFrame:
-    """The ``html`` of the items' cards, and perhaps of others, by ``kind`` and ``item_id``."""
-    return render_cards(nested_cards(_tables_behind(tables, items)))
+    """The ``items``, given by ``kind``, ``item_id`` and ``run_date``, with their ``html``."""
+    return render_cards(nested_cards(tables, items), *items.frame.columns)
 
 
 def gather_cards(cards: DataFrame, digest: str, *others: Column) -> DataFrame:
@@ -72,22 +71,6 @@ def digest_html(title: str) -> Column:
     ).alias("html")
 
 
-def _tables_behind(tables: Tables, items: Staged) -> Tables:
-    """The catalog cut down to what the items' cards need, reading each of its tables once."""
-
-    def cut_down(wanted: Staged, column: str, *names: str) -> dict[str, DataFrame]:
-        sieve = KeySieve(wanted, column)
-        narrowed = {name: sieve.narrow(tables[name], CATALOG[name].key[0]) for name in names}
-        return map_together(items.frame.sparkSession, lambda name: stage(narrowed[name]), names)
-
-    cut = cut_down(items, "item_id", "albums", "album_artist", "album_track")
-    singles = items.frame.where(F.col("kind") == SINGLE).selectExpr("item_id AS track_id")
-    tracks = Staged(union_rows(singles, cut["album_track"].select("track_id")))
-    cut |= cut_down(tracks, "track_id", "tracks", "track_artist")
-    credited = (cut[name].select("artist_id") for name in ("album_artist", "track_artist"))
-    return cut | cut_down(Staged(union_rows(*credited)), "artist_id", "artists", "artist_genre")
-
-
 def _cards_of(kind: str) -> Column:
     return sorted_list(F.when(F.col("kind") == kind, F.struct("rank", "item_id", "html")))
 

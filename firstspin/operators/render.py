@@ -12,7 +12,7 @@ ALBUM_COVER_PIXELS = 300
 SINGLE_COVER_PIXELS = 200
 
 
-def _card(cover_pixels: int, title: Column, *body: Column) -> Column:
+def _card(cover_pixels: int | Column, title: Column, *body: Column) -> Column:
     return joined(
         "<table><tr><td>",
         cover_image(F.col("image_url"), cover_pixels),
@@ -25,29 +25,32 @@ def _card(cover_pixels: int, title: Column, *body: Column) -> Column:
         "<h3>Released: ",
         escape(F.col("release_date")),
         "</h3></td></tr></table>",
-    )
+    ).alias("html")
 
 
-def _album_card() -> Column:
-    track_lines = F.array_join(F.transform("tracks", track_line), "")
-    return _card(ALBUM_COVER_PIXELS, escape(F.col("name")), track_lines)
+def _track_lines() -> Column:
+    return F.array_join(F.transform("tracks", track_line), "")
 
 
-def _single_card() -> Column:
-    return _card(SINGLE_COVER_PIXELS, preview_link(F.col("name"), F.col("preview_url")))
+def _linked_title() -> Column:
+    return preview_link(F.col("name"), F.col("preview_url"))
 
 
 def render_album_cards(cards: DataFrame) -> DataFrame:
     """``album_id`` and ``html``: cover, title, byline, track lines, genres and release date."""
-    return cards.select("album_id", _album_card().alias("html"))
+    html = _card(ALBUM_COVER_PIXELS, escape(F.col("name")), _track_lines())
+    return cards.select("album_id", html)
 
 
 def render_single_cards(cards: DataFrame) -> DataFrame:
     """``track_id`` and ``html``: cover, linked title, byline, genres and release date."""
-    return cards.select("track_id", _single_card().alias("html"))
+    return cards.select("track_id", _card(SINGLE_COVER_PIXELS, _linked_title()))
 
 
-def render_cards(cards: DataFrame) -> DataFrame:
-    """``kind``, ``item_id`` and ``html`` of nested cards of both kinds."""
-    html = F.when(F.col("kind") == ALBUM, _album_card()).otherwise(_single_card())
-    return cards.select("kind", "item_id", html.alias("html"))
+def render_cards(cards: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns and the ``html`` of nested cards of both kinds.
+
+    One template serves both, since an album has no preview and a single lists no tracks.
+    """
+    pixels = F.when(F.col("kind") == ALBUM, ALBUM_COVER_PIXELS).otherwise(SINGLE_COVER_PIXELS)
+    return cards.select(*kept, _card(pixels, _linked_title(), _track_lines()))

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstspin.operators.cards import nested_cards
-from firstspin.operators.credits import RunDates
+from firstspin.operators.assembly import nested_cards
+from firstspin.operators.credits import RunDates, staged_items
+from firstspin.runtime.staging import staging_scope
 from firstspin.schemas import NESTED_CARDS
 from firstspin.sources.batch_tables import DatedTable
 from firstspin.sources.tables import read_tables
@@ -20,11 +21,12 @@ def export_cards(
     A card holds its ordered ``artists``, ``genres`` and ``tracks``, and a track its ``guests``. No
     list is ever null. Exporting a date again replaces that date and no other.
     """
-    table = DatedTable(spark, output, NESTED_CARDS)
-    cards = _without_repeats(nested_cards(read_tables(spark, catalog), run_dates))
+    tables, table = read_tables(spark, catalog), DatedTable(spark, output, NESTED_CARDS)
     named = [run_dates] if isinstance(run_dates, date) else run_dates or ()
-    # Gathers a small date into one file and splits a large one over many tasks.
-    table.replace(cards.hint("rebalance", "run_date"), named)
+    with staging_scope():
+        cards = _without_repeats(nested_cards(tables, staged_items(tables, run_dates)))
+        # Gathers a small date into one file and splits a large one over many tasks.
+        table.replace(cards.hint("rebalance", "run_date"), named)
     return table
 
 

@@ -39,7 +39,8 @@ def announce_personally(
         offered = skew_join(followed, leaders.drop("rank"), "genre").drop("genre").distinct()
         chosen = top_per_group(offered, ["address"], order, limit)
 
-        html = stage(rendered_cards(tables, Staged(leaders.select(*ITEM_KEY).distinct())))
+        items = Staged(leaders.select(*ITEM_KEY, F.lit(run_date).alias("run_date")).distinct())
+        html = stage(rendered_cards(tables, items).drop("run_date"))
         cards = sorted_list(F.struct("rank", "kind", "item_id", "popularity")).alias("cards")
         messages = gather_cards(skew_join(chosen, html, ITEM_KEY), "address", cards).select(
             F.lit(run_date).alias("run_date"),

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstspin.operators import joins
+from firstspin.operators.assembly import nested_cards
+from firstspin.operators.credits import staged_items
 from firstspin.operators.joins import skew_join
 from firstspin.operators.normalize import Polls
 from firstspin.plans.announce import Mailing, announce
@@ -119,3 +121,10 @@ def test_announcing_reads_no_table_more_than_twice(spark, awkward_folder, tmp_pa
     announce(tables, tables["recipients"], Outbox(spark, str(tmp_path)), Mailing("a@b.c"), day(3))
     plans = "".join(initial_plan(frame, "formatted") for frame in staged_frames)
     assert all(1 <= plans.count(f"/{name}.parquet") <= 2 for name in CATALOG)
+
+
+def test_parts_of_a_card_are_gathered_by_one_shuffle(large, awkward_folder):
+    tables = read_tables(large, awkward_folder)
+    plan = initial_plan(nested_cards(tables, staged_items(tables)))
+    assert plan.count("Exchange hashpartitioning(item_id") == 1
+    assert not re.search(r"hashpartitioning\([^)]*(track_id|run_date)", plan)
