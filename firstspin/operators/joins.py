@@ -7,12 +7,17 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstspin.operators.key_filter import blocks_for, passes, summarize_keys
 from firstspin.runtime.staging import Staged
 
 # At eight bytes a hash, a ``KeySieve`` never broadcasts more than 16 MB of keys.
 MAX_BROADCAST_KEYS = 2_000_000
 # So many keys are written into a scan's filter instead, where they let it skip data.
 MAX_LISTED_KEYS = 2_000
+# ``listed_join`` broadcasts a Bloom filter of at most 36 MB. With this many keys it still stops two
+# thirds of the rows that match none.
+MAX_FILTER_BLOCKS = 500_000
+MAX_FILTERED_KEYS = 64_000_000
 
 # ``tiled_join`` salts this many of the hottest keys, so any other holds under 0.01% of the rows.
 # The limit also tells the planner that their list is small enough to broadcast.
@@ -73,8 +78,45 @@ def broadcast_if_few(keys: Staged) -> DataFrame:
 
     More rows are returned unmarked, so that a join with them shuffles.
     """
+    return F.broadcast(keys.frame) if _are_few(keys) else keys.frame
+
+
+def _are_few(keys: Staged) -> bool:
     width = sum(4 if kind == "string" else 1 for _, kind in keys.frame.dtypes)
-    return F.broadcast(keys.frame) if keys.row_count * width <= MAX_BROADCAST_KEYS else keys.frame
+    return keys.row_count * width <= MAX_BROADCAST_KEYS
+
+
+def listed_join(
+    rows: DataFrame,
+    listed: Staged,
+    on: str | Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """An inner, semi or anti join of large ``rows`` to a list that few of them are on.
+
+    The list holds numbers and digests, and the key at least one number. A short list is broadcast.
+    A longer one is summarized in a Bloom filter of the key's numbers, so that only the rows that
+    pass it are shuffled. Beyond ``MAX_FILTERED_KEYS`` all rows are. The result is always the same.
+    """
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError(f"A {how} join has to move all rows")
+    key = [on] if isinstance(on, str) else list(on)
+
+    def join(left: DataFrame) -> DataFrame:
+        right = broadcast_if_few(listed)
+        return skew_join(left, right, key, how) if nulls_match else left.join(right, key, how)
+
+    if _are_few(listed) or listed.row_count > MAX_FILTERED_KEYS:
+        return join(rows)
+    # Equal numbers of different types hash differently.
+    kinds = listed.frame.select(*key).dtypes
+    key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in kinds if kind != "string"))
+    blocks = min(blocks_for(listed.row_count), MAX_FILTER_BLOCKS)
+    summary = F.broadcast(summarize_keys(listed.frame, key_hash, blocks))
+    may_match = passes(key_hash, summary, blocks)
+    joined = join(rows.join(summary, may_match, "left_semi"))
+    return joined.unionByName(rows.join(summary, may_match, how)) if how == "left_anti" else joined
 
 
 class KeySieve:

@@ -19,19 +19,35 @@ _WORDS = [f"word_{index}" for index in range(8)]
 _SCHEMA = record(block=LONG, **dict.fromkeys(_WORDS, LONG), blocks=LONG)
 
 
-def _block(key: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
+def _block(key_hash: Column, blocks: int) -> Column:
+    return F.pmod(key_hash, F.lit(blocks))
 
 
-def _bit(key: str, word: str) -> Column:
-    return F.expr(f"shiftleft(1L, CAST(xxhash64(xxhash64(`{key}`), '{word}') & 63 AS INT))")
+def _bit(key_hash: Column, word: str) -> Column:
+    place = F.xxhash64(key_hash, F.lit(word)).bitwiseAND(63).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
+def blocks_for(keys: int) -> int:
+    return keys // _KEYS_PER_BLOCK + 1
+
+
+def summarize_keys(stored: DataFrame, key_hash: Column, blocks: int) -> DataFrame:
+    """A filter of at most ``blocks`` rows. With fewer than ``blocks_for`` it lets more through."""
+    words = (F.bit_or(_bit(key_hash, word)).alias(word) for word in _WORDS)
+    by_block = stored.groupBy(_block(key_hash, blocks).alias("block"))
+    return by_block.agg(*words, F.lit(blocks).alias("blocks"))
+
+
+def passes(key_hash: Column, key_filter: DataFrame, blocks: int) -> Column:
+    """The condition on which a key that may be stored joins one row of the filter."""
+    is_set = (key_filter[word].bitwiseAND(_bit(key_hash, word)) != 0 for word in _WORDS)
+    return reduce(operator.and_, is_set, _block(key_hash, blocks) == key_filter["block"])
 
 
 def save_key_filter(stored: DataFrame, key: str, path: str) -> None:
     """Summarize a key column into a new table at ``path``."""
-    blocks = stored.count() // _KEYS_PER_BLOCK + 1
-    words = (F.bit_or(_bit(key, word)).alias(word) for word in _WORDS)
-    summary = stored.groupBy(_block(key, blocks)).agg(*words, F.lit(blocks).alias("blocks"))
+    summary = summarize_keys(stored, F.xxhash64(key), blocks_for(stored.count()))
     summary.to(_SCHEMA).write.parquet(path)
 
 
@@ -44,7 +60,5 @@ def check_keys(rows: DataFrame, key: str, key_filter: DataFrame) -> DataFrame:
     """Add ``maybe_stored`` to rows with distinct keys. It is true for every summarized key."""
     any_block = key_filter.select("blocks").first()
     blocks = any_block.blocks if any_block else 1
-    is_set = (F.col(word).bitwiseAND(_bit(key, word)) != 0 for word in _WORDS)
-    probed = rows.select("*", _block(key, blocks)).join(key_filter, "block", "left")
-    maybe_stored = reduce(operator.and_, is_set).eqNullSafe(True)
-    return probed.select(*rows.columns, maybe_stored.alias("maybe_stored"))
+    probed = rows.join(key_filter, passes(F.xxhash64(rows[key]), key_filter, blocks), "left")
+    return probed.select(rows["*"], key_filter["block"].isNotNull().alias("maybe_stored"))

@@ -94,6 +94,19 @@ def test_tiled_join_equals_a_plain_one(spark):
     assert rows_of(tiled) == rows_of(left.join(right, "key"))
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_listed_join_is_exact_behind_a_crowded_filter(spark, monkeypatch, how, nulls_match):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(joins, "MAX_FILTER_BLOCKS", 1)
+    rows = spark.range(900).selectExpr("id AS block", "nullif(int(id % 600), 0) AS key")
+    listed = Staged(spark.range(0, 600, 5).selectExpr("nullif(id, 0) AS key", "id AS payload"))
+    plain = joins.skew_join if nulls_match else type(rows).join
+
+    found = joins.listed_join(rows, listed, "key", how, nulls_match)
+    assert rows_of(found) == rows_of(plain(rows, listed.frame, "key", how))
+
+
 def test_sieve_broadcasts_only_a_checked_number_of_distinct_keys(spark, monkeypatch):
     table, wanted = spark.range(100), Staged(spark.range(30).selectExpr("id % 3 AS id"))
     monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 0)

@@ -13,6 +13,7 @@ from firstspin.operators.normalize import Polls
 from firstspin.plans.announce import Mailing, announce
 from firstspin.plans.ingest import find_delta
 from firstspin.queries import find_queries
+from firstspin.runtime.staging import Staged
 from firstspin.schemas import CATALOG
 from firstspin.sources.catalog import copy_catalog
 from firstspin.sources.outbox import Outbox
@@ -128,3 +129,15 @@ def test_parts_of_a_card_are_gathered_by_one_shuffle(large, awkward_folder):
     plan = initial_plan(nested_cards(tables, staged_items(tables)))
     assert plan.count("Exchange hashpartitioning(item_id") == 1
     assert not re.search(r"hashpartitioning\([^)]*(track_id|run_date)", plan)
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+def test_rows_meet_the_filter_of_a_long_list_before_their_shuffle(large, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    rows, listed = large.range(1000), Staged(large.range(10))
+    plan = initial_plan(joins.listed_join(rows, listed, "id", how))
+    assert re.search(r"Exchange hashpartitioning\(id.*\n.*BroadcastHashJoin.*LeftSemi", plan)
+    assert plan.count("Exchange hashpartitioning(id") == 2
+
+    monkeypatch.setattr(joins, "MAX_FILTERED_KEYS", 9)
+    assert "Broadcast" not in initial_plan(joins.listed_join(rows, listed, "id", how))
