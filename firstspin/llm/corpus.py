@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstspin.operators.joins import broadcast_if_few
+from firstspin.operators.joins import listed_join
 from firstspin.runtime import files
 from firstspin.runtime.staging import Staged
 from firstspin.sources.tables import table_path
@@ -62,6 +62,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on ``doc_id`` that moves no text while the ids are few. Nulls match."""
-    listed = broadcast_if_few(Staged(ids.select("doc_id")))
-    return docs.join(listed, docs["doc_id"].eqNullSafe(listed["doc_id"]), how)
+    """A semi or anti join on ``doc_id`` that spares most texts a shuffle. Nulls match."""
+    listed = Staged(ids.select(F.col("doc_id").cast("bigint")))
+    return listed_join(docs, listed, "doc_id", how, nulls_match=True)

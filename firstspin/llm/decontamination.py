@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstspin.llm.corpus import join_ids, let, plain_words, texts, whole_text
-from firstspin.operators.joins import broadcast_if_few, skew_join
+from firstspin.operators.joins import broadcast_if_few, listed_join, skew_join
 from firstspin.runtime.staging import Staged, stage, staged_result
 
 WINDOW_WORDS = 10
@@ -119,7 +119,7 @@ def find_matches(index: DataFrame, windows: DataFrame, slop: int = SLOP) -> Data
     steps = stage(_rarest_first(index, windows))
     anchors = Staged(steps.where("rank = 1").drop("rank"))
     seconds = Staged(steps.where("rank = least(2, length)").select("window", "offset", "term"))
-    starts = index.join(broadcast_if_few(anchors), "term").select(
+    starts = listed_join(index, anchors, "term").select(
         "doc", "window", "length", (F.col("position") - F.col("offset")).alias("start")
     )
     probes = starts.join(broadcast_if_few(seconds), "window")
@@ -140,8 +140,7 @@ def find_matches(index: DataFrame, windows: DataFrame, slop: int = SLOP) -> Data
 
 
 def _only(postings: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    listed = Staged(wanted.select(key).distinct())
-    return postings.join(broadcast_if_few(listed), key, "left_semi")
+    return listed_join(postings, Staged(wanted.select(key).distinct()), key, "left_semi")
 
 
 def _rarest_first(index: DataFrame, windows: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from firstspin.graph.components import connected_components
 from firstspin.llm.corpus import texts, whole_text
 from firstspin.llm.minhash import Banding, NgramSets, band_hashes, choose_banding, ngram_hashes
 from firstspin.llm.tasks import Columns, map_groups, map_texts
-from firstspin.operators.joins import broadcast_if_few, skew_join
+from firstspin.operators.joins import listed_join, skew_join
 from firstspin.operators.keys import union_rows
 from firstspin.runtime.staging import Staged, stage, staged_result
 
@@ -107,7 +107,7 @@ def _text_md5() -> Column:
 
 
 def _among(rows: DataFrame, listed: Staged, how: str) -> DataFrame:
-    return skew_join(rows, broadcast_if_few(listed), ["doc_id", "text_md5"], how)
+    return listed_join(rows, listed, ["doc_id", "text_md5"], how, nulls_match=True)
 
 
 def _links(
@@ -157,7 +157,7 @@ def _bucket_members(distinct: DataFrame, tile_texts: int) -> DataFrame:
     # Close texts meet in most bands. Of buckets with the same members only the first is needed.
     first = F.min(F.struct("band", "bucket", "tiles")).alias("first")
     buckets = Staged(shared.groupBy("members").agg(first).select("first.*"))
-    return banded.join(broadcast_if_few(buckets), ["band", "bucket"])
+    return listed_join(banded, buckets, ["band", "bucket"])
 
 
 def _one_tile_each(members: DataFrame, tile_texts: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from firstspin.llm.corpus import let, texts, whole_text
 from firstspin.llm.tasks import Columns, map_texts
 from firstspin.llm.words import scramble
-from firstspin.operators.joins import broadcast_if_few, skew_join
+from firstspin.operators.joins import broadcast_if_few, listed_join, skew_join
 from firstspin.runtime.staging import Staged, stage, staged_result
 
 COUNT_COLUMNS = ("n_lines", "n_exact_repeats", "n_near_repeats")
@@ -152,9 +152,9 @@ def _suspects(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """The distinct lines that share a segment, with a ``rank`` that ascends with their place."""
     held = firsts.select(*_PLACE, F.explode("segments").alias("segment"))
     shared = Staged(held.groupBy("segment").count().where("count > 1").select("segment"))
-    holders = held.join(broadcast_if_few(shared), "segment", "left_semi")
+    holders = listed_join(held, shared, "segment", "left_semi")
     places = Staged(holders.select(*_PLACE).distinct())
-    fetched = stage(skew_join(lines, broadcast_if_few(places), _PLACE, "left_semi").distinct())
+    fetched = stage(listed_join(lines, places, _PLACE, "left_semi", nulls_match=True).distinct())
     return stage(fetched.orderBy(*_PLACE).withColumn("rank", F.monotonically_increasing_id()))
 
 
@@ -175,7 +175,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
         .where("holders > 1")
         .drop("holders")
     )
-    pairs = variants.join(broadcast_if_few(earliest), "variant").where("earlier < rank")
+    pairs = listed_join(variants, earliest, "variant").where("earlier < rank")
     spelled = pairs.select("rank", "earlier").distinct().join(ranked, "rank")
     spelled = skew_join(spelled, ranked.toDF("earlier", "earlier_text"), "earlier")
     verified = map_texts(spelled, partial(_verify, max_edits=max_edits), "rank bigint")

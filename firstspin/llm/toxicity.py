@@ -18,7 +18,7 @@ from firstspin.llm.corpus import texts
 from firstspin.llm.tasks import Columns, map_texts
 from firstspin.llm.toxicity_grammar import TRIGGERS, WORD_CLASSES, Symbol, clause_scores
 from firstspin.llm.words import WORD_BYTES, Words, byte_kinds, flat_bytes, look_up, split_words
-from firstspin.operators.joins import broadcast_if_few, skew_join
+from firstspin.operators.joins import listed_join, skew_join
 from firstspin.runtime.staging import Staged, stage, staged_result
 
 THRESHOLD = 0.3
@@ -55,7 +55,7 @@ def score_toxicity(
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     known = Staged(usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), rate=F.avg("toxic"))
-    examples = texts(docs).join(broadcast_if_few(known), "doc_id")
+    examples = listed_join(texts(docs), known, "doc_id")
     insults = learn_insults(examples, known.metrics["rate"] or 0.0, max_terms)
     clauses = stage(match_clauses(docs, insults))
 

@@ -4,6 +4,7 @@ import pytest
 import corpus_pipeline
 from firstspin.llm import queries
 from firstspin.llm.corpus import DOCUMENT_COLUMNS, read_documents
+from firstspin.operators import joins
 from firstspin.runtime.concurrency import map_together
 from firstspin.runtime.staging import stage
 from tests.builders import rows_of
@@ -25,7 +26,7 @@ QUERIES = [
 ]
 
 
-def test_each_stage_removes_its_own_cases_and_nothing_else(spark, make_corpus, token_ids):
+def test_each_stage_removes_only_its_own_cases(spark, make_corpus, token_ids, monkeypatch):
     clean = [(seed, prose(seed, 150), "en") for seed in range(100)]
     planted = [
         # Garbled on purpose.
@@ -47,6 +48,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, make_corpus, t
     assert removed == [[(200,)], [(201,)], [(203,)], [(204,)]]
     shortened = prose(202, 150)
     assert rows_of(docs.where("doc_id = 202"), "text", "n_chars") == [(shortened, len(shortened))]
+
+    # The whole run takes the way of a large corpus, in which no list of keys can be broadcast.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", -1)
     packed = rows_of(corpus_pipeline.run(spark, folder), "doc_id", "ids")
     assert dict(packed) == {
         doc_id: np.array(token_ids(text), "<u4").tobytes()
