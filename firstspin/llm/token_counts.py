@@ -2,11 +2,12 @@
 
 A text is cut into pre-tokens wherever no piece of the vocabulary spans two neighbouring bytes, so
 that the likeliest segmentation of the whole text is that of its pre-tokens. The distinct
-pre-tokens of a block of texts go into a trie. The forward score of a prefix depends on nothing
-after it, so each node is scored once for all the pre-tokens that pass through it.
+pre-tokens of a task's texts go into a trie. The forward score of a prefix depends on nothing after
+it, so each node is scored once for all the pre-tokens that pass through it, and a pre-token's count
+is stored where it ends. A trie that outgrows its bound is replaced by an empty one.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from math import inf, log
 
@@ -18,17 +19,18 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from firstspin.llm.corpus import texts
-from firstspin.llm.tasks import Columns, map_texts
+from firstspin.llm.tasks import Columns, map_partitions, text_blocks
 from firstspin.llm.words import cut_words, flat_bytes
 
 # Log-probabilities are rounded to this fraction of a nat, so that sums and ties are exact.
 STEPS_PER_NAT = 1 << 20
 # A byte that is no piece is a token this many nats less likely than the rarest piece.
 FALLBACK_PENALTY = 10
+# A node takes about 200 bytes.
+MAX_TRIE_NODES = 1_000_000
 
 # A score is one integer, the cost above the number of tokens: of equal costs the shorter wins.
 _TOKEN_LIMIT = 1 << 32
-_BLOCK_BYTES = 4 << 20
 _SCHEMA = "doc_id bigint, n_pre_tokens bigint, n_tokens bigint, log_probability double"
 
 
@@ -73,10 +75,13 @@ class PrefixTrie:
     def __init__(self, model: UnigramModel):
         self._piece_score = model.scores.get
         self._children: dict[int, int] = {}
+        self._terminals: dict[bytes, tuple[int, int]] = {}
         self.forward = [0]
 
     def insert(self, pre_token: bytes) -> tuple[int, int]:
         """The cost and the token count at the pre-token's last node. Only new nodes are scored."""
+        if terminal := self._terminals.get(pre_token):
+            return terminal
         children, forward, piece_score = self._children, self.forward, self._piece_score
         node, path = 0, [0]
         for stop, byte in enumerate(pre_token, 1):
@@ -89,25 +94,38 @@ class PrefixTrie:
                     start -= 1
                 forward.append(best)
             path.append(forward[node])
-        return divmod(path[-1], _TOKEN_LIMIT)
+        return self._terminals.setdefault(pre_token, divmod(path[-1], _TOKEN_LIMIT))
 
 
-def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, model: UnigramModel, max_nodes: int = MAX_TRIE_NODES
+) -> DataFrame:
     """Per row of ``docs``: ``n_tokens`` and ``log_probability`` of its likeliest segmentation.
 
     As in SentencePiece, a space is put before the text; nothing else is normalized. Of equally
     likely segmentations the shortest counts. A null or empty text has no tokens and
-    log-probability 0. Null and repeated ids pass through.
+    log-probability 0. Null and repeated ids pass through. ``max_nodes`` changes no result.
     """
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
-    work = partial(_count_block, model=docs.sparkSession.sparkContext.broadcast(model))
-    return map_texts(texts(docs).withColumn("text", spaced), work, _SCHEMA, _BLOCK_BYTES)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    work = partial(_count_partition, model=shared, max_nodes=max_nodes)
+    return map_partitions(texts(docs).withColumn("text", spaced), work, _SCHEMA)
 
 
-def _count_block(block: pa.RecordBatch, model: Broadcast) -> Columns:
+def _count_partition(
+    batches: Iterator[pa.RecordBatch], model: Broadcast, max_nodes: int
+) -> Iterator[Columns]:
+    trie = PrefixTrie(model.value)
+    for block in text_blocks(batches):
+        if len(trie.forward) > max_nodes:
+            trie = PrefixTrie(model.value)
+        yield _count_block(block, model.value, trie)
+
+
+def _count_block(block: pa.RecordBatch, model: UnigramModel, trie: PrefixTrie) -> Columns:
     data, bounds = flat_bytes(block["text"])
-    pre_tokens = cut_words(data, bounds, ~model.value.is_spanned[data[:-1], data[1:]])
-    terminals = map(PrefixTrie(model.value).insert, pre_tokens.spellings)
+    pre_tokens = cut_words(data, bounds, ~model.is_spanned[data[:-1], data[1:]])
+    terminals = map(trie.insert, pre_tokens.spellings)
     costs, counts = np.fromiter(terminals, (np.int64, 2)).T
     return {
         "doc_id": block["doc_id"],

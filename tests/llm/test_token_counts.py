@@ -53,3 +53,11 @@ def test_a_shared_prefix_is_scored_once():
     trie = PrefixTrie(UnigramModel(PIECES))
     assert [trie.insert(word)[1] for word in (b"abab", b"aba", b"abb", b"abab")] == [2, 1, 2, 2]
     assert len(trie.forward) == len(["", "a", "ab", "aba", "abab", "abb"])
+
+
+def test_counts_do_not_depend_on_how_long_a_trie_is_kept(session_with, make_corpus):
+    spark = session_with({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    rows = [*((seed, prose(seed)) for seed in range(20)), *ODD_ROWS]
+    docs = spark.read.parquet(f"{make_corpus(rows)}/documents.parquet")
+    model = UnigramModel({" the": -1.0, " ba": -2.0, "ce": -2.5, " bace": -4.5, "di": -3.0})
+    assert rows_of(count_tokens(docs, model, max_nodes=0)) == rows_of(count_tokens(docs, model))
