@@ -73,8 +73,7 @@ def perplexities(docs: DataFrame, model: LanguageModel, hot_grams: int = 1_000_0
     commonest would overload their shards, so every task gets up to ``hot_grams`` of them. That
     changes no result.
 
-    A token that repeats the one before it is counted but costs nothing. Rows that share an id, null
-    included, are scored together. An empty text has only its end.
+    Rows that share an id, null included, are scored together. An empty text has only its end.
     """
     is_hot = _is_among_commonest(model.weights, hot_grams) | (F.col("gram") == 0)
     hot = model.weights.where(is_hot).select("gram", "weight").toArrow()
@@ -210,7 +209,7 @@ def _longest_grams(symbols: np.ndarray, bounds: np.ndarray, order: int) -> np.nd
 
 
 def _count_grams(block: pa.RecordBatch, vocabulary: Vocabulary, order: int) -> Columns:
-    symbols, bounds, _ = vocabulary.symbols(block["text"])
+    symbols, bounds = vocabulary.symbols(block["text"])
     predicted = np.delete(_longest_grams(symbols, bounds, order), bounds[:-1])
     grams, seen = np.unique(predicted, return_counts=True)
     return {"gram": grams, "seen": seen}
@@ -226,12 +225,12 @@ def _look_up(
     """Per text, one row with what is ``settled`` here, and one per n-gram that is left to join."""
     hot_grams, weights = hot_weights.value.index, np.append(hot_weights.value, 0)
     for block in text_blocks(batches):
-        symbols, bounds, token_counts = vocabulary.symbols(block["text"])
+        symbols, bounds = vocabulary.symbols(block["text"])
         longest, text = _longest_grams(symbols, bounds, order), owners(bounds)
-        tokens = token_counts + 1
+        tokens = np.diff(bounds) - 1
         # A shape's probability is shared by all the rare words.
         rare = sums((symbols >= FIRST_SHAPE) & (symbols < FIRST_WORD), bounds)
-        nats = (np.diff(bounds) - 1) * log_floor - rare * log(vocabulary.rare_types)
+        nats = tokens * log_floor - rare * log(vocabulary.rare_types)
         settled = np.rint(nats * _STEPS_PER_NAT).astype(np.int64)
         for length in range(1, order + 1):
             grams = np.where(longest > _mask(length - 1), longest & _mask(length), 0)

@@ -39,8 +39,8 @@ def classify_quality(
     A Kneser-Ney model is trained on all ``trusted`` texts, and every document enters the quantiles
     of its ``lang``, of which null is one more. A perplexity on a limit is kept. A null, empty or
     blank text is rejected and enters no quantile. Rows that share an id, null included, are judged
-    together under their smallest ``lang``. Without trusted text, nothing but blank texts and runs
-    of one word stands out. No documents give no rows.
+    together under their smallest ``lang``. Without trusted text, only blank texts are rejected.
+    No documents give no rows.
     """
     scores = perplexities(docs, train_language_model(trusted, order))
     described = docs.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(

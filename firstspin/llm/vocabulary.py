@@ -17,7 +17,8 @@ SYMBOL_BITS = 15
 # No symbol is 0, so keys of different lengths differ.
 BEGIN, END, FIRST_SHAPE = 1, 2, 3
 _SHAPES = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_digit, pc.utf8_is_alnum)
-FIRST_WORD = FIRST_SHAPE + len(_SHAPES) + 1
+SHAPELESS = FIRST_SHAPE + len(_SHAPES)
+FIRST_WORD = SHAPELESS + 1
 
 _PUNCTUATION = bytes(byte for byte in range(0x21, 0x7F) if byte not in WORD_BYTES)
 _TOKEN_KINDS = byte_kinds(WORD_BYTES, _PUNCTUATION)
@@ -28,8 +29,9 @@ class Vocabulary:
     """Tokens are words and runs of ASCII punctuation, in their own case.
 
     A token in ``words`` has a symbol of its own. Any other is one of about ``rare_types`` and
-    stands for its shape: lower case, capitalized, upper case, digits, mixed or none of these.
-    A token that equals the one before it says nothing new and gets no symbol.
+    stands for its shape: lower case, capitalized, upper case, digits, mixed or ``SHAPELESS``.
+    A token that equals the two before it is shapeless too, or a stutter of common words would be
+    as likely as prose.
     """
 
     words: list[str]
@@ -40,8 +42,8 @@ class Vocabulary:
         """How many symbols can follow another."""
         return FIRST_WORD + len(self.words) - END
 
-    def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's symbols between ``BEGIN`` and ``END``, their bounds, and its token count."""
+    def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's symbols between ``BEGIN`` and ``END``, and their bounds."""
         tokens = split_words(texts, _TOKEN_KINDS)
         spelled = tokens.vocabulary.cast(pa.large_string())
         place = pc.index_in(spelled, pa.array(self.words, pa.large_string()))
@@ -49,13 +51,14 @@ class Vocabulary:
         shape = np.select(fits, range(len(_SHAPES)), len(_SHAPES))
         symbols = pc.coalesce(pc.add(place, FIRST_WORD), FIRST_SHAPE + shape).to_numpy()
         text = tokens.text_numbers
-        fresh = np.flatnonzero(np.diff(text << 32 | tokens.codes, prepend=-1))
+        repeats = np.diff(text << 32 | tokens.codes, prepend=-1) == 0
+        inner = np.where(repeats & np.roll(repeats, 1), SHAPELESS, symbols[tokens.codes])
 
-        bounds = np.searchsorted(fresh, tokens.bounds) + 2 * np.arange(len(tokens.bounds))
+        bounds = tokens.bounds + 2 * np.arange(len(tokens.bounds))
         framed = np.full(bounds[-1], END, np.int64)
         framed[bounds[:-1]] = BEGIN
-        framed[np.arange(len(fresh)) + 2 * text[fresh] + 1] = symbols[tokens.codes[fresh]]
-        return framed, bounds, np.diff(tokens.bounds)
+        framed[np.arange(len(inner)) + 2 * text + 1] = inner
+        return framed, bounds
 
 
 def learn_vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:

@@ -9,7 +9,7 @@ from firstspin.llm import queries
 from firstspin.llm.corpus import read_labels
 from firstspin.llm.kneser_ney import DEFAULT_DISCOUNTS, perplexities, train_language_model
 from firstspin.llm.quality_classifier import Fences, classify_quality
-from firstspin.llm.vocabulary import BEGIN, END, FIRST_SHAPE, FIRST_WORD, Vocabulary
+from firstspin.llm.vocabulary import BEGIN, END, FIRST_SHAPE, FIRST_WORD, SHAPELESS, Vocabulary
 from tests.builders import rows_of
 from tests.llm.samples import ODD_ROWS, prose
 
@@ -47,15 +47,14 @@ class TextbookModel:
         return (own - discounts[min(own, 3)] + freed * lower) / sum(followers.values())
 
 
-def test_rare_words_become_shapes_and_runs_one_symbol():
-    texts = pa.array(["so so été Été ÉTÉ 12 1aB!", "", "!"])
-    symbols, bounds, token_counts = Vocabulary(["so"], 1).symbols(texts)
-    assert token_counts.tolist() == [8, 0, 1]
-    shapes = list(range(FIRST_SHAPE, FIRST_WORD))
+def test_rare_words_become_shapes_and_a_stutter_shapeless():
+    texts = pa.array(["so so été Été ÉTÉ 12 1aB!", "", "so so so so", "so"])
+    symbols, bounds = Vocabulary(["so"], 1).symbols(texts)
     assert [part.tolist() for part in np.split(symbols, bounds[1:-1])] == [
-        [BEGIN, FIRST_WORD, *shapes, END],
+        [BEGIN, FIRST_WORD, FIRST_WORD, *range(FIRST_SHAPE, FIRST_WORD), END],
         [BEGIN, END],
-        [BEGIN, shapes[-1], END],
+        [BEGIN, FIRST_WORD, FIRST_WORD, SHAPELESS, SHAPELESS, END],
+        [BEGIN, FIRST_WORD, END],
     ]
 
 
@@ -91,13 +90,14 @@ def test_joined_weights_give_the_textbook_perplexity(make_docs, order):
 def test_garbled_and_blank_texts_are_rejected(make_docs):
     # Garbled on purpose.
     garbled = [(500, "!! ".join(prose(1).upper().split()), "en"), (501, "buy " * 400, "en")]
+    garbled.append((502, "".join(f"{word} " * 6 for word in prose(2).split()), "en"))
     clean = [(seed, prose(seed), "en") for seed in range(100, 220)]
     found = classify_quality(make_docs(TRUSTED + clean + garbled + ODD_ROWS), make_docs(TRUSTED))
     kept = dict(rows_of(found, "doc_id", "kept"))
 
-    assert found.count() == len(kept) == 182 + len({doc_id for doc_id, _ in ODD_ROWS})
+    assert found.count() == len(kept) == 183 + len({doc_id for doc_id, _ in ODD_ROWS})
     assert all(kept[row[0]] for row in TRUSTED + clean)
-    assert [kept[doc_id] for doc_id in (500, 501, 9001, 9002, 9003)] == [False] * 5
+    assert [kept[doc_id] for doc_id in (500, 501, 502, 9001, 9002, 9003)] == [False] * 6
     assert kept[9004] and None not in kept.values()
 
 
@@ -116,4 +116,4 @@ def test_supplied_documents_are_told_apart_by_half_of_the_labels(spark, data_dir
     found = classify_quality(docs, queries.labelled_good(docs, labels.where("doc_id % 2 = 0")))
     unseen = found.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     assert unseen[unseen.quality == 1].kept.mean() >= 0.98
-    assert unseen[unseen.quality == 0].kept.mean() <= 0.2
+    assert unseen[unseen.quality == 0].kept.mean() <= 0.05
