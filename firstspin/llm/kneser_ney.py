@@ -1,8 +1,8 @@
 """An n-gram language model with interpolated modified Kneser-Ney smoothing, kept as a table.
 
-Estimation follows Chen and Goodman (1998) and consists of aggregations and joins. An n-gram is one
-integer, ``gram``, with its last symbol in the lowest bits. Its ``weight`` is the log of the factor
-by which it raises the probability of that symbol over backing off, plus the log of its own
+Estimation follows Chen and Goodman (1998) and consists of aggregations and joins. Every trusted
+word and n-gram is kept, under a 64-bit hash, ``gram``. Its ``weight`` is the log of the factor by
+which it raises the probability of its last symbol over backing off, plus the log of its own
 back-off mass as the next symbol's context. The log-probability of a text is then just the sum of
 the weights of all its known n-grams, so a single join scores a corpus.
 """
@@ -21,57 +21,67 @@ from pyspark.sql import functions as F
 
 from firstspin.llm.corpus import texts
 from firstspin.llm.tasks import Columns, map_partitions, map_texts, text_blocks
-from firstspin.llm.vocabulary import (
-    FIRST_SHAPE,
-    FIRST_WORD,
-    SYMBOL_BITS,
-    Vocabulary,
-    learn_vocabulary,
-)
+from firstspin.llm.vocabulary import SHAPE_MASK, SHAPELESS, STUTTER, text_symbols
 from firstspin.llm.words import owners, sums
-from firstspin.operators.joins import skew_join
+from firstspin.operators.joins import MAX_FILTER_BLOCKS, MAX_FILTERED_KEYS, skew_join
+from firstspin.operators.key_filter import blocks_for, passes, summarize_keys
 from firstspin.operators.keys import union_rows
 from firstspin.runtime.staging import Staged, stage, staged_result
 
-MAX_ORDER = 63 // SYMBOL_BITS
+# Each further symbol can cost an n-gram's hash one bit of its strength.
+MAX_ORDER = 4
 # The discounts of counts 1, 2 and more, where there is too little text to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Weights are integers, so that their sums do not depend on the order of adding.
 _STEPS_PER_NAT = 1 << 16
 _LOOKUPS = "doc_id bigint, gram bigint, times bigint, settled bigint"
+# An n-gram's hash is the XOR of its symbols, each rotated by so many bits per place from the end.
+_ROTATION = 21
+# Rows that need no weight are spread over the shards by so many keys, counted down from -1.
+_SPARE_KEYS = 1 << 14
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights`` has each ``gram``, its ``weight``, and how often it was ``seen``.
 
-    The weight of the empty n-gram is the back-off mass that all symbols share evenly.
+    The weight of the empty n-gram is the back-off mass that all ``symbols`` share evenly: those
+    that were seen, and one that stands for any other word. That one's probability is divided
+    among the shapes, by the logarithms in ``shape_weights``.
     """
 
-    vocabulary: Vocabulary
+    symbols: int
+    shape_weights: list[int]
     order: int
     weights: DataFrame
 
 
-def train_language_model(
-    trusted: DataFrame, order: int = 3, min_word_share: float = 5e-5
-) -> LanguageModel:
+def train_language_model(trusted: DataFrame, order: int = 3) -> LanguageModel:
     """Estimate the model from all texts of ``trusted``. Without any, all symbols are as likely."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}")
-    vocabulary = learn_vocabulary(texts(trusted), min_word_share)
-    count = partial(_count_grams, vocabulary=vocabulary, order=order)
-    counts = map_texts(texts(trusted), count, "gram bigint, seen bigint")
-    return LanguageModel(vocabulary, order, _estimate(counts, order, vocabulary.size))
+    schema = ", ".join(f"{place} bigint" for place in _places(order))
+    weights = _estimate(map_texts(texts(trusted), partial(_list_grams, order=order), schema), order)
+    shape = F.col("gram").bitwiseAND(SHAPE_MASK).cast("int")
+    kinds = weights.where("is_symbol").groupBy(shape.alias("shape"))
+    tally = kinds.agg(F.count("*").alias("words"), F.expr("count_if(seen = 1) AS once")).collect()
+    # New words are expected to be shaped like those that were seen once.
+    once = {row.shape: row.once for row in tally}
+    odds = np.array([once.get(number, 0) + 1 for number in range(SHAPELESS + 1)])
+    shape_weights = np.rint(np.log(odds / odds.sum()) * _STEPS_PER_NAT).astype(int).tolist()
+    # Scoring charges every token for its shape, so a known word's weight gives that back.
+    charged = F.when(F.col("is_symbol"), F.lit(shape_weights)[shape]).otherwise(0)
+    weights = weights.select("gram", (F.col("weight") - charged).alias("weight"), "seen")
+    return LanguageModel(sum(row.words for row in tally) + 1, shape_weights, order, weights)
 
 
 def perplexities(docs: DataFrame, model: LanguageModel, hot_grams: int = 1_000_000) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, with the end of the text, and ``log_perplexity`` in nats.
 
     N-grams are counted per document and joined to the model, which the join shards by key. The
-    commonest would overload their shards, so every task gets up to ``hot_grams`` of them. That
-    changes no result.
+    commonest would overload their shards, so every task gets up to ``hot_grams`` of them, and
+    a Bloom filter spares most unknown ones the shuffle. Neither changes a result.
 
     Rows that share an id, null included, are scored together. An empty text has only its end.
     """
@@ -80,13 +90,15 @@ def perplexities(docs: DataFrame, model: LanguageModel, hot_grams: int = 1_000_0
     hot_weights = pd.Series(hot["weight"].to_numpy(), hot["gram"].to_numpy())
     work = partial(
         _look_up,
-        vocabulary=model.vocabulary,
         order=model.order,
-        log_floor=hot_weights.get(0, 0) / _STEPS_PER_NAT - log(model.vocabulary.size),
-        hot_weights=docs.sparkSession.sparkContext.broadcast(hot_weights[hot_weights.index > 0]),
+        log_floor=hot_weights.get(0, 0) / _STEPS_PER_NAT - log(model.symbols),
+        log_symbols=log(model.symbols),
+        shape_weights=np.array(model.shape_weights),
+        hot_weights=docs.sparkSession.sparkContext.broadcast(hot_weights[hot_weights.index != 0]),
     )
-    lookups = map_partitions(texts(docs), work, _LOOKUPS)
-    weighted = skew_join(lookups, model.weights.where(~is_hot).drop("seen"), "gram", "left")
+    sharded = model.weights.where(~is_hot).drop("seen")
+    lookups = _sift(map_partitions(texts(docs), work, _LOOKUPS), sharded)
+    weighted = skew_join(lookups, sharded, "gram", "left")
     tokens = F.sum(F.when(F.col("settled").isNotNull(), F.col("times")))
     steps = F.coalesce("settled", F.col("times") * F.col("weight"))
     found = weighted.where(steps.isNotNull()).groupBy("doc_id")
@@ -94,6 +106,17 @@ def perplexities(docs: DataFrame, model: LanguageModel, hot_grams: int = 1_000_0
     return found.agg(tokens.alias("n_tokens"), mean.alias("log_perplexity"))
 
 
+def _sift(lookups: DataFrame, weights: DataFrame) -> DataFrame:
+    """The lookups that have a weight or a spare key, and some others."""
+    keys = weights.select("gram").union(weights.sparkSession.range(-_SPARE_KEYS, 0))
+    count = keys.count()
+    if count > MAX_FILTERED_KEYS:
+        return lookups
+    key_hash, blocks = F.xxhash64("gram"), min(blocks_for(count), MAX_FILTER_BLOCKS)
+    summary = F.broadcast(stage(summarize_keys(keys, key_hash, blocks)))
+    return lookups.join(summary, passes(key_hash, summary, blocks), "left_semi")
+
+
 def _is_among_commonest(weights: DataFrame, limit: int) -> Column:
     """True for at most ``limit`` n-grams that were seen twice or more, the commonest first."""
     level, lowest = F.floor(4 * F.log2("seen")), 1
@@ -106,29 +129,37 @@ def _is_among_commonest(weights: DataFrame, limit: int) -> Column:
 
 
 @staged_result
-def _estimate(counts: DataFrame, order: int, symbols: int) -> DataFrame:
-    total = F.sum("seen")
-    pending = counts.groupBy("gram").agg(total.alias("count"), total.alias("seen"))
+def _estimate(grams: DataFrame, order: int) -> DataFrame:
+    rows = F.count("*")
+    pending = grams.groupBy(*_places(order)).agg(rows.alias("count"), rows.alias("seen"))
     # Below the highest order, an n-gram counts the different symbols that precede it. Those at
     # the beginning of a text have none and keep their own counts.
     levels = {}
     for length in range(order, 0, -1):
-        is_due = F.col("gram") > _mask(length - 1)
+        *suffix, first = _places(length)
+        is_due = F.col(first) != 0
         staged = Staged(pending, **_tally(F.when(is_due, F.col("count"))))
         tally = staged.metrics
         levels[length] = staged.frame.where(is_due).withColumn("discount", _discount(tally))
-        continued = levels[length].groupBy(_suffix(length - 1).alias("gram"))
-        shorter = continued.agg(F.count("*").alias("count"), total.alias("seen"))
-        pending = union_rows(shorter, staged.frame.where(~is_due))
-    return _weights(levels, floor=_freed_share(tally) / symbols)
+        continued = levels[length].groupBy(*suffix)
+        shorter = continued.agg(rows.alias("count"), F.sum("seen").alias("seen"))
+        pending = union_rows(shorter, staged.frame.where(~is_due).drop(first))
+    return _weights(levels, tally)
 
 
-def _mask(length: int) -> int:
-    return (1 << SYMBOL_BITS * length) - 1
+def _places(length: int) -> list[str]:
+    """The columns of an n-gram's symbols, from the last one backwards."""
+    return [f"back{place}" for place in range(length)]
 
 
-def _suffix(length: int) -> Column:
-    return F.col("gram").bitwiseAND(_mask(length))
+def _hash(places: list[str]) -> Column:
+    """The ``gram`` of the symbols in these columns. That of none is 0."""
+    gram = F.lit(0).cast("bigint")
+    for place, name in enumerate(places):
+        bits = _ROTATION * place
+        rotated = F.shiftleft(name, bits).bitwiseOR(F.shiftrightunsigned(name, -bits % 64))
+        gram = gram.bitwiseXOR(rotated)
+    return gram
 
 
 def _tally(count: Column) -> dict[str, Column]:
@@ -160,13 +191,14 @@ def _freed_share(tally: Mapping[str, int]) -> float:
     return float(np.dot(grams, _discounts(tally))) / tally["total"] if tally["total"] else 1.0
 
 
-def _weights(levels: Mapping[int, DataFrame], floor: float) -> DataFrame:
-    """Interpolate the orders from the lowest up. No key has more rows than there are symbols."""
-    context = F.shiftright("gram", SYMBOL_BITS).alias("context")
+def _weights(levels: Mapping[int, DataFrame], unigrams: Mapping[str, int]) -> DataFrame:
+    """Interpolate the orders from the lowest up, given the tally of the ``unigrams``."""
+    placed = {n: rows.withColumn("context", _hash(_places(n)[1:])) for n, rows in levels.items()}
+    followers = (rows.select("context", "count", "discount", "seen") for rows in placed.values())
     discounted = F.sum(F.col("discount").cast("decimal(12, 10)")).cast("double")
     contexts = stage(
-        union_rows(*levels.values())
-        .groupBy(context)
+        union_rows(*followers)
+        .groupBy("context")
         .agg(
             F.sum("count").alias("total"),
             (discounted / F.sum("count")).alias("mass"),
@@ -175,68 +207,75 @@ def _weights(levels: Mapping[int, DataFrame], floor: float) -> DataFrame:
     )
     gains, lower = [], None
     for length in sorted(levels):
-        level = levels[length].select("*", context, _suffix(length - 1).alias("suffix"))
-        level = level.join(contexts.drop("seen"), "context")
         if lower is None:
-            backed_off = F.lit(floor)
+            level = levels[length].withColumn("total", F.lit(unigrams["total"]))
+            backed_off = F.lit(_freed_share(unigrams) / (unigrams["grams"] + 1))
         else:
-            level, backed_off = level.join(lower, "suffix"), F.col("mass") * F.col("lower")
+            level = skew_join(placed[length], contexts.drop("seen"), "context")
+            level = level.withColumn("suffix", _hash(_places(length - 1)))
+            level, backed_off = skew_join(level, lower, "suffix"), F.col("mass") * F.col("lower")
         probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
         onward = probability if length < len(levels) else F.lit(0.0)
-        gain = _in_steps(probability / backed_off)
-        table = stage(level.select("gram", gain, "seen", onward.alias("lower")))
-        gains.append(table.drop("lower"))
+        gram, gain = _hash(_places(length)).alias("gram"), _in_steps(probability / backed_off)
+        table = stage(level.select(gram, gain, "seen", onward.alias("lower")))
+        gains.append(table.drop("lower").withColumn("is_symbol", F.lit(length == 1)))
         lower = table.select(F.col("gram").alias("suffix"), "lower")
 
     masses = contexts.select(F.col("context").alias("gram"), _in_steps(F.col("mass")), "seen")
-    as_both = union_rows(*gains[:-1], masses).groupBy("gram")
-    shorter = as_both.agg(F.sum("weight").alias("weight"), F.max("seen").alias("seen"))
-    return union_rows(shorter, gains[-1])
+    as_both = union_rows(*gains[:-1], masses.withColumn("is_symbol", F.lit(False))).groupBy("gram")
+    largest = (F.max(name).alias(name) for name in ("seen", "is_symbol"))
+    return union_rows(as_both.agg(F.sum("weight").alias("weight"), *largest), gains[-1])
 
 
 def _in_steps(factor: Column) -> Column:
     return F.rint(F.ln(factor) * _STEPS_PER_NAT).cast("bigint").alias("weight")
 
 
-def _longest_grams(symbols: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarray:
-    """For each symbol, the longest n-gram that ends with it inside its text."""
-    grams = symbols
-    for _ in range(order - 1):
-        before = np.roll(grams, 1)
-        before[bounds[:-1]] = 0
-        grams = before << SYMBOL_BITS | symbols
-    return grams
+def _histories(symbols: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """The symbols, then those one place before them, and so on. Before a text there is 0."""
+    for _ in range(order):
+        yield symbols
+        symbols = np.roll(symbols, 1)
+        symbols[bounds[:-1]] = 0
+
+
+def _hashed_grams(symbols: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """Per length, the ``_hash`` of the n-gram that ends with each symbol, or 0 if there is none."""
+    grams = np.zeros_like(symbols)
+    for place, earlier in enumerate(_histories(symbols.view(np.uint64), bounds, order)):
+        bits = _ROTATION * place
+        grams ^= (earlier << bits | earlier >> -bits % 64).view(np.int64)
+        yield np.where(earlier != 0, grams, 0)
 
 
-def _count_grams(block: pa.RecordBatch, vocabulary: Vocabulary, order: int) -> Columns:
-    symbols, bounds = vocabulary.symbols(block["text"])
-    predicted = np.delete(_longest_grams(symbols, bounds, order), bounds[:-1])
-    grams, seen = np.unique(predicted, return_counts=True)
-    return {"gram": grams, "seen": seen}
+def _list_grams(block: pa.RecordBatch, order: int) -> Columns:
+    symbols, bounds = text_symbols(block["text"])
+    predicted = (np.delete(earlier, bounds[:-1]) for earlier in _histories(symbols, bounds, order))
+    return dict(zip(_places(order), predicted))
 
 
 def _look_up(
     batches: Iterator[pa.RecordBatch],
-    vocabulary: Vocabulary,
     order: int,
     log_floor: float,
+    log_symbols: float,
+    shape_weights: np.ndarray,
     hot_weights: Broadcast,
 ) -> Iterator[Columns]:
     """Per text, one row with what is ``settled`` here, and one per n-gram that is left to join."""
     hot_grams, weights = hot_weights.value.index, np.append(hot_weights.value, 0)
     for block in text_blocks(batches):
-        symbols, bounds = vocabulary.symbols(block["text"])
-        longest, text = _longest_grams(symbols, bounds, order), owners(bounds)
-        tokens = np.diff(bounds) - 1
-        # A shape's probability is shared by all the rare words.
-        rare = sums((symbols >= FIRST_SHAPE) & (symbols < FIRST_WORD), bounds)
-        nats = tokens * log_floor - rare * log(vocabulary.rare_types)
+        symbols, bounds = text_symbols(block["text"])
+        text, tokens = owners(bounds), np.diff(bounds) - 1
+        # A stutter's probability is shared by all the words that could be repeated.
+        nats = tokens * log_floor - sums(symbols == STUTTER, bounds) * log_symbols
         settled = np.rint(nats * _STEPS_PER_NAT).astype(np.int64)
-        for length in range(1, order + 1):
-            grams = np.where(longest > _mask(length - 1), longest & _mask(length), 0)
+        charged = shape_weights[symbols & SHAPE_MASK]
+        settled += sums(charged, bounds) - charged[bounds[:-1]]
+        for grams in _hashed_grams(symbols, bounds, order):
             place = hot_grams.get_indexer(grams)
             settled += sums(weights[place], bounds)
-            missed = np.flatnonzero((place < 0) & (grams > 0))
+            missed = np.flatnonzero((place < 0) & (grams != 0))
             left = pa.table({"text": text[missed], "gram": grams[missed]})
             grouped = left.group_by(left.column_names, use_threads=False)
             counted = grouped.aggregate([([], "count_all")])
@@ -247,5 +286,5 @@ def _look_up(
                 "settled": pa.nulls(len(counted), pa.int64()),
             }
         # These rows match no n-gram; their keys only spread them over the shards.
-        unmatched = -1 - np.arange(len(block))
+        unmatched = -1 - np.arange(len(block)) % _SPARE_KEYS
         yield {"doc_id": block["doc_id"], "gram": unmatched, "times": tokens, "settled": settled}

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstspin.llm.corpus import join_ids
+from firstspin.llm.corpus import join_ids, whole_text
 from firstspin.llm.kneser_ney import perplexities, train_language_model
 from firstspin.operators.joins import skew_join
 from firstspin.runtime.staging import stage, staged_result
@@ -22,6 +22,9 @@ class Fences(NamedTuple):
     corpus is lost. Monotonous text has less than the share ``monotony`` of its logarithm. A mean
     over few tokens is uncertain, so both limits widen by ``noise / sqrt(n_tokens)`` nats.
     ``Fences(0.9, 1, 0, 0)`` simply drops the worst tenth of each language.
+
+    The model knows trusted texts by heart. So that they and their near copies do not pass for
+    monotonous, the lower limit is never above the perplexity of a trusted text of the language.
     """
 
     quantile: float = 0.6
@@ -43,18 +46,24 @@ def classify_quality(
     No documents give no rows.
     """
     scores = perplexities(docs, train_language_model(trusted, order))
+    text_hash = F.xxhash64(whole_text())
     described = docs.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(
-        F.min("lang").cast("string").alias("lang"), F.count("*").alias("rows")
+        F.min("lang").cast("string").alias("lang"),
+        F.count("*").alias("rows"),
+        F.min(text_hash).alias("text_hash"),
     )
-    scored = stage(skew_join(described, scores, "doc_id"))
+    learned = trusted.select(text_hash.alias("text_hash"), F.lit(True).alias("is_trusted"))
+    marked = skew_join(described, learned.distinct(), "text_hash", "left").drop("text_hash")
+    scored = stage(skew_join(marked, scores, "doc_id"))
 
     level, has_words = F.round("log_perplexity", _DECIMALS), F.col("n_tokens") > F.col("rows")
-    histogram = scored.where(has_words).groupBy("lang", level.alias("level")).count()
+    histogram = scored.where(has_words).groupBy("lang", "is_trusted", level.alias("level")).count()
     quantiles = histogram.groupBy("lang").agg(
-        F.percentile("level", float(fences.quantile), F.col("count")).alias("usual")
+        F.percentile("level", float(fences.quantile), F.col("count")).alias("usual"),
+        F.min(F.when(F.col("is_trusted"), F.col("level"))).alias("by_heart"),
     )
     margin = fences.noise / F.sqrt("n_tokens")
-    low = F.col("usual") * fences.monotony - margin
+    low = F.least(F.col("usual") * fences.monotony, "by_heart") - margin
     high = F.col("usual") + log(fences.tolerance) + margin
     return skew_join(scored, stage(quantiles), "lang", "left").select(
         "doc_id",

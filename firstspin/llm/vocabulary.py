@@ -1,83 +1,40 @@
-"""Texts as sequences of small numbers, so that an n-gram fits in one 64-bit key."""
-
-from dataclasses import dataclass
+"""Texts as sequences of 64-bit symbols. A word's symbol is its hash, so no task needs a list."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from firstspin.llm.tasks import Columns, map_texts
-from firstspin.llm.words import WORD_BYTES, byte_kinds, split_words
-from firstspin.runtime.staging import Staged
+from xxhash import xxh3_64_intdigest
 
-SYMBOL_BITS = 15
+from firstspin.llm.words import WORD_BYTES, byte_kinds, scramble, split_words
 
-# No symbol is 0, so keys of different lengths differ.
-BEGIN, END, FIRST_SHAPE = 1, 2, 3
 _SHAPES = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_digit, pc.utf8_is_alnum)
-SHAPELESS = FIRST_SHAPE + len(_SHAPES)
-FIRST_WORD = SHAPELESS + 1
+SHAPELESS = len(_SHAPES)
+# A symbol's lowest bits tell its shape: lower case, capitalized, upper case, digits, mixed or none.
+SHAPE_MASK = 7
+BEGIN, END, STUTTER = (scramble(np.arange(3)).view(np.int64) & ~SHAPE_MASK | SHAPELESS).tolist()
 
 _PUNCTUATION = bytes(byte for byte in range(0x21, 0x7F) if byte not in WORD_BYTES)
 _TOKEN_KINDS = byte_kinds(WORD_BYTES, _PUNCTUATION)
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Tokens are words and runs of ASCII punctuation, in their own case.
+def text_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's symbols between ``BEGIN`` and ``END``, and their bounds.
 
-    A token in ``words`` has a symbol of its own. Any other is one of about ``rare_types`` and
-    stands for its shape: lower case, capitalized, upper case, digits, mixed or ``SHAPELESS``.
-    A token that equals the two before it is shapeless too, or a stutter of common words would be
+    Tokens are words and runs of ASCII punctuation, in their own case, and each has a symbol of its
+    own. One that equals the two before it is a ``STUTTER``, or a stutter of common words would be
     as likely as prose.
     """
-
-    words: list[str]
-    rare_types: int
-
-    @property
-    def size(self) -> int:
-        """How many symbols can follow another."""
-        return FIRST_WORD + len(self.words) - END
-
-    def symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's symbols between ``BEGIN`` and ``END``, and their bounds."""
-        tokens = split_words(texts, _TOKEN_KINDS)
-        spelled = tokens.vocabulary.cast(pa.large_string())
-        place = pc.index_in(spelled, pa.array(self.words, pa.large_string()))
-        fits = [np.asarray(has_shape(spelled)) for has_shape in _SHAPES]
-        shape = np.select(fits, range(len(_SHAPES)), len(_SHAPES))
-        symbols = pc.coalesce(pc.add(place, FIRST_WORD), FIRST_SHAPE + shape).to_numpy()
-        text = tokens.text_numbers
-        repeats = np.diff(text << 32 | tokens.codes, prepend=-1) == 0
-        inner = np.where(repeats & np.roll(repeats, 1), SHAPELESS, symbols[tokens.codes])
-
-        bounds = tokens.bounds + 2 * np.arange(len(tokens.bounds))
-        framed = np.full(bounds[-1], END, np.int64)
-        framed[bounds[:-1]] = BEGIN
-        framed[np.arange(len(inner)) + 2 * text + 1] = inner
-        return framed, bounds
-
-
-def learn_vocabulary(texts: DataFrame, min_share: float) -> Vocabulary:
-    """The tokens that occur twice or more and make up ``min_share`` of all, which bounds them."""
-    if FIRST_WORD + 1 / min_share > 1 << SYMBOL_BITS:
-        raise ValueError(f"A share of {min_share} admits more words than there are symbols")
-    counts = map_texts(texts, _count_tokens, "word string, seen bigint")
-    totals = Staged(
-        counts.groupBy("word").agg(F.sum("seen").alias("seen")),
-        keep="seen > 1",
-        types=F.count("*"),
-        tokens=F.coalesce(F.sum("seen"), F.lit(0)),
-    )
-    common = totals.frame.where(F.col("seen") >= min_share * totals.metrics["tokens"])
-    words = sorted(row.word for row in common.collect())
-    totals.discard()
-    return Vocabulary(words, rare_types=max(1, totals.metrics["types"] - len(words)))
-
-
-def _count_tokens(block: pa.RecordBatch) -> Columns:
-    tokens = split_words(block["text"], _TOKEN_KINDS)
-    return {"word": tokens.vocabulary, "seen": np.bincount(tokens.codes)}
+    tokens = split_words(texts, _TOKEN_KINDS)
+    hashes = np.fromiter(map(xxh3_64_intdigest, tokens.spellings), np.uint64).view(np.int64)
+    spelled = tokens.vocabulary.cast(pa.large_string())
+    fits = [np.asarray(has_shape(spelled)) for has_shape in _SHAPES]
+    symbols = hashes & ~SHAPE_MASK | np.select(fits, range(len(_SHAPES)), SHAPELESS)
+    text = tokens.text_numbers
+    repeats = np.diff(text << 32 | tokens.codes, prepend=-1) == 0
+    inner = np.where(repeats & np.roll(repeats, 1), STUTTER, symbols[tokens.codes])
+
+    bounds = tokens.bounds + 2 * np.arange(len(tokens.bounds))
+    framed = np.full(bounds[-1], END, np.int64)
+    framed[bounds[:-1]] = BEGIN
+    framed[np.arange(len(inner)) + 2 * text + 1] = inner
+    return framed, bounds

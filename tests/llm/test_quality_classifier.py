@@ -9,7 +9,7 @@ from firstspin.llm import queries
 from firstspin.llm.corpus import read_labels
 from firstspin.llm.kneser_ney import DEFAULT_DISCOUNTS, perplexities, train_language_model
 from firstspin.llm.quality_classifier import Fences, classify_quality
-from firstspin.llm.vocabulary import BEGIN, END, FIRST_SHAPE, FIRST_WORD, SHAPELESS, Vocabulary
+from firstspin.llm.vocabulary import BEGIN, END, SHAPE_MASK, SHAPELESS, STUTTER, text_symbols
 from tests.builders import rows_of
 from tests.llm.samples import ODD_ROWS, prose
 
@@ -47,40 +47,62 @@ class TextbookModel:
         return (own - discounts[min(own, 3)] + freed * lower) / sum(followers.values())
 
 
-def test_rare_words_become_shapes_and_a_stutter_shapeless():
+def test_every_word_has_its_own_symbol_and_shape_except_in_a_stutter():
     texts = pa.array(["so so été Été ÉTÉ 12 1aB!", "", "so so so so", "so"])
-    symbols, bounds = Vocabulary(["so"], 1).symbols(texts)
+    symbols, bounds = text_symbols(texts)
+    so, *others = symbols[2:9].tolist()
+    assert len({BEGIN, END, STUTTER, so, *others}) == 10
+    assert [symbol & SHAPE_MASK for symbol in others] == list(range(SHAPELESS + 1))
     assert [part.tolist() for part in np.split(symbols, bounds[1:-1])] == [
-        [BEGIN, FIRST_WORD, FIRST_WORD, *range(FIRST_SHAPE, FIRST_WORD), END],
+        [BEGIN, so, so, *others, END],
         [BEGIN, END],
-        [BEGIN, FIRST_WORD, FIRST_WORD, SHAPELESS, SHAPELESS, END],
-        [BEGIN, FIRST_WORD, END],
+        [BEGIN, so, so, STUTTER, STUTTER, END],
+        [BEGIN, so, END],
     ]
 
 
+def test_words_seen_once_among_very_many_are_known_in_their_order(make_docs):
+    # Words made up for the test.
+    model = train_language_model(make_docs([(0, " ".join(f"w{n}" for n in range(40_000)))]))
+    docs = make_docs([(1, "w7 w8 w9"), (2, "w9 w8 w7"), (3, "x7 x8 x9"), (4, "$ % &")])
+    as_seen, reordered, unseen, odd = (row[2] for row in rows_of(perplexities(docs, model)))
+    assert as_seen < reordered < unseen < odd
+    assert model.symbols == 40_002
+
+
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_joined_weights_give_the_textbook_perplexity(make_docs, order):
     trusted = [*TRUSTED, (98, "Solo"), (99, None)]
     model = train_language_model(make_docs(trusted), order)
 
     def symbols(text):
-        return model.vocabulary.symbols(pa.array([text or ""]))[0].tolist()
+        return text_symbols(pa.array([text or ""]))[0].tolist()
+
+    sentences = [symbols(row[1]) for row in trusted]
+    seen = Counter(symbol for own in sentences for symbol in own[1:])
+    textbook = TextbookModel(sentences, order, len(seen) + 1)
+    shapes = Counter(range(SHAPELESS + 1))
+    shapes.update(symbol & SHAPE_MASK for symbol, times in seen.items() if times == 1)
 
-    textbook = TextbookModel([symbols(row[1]) for row in trusted], order, model.vocabulary.size)
-    alphabet = range(END, END + model.vocabulary.size)
+    def probability(context, symbol):
+        share = 1 if symbol in seen else shapes[symbol & SHAPE_MASK] / shapes.total()
+        return share * textbook.probability(context, symbol)
+
+    alphabet = [*seen, *symbols("été Été ÉTÉ 12 1aB!")[1:-1]]
     context = tuple(symbols(TRUSTED[0][1])[: order - 1])
-    assert sum(textbook.probability(context, symbol) for symbol in alphabet) == pytest.approx(1)
+    assert sum(probability(context, symbol) for symbol in alphabet) == pytest.approx(1)
 
     def log_perplexity(text):
         own = symbols(text)
         nats = sum(
-            log(textbook.probability(tuple(own[max(0, at - order + 1) : at]), own[at]))
-            - (FIRST_SHAPE <= own[at] < FIRST_WORD) * log(model.vocabulary.rare_types)
+            log(probability(tuple(own[max(0, at - order + 1) : at]), own[at]))
+            - (own[at] == STUTTER) * log(textbook.size)
             for at in range(1, len(own))
         )
         return -nats / (len(text.replace(".", " .").split()) + 1)
 
     rows = [*TRUSTED[:3], *((seed, prose(seed)) for seed in range(70, 80)), (80, ""), (81, "a a a")]
+    rows.append((82, f"Solo Unheard {TRUSTED[0][1]}"))
     docs, expected = make_docs(rows), {row[0]: log_perplexity(row[1]) for row in rows}
     all_joined, mostly_local = (rows_of(perplexities(docs, model, hot)) for hot in (0, 500))
     assert all_joined == mostly_local
@@ -101,6 +123,13 @@ def test_garbled_and_blank_texts_are_rejected(make_docs):
     assert kept[9004] and None not in kept.values()
 
 
+def test_trusted_texts_and_their_near_copies_are_not_monotonous(make_docs):
+    # Words made up for the test; no two texts share one.
+    rows = [(n, " ".join(f"w{n}x{place}" for place in range(3000))) for n in range(10)]
+    docs = make_docs([*rows, (10, f"{rows[0][1]} more")])
+    assert rows_of(classify_quality(docs, make_docs(rows[:2])), "kept") == [(True,)] * 11
+
+
 def test_each_language_has_its_own_quantile(make_docs):
     own = [(seed, prose(seed), "en") for seed in range(100, 121)]
     foreign = [(seed, prose(seed)[::-1], "xx") for seed in range(200, 221)]
