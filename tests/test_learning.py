@@ -1,7 +1,7 @@
 """The models, scored on what was held out from them."""
 
 from collections import Counter, defaultdict
-from itertools import product
+from itertools import permutations, product
 from random import Random
 
 import numpy as np
@@ -127,6 +127,28 @@ def test_best_connected_strangers_follow_those_who_were_introduced(spark, awkwar
         assert candidates[len(introduced) :] == others[: max(0, 10 - len(introduced))]
 
 
+def test_every_shared_collaborator_introduces_a_pair(make_tables, monkeypatch):
+    guests = [f"guest{n}" for n in range(60)]
+    duets = list(product(["host", "other-host"], guests))
+    tables = make_tables(
+        artists=[(artist, artist, 1) for artist in ("host", "other-host", *guests)],
+        track_artist=[(f"t{n}", artist) for n, pair in enumerate(duets) for artist in pair],
+    )
+    fitted = {}
+
+    def record(examples, *arguments):
+        for row in examples.collect():
+            fitted[row.artist_id, row.candidate_id] = row.introductions, row.weight
+        return fit_ridge(examples, *arguments)
+
+    monkeypatch.setattr("firstspin.learning.collaborators.fit_ridge", record)
+    recommend_collaborators(collaboration_network(tables), tables)
+
+    assert fitted == {(a, b): (2, 2 * (10**9 // 60)) for a, b in permutations(guests, 2)} | {
+        pair: (60, 60 * 10**9 // 2) for pair in permutations(["host", "other-host"])
+    }
+
+
 MODELS = {
     "collaborators": lambda tables, net: recommend_collaborators(net, tables, hold_out=True),
     "genres": lambda tables, network: predict_genres(tables["artist_genre"], network),
