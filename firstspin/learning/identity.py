@@ -4,7 +4,7 @@ Names only propose. Two ids are taken for one act if they share enough of their
 collaborators and genres weighted by rarity, and are never credited on the same track.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstspin.graph.components import label_components
@@ -33,7 +33,7 @@ def resolve_identities(tables: Tables, network: Network, min_overlap: float = 0.
     groups = stage(name_groups(artists.frame))
     similar = groups.groupBy("artist_id").agg(F.expr("max(group_size) - 1 AS similar_names"))
     traits = _weighted(_stored_traits(similar, tables, network), tables, network, artists.row_count)
-    compared = _overlaps(artists.frame, groups, stage(traits))
+    compared = _overlaps(artists.frame, groups, stage(traits), min_overlap)
     alike = stage(compared.where(f"shared_traits >= 2 AND overlap >= {min_overlap}"))
     apart = new_rows(alike, _credited_together(alike, tables["track_artist"]), _PAIR)
 
@@ -75,7 +75,7 @@ def match_imported_artists(tables: Tables, network: Network, min_overlap: float
         listed("genres", _GENRE),
     )
     traits = stage(_weighted(held, tables, network, stored.row_count))
-    compared = _overlaps(everyone, groups, traits)
+    compared = _overlaps(everyone, groups, traits, min_overlap)
     alike = compared.where(F.col("artist_id").startswith(_IMPORTED)).where(
         f"(shared_collaborators >= 1 OR shared_traits >= 2) AND overlap >= {min_overlap}"
     )
@@ -123,23 +123,38 @@ def _weighted(traits: DataFrame, tables: Tables, network: Network, total: int) -
     return skew_join(traits, holders, "trait", "left").withColumn("weight", rarity).drop("count")
 
 
-def _overlaps(artists: DataFrame, groups: DataFrame, traits: DataFrame) -> DataFrame:
-    """Compare each id with its anchors: per trait, the most credited similar name that has it.
+def _rarest(traits: DataFrame, min_overlap: float) -> DataFrame:
+    """Each id's rarest traits: so many that the others together fall short of ``min_overlap``."""
+    own = Window.partitionBy("artist_id")
+    from_commonest = F.sum("weight").over(own.orderBy("weight", "trait"))
+    shares = traits.withColumn("share", from_commonest / F.sum("weight").over(own))
+    return shares.where(f"share >= {min_overlap}").drop("share")
 
-    An id thus meets, per group, at most as many others as it has traits, however common its name.
+
+def _overlaps(
+    artists: DataFrame, groups: DataFrame, traits: DataFrame, min_overlap: float
+) -> DataFrame:
+    """Compare each id with its anchors: all similar names that have one of its rarest traits.
+
+    No other can reach ``min_overlap``. Of two ids, the anchor is the one with the lower
+    ``standing``: the more credited, or else the smaller.
     """
     block = ["name_group", "trait"]
-    members = groups.join(artists.select("artist_id", "credits"), "artist_id")
-    held = skew_join(traits, members, "artist_id")
-    anchors = held.groupBy(*block).agg(_most_credited().alias("anchor_id"))
-    pairs = skew_join(held, anchors, block).select(*_PAIR).where("artist_id != anchor_id")
+    standings = artists.selectExpr("artist_id", "struct(-credits, artist_id) AS standing")
+    members = groups.join(standings, "artist_id")
+    held, sought = (
+        skew_join(rows, members, "artist_id").select(*block, "artist_id", "standing")
+        for rows in (traits, _rarest(traits, min_overlap))
+    )
+    met = tiled_join(sought, stage(held.toDF(*block, "anchor_id", "anchor_standing")), block)
+    pairs = met.where("anchor_standing < standing").select(*_PAIR, "anchor_standing")
     of_anchor = traits.selectExpr("artist_id AS anchor_id", "trait", "weight AS shared_weight")
     is_shared = F.col("shared_weight").isNotNull()
     is_collaborator = F.col("trait").startswith(_COLLABORATOR)
     return (
         tiled_join(pairs.distinct(), traits, ["artist_id"])
         .join(of_anchor, ["anchor_id", "trait"], "left")
-        .groupBy(*_PAIR)
+        .groupBy(*_PAIR, "anchor_standing")
         .agg(
             F.count_if(is_shared).alias("shared_traits"),
             F.count_if(is_shared & is_collaborator).alias("shared_collaborators"),
@@ -157,7 +172,8 @@ def _credited_together(pairs: DataFrame, track_artist: DataFrame) -> DataFrame:
 
 def _acts(artists: DataFrame, alike: DataFrame, *summaries: Column) -> DataFrame:
     """Tie each id to its best match, and add ``act_id``, ``act_size`` and the act's summaries."""
-    best = F.max(F.struct("overlap", "anchor_id")).alias("best")
+    preference = F.struct(-F.col("overlap"), "anchor_standing")
+    best = F.min_by(F.struct("overlap", "anchor_id"), preference).alias("best")
     matches = stage(alike.groupBy("artist_id").agg(best).select("artist_id", "best.*"))
     matched = artists.join(matches, "artist_id", "left")
     labelled = label_components(matched, "artist_id", matches.select(*_PAIR))

@@ -238,6 +238,23 @@ def test_identity_needs_a_similar_name_and_shared_traits(make_tables):
     }
 
 
+def test_ids_of_one_act_meet_although_a_busier_namesake_has_each_of_their_traits(make_tables):
+    genres = ["folk", "jazz", "soul"]
+    namesakes = [f"{genre}-star" for genre in genres]
+    tables = make_tables(
+        artists=[(artist, "Moss Choir", 1) for artist in ("first", "second", *namesakes)],
+        artist_genre=[*product(["first", "second"], genres), *zip(namesakes, genres)],
+        track_artist=[(f"solo-{artist}", artist) for artist in namesakes],
+        imported_artists=[(1, "Moss Choir", genres, [])],
+    )
+    network = collaboration_network(tables)
+
+    acts = dict(rows_of(resolve_identities(tables, network), "artist_id", "act_id"))
+    assert acts == {"first": "first", "second": "first"} | dict(zip(namesakes, namesakes))
+    matches = match_imported_artists(tables, network)
+    assert rows_of(matches, "import_id", "artist_id", "overlap") == [(1, "first", 1.0)]
+
+
 def test_names_of_any_length_are_grouped_despite_a_typo_or_a_third_name(make_tables):
     long_name = "".join(Random(1).choices("abcdefgh", k=20_000))
     names = {
