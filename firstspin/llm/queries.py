@@ -11,8 +11,10 @@ from firstspin.llm.corpus import join_ids, read_benchmark, read_documents, read_
 from firstspin.llm.decontamination import contamination_report
 from firstspin.llm.encoding import ID_TYPE, Encoder, tokenizer_file
 from firstspin.llm.jaccard_join import jaccard_classes
+from firstspin.llm.lexical_search import rank_documents
 from firstspin.llm.licenses import scan_licenses
 from firstspin.llm.line_dedup import dedup_lines
+from firstspin.llm.near_dedup import Resemblance, duplicate_components
 from firstspin.llm.packing import cut_pieces, pack_pieces
 from firstspin.llm.quality_classifier import classify_quality
 from firstspin.llm.quality_rules import apply_quality_rules
@@ -95,3 +97,13 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's words that repeat ten consecutive words of a benchmark item."""
     return contamination_report(read_documents(spark, folder), read_benchmark(spark, folder))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component at a similarity of 85% in runs of five words, and if it is kept."""
+    return duplicate_components(read_documents(spark, folder), Resemblance(percent=85))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, by BM25."""
+    return rank_documents(read_documents(spark, folder), read_benchmark(spark, folder))

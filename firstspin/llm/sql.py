@@ -93,3 +93,62 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
        coalesce(n_near, 0) AS n_near_items
 FROM texts LEFT JOIN hits USING (doc) LEFT JOIN found USING (doc)
 """
+
+NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
+WITH RECURSIVE texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id,
+           regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), places AS (
+    SELECT doc, len(words) AS size, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc, string_agg(word, ' ') OVER run AS shingle
+    FROM places
+    WINDOW run AS (PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(size - 4, 1)
+), sized AS MATERIALIZED (
+    SELECT doc, shingle, count(*) OVER (PARTITION BY doc) AS size FROM shingles
+), links AS MATERIALIZED (
+    SELECT a.doc, b.doc AS other
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc, b.doc, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reach(doc, component_id) AS (
+    SELECT doc, doc_id FROM texts
+    UNION
+    SELECT other, component_id FROM reach JOIN links USING (doc)
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id,
+       doc_id IS NOT DISTINCT FROM component_id AS kept
+FROM texts
+JOIN (SELECT doc, min(component_id) AS component_id FROM reach GROUP BY doc) USING (doc)
+LEFT JOIN (SELECT DISTINCT doc, size FROM sized) USING (doc)
+"""
+
+BENCHMARK_SEARCH_SQL = f"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, terms, len(terms) AS n,
+           count(*) OVER () AS all_documents, CAST(sum(len(terms)) OVER () AS BIGINT) AS all_terms
+    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '{WORD_PATTERN}') AS terms FROM documents)
+    WHERE len(terms) > 0
+), postings AS (
+    SELECT doc, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS df
+    FROM (SELECT doc, unnest(terms) AS term FROM texts) GROUP BY doc, term
+), asked AS (
+    SELECT item_id, unnest(regexp_extract_all({_LOWERED}, '{WORD_PATTERN}')) AS term
+    FROM (SELECT DISTINCT item_id, text FROM benchmark)
+), scores AS (
+    SELECT item_id, doc_id, CAST(sum(
+        CAST(floor(1000 * ln((2 * all_documents + 2) / (2 * df + 1))) AS BIGINT)
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * all_documents // all_terms)))
+    ) AS BIGINT) AS score
+    FROM asked JOIN postings USING (term) JOIN texts USING (doc)
+    GROUP BY item_id, doc, doc_id
+)
+SELECT item_id,
+       CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INT) AS rank,
+       doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 20
+"""

@@ -10,6 +10,8 @@ from tests.llm.samples import ODD_ROWS
 FORMS = {
     queries.near_duplicate_classes: sql.NEAR_DUPLICATE_CLASSES_SQL,
     queries.benchmark_contamination: sql.BENCHMARK_CONTAMINATION_SQL,
+    queries.near_duplicate_components: sql.NEAR_DUPLICATE_COMPONENTS_SQL,
+    queries.benchmark_search: sql.BENCHMARK_SEARCH_SQL,
 }
 
 
