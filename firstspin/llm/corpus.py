@@ -48,12 +48,16 @@ def texts(docs: DataFrame, *others: str | Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), *others)
 
 
-def plain_words(text: Column) -> Column:
-    """The words of ``WORD_PATTERN``. ``lower`` is far faster, but right only for ASCII text."""
-    lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
+def ascii_lower(text: Column) -> Column:
+    """The text with only A-Z lower-cased. ``lower`` is far faster, but right only for ASCII."""
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
         F.translate(text, ascii_uppercase, ascii_lowercase)
     )
-    return F.regexp_extract_all(lowered, F.lit(WORD_PATTERN), 0)
+
+
+def plain_words(text: Column) -> Column:
+    """The words of ``WORD_PATTERN``."""
+    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD_PATTERN), 0)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
