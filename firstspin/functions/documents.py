@@ -28,11 +28,15 @@ def parse_object(text: Column) -> Column:
 
     The parser stops after the first value. To see that nothing follows it, the text is parsed as
     the first element of a list whose second element must be the text's own hash.
+    Only a text that the parser refuses is looked at for parts beyond its limits, and tried again.
     """
     seal = F.xxhash64(text)
-    readable = within_parser_limits(text)
-    sealed = F.concat(F.lit("["), readable, F.lit(","), seal.cast("string"), F.lit("]"))
-    values = F.try_parse_json(sealed).try_cast("array<variant>")
+
+    def parse(readable: Column) -> Column:
+        sealed = F.concat(F.lit("["), readable, F.lit(","), seal.cast("string"), F.lit("]"))
+        return F.try_parse_json(sealed)
+
+    values = F.coalesce(parse(text), parse(within_parser_limits(text))).try_cast("array<variant>")
     return _with(
         F.when(text.rlike(r"\A[ \t\r\n]*\{"), values),
         lambda parsed: F.when(F.get(parsed, 1).try_cast("bigint") == seal, F.get(parsed, 0)),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Levels, digits and characters of a name that are kept: more than any declared field has.
 _KEPT = 64
-_MANY_BRACKETS, _LONG_NUMBER, _LONG_TEXT = 500, 300, 40_000
+_DEEP, _LONG_NUMBER, _LONG_TEXT = 500, 300, 40_000
 
 # The grammar of JSON (RFC 8259) for a list or an object that holds no other.
 _SPACE = r"[ \t\r\n]*+"
@@ -25,16 +25,24 @@ _QUOTED = r'"(?:[^"\\]++|\\(?s:.)?)*+"?'
 
 
 def within_parser_limits(text: Column) -> Column:
-    """The text, with any outsized part cut down. Ordinary documents are only measured."""
-    size = F.octet_length(text)
-    brackets = size - F.octet_length(F.replace(F.replace(text, F.lit("[")), F.lit("{")))
-    is_long = (size > _LONG_TEXT) | text.rlike(rf"\d{{{_LONG_NUMBER}}}")
-    return (
-        F.when(size < _LONG_NUMBER, text)
-        .when(brackets > _MANY_BRACKETS, _shortened(_flattened(text)))
-        .when(is_long, _shortened(text))
-        .otherwise(text)
-    )
+    """For a text that the parser refused: the text with its outsized parts cut down.
+
+    It is null if there are none, which takes time in proportion to the text to find out.
+    """
+    is_long = (F.octet_length(text) > _LONG_TEXT) | text.rlike(rf"\d{{{_LONG_NUMBER}}}")
+    is_deep = _depth(text) > _DEEP
+    return F.when(is_deep, _shortened(_flattened(text))).when(is_long, _shortened(text))
+
+
+def _depth(text: Column) -> Column:
+    """The most lists and objects that are open at once."""
+
+    def read(state: Column, bracket: Column) -> Column:
+        level = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(level, F.greatest(level, state[1]))
+
+    brackets = F.regexp_replace(text, rf'{_QUOTED}|[^"\[\]{{}}]++', "")
+    return F.aggregate(F.split(brackets, ""), F.array(F.lit(0), F.lit(0)), read)[1]
 
 
 def _shortened(text: Column) -> Column:

@@ -4,7 +4,9 @@ import json
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from firstspin.functions import outsized
 from firstspin.operators.parsing import classify_lines, parse_responses
 from firstspin.plans.ingest import ingest_batch
 from firstspin.plans.raw_lines import ingest_json_files, split_lines
@@ -13,7 +15,7 @@ from firstspin.schemas import ARTIST_PROFILE, RESPONSES
 from firstspin.sources.catalog import init_catalog
 from firstspin.sources.json_lines import land_lines, read_lines
 from firstspin.sources.tables import read_table
-from tests.builders import at, contents, day, rows_of, write_tables
+from tests.builders import at, contents, day, rows_of, track, write_tables
 
 SOUND = '{"collection_date": "2024-01-24", "artist_id": "a"}'
 
@@ -127,6 +129,16 @@ def test_outsized_fields_are_no_fault_and_the_census_agrees(make_tables):
     assert objects == len(lines) - reasons.count("malformed")
 
 
+def test_long_pages_are_never_taken_apart(make_tables, monkeypatch):
+    monkeypatch.setattr(outsized, "_flattened", lambda text: F.raise_error(text).cast("string"))
+    tracks = [track(f"t{number}", "abc", name="[[[{{{") for number in range(600)]
+    body = json.dumps({"release_id": "lp", "items": tracks})
+    # The second line is cut short on purpose.
+    lines = [(number, "track_page", text, at(24)) for number, text in enumerate([body, body[:-9]])]
+    found = classify_lines(make_tables(landed_lines=lines)["landed_lines"])
+    assert rows_of(found, "line_id", "reason") == [(0, None), (1, "malformed")]
+
+
 def test_census_counts_a_line_that_is_deeper_than_the_stack(make_tables):
     line = (0, "k", f'{{"a": {nested("1", 100_000)}, "a": 1}}', at(24))
     census = json_field_census(make_tables(landed_lines=[line])["landed_lines"])
