@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from firstspin.operators.digest import DEFAULT_MAX_CARDS, DEFAULT_TITLE
 from firstspin.plans.announce import Mailing, announce
+from firstspin.plans.compaction import compact_catalog, expired_paths
 from firstspin.plans.daily import DailyReport, run_daily, run_daily_from_json
 from firstspin.plans.export import export_cards
 from firstspin.plans.ingest import collected_on, ingest_batch
@@ -123,12 +124,20 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _complete(spark: SparkSession, args: Arguments) -> dict:
     """Ingest pages, track lists and profiles in whatever order they land."""
-    ingest = CompletingIngest(init_catalog(spark, args.catalog), args.state)
+    ingest = CompletingIngest(init_catalog(spark, args.catalog))
     folders = (table_path(args.landing, response.table) for response in RESPONSES)
     ingest.start(*folders, Schedule(f"{args.state}/progress", args.interval)).awaitTermination()
-    if args.give_up_before:
-        ingest.store_waiting_artists(args.give_up_before)
-    return {"waiting_artists": ingest.waiting_artists().count()}
+    return {"unrated_artists": ingest.unrated_artists().count()}
+
+
+def _compact(spark: SparkSession, args: Arguments) -> dict:
+    """Merge the small files that appends have left in the catalog."""
+    return {name: asdict(done) for name, done in compact_catalog(spark, args.catalog).items()}
+
+
+def _expired(spark: SparkSession, args: Arguments) -> dict:
+    """List the files and folders that the catalog no longer uses."""
+    return {"expired": expired_paths(spark, args.catalog)}
 
 
 def _personal(spark: SparkSession, args: Arguments) -> None:
@@ -170,7 +179,6 @@ def _options() -> dict[str, dict]:
         "--files": {"required": True, "help": "folder with a kind=... folder per kind of line"},
         "--quarantine": {"required": True, "help": "table for rejected lines"},
         "--state": {"required": True, "help": "folder in which the job keeps its progress"},
-        "--give-up-before": {**day, "help": "store artists still without a profile from before"},
         "--interests": {"required": True, "help": "Parquet table of address and followed genre"},
         "--cards": {"required": True, "help": "folder of the nested table"},
         "--interval": {"help": "such as '10 minutes'; without it, stop once caught up"},
@@ -191,7 +199,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], dict | None], str
     "ingest-json": (_ingest_json, "--files --catalog --quarantine --limit"),
     "announce": (_announce, f"--dates --catalog {_MAIL}"),
     "stream": (_stream, f"--landing --catalog --state --interval --limit {_MAIL}"),
-    "complete": (_complete, "--landing --catalog --state --interval --give-up-before"),
+    "complete": (_complete, "--landing --catalog --state --interval"),
+    "compact": (_compact, "--catalog"),
+    "expired": (_expired, "--catalog"),
     "personal": (_personal, "--run-date --catalog --interests --outbox --sender --subject"),
     "export": (_export, "--dates --catalog --cards"),
     "query": (_query, "name --tables --output"),

@@ -1,4 +1,4 @@
-"""Fixed-size identities for sets of any size."""
+"""Fixed-size identities for keys, and for sets of any size."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +16,8 @@ def set_fingerprint(member: str) -> Column:
         F.bit_xor(F.xxhash64(F.lit(1), member)).alias("first_hash"),
         F.bit_xor(F.xxhash64(F.lit(2), member)).alias("second_hash"),
     )
+
+
+def key_digest(key: Column) -> Column:
+    """A 48-bit hash. In ascending order such numbers take about four bytes each in Parquet."""
+    return F.shiftrightunsigned(F.xxhash64(key), 16)

@@ -19,6 +19,7 @@ from firstspin.functions.releases import ALBUM, SINGLE
 from firstspin.operators.joins import KeySieve, skew_join
 from firstspin.operators.keys import union_rows
 from firstspin.operators.ranking import number_rows
+from firstspin.operators.skimming import fetch, skim
 from firstspin.runtime.staging import Staged, stage
 from firstspin.schemas import Tables
 
@@ -28,22 +29,28 @@ RunDates = date | Collection[date] | None
 ITEM_KEY = ["item_id", "kind"]
 
 
-def _is_on(column: str, run_dates: RunDates) -> Column:
+def _collected_on(tables: Tables, name: str, column: str, run_dates: RunDates) -> DataFrame:
     if run_dates is None:
-        return F.col(column).isNotNull()
-    return F.col(column).isin([run_dates] if isinstance(run_dates, date) else list(run_dates))
+        return tables[name].where(F.col(column).isNotNull())
+    dates = [run_dates] if isinstance(run_dates, date) else list(run_dates)
+    return skim(tables, name, dates=dates).where(F.col(column).isin(dates))
 
 
 def _is_known(added_on: Column) -> Column:
     return added_on.isNull() | (added_on <= F.col("run_date"))
 
 
+def is_known(joined: DataFrame) -> Column:
+    """Whether the catalog row that was joined was there on the ``run_date``."""
+    return _is_known(F.col("added_on")) if "added_on" in joined.columns else F.lit(True)
+
+
 def join_known(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
     """Join the rows of a catalog table that were there on each row's ``run_date``."""
     joined = skew_join(rows, table, on)
     if "added_on" not in table.columns:
         return joined
-    return joined.where(_is_known(F.col("added_on"))).drop("added_on")
+    return joined.where(is_known(joined)).drop("added_on")
 
 
 def _joined_tables(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
@@ -57,8 +64,12 @@ def _joined_tables(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
 def with_artists(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the stored artist's ``artist_name``, ``popularity`` and any attached ``genres``."""
     artists = tables["artists"].withColumnRenamed("name", "artist_name")
-    credits = join_known(rows, artists, "artist_id")
-    if "dated_genres" not in artists.columns:
+    return known_genres(join_known(rows, artists, "artist_id"))
+
+
+def known_genres(credits: DataFrame) -> DataFrame:
+    """Reduce any ``dated_genres`` to the ``genres`` that were there on each row's ``run_date``."""
+    if "dated_genres" not in credits.columns:
         return credits
     known = F.filter("dated_genres", lambda pair: _is_known(pair["added_on"]))
     return credits.withColumn("genres", known["genre"]).drop("dated_genres")
@@ -82,12 +93,12 @@ def attach_genres(tables: Tables) -> Tables:
 
 def albums_collected_on(tables: Tables, run_dates: RunDates = None) -> DataFrame:
     """Albums first collected on the run dates."""
-    return tables["albums"].where(_is_on("collection_date", run_dates))
+    return _collected_on(tables, "albums", "collection_date", run_dates)
 
 
 def singles_collected_on(tables: Tables, run_dates: RunDates = None) -> DataFrame:
     """Tracks first collected as singles. Album tracks have no date and never match."""
-    return tables["tracks"].where(_is_on("single_collection_date", run_dates))
+    return _collected_on(tables, "tracks", "single_collection_date", run_dates)
 
 
 def album_credits(tables: Tables, run_dates: RunDates = None) -> DataFrame:
@@ -206,14 +217,16 @@ def sieved_card_index(tables: Tables, run_dates: RunDates = None) -> DataFrame:
 
 
 def sieved_credits(tables: Tables, run_dates: RunDates) -> DataFrame:
-    """The credits of a few days' items, which are staged first to spare a shuffle of all links."""
+    """The credits of a few days' items, for which only their own links and artists are fetched."""
     items = staged_items(tables, run_dates)
-    sieve = KeySieve(items, "item_id")
+    keys = KeySieve(items, "item_id")
     links = {
-        "album_artist": sieve.narrow(tables["album_artist"], "album_id"),
-        "track_artist": sieve.narrow(tables["track_artist"], "track_id"),
+        "album_artist": fetch(tables, "album_artist", "album_id", keys),
+        "track_artist": fetch(tables, "track_artist", "track_id", keys),
     }
-    return credits_of(items.frame, ChainMap(links, tables))
+    linked = Staged(join_known(items.frame, item_links(links), ITEM_KEY))
+    artists = fetch(tables, "artists", "artist_id", KeySieve(linked, "artist_id"))
+    return with_artists(linked.frame, {"artists": artists})
 
 
 def _index(credits: DataFrame) -> DataFrame:

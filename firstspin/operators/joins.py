@@ -2,11 +2,14 @@
 
 import re
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstspin.functions.hashing import key_digest
 from firstspin.operators.key_filter import blocks_for, passes, summarize_keys
 from firstspin.runtime.staging import Staged
 
@@ -14,6 +17,9 @@ from firstspin.runtime.staging import Staged
 MAX_BROADCAST_KEYS = 2_000_000
 # So many keys are written into a scan's filter instead, where they let it skip data.
 MAX_LISTED_KEYS = 2_000
+# Parquet skips pages only for lists of up to ten values, so this many keys are split into such.
+MAX_SOUGHT_KEYS = 250
+_KEYS_PER_SEEK = 10
 # ``listed_join`` broadcasts a Bloom filter of at most 36 MB. With this many keys it still stops two
 # thirds of the rows that match none.
 MAX_FILTER_BLOCKS = 500_000
@@ -78,10 +84,11 @@ def broadcast_if_few(keys: Staged) -> DataFrame:
 
     More rows are returned unmarked, so that a join with them shuffles.
     """
-    return F.broadcast(keys.frame) if _are_few(keys) else keys.frame
+    return F.broadcast(keys.frame) if are_few(keys) else keys.frame
 
 
-def _are_few(keys: Staged) -> bool:
+def are_few(keys: Staged) -> bool:
+    """Whether ``broadcast_if_few`` would broadcast these rows."""
     width = sum(4 if kind == "string" else 1 for _, kind in keys.frame.dtypes)
     return keys.row_count * width <= MAX_BROADCAST_KEYS
 
@@ -107,7 +114,7 @@ def listed_join(
         right = broadcast_if_few(listed)
         return skew_join(left, right, key, how) if nulls_match else left.join(right, key, how)
 
-    if _are_few(listed) or listed.row_count > MAX_FILTERED_KEYS:
+    if are_few(listed) or listed.row_count > MAX_FILTERED_KEYS:
         return join(rows)
     # Equal numbers of different types hash differently.
     kinds = listed.frame.select(*key).dtypes
@@ -132,18 +139,34 @@ class KeySieve:
             wanted = Staged(wanted.frame.select(column).distinct())
         self._count = wanted.row_count
         self._keys = wanted.frame.select(F.col(column).alias("_key")).dropna()
+        self._literals: list[str] | None = None
+
+    @property
+    def is_selective(self) -> bool:
+        return self._count <= MAX_BROADCAST_KEYS
+
+    @cached_property
+    def digests(self) -> "KeySieve":
+        """A sieve for the ``key_digest`` of each key."""
+        sieve = copy(self)
+        sieve._keys = self._keys.select(key_digest(F.col("_key")).alias("_key"))
+        sieve._literals = None
+        return sieve
 
     def narrow(self, table: DataFrame, column: str) -> DataFrame:
-        if self._count > MAX_BROADCAST_KEYS:
+        if not self.is_selective:
             return table
         if self._count <= MAX_LISTED_KEYS:
-            return table.where(f"`{column}` IN ({self._listed})")
+            return table.where(self._is_listed(column))
         hashes = F.broadcast(self._keys.select(F.xxhash64("_key").alias("_hash")))
         return table.join(hashes, F.xxhash64(column) == F.col("_hash"), "left_semi")
 
-    @cached_property
-    def _listed(self) -> str:
-        return ", ".join(sorted({_literal(key) for (key,) in self._keys.collect()})) or "NULL"
+    def _is_listed(self, column: str) -> str:
+        if self._literals is None:
+            self._literals = sorted({_literal(key) for (key,) in self._keys.collect()})
+        per_list = _KEYS_PER_SEEK if len(self._literals) <= MAX_SOUGHT_KEYS else MAX_LISTED_KEYS
+        lists = (f"`{column}` IN ({', '.join(keys)})" for keys in batched(self._literals, per_list))
+        return " OR ".join(lists) or "false"
 
 
 def _literal(key: str | int) -> str:

@@ -185,10 +185,15 @@ def enriched_credits(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def credited_artists(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each artist's first credit of each day, with the profile of that day."""
+def first_credits(mentions: DataFrame) -> DataFrame:
+    """Each artist's first credit of each day."""
     named = mentions.select(*_ARTIST_DAY, "feed_pos", "name")
-    return enrich_artists(first_per_key(named, _ARTIST_DAY, ["feed_pos"]), profiles)
+    return first_per_key(named, _ARTIST_DAY, ["feed_pos"])
+
+
+def credited_artists(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The ``first_credits``, each with the profile of its day."""
+    return enrich_artists(first_credits(mentions), profiles)
 
 
 def distinct_artists(enriched: DataFrame) -> DataFrame:

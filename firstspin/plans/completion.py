@@ -1,8 +1,9 @@
-"""Ingest responses in whatever order they land.
+"""Ingest responses in whatever order they land, with work that follows the batch.
 
-A sighting needs the track lists of its release and the profiles of its poll, and any of the three
-can be the last to land. So the sightings that new responses bear on are ingested again, together
-with everything that has landed for them. The catalog ignores what it already holds.
+A sighting needs the track lists of its release, and a credit the profile of its artist and day. Any
+of them can be the last to land, and a release can be listed again at any time. So sightings and
+credits are kept by key beside the catalog, and nothing expires. A batch looks up just those that
+its responses bear on and offers their rows again. The catalog ignores what it already holds.
 """
 
 from datetime import date
@@ -12,31 +13,111 @@ from pyspark.sql import functions as F
 
 from firstspin.operators.feed import scan_release_feed, sightings
 from firstspin.operators.joins import KeySieve, skew_join
-from firstspin.operators.keys import union_rows
-from firstspin.plans.ingest import Delta, delta_of
-from firstspin.runtime.staging import Staged
-from firstspin.schemas import Tables
-
-
-def arrivals(responses: Tables) -> DataFrame:
-    """What each response bears on: a poll's ``collection_date`` or a ``release_id``."""
-    dated = responses["release_pages"], responses["artist_profiles"]
-    polls = (rows.select("collection_date") for rows in dated)
-    releases = responses["track_pages"].select("release_id")
-    return union_rows(*polls).unionByName(releases, allowMissingColumns=True)
-
-
-def find_completions(
-    arrived: DataFrame, landing: Tables, stored: Tables, collected_on: date | None = None
-) -> Delta:
-    """What some ``arrivals`` add to the catalog. ``landing`` holds all responses, theirs too."""
-    news = Staged(
-        arrived.distinct(), keep="release_id IS NOT NULL", polls=F.collect_set("collection_date")
-    )
-    pages = landing["release_pages"].drop("landed_at")
-    in_polls = F.col("collection_date").isin(news.metrics["polls"])
-    of_polls = sightings(scan_release_feed(pages.where(in_polls)))
-    others = sightings(scan_release_feed(pages.where(~in_polls)))
-    narrowed = KeySieve(news, "release_id").narrow(others, "release_id")
-    of_releases = skew_join(narrowed, news.frame.select("release_id"), "release_id", "left_semi")
-    return delta_of(union_rows(of_polls, of_releases), landing, stored, collected_on)
+from firstspin.operators.keys import first_per_key, union_rows
+from firstspin.plans.ingest import IngestReport, delta_of
+from firstspin.runtime.concurrency import run_together
+from firstspin.runtime.staging import Staged, staging_scope
+from firstspin.schemas import WAITING, Tables
+from firstspin.sources.catalog import Catalog
+from firstspin.sources.indexed_table import IndexedTable
+from firstspin.sources.lookups import Lookups
+
+_ARTIST_DAY = ["artist_id", "collection_date"]
+
+
+def waiting_tables(catalog: Catalog) -> dict[str, IndexedTable]:
+    """The ``sightings``, ``credits`` and ``unrated_artists`` that a late response can complete."""
+    root, buckets = f"{catalog.root}/waiting", catalog.layout.buckets
+    return {
+        name: IndexedTable(catalog.spark, f"{root}/{name}", declared, buckets, page_rows=200)
+        for name, declared in WAITING.items()
+    }
+
+
+class Completion:
+    """Appends each key to a catalog as soon as the last response that it needs has landed.
+
+    An artist needs no profile and is stored before any link to it. With ``late_popularity``, one
+    that lands later is filled in. No other stored value changes, nor any row of another job.
+    """
+
+    def __init__(self, catalog: Catalog, late_popularity: bool = True):
+        self.spark = catalog.spark
+        self.catalog = catalog
+        self.late_popularity = late_popularity
+        self._lookups = Lookups(catalog)
+        self._waiting = waiting_tables(catalog)
+
+    def ingest(self, arrived: Tables, collected_on: date | None = None) -> IngestReport:
+        """Take in newly landed responses of the three kinds. Taking them twice adds no row.
+
+        With ``collected_on``, new albums and singles get that date in place of their poll's.
+        """
+        with staging_scope():
+            sighted, relisted, reprofiled = run_together(
+                self.spark,
+                lambda: Staged(sightings(scan_release_feed(arrived["release_pages"]))),
+                lambda: self._sightings_listed_by(arrived["track_pages"]),
+                lambda: self._credits_answered_by(arrived["artist_profiles"]),
+            )
+            due = union_rows(sighted.frame.select(*relisted.columns), relisted)
+            lookups, stored = self._lookups.tables(), self.catalog.tables()
+            delta = delta_of(due, lookups, stored, collected_on, reprofiled)
+            # Noted before the append, after which a rerun could not tell which artists are new.
+            run_together(
+                self.spark,
+                lambda: self._keep("sightings", sighted),
+                lambda: self._keep("credits", delta.credits),
+                lambda: self._note_unrated(delta.tables["artists"]),
+            )
+            report = delta.append_to(self.catalog)
+            self._fill_in_popularity(delta.credits)
+            return report
+
+    def unrated_artists(self) -> DataFrame:
+        """The artists stored here that still lack a popularity, with the poll in ``added_on``."""
+        still = self.catalog.read("artists").where("popularity IS NULL").select("artist_id", "name")
+        once = self._waiting["unrated_artists"].snapshot().read()
+        return still.join(first_per_key(once, ["artist_id"], ["added_on"]), "artist_id")
+
+    def _keep(self, name: str, rows: Staged) -> None:
+        if rows.row_count:
+            self._waiting[name].append(rows.frame)
+
+    def _note_unrated(self, new_artists: Staged) -> None:
+        if self.late_popularity:
+            self._keep("unrated_artists", Staged(new_artists.frame, keep="popularity IS NULL"))
+
+    def _sightings_listed_by(self, track_pages: DataFrame) -> DataFrame:
+        pages = self._lookups.stores["track_pages"].add(track_pages)
+        return self._recall("sightings", pages, ["release_id"])
+
+    def _credits_answered_by(self, artist_profiles: DataFrame) -> DataFrame:
+        profiles = self._lookups.stores["artist_profiles"].add(artist_profiles)
+        polls = profiles.frame.agg(F.collect_set("collection_date")).first()[0]
+        return self._recall("credits", profiles, _ARTIST_DAY, polls)
+
+    def _recall(
+        self, name: str, wanted: Staged, key: list[str], dates: list[date] | None = None
+    ) -> DataFrame:
+        """The rows of a waiting table that have one of the wanted keys."""
+        keys = KeySieve(wanted, key[0])
+        nearby = keys.narrow(self._waiting[name].snapshot().skim(keys, dates), key[0])
+        return skew_join(nearby, wanted.frame.select(*key).distinct(), key, "left_semi")
+
+    def _fill_in_popularity(self, credits: Staged) -> None:
+        """Give unrated artists the popularity of their first credit's poll, or an earlier one."""
+        if not (self.late_popularity and self._waiting["unrated_artists"].snapshot().files):
+            return
+        unrated = self._recall("unrated_artists", credits, ["artist_id"])
+        answers = credits.frame.select(*_ARTIST_DAY, "popularity").dropna()
+        in_time = answers.join(unrated, "artist_id").where("collection_date <= added_on")
+        rated = Staged(first_per_key(in_time, ["artist_id"], ["collection_date"]))
+        if not rated.row_count:
+            return
+        artists = self.catalog.stored["artists"]
+        nearby = artists.snapshot().holding(KeySieve(rated, "artist_id")).read()
+        lacking = nearby.where("popularity IS NULL").drop("popularity")
+        filled = Staged(lacking.join(rated.frame, "artist_id"))
+        if filled.row_count:
+            artists.upsert(filled)

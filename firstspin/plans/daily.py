@@ -6,13 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstspin.operators.skimming import combined
 from firstspin.plans.announce import Mailing, announce_cards, staged_index
 from firstspin.plans.ingest import IngestReport, ingest_batch
 from firstspin.plans.raw_lines import ingest_new_json_files
 from firstspin.schemas import Tables
 from firstspin.sources.catalog import Catalog, init_catalog
+from firstspin.sources.lookups import Lookups
 from firstspin.sources.outbox import Outbox
-from firstspin.sources.tables import read_tables, scan_recipients
+from firstspin.sources.tables import read_table, scan_recipients
 
 
 @dataclass(frozen=True)
@@ -50,12 +52,17 @@ def run_daily(
 ) -> DailyReport:
     """Run one date from the given locations. The catalog is created on first use.
 
+    Track lists and profiles that have landed since the last run go into stores beside the catalog,
+    from which the day's releases fetch their own. So a run's cost does not follow the history.
+
     A missing recipient store fails before anything is written, and a failed ingest before the
     outbox is. Running a date again adds no rows and replaces its message.
     """
     sign_ups = scan_recipients(spark, recipients)
     store = init_catalog(spark, catalog)
-    report = ingest_batch(poll_of(read_tables(spark, landing), run_date), store, limit)
+    pages = read_table(spark, landing, "release_pages").where(F.col("collection_date") == run_date)
+    poll = combined({"release_pages": pages}, Lookups(store).catch_up(landing))
+    report = ingest_batch(poll, store, limit)
     return _announce_day(report, store, run_date, sign_ups, Outbox(spark, outbox), mailing)
 
 

@@ -22,10 +22,11 @@ from firstspin.operators.feed import (
 )
 from firstspin.operators.joins import KeySieve
 from firstspin.operators.keys import mark_stored, new_rows, union_rows
+from firstspin.operators.skimming import Dates, LazyTables, fetch, skim
 from firstspin.runtime.concurrency import map_together, run_together
 from firstspin.runtime.staging import Staged, stage, staging_scope
 from firstspin.schemas import CATALOG, Tables
-from firstspin.sources.catalog import Catalog, row_counts, scan_stored_keys
+from firstspin.sources.catalog import Catalog, row_counts
 
 # What makes each table's rows, from sightings, listed tracks or credited artists.
 _OFFERS = {
@@ -37,12 +38,6 @@ _OFFERS = {
     "track_artist": normalize.offered_track_artists,
     "album_track": normalize.offered_album_tracks,
 }
-# The tables of one step are appended side by side. They link only to those of earlier steps.
-_APPEND_STEPS = (
-    ("albums", "artists"),
-    ("artist_genre", "album_artist", "tracks"),
-    ("track_artist", "album_track"),
-)
 
 
 @dataclass(frozen=True)
@@ -55,18 +50,19 @@ class IngestReport:
 
 @dataclass(frozen=True)
 class Delta:
-    """The rows that some polls add to each table, with the date they belong to in ``added_on``."""
+    """The rows that some polls add to each table, with the date they belong to in ``added_on``.
+
+    ``credits`` has each artist's first credit of each of those polls, with that day's profile.
+    """
 
     tables: dict[str, Staged]
+    credits: Staged
 
     def append_to(self, catalog: Catalog) -> IngestReport:
-        """Append parents first, so that no new link points to a missing row."""
-
-        def append(name: str) -> None:
-            catalog.append_staged(name, self.tables[name])
-
-        for names in _APPEND_STEPS:
-            map_together(catalog.spark, append, names)
+        """Append to the seven tables in their order, parents first."""
+        catalog.append_all(
+            {name: rows.frame if rows.row_count else None for name, rows in self.tables.items()}
+        )
         return IngestReport(
             keys_offered={name: rows.metrics["offered"] for name, rows in self.tables.items()},
             rows_added={name: rows.row_count for name, rows in self.tables.items()},
@@ -74,10 +70,12 @@ class Delta:
 
     def preview(self, stored: Tables) -> Tables:
         """The catalog as it will be after the append. Stored rows have a null ``added_on``."""
-        return {
-            name: stored[name].unionByName(rows.frame.drop("is_stored"), allowMissingColumns=True)
-            for name, rows in self.tables.items()
-        }
+
+        def open_table(name: str, keys: KeySieve | None, dates: Dates) -> DataFrame:
+            added = self.tables[name].frame.drop("is_stored")
+            return skim(stored, name, keys, dates).unionByName(added, allowMissingColumns=True)
+
+        return LazyTables(CATALOG, open_table)
 
 
 def collected_on(landing: Tables, run_date: date) -> Tables:
@@ -99,51 +97,60 @@ def find_delta(landing: Tables, stored: Tables, limit: int | None = None) -> Del
 
 
 def delta_of(
-    sighted: DataFrame, lookups: Tables, stored: Tables, collected_on: date | None = None
+    sighted: DataFrame,
+    lookups: Tables,
+    stored: Tables,
+    collected_on: date | None = None,
+    earlier_credits: DataFrame | None = None,
 ) -> Delta:
-    """What some sightings add, given ``track_pages`` and ``artist_profiles``. Each is read once.
+    """What some sightings add, given ``track_pages`` and ``artist_profiles``.
 
-    With ``collected_on``, new albums and singles get that date in place of their poll's.
+    Each of these and of the stored tables is read once, and only as far as it holds the batch's
+    keys. With ``collected_on``, new albums and singles get that date in place of their poll's.
+    ``earlier_credits`` are matched with the profiles as well.
     """
     spark = sighted.sparkSession
-    seen = Staged(sighted, polls=F.collect_set("collection_date"))
+    seen = Staged(sighted)
     releases = KeySieve(seen, "release_id")
-    listings = scan_release_tracks(releases.narrow(lookups["track_pages"], "release_id"))
-    in_polls = F.col("collection_date").isin(seen.metrics["polls"])
-    profiles = lookups["artist_profiles"].where(in_polls)
 
     def unseen(name: str, source: Staged, first_keys: KeySieve) -> Staged:
         table = CATALOG[name]
         offered = _OFFERS[name](source.frame).select(*table.schema.names, "added_on")
         for column in table.partition_by if collected_on else ():
             offered = offered.withColumn(column, F.when(F.col(column).isNotNull(), collected_on))
-        known = first_keys.narrow(scan_stored_keys(stored, name), table.key[0])
-        marked = mark_stored(offered, known, table.key)
+        marked = mark_stored(offered, fetch(stored, name, table.key[0], first_keys), table.key)
         return Staged(marked, keep="NOT is_stored", offered=F.count("*"))
 
     def from_source(source: Staged, first_keys: KeySieve, *names: str) -> dict[str, Staged]:
         return map_together(spark, lambda name: unseen(name, source, first_keys), names)
 
-    of_albums, listed, daily_profiles = run_together(
-        spark,
-        lambda: from_source(seen, releases, "albums", "album_artist"),
-        lambda: Staged(normalize.attach_tracks(seen.frame, listings)),
-        lambda: stage(scan_artist_profiles(profiles)),
+    def list_tracks() -> Staged:
+        pages = fetch(lookups, "track_pages", "release_id", releases)
+        return Staged(normalize.attach_tracks(seen.frame, scan_release_tracks(pages)))
+
+    of_albums, listed = run_together(
+        spark, lambda: from_source(seen, releases, "albums", "album_artist"), list_tracks
     )
 
-    def from_credits() -> dict[str, Staged]:
+    def from_credits() -> tuple[Staged, dict[str, Staged]]:
         mentions = normalize.artist_mentions(seen.frame, listed.frame)
-        credited = Staged(normalize.credited_artists(mentions, daily_profiles))
-        return from_source(credited, KeySieve(credited, "artist_id"), "artists", "artist_genre")
-
-    of_artists, of_tracks, of_tracklists = run_together(
+        if earlier_credits is not None:
+            mentions = union_rows(mentions.select(*earlier_credits.columns), earlier_credits)
+        named = Staged(normalize.first_credits(mentions), polls=F.collect_set("collection_date"))
+        artists, polls = KeySieve(named, "artist_id"), named.metrics["polls"]
+        answers = fetch(lookups, "artist_profiles", "artist_id", artists, polls)
+        profiles = scan_artist_profiles(answers.where(F.col("collection_date").isin(polls)))
+        credited = Staged(normalize.enrich_artists(named.frame, profiles))
+        return credited, from_source(credited, artists, "artists", "artist_genre")
+
+    (credits, of_artists), of_tracks, of_tracklists = run_together(
         spark,
         from_credits,
         lambda: from_source(listed, KeySieve(listed, "track_id"), "tracks", "track_artist"),
         lambda: from_source(listed, releases, "album_track"),
     )
     found = of_albums | of_artists | of_tracks | of_tracklists
-    return Delta({name: found[name] for name in CATALOG})
+    return Delta({name: found[name] for name in CATALOG}, credits)
 
 
 def ingest_batch(landing: Tables, catalog: Catalog, limit: int | None = None) -> IngestReport:

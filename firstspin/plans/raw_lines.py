@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from firstspin.functions.documents import is_blank
 from firstspin.operators.keys import new_rows
 from firstspin.operators.parsing import accepted_responses, classify_lines, verdicts
-from firstspin.plans.completion import arrivals, find_completions
+from firstspin.plans.completion import Completion
 from firstspin.plans.ingest import IngestReport, ingest_batch
-from firstspin.runtime.concurrency import map_together
 from firstspin.runtime.staging import stage, staging_scope
 from firstspin.schemas import CATALOG, RESPONSES, TEXT, UTC_TIME, Tables, record
 from firstspin.sources.catalog import Catalog
 from firstspin.sources.json_lines import read_lines, stream_lines
-from firstspin.sources.tables import read_output, read_tables, table_path
+from firstspin.sources.tables import read_output
 from firstspin.streaming.runner import Schedule, start_batches
 
 QUARANTINE = record(file=TEXT, kind=TEXT, reason=TEXT, body=TEXT, landed_at=UTC_TIME)
@@ -38,22 +37,14 @@ def ingest_new_json_files(
 ) -> IngestReport:
     """``ingest_json_files`` for only the files that no finished run has parsed.
 
-    Parsed responses are kept under ``state``, so that a new track list or profile completes the
-    releases of earlier files. If a run fails, the next one takes its files again.
+    ``state`` records which files those are. A new track list or profile completes the releases of
+    earlier files, as ``Completion`` describes. If a run fails, the next one takes its files again.
     """
-    spark, landing, reports = catalog.spark, f"{state}/landing", []
+    spark, completion, reports = catalog.spark, Completion(catalog, late_popularity=False), []
 
     def ingest(lines: DataFrame, _batch_id: int) -> None:
-        def keep(name: str) -> None:
-            arrived[name].write.mode("append").parquet(table_path(landing, name))
-
         with staging_scope():
-            arrived = _parse(lines, quarantine)
-            # A batch that runs twice repeats its rows here, which changes nothing that they offer.
-            map_together(spark, keep, arrived)
-            history, stored = read_tables(spark, landing), catalog.tables()
-            delta = find_completions(arrivals(arrived), history, stored, collected_on)
-            reports.append(delta.append_to(catalog))
+            reports.append(completion.ingest(_parse(lines, quarantine), collected_on))
 
     schedule = Schedule(f"{state}/progress")
     start_batches(stream_lines(spark, folder), ingest, schedule).awaitTermination()

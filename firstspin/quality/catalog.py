@@ -30,6 +30,22 @@ def catalog_key_audit(tables: Tables) -> DataFrame:
     return union_rows(*map(audit, CATALOG)).fillna(0)
 
 
+def table_checksums(tables: Tables) -> DataFrame:
+    """Per table that has rows: their number, and the sum of a CRC-32 of each row's values as text.
+
+    Both are independent of how rows lie in files, so they show that a rewrite has changed none.
+    """
+
+    def checksums(name: str) -> DataFrame:
+        names = CATALOG[name].schema.names
+        values = (F.coalesce(F.col(column).cast("string"), F.lit("<null>")) for column in names)
+        crc = F.crc32(F.concat_ws("|", *values)).alias("crc")
+        return tables[name].select(F.lit(name).alias("table_name"), crc)
+
+    rows = union_rows(*map(checksums, CATALOG)).groupBy("table_name")
+    return rows.agg(F.count("*").alias("row_count"), F.sum("crc").alias("checksum"))
+
+
 def catalog_orphans(tables: Tables) -> DataFrame:
     """One row per link and foreign key whose parent is not stored."""
 

@@ -163,3 +163,19 @@ def artist_name_variants(tables: Tables) -> DataFrame:
     )
     stored = tables["artists"].selectExpr("artist_id", "name AS stored_name")
     return variants.where("spellings > 1").join(stored, "artist_id", "left")
+
+
+def track_list_sizes(releases: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add to each release its ``pages``, when it was ``listed_at``, its ``tracks`` and ``credits``.
+
+    ``pages`` are distinct and carry the columns of ``releases``. Tracks and credits count once
+    each, and only with their ids. A release without pages gets zeros.
+    """
+    key, first = releases.columns, F.min("landed_at").alias("listed_at")
+    listed = pages.groupBy(*key).agg(F.count("*").alias("pages"), first)
+    tracks = scan_release_tracks(pages, ["artists"])
+    credited = tracks.select(*key, "track_id", F.explode_outer("artists.id").alias("artist_id"))
+    by_track = credited.distinct().groupBy(*key, "track_id").agg(F.count("artist_id").alias("n"))
+    held = by_track.groupBy(*key).agg(F.count("*").alias("tracks"), F.sum("n").alias("credits"))
+    sized = releases.join(listed, key, "left").join(held, key, "left")
+    return sized.fillna(0, ["pages", "tracks", "credits"])

@@ -216,7 +216,7 @@ WHERE genre IS NOT NULL QUALIFY rank <= 10
 
 def genre_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Related genres, by how often artists carry both."""
-    return genres.genre_pairs(read_table(spark, folder, "artist_genre"))
+    return genres.genre_pairs(read_tables(spark, folder)["artist_genre"])
 
 
 GENRE_PAIRS_SQL = """

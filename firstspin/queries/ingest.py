@@ -11,11 +11,12 @@ from firstspin.plans.ingest import backfill, ingest_batch, merge_table
 from firstspin.plans.refresh import refresh_artists
 from firstspin.queries.responses import PARSED_LINES
 from firstspin.queries.shared_sql import LANDED, OFFERED, for_each_table
-from firstspin.queries.trial import table_report, trial_catalog, trial_layout
-from firstspin.runtime.staging import Staged, scratch_folder
+from firstspin.queries.trial import DrillStopped, table_report, trial_catalog, trial_layout
+from firstspin.runtime.staging import scratch_folder
 from firstspin.schemas import CATALOG, Tables
 from firstspin.sources import catalog as storage
 from firstspin.sources.catalog import Catalog, init_catalog, row_counts
+from firstspin.sources.indexed_table import Segment
 from firstspin.sources.json_lines import land_lines
 from firstspin.sources.tables import read_table, read_tables
 
@@ -107,27 +108,24 @@ FROM grid LEFT JOIN additions USING (table_name) GROUP BY collection_date, table
 """
 
 
-class IngestStopped(RuntimeError):
-    """The planned failure of a recovery drill."""
-
-
 class StoppingCatalog(Catalog):
-    """A catalog for recovery drills, which fails on any append after its first few tables."""
+    """A catalog for recovery drills, which fails on every append after its first few."""
 
-    def __init__(self, catalog: Catalog, writable_tables: int):
+    def __init__(self, catalog: Catalog, appends: int):
         super().__init__(catalog.spark, catalog.root, catalog.layout)
-        self._writable = list(CATALOG)[:writable_tables]
+        self._appends_left = appends
 
-    def append_staged(self, name: str, rows: Staged) -> None:
-        if name not in self._writable:
-            raise IngestStopped(f"Stopped before appending to {name}")
-        super().append_staged(name, rows)
+    def publish(self, name: str, segment: Segment) -> None:
+        if not self._appends_left:
+            raise DrillStopped(f"Stopped before appending to {name}")
+        self._appends_left -= 1
+        super().publish(name, segment)
 
 
 def _stops(landing: Tables, catalog: Catalog) -> bool:
     try:
         ingest_batch(landing, catalog)
-    except IngestStopped:
+    except DrillStopped:
         return True
     return False
 

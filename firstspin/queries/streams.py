@@ -37,9 +37,8 @@ def stream_complete_releases(spark: SparkSession, folder: str) -> DataFrame:
     Per table and day: the appended keys that became complete then, and those that had waited.
     """
     tables, catalog = read_tables(spark, folder), trial_catalog(spark, folder)
-    ingest = CompletingIngest(catalog, scratch_folder(spark, "state"))
+    ingest = CompletingIngest(catalog)
     replay(ingest.start, *(tables[response.table] for response in RESPONSES), waves=3)
-    ingest.store_waiting_artists()
     return completion_report(tables, before=tables, after=catalog.tables())
 
 

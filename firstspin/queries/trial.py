@@ -20,6 +20,10 @@ MAILING = Mailing(sender="digest@example.com")
 _BYTES_PER_BUCKET = 32 << 20
 
 
+class DrillStopped(RuntimeError):
+    """The planned failure of a recovery drill."""
+
+
 def trial_layout(spark: SparkSession, folder: str) -> Layout:
     """The default layout, with a number of buckets that suits the folder's tracks."""
     paths = (table_path(folder, name) for name in ("tracks", "track_pages", "landed_lines"))

@@ -1,6 +1,9 @@
 """Folders and small files through Hadoop's API, so that any URI that Spark reads will do."""
 
+import json
+import re
 from contextlib import closing
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +31,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in system.globStatus(location) or ())
 
 
+def sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The bytes of each file that matches a glob pattern, by its path."""
+    system, location = locate(spark, pattern)
+    entries = system.globStatus(location) or ()
+    return {entry.getPath().toString(): entry.getLen() for entry in entries}
+
+
+def literal(path: str) -> str:
+    """A glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI."""
     system, location = locate(spark, path)
@@ -52,6 +67,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode())
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """``write_text`` for a file that must never be seen half written."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    (system, source), (_, target) = locate(spark, draft), locate(spark, path)
+    if system.exists(target) or not system.rename(source, target):
+        system.delete(source, False)
+        raise FileExistsError(f"{path} was written by someone else")
+
+
+def first_settings(spark: SparkSession, path: str, proposed: dict) -> dict:
+    """The settings in a JSON file, which is created with the ``proposed`` ones if it is absent."""
+    if not exists(spark, path):
+        publish_text(spark, path, json.dumps(proposed))
+    return json.loads(read_text(spark, path))
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files in a folder."""
     system, location = locate(spark, path)

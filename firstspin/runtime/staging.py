@@ -5,7 +5,7 @@ column by column, and the planner knows its true size when it chooses how to joi
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, wraps
 from tempfile import TemporaryDirectory
@@ -112,6 +112,11 @@ def staging_scope() -> Iterator[None]:
         yield
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, a step's shuffle files go as soon as the step is staged."""
+    return switched_on(spark, _RELEASE_SHUFFLES)
+
+
 def staged_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make a job of several steps run when it is called, and leave only its result on disk.
 
@@ -124,7 +129,7 @@ def staged_result[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
         given = (*args, *kwargs.values())
         spark = next(value.sparkSession for value in given if isinstance(value, DataFrame))
         caller = copy_context()
-        with switched_on(spark, _RELEASE_SHUFFLES), staging_scope():
+        with releasing_shuffles(spark), staging_scope():
             return caller.run(stage, job(*args, **kwargs))
 
     return run

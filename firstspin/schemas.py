@@ -51,7 +51,7 @@ class Response:
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """An insert-only table of the catalog, whose ``key`` is unique and never null."""
+    """A stored table. In the seven tables of the catalog, ``key`` is unique and never null."""
 
     schema: T.StructType
     key: tuple[str, ...]
@@ -124,6 +124,29 @@ CATALOG = {
     ),
 }
 
+# What a late response can still complete, by the id under which that response arrives.
+WAITING = {
+    "sightings": CatalogTable(
+        record(
+            release_id=TEXT,
+            collection_date=DATE,
+            feed_pos=LONG,
+            album_type=TEXT,
+            name=TEXT,
+            release_date=TEXT,
+            image_url=TEXT,
+            artists=_CREDITS,
+        ),
+        key=("release_id", "feed_pos"),
+    ),
+    "credits": CatalogTable(
+        record(artist_id=TEXT, collection_date=DATE, feed_pos=LONG, name=TEXT),
+        key=("artist_id",),
+        partition_by=("collection_date",),
+    ),
+    "unrated_artists": CatalogTable(record(artist_id=TEXT, added_on=DATE), key=("artist_id",)),
+}
+
 # The table that each id column of a link table points to.
 PARENT_TABLE = {"album_id": "albums", "track_id": "tracks", "artist_id": "artists"}
 

@@ -1,27 +1,25 @@
-"""The catalog: seven insert-only Parquet tables under one folder.
+"""The catalog: seven insert-only tables under one folder, each an ``IndexedTable``.
 
 Parquet enforces no keys, so run one writer at a time.
 """
 
-import hashlib
-import json
 import logging
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firstspin.operators.keys import union_rows
+from firstspin.operators.skimming import LazyTables
 from firstspin.runtime import files
 from firstspin.runtime.concurrency import map_together
-from firstspin.runtime.staging import Staged
 from firstspin.schemas import CATALOG, Tables
-from firstspin.sources.tables import LazyTables, empty_frame, table_path
+from firstspin.sources.indexed_table import IndexedTable, Segment
 
 DEFAULT_BUCKETS = 32
 
-_LAYOUT_FILE = "_layout.json"
+_SETTINGS_FILE = "_catalog.json"
 
 logger = logging.getLogger(__name__)
 
@@ -47,96 +45,87 @@ class Catalog:
         self.spark = spark
         self.root = root
         self.layout = layout
-
-    def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        self.stored = {
+            name: IndexedTable(
+                spark,
+                f"{root}/{name}",
+                declared if layout.by_date else replace(declared, partition_by=()),
+                layout.buckets,
+            )
+            for name, declared in CATALOG.items()
+        }
 
     def read(self, name: str) -> DataFrame:
-        schema = CATALOG[name].schema
-        if self.layout.buckets:
-            stored = self.spark.table(self._refreshed(name))
-        else:
-            stored = self.spark.read.schema(schema).parquet(self.path(name))
-        return stored.select(*schema.names) if self._partitions(name) else stored
+        return self.stored[name].snapshot().read()
 
     def tables(self) -> Tables:
-        """All tables. Each lists its files on first use, so ask again after an append."""
-        return LazyTables(CATALOG, self.read)
+        """All tables as they stand now, so ask again after an append.
+
+        Links are pinned before their parents, so that none dangles even while an ingest runs.
+        """
+        now = {name: self.stored[name].snapshot() for name in reversed(CATALOG)}
+        return LazyTables(CATALOG, lambda name, *wanted: now[name].skim(*wanted))
 
     def append_rows(self, name: str, rows: DataFrame) -> None:
         """Add rows whose keys the caller knows to be new. Stored rows are never touched."""
-        table, partitions = CATALOG[name], self._partitions(name)
-        typed = rows.to(table.schema)
-        if self.layout.buckets:
-            target = self._bucketed_table(name)
-            bucket = F.pmod(F.hash(*table.key), F.lit(self.layout.buckets))
-            if partitions:
-                writers = max(self.layout.buckets, self.spark.sparkContext.defaultParallelism)
-                by_file = typed.repartition(writers, *partitions, bucket)
-            else:
-                by_file = typed.repartition(self.layout.buckets, *table.key)
-            by_file.select(*typed.drop(*partitions).columns, *partitions).write.insertInto(target)
-            return
-        if partitions:
-            # Gathers a small date into one file and splits a large one over many tasks.
-            typed = typed.hint("rebalance", *partitions)
-        typed.write.partitionBy(*partitions).mode("append").parquet(self.path(name))
-
-    def append_staged(self, name: str, rows: Staged) -> None:
-        """``append_rows`` for rows whose number is known. None leave the table untouched."""
-        if rows.row_count:
-            self.append_rows(name, rows.frame)
-            logger.info("Appended %d rows to %s", rows.row_count, name)
+        self.append_all({name: rows})
+
+    def append_all(self, additions: Mapping[str, DataFrame | None]) -> None:
+        """``append_rows`` for several tables, where None stands for no rows.
+
+        The files are written side by side, and then published table by table, parents first. So no
+        new link points to a missing row, and a failure leaves all later tables untouched.
+        """
+        tables = {name: table for name, table in self.stored.items() if name in additions}
+
+        def write(name: str) -> None:
+            if additions[name] is not None:
+                tables[name].write(segments[name], tables[name].arranged(additions[name]))
+
+        with ExitStack() as unpublished:
+            opened = (unpublished.enter_context(table.new_segment()) for table in tables.values())
+            segments = dict(zip(tables, opened))
+            map_together(self.spark, write, tables)
+            for name, segment in segments.items():
+                self.publish(name, segment)
+
+    def publish(self, name: str, segment: Segment) -> None:
+        """Complete one table's append."""
+        self.stored[name].publish(segment)
+        logger.info("Appended %d files to %s", len(segment.sizes), name)
 
     def load(self, source: Tables, names: Iterable[str] = CATALOG) -> None:
-        """Fill empty tables with the rows of another catalog."""
-        map_together(self.spark, lambda name: self.append_rows(name, source[name]), names)
-
-    def _partitions(self, name: str) -> tuple[str, ...]:
-        return CATALOG[name].partition_by if self.layout.by_date else ()
-
-    def _bucketed_table(self, name: str) -> str:
-        """Register the files as an external table, since only a table can declare buckets."""
-        table, partitions = CATALOG[name], self._partitions(name)
-        location = files.qualified(self.spark, self.path(name))
-        registered = f"firstspin_{name}_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
-        quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-        key = ", ".join(table.key)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {registered} ({table.schema.toDDL()}) USING parquet "
-            + (f"PARTITIONED BY ({', '.join(partitions)}) " if partitions else "")
-            + f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.layout.buckets} BUCKETS "
-            + f"LOCATION '{quoted}'"
-        )
-        return registered
+        """Append the rows of another catalog, none of whose keys is stored here."""
+        self.append_all({name: source[name] for name in names})
 
-    def _refreshed(self, name: str) -> str:
-        """The registered table with all dates and files, whichever session wrote them."""
-        registered = self._bucketed_table(name)
-        if self._partitions(name) and files.exists(self.spark, self.path(name)):
-            self.spark.catalog.recoverPartitions(registered)
-        self.spark.catalog.refreshTable(registered)
-        return registered
 
+def is_catalog(spark: SparkSession, root: str) -> bool:
+    return files.exists(spark, f"{root}/{_SETTINGS_FILE}")
 
-def _open(spark: SparkSession, root: str, layout: Layout) -> Catalog:
-    record = f"{root}/{_LAYOUT_FILE}"
-    if not files.exists(spark, record):
-        if any(files.exists(spark, table_path(root, name)) for name in CATALOG):
-            raise ValueError(f"{root} holds tables of an unknown layout; copy them to a catalog")
-        files.write_text(spark, record, json.dumps(asdict(layout)))
-    return Catalog(spark, root, Layout(**json.loads(files.read_text(spark, record))))
+
+def open_catalog(spark: SparkSession, root: str) -> Catalog:
+    """The catalog in ``root``, which must exist."""
+    if not is_catalog(spark, root):
+        raise FileNotFoundError(f"{root} holds no catalog")
+    return init_catalog(spark, root)
 
 
 def init_catalog(spark: SparkSession, root: str, layout: Layout = Layout()) -> Catalog:
-    """Open the catalog in ``root``, first creating any table that is absent, empty.
+    """Open the catalog in ``root``, on first use creating its seven tables, empty.
 
-    ``layout`` applies only to a new catalog; an existing one keeps its own.
+    ``layout`` applies only to a new catalog; an existing one keeps its own. Opening lists no data.
     """
-    catalog = _open(spark, root, layout)
-    absent = [name for name in CATALOG if not files.exists(spark, catalog.path(name))]
-    catalog.load({name: empty_frame(spark, CATALOG[name].schema) for name in absent}, absent)
-    return catalog
+    if not is_catalog(spark, root):
+        if any(files.exists(spark, f"{root}/{name}.parquet") for name in CATALOG):
+            raise ValueError(f"{root} holds tables of an unknown layout; copy them to a catalog")
+        for name in CATALOG:
+            files.make_folder(spark, f"{root}/{name}")
+    schemas = {name: table.schema.simpleString() for name, table in CATALOG.items()}
+    proposed = {"layout": asdict(layout), "schemas": schemas}
+    settings = files.first_settings(spark, f"{root}/{_SETTINGS_FILE}", proposed)
+    if settings["schemas"] != schemas:
+        raise ValueError(f"{root} was created with other columns than this version declares")
+    return Catalog(spark, root, Layout(**settings["layout"]))
 
 
 def copy_catalog(
@@ -149,7 +138,7 @@ def copy_catalog(
     """A new catalog in ``root`` with the rows of ``source``. This is also how a layout changes."""
     if files.exists(spark, root):
         raise FileExistsError(f"{root} exists already; copying into it would repeat keys")
-    catalog = _open(spark, root, layout)
+    catalog = init_catalog(spark, root, layout)
     catalog.load(source, names)
     return catalog
 

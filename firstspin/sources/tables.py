@@ -1,11 +1,11 @@
-"""Read a folder that holds each table as Parquet under ``<name>.parquet``."""
+"""Read a folder that holds each table as Parquet under ``<name>.parquet``, or is a catalog."""
 
-from collections.abc import Callable, Collection, Iterator, Mapping
-from functools import cache
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from firstspin.operators.skimming import LazyTables, combined
 from firstspin.runtime import files
 from firstspin.schemas import (
     CATALOG,
@@ -16,6 +16,7 @@ from firstspin.schemas import (
     Tables,
     without,
 )
+from firstspin.sources.catalog import is_catalog, open_catalog
 
 SCHEMAS = {
     **{response.table: response.landed_schema for response in RESPONSES},
@@ -26,25 +27,6 @@ SCHEMAS = {
 }
 
 
-class LazyTables(Mapping[str, DataFrame]):
-    """Tables that are opened on first use, since opening one lists all of its files."""
-
-    def __init__(self, names: Collection[str], open_table: Callable[[str], DataFrame]):
-        self._names = names
-        self._open = cache(open_table)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._names:
-            raise KeyError(name)
-        return self._open(name)
-
-    def __iter__(self) -> Iterator[str]:
-        return iter(self._names)
-
-    def __len__(self) -> int:
-        return len(self._names)
-
-
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
@@ -52,13 +34,16 @@ def table_path(folder: str, name: str) -> str:
 def read_table(
     spark: SparkSession, folder: str, name: str, skip: Collection[str] = ()
 ) -> DataFrame:
-    """One table with its declared schema, less any nested fields to ``skip``. It must exist."""
+    """A plain table with its declared schema, less any nested fields to ``skip``. It must exist."""
     return spark.read.schema(without(SCHEMAS[name], skip)).parquet(table_path(folder, name))
 
 
 def read_tables(spark: SparkSession, folder: str) -> Tables:
     """The folder's tables by name. Only those that are used have to exist."""
-    return LazyTables(SCHEMAS, lambda name: read_table(spark, folder, name))
+    plain = LazyTables(SCHEMAS, lambda name, _keys, _dates: read_table(spark, folder, name))
+    if is_catalog(spark, folder):
+        return combined(open_catalog(spark, folder).tables(), plain)
+    return plain
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,68 +1,37 @@
 """Ingest release pages, track lists and artist profiles as they land, however late."""
 
-from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from firstspin.operators.keys import first_per_key, new_rows, union_rows
-from firstspin.plans.completion import arrivals, find_completions
-from firstspin.plans.ingest import Delta
-from firstspin.runtime.staging import Staged, stage, staging_scope
-from firstspin.schemas import DATE, INT, RESPONSES, TEXT, record
-from firstspin.sources.batch_tables import BatchTable
-from firstspin.sources.catalog import Catalog
+from firstspin.plans.completion import Completion
+from firstspin.runtime.staging import stage, staging_scope
+from firstspin.schemas import RESPONSES
 from firstspin.streaming.runner import Schedule, landed_stream, start_batches
 
-_NEW_ARTISTS = record(artist_id=TEXT, name=TEXT, popularity=INT, added_on=DATE)
 
-
-class CompletingIngest:
-    """Appends each key as soon as the last response that it needs has landed.
-
-    The landed files are the memory of what still waits, so nothing expires. Stored rows never
-    change, which is why a new artist is held back until a popularity has landed for the day of its
-    first credit. ``store_waiting_artists`` gives up on those whose lookup never succeeds.
-    """
-
-    def __init__(self, catalog: Catalog, state: str):
-        self.spark = catalog.spark
-        self.catalog = catalog
-        self._waiting = BatchTable(self.spark, f"{state}/waiting_artists", _NEW_ARTISTS)
+class CompletingIngest(Completion):
+    """A ``Completion`` that is fed by a stream over each of the three landing folders."""
 
     def start(
         self, release_pages: str, track_pages: str, artist_profiles: str, schedule: Schedule
     ) -> StreamingQuery:
-        folders = [release_pages, track_pages, artist_profiles]
-        streams = {
-            response.table: landed_stream(self.spark, folder, response, schedule.batch_bytes)
-            for response, folder in zip(RESPONSES, folders)
-        }
-        return start_batches(arrivals(streams), partial(self._run_batch, folders), schedule)
-
-    def waiting_artists(self) -> DataFrame:
-        """The credited artists that are not stored yet, with their first poll in ``added_on``."""
-        latest = self._waiting.read([max(self._waiting.batches(), default=-1)]).drop("batch_id")
-        return new_rows(latest, self.catalog.read("artists"), ["artist_id"])
-
-    def store_waiting_artists(self, credited_before: date = date.max) -> None:
-        """Append waiting artists with a null popularity. Call it while the stream is stopped."""
-        with staging_scope():
-            overdue = self.waiting_artists().where(F.col("added_on") < credited_before)
-            self.catalog.append_staged("artists", Staged(overdue))
-
-    def _run_batch(self, folders: list[str], arrived: DataFrame, batch_id: int) -> None:
-        landing = {
-            response.table: self.spark.read.schema(response.landed_schema).parquet(folder)
-            for response, folder in zip(RESPONSES, folders)
-        }
+        streams = (
+            landed_stream(self.spark, folder, response, schedule.batch_bytes).withColumn(
+                "kind", F.lit(response.kind)
+            )
+            for response, folder in zip(RESPONSES, [release_pages, track_pages, artist_profiles])
+        )
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
+        return start_batches(together, self._run_batch, schedule)
+
+    def _run_batch(self, responses: DataFrame, _batch_id: int) -> None:
         with staging_scope():
-            delta = find_completions(arrived, landing, self.catalog.tables())
-            credited = delta.tables["artists"].frame.to(_NEW_ARTISTS)
-            offered = union_rows(credited, self.waiting_artists())
-            artists = stage(first_per_key(offered, ["artist_id"], ["added_on", "popularity"]))
-            self._waiting.append(artists.where("popularity IS NULL"), batch_id)
-            rated = Staged(artists, keep="popularity IS NOT NULL", offered=F.count("*"))
-            Delta({**delta.tables, "artists": rated}).append_to(self.catalog)
+            rows, kind = stage(responses), F.col("kind")
+            arrived = {
+                response.table: rows.where(kind == response.kind).to(response.landed_schema)
+                for response in RESPONSES
+            }
+            self.ingest(arrived)

@@ -1,9 +1,9 @@
 """Ingest, and optionally announce, release pages as they land.
 
 Keys must be remembered for all time, which no watermark allows, so the catalog itself is the state
-of these streams. ``lookups`` is the folder with ``track_pages`` and ``artist_profiles``. It is read
-anew for each batch, and a page's lookups must land before the page does. Where they may not, use
-``streaming.completion``.
+of these streams. ``lookups`` is the folder with ``track_pages`` and ``artist_profiles``. Each batch
+moves its new files into keyed stores and fetches from these, so no landed file is read twice. A
+page's lookups must land before the page does. Where they may not, use ``streaming.completion``.
 """
 
 from datetime import date
@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from firstspin.operators.credits import sieved_card_index
+from firstspin.operators.skimming import combined
 from firstspin.plans.announce import Mailing, compose_messages, write_outbox
 from firstspin.plans.ingest import find_delta, ingest_batch
 from firstspin.runtime.staging import staging_scope
-from firstspin.schemas import DATE, INT, LONG, MESSAGES, RELEASE_PAGE, TEXT, Tables, record
+from firstspin.schemas import DATE, INT, LONG, MESSAGES, RELEASE_PAGE, TEXT, record
 from firstspin.sources.batch_tables import BatchTable
 from firstspin.sources.catalog import Catalog
+from firstspin.sources.lookups import Lookups
 from firstspin.sources.outbox import Outbox
-from firstspin.sources.tables import read_table, scan_recipients
+from firstspin.sources.tables import scan_recipients
 from firstspin.streaming.runner import Schedule, landed_stream, start_batches
 
 ANNOUNCED_ITEMS = record(run_date=DATE, kind=TEXT, item_id=TEXT, popularity=INT, artist_count=LONG)
@@ -30,29 +32,21 @@ def _poll_dates(pages: DataFrame) -> list[date]:
     return [row.collection_date for row in pages.select("collection_date").distinct().collect()]
 
 
-def _with_lookups(pages: DataFrame, poll_dates: list[date], lookups: str) -> Tables:
-    spark = pages.sparkSession
-    profiles = read_table(spark, lookups, "artist_profiles")
-    return {
-        "release_pages": pages,
-        "track_pages": read_table(spark, lookups, "track_pages"),
-        "artist_profiles": profiles.where(F.col("collection_date").isin(poll_dates)),
-    }
-
-
 class CatalogIngest:
     """Stores each key once, however late its page. The first row ingested for a key stays."""
 
     def __init__(self, catalog: Catalog, *, lookups: str):
         self.catalog = catalog
         self.lookups = lookups
+        self._stores = Lookups(catalog)
 
     def start(self, pages: str, schedule: Schedule) -> StreamingQuery:
         stream = landed_stream(self.catalog.spark, pages, RELEASE_PAGE, schedule.batch_bytes)
         return start_batches(stream, self.run_batch, schedule)
 
     def run_batch(self, pages: DataFrame, _batch_id: int) -> None:
-        ingest_batch(_with_lookups(pages, _poll_dates(pages), self.lookups), self.catalog)
+        landing = combined({"release_pages": pages}, self._stores.catch_up(self.lookups))
+        ingest_batch(landing, self.catalog)
 
 
 class DailyRuns:
@@ -78,6 +72,7 @@ class DailyRuns:
     ):
         self.spark = catalog.spark
         self.lookups = lookups
+        self._stores = Lookups(catalog)
         self.catalog = catalog
         self.recipients = recipients
         self.outbox = outbox
@@ -94,8 +89,9 @@ class DailyRuns:
         sign_ups = scan_recipients(self.spark, self.recipients)
         run_dates = _poll_dates(pages)
         stored = self.catalog.tables()
+        landing = combined({"release_pages": pages}, self._stores.catch_up(self.lookups))
         with staging_scope():
-            delta = find_delta(_with_lookups(pages, run_dates, self.lookups), stored, self.limit)
+            delta = find_delta(landing, stored, self.limit)
             if batch_id not in self._messages:
                 tables = delta.preview(stored)
                 self._items.append(sieved_card_index(tables, run_dates), batch_id)

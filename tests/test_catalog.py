@@ -50,7 +50,7 @@ def test_one_date_is_read_without_the_others(spark, make_tables, tmp_path):
         track_artist=[("old-song", "a"), ("new-song", "a")],
     )
     catalog = copy_catalog(spark, given, str(tmp_path / "catalog"))
-    other_dates = list(tmp_path.glob(f"catalog/*/*={day(2)}/*.parquet"))
+    other_dates = list(tmp_path.glob(f"catalog/**/*={day(2)}/*.parquet"))
     assert len(other_dates) == 2
     for file in other_dates:
         file.write_text("Corrupted on purpose: reading this file would fail the test.")

@@ -75,14 +75,14 @@ def test_missing_recipient_store_fails_before_anything_is_written(spark, places,
 
 def test_failed_ingest_writes_no_outbox(spark, places, tmp_path, monkeypatch):
     assert not run_daily(spark, day(1), mailing=MAILING, **places).announced
-    append_rows = Catalog.append_rows
+    publish = Catalog.publish
 
-    def fail_at_tracks(catalog, name, rows):
+    def fail_at_tracks(catalog, name, segment):
         if name == "tracks":
             raise OSError("made-up failure")
-        append_rows(catalog, name, rows)
+        publish(catalog, name, segment)
 
-    monkeypatch.setattr(Catalog, "append_rows", fail_at_tracks)
+    monkeypatch.setattr(Catalog, "publish", fail_at_tracks)
     with pytest.raises(OSError, match="made-up failure"):
         run_daily(spark, day(3), mailing=MAILING, **places)
     assert not (tmp_path / "outbox").exists()
@@ -130,6 +130,8 @@ def test_command_line_runs_the_jobs(spark, places, tmp_path, run):
     assert run("init", catalog=catalog)["albums"] == 0
     assert run("daily", run_date=day(3), landing=landing, limit=10, **places)["announced"]
     assert run("ingest", landing=landing, catalog=catalog)["rows_added"]["tracks"] == 2
+    assert run("compact", catalog=catalog)["albums"] == {"files_merged": 0, "data_files": 1}
+    assert all(catalog in path for path in run("expired", catalog=catalog)["expired"])
     assert run("announce", **places) == {"announced": ["2024-01-03", "2024-01-04"]}
 
     run("query", "single_cards", tables=catalog, output=tmp_path / "cards")
@@ -157,7 +159,7 @@ def test_raw_files_are_parsed_once_and_none_is_lost(spark, places, tmp_path, run
 
     land("late", track_pages, listing("s", track("t")))
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.delattr(Catalog, "append_rows")
+        broken.delattr(Catalog, "publish")
         run_day(4)
     assert [run_day(5)["ingest"]["rows_added"]["tracks"] for _ in range(2)] == [1, 0]
 

@@ -5,10 +5,12 @@ from firstspin.plans.daily import poll_of
 from firstspin.plans.ingest import backfill, collected_on, ingest_batch
 from firstspin.plans.refresh import refresh_artists
 from firstspin.queries.digest import INGESTED
-from firstspin.queries.ingest import IngestStopped, StoppingCatalog
+from firstspin.queries.ingest import StoppingCatalog
 from firstspin.queries.shared_sql import OFFERED
+from firstspin.queries.trial import DrillStopped
 from firstspin.schemas import CATALOG, RESPONSES
 from firstspin.sources.catalog import Layout, copy_catalog, init_catalog, row_counts
+from firstspin.sources.indexed_table import IndexedTable
 from firstspin.sources.tables import read_tables
 from tests.builders import at, contents, day, listing, page, profile, release, rows_of, track
 from tests.comparison import assert_same_table, run_sql
@@ -57,7 +59,7 @@ def test_backfill_equals_one_ingest_per_day(spark, awkward, tmp_path):
 def test_rerun_completes_an_ingest_that_stopped(spark, awkward, awkward_folder, tmp_path):
     catalog = copy_catalog(spark, awkward, str(tmp_path / "catalog"))
     before = contents(catalog)
-    with pytest.raises(IngestStopped):
+    with pytest.raises(DrillStopped):
         ingest_batch(awkward, StoppingCatalog(catalog, 3))
     changed = [name for name, rows in contents(catalog).items() if rows != before[name]]
     assert changed == ["albums", "artists", "artist_genre"]
@@ -66,8 +68,24 @@ def test_rerun_completes_an_ingest_that_stopped(spark, awkward, awkward_folder,
     assert_fully_ingested(catalog, awkward_folder)
 
 
+@pytest.mark.parametrize("step", ["write", "publish"])
+def test_failed_append_leaves_all_later_tables_untouched(awkward, catalog, monkeypatch, step):
+    succeed = getattr(IndexedTable, step)
+
+    def fail_at_genres(table, *arguments):
+        if table is catalog.stored["artist_genre"]:
+            raise OSError("made-up failure")
+        succeed(table, *arguments)
+
+    monkeypatch.setattr(IndexedTable, step, fail_at_genres)
+    with pytest.raises(OSError, match="made-up failure"):
+        ingest_batch(awkward, catalog)
+    assert not any(list(row_counts(catalog.tables()).values())[2:])
+    assert not any(table.unreferenced() for table in catalog.stored.values())
+
+
 def test_drill_stops_even_if_nothing_is_left_to_append(make_tables, catalog):
-    with pytest.raises(IngestStopped):
+    with pytest.raises(DrillStopped):
         ingest_batch(make_tables(), StoppingCatalog(catalog, 3))
 
 

@@ -10,7 +10,8 @@ from tests.comparison import assert_same_table, run_sql, sql_form
 
 QUERIES = find_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if sql_form(query))
-WITHOUT_SQL = sorted(QUERIES.keys() - WITH_SQL)
+# The compaction drill reports on empty tables too, and has a test of its own.
+WITHOUT_SQL = sorted(QUERIES.keys() - WITH_SQL - {"compact_catalog"})
 
 
 @pytest.fixture(scope="module")

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from firstspin.plans.announce import Mailing
 from firstspin.plans.daily import run_daily
+from firstspin.quality.catalog import catalog_orphans
 from firstspin.queries import streams
 from firstspin.schemas import LONG, RESPONSES, TEXT, record
 from firstspin.sources.batch_tables import BatchTable, KeyedTable
@@ -107,28 +108,31 @@ def test_router_opens_only_the_polls_of_its_batch(session, tmp_path):
 def test_late_responses_complete_a_release_without_a_new_sighting(
     session, make_folder, crashing, tmp_path
 ):
-    landing = make_folder(release_pages=[page(3, release("lp"))])
-    catalog = init_catalog(session, str(tmp_path / "catalog"), Layout(buckets=2))
+    given = ("old", "Stored before", None)
+    landing = make_folder(release_pages=[page(3, release("lp"))], artists=[given])
+    root, layout = str(tmp_path / "catalog"), Layout(buckets=2)
+    catalog = copy_catalog(session, read_tables(session, landing), root, layout)
 
     def catch_up():
-        job = CompletingIngest(catalog, str(tmp_path / "state"))
+        job = CompletingIngest(catalog)
         folders = (table_path(landing, response.table) for response in RESPONSES)
         crashing(job.start)(*folders, None).awaitTermination()
+        assert catalog_orphans(catalog.tables()).isEmpty()
         return job, contents(catalog)
 
     job, stored = catch_up()
-    assert (len(stored["albums"]), stored["tracks"], stored["artists"]) == (1, [], [])
-    assert rows_of(job.waiting_artists(), "artist_id") == [("a",)]
+    assert (len(stored["albums"]), stored["tracks"]) == (1, [])
+    assert stored["artists"] == [("a", "A", None), given]
 
-    append_rows(landing, "track_pages", [listing("lp", track("t", ["a", "b"]), landed=at(40))])
-    append_rows(landing, "artist_profiles", [profile(3, "a", 70, ["folk"], landed=at(90))])
+    listed = listing("lp", track("t", ["a", "b", "old"]), landed=at(40))
+    answers = [profile(3, "a", 70, ["folk"], landed=at(90)), profile(3, "old", 5)]
+    append_rows(landing, "track_pages", [listed])
+    append_rows(landing, "artist_profiles", [*answers, profile(9, "b", 30, ["of another poll"])])
     job, stored = catch_up()
     assert stored["album_track"] == [("lp", "t", 1)]
-    assert (stored["artists"], stored["artist_genre"]) == ([("a", "A", 70)], [("a", "folk")])
-
-    for _ in range(2):
-        job.store_waiting_artists()
-    assert rows_of(catalog.read("artists")) == [("a", "A", 70), ("b", "B", None)]
+    assert stored["artists"] == [("a", "A", 70), ("b", "B", None), given]
+    assert stored["artist_genre"] == [("a", "folk")]
+    assert rows_of(job.unrated_artists()) == [("b", "B", day(3))]
 
 
 def test_latest_profiles(session, tables, crashing, tmp_path, assert_equals_sql):
