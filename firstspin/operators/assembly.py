@@ -1,4 +1,4 @@
-"""The nested cards of chosen albums and singles, from one narrowed scan of each catalog table.
+"""Build the nested cards of albums and singles, from one scan of each catalog table.
 
 Tables that share a key are stacked and joined at once. That makes three joins: by album, by track
 and by artist. They give a long table of parts, each a ``title`` or a credit, of the item itself or
@@ -12,24 +12,54 @@ from pyspark.sql import functions as F
 
 from firstspin.functions.ordering import credit_order, nulls_last, sorted_list
 from firstspin.functions.releases import ALBUM
-from firstspin.operators.credits import ITEM_KEY, attach_genres, join_known, with_artists
-from firstspin.operators.joins import KeySieve
+from firstspin.operators.credits import ITEM_KEY, attach_genres, is_known, join_known, known_genres
+from firstspin.operators.joins import KeySieve, skew_join
+from firstspin.operators.skimming import fetch
 from firstspin.runtime.staging import Staged
-from firstspin.schemas import Tables
+from firstspin.schemas import CATALOG, Tables
 
+ARTIST = "struct(artist_id, artist_name AS name)"
 
-def nested_cards(tables: Tables, items: Staged) -> DataFrame:
+
+def nested_cards(tables: Tables, items: DataFrame | Staged) -> DataFrame:
     """The card of each of the ``items`` that has a stored artist. Singles list no tracks.
 
     ``items`` are distinct and need ``kind``, ``item_id`` and ``run_date``. Other columns are kept.
+    Stage them if they are a small part of the catalog: each join then fetches only the rows that
+    the one before it asks for. Otherwise the result is one lazy plan over the whole tables.
     """
-    parts = Staged(_with_tracks(tables, Staged(_with_albums(tables, items)), items.frame.columns))
-    credited = KeySieve(parts, "artist_id")
-    profiles = attach_genres(
-        {name: credited.narrow(tables[name], "artist_id") for name in ("artists", "artist_genre")}
-    )
-    credits = with_artists(parts.frame.where("artist_id IS NOT NULL").drop("title"), profiles)
-    return _fold(_stack(parts.frame.where("artist_id IS NULL"), credits), items.frame.columns)
+    is_selection = isinstance(items, Staged)
+    parts = items.frame if is_selection else items
+    card = parts.columns
+    for attach, column, names in (
+        (_with_albums, "item_id", ("albums", "album_artist", "album_track")),
+        (_with_tracks, "track_id", ("tracks", "track_artist")),
+        (_with_artists, "artist_id", ("artists", "artist_genre")),
+    ):
+        stored = tables
+        if is_selection:
+            asking = items if parts is items.frame else Staged(parts)
+            parts, keys = asking.frame, KeySieve(asking, column)
+            stored = {name: fetch(tables, name, CATALOG[name].key[0], keys) for name in names}
+        parts = attach(parts, stored)
+    return _fold(parts, card)
+
+
+def ranked_credit() -> Column:
+    """A credit with its genres, as a struct that sorts from the most to the least popular."""
+    return credit_order(F.expr(ARTIST).alias("artist"), "genres")
+
+
+def byline(credits: str) -> list[str]:
+    """From a sorted list of ``ranked_credit``: ``artists``, and ``genres`` by first occurrence."""
+    return [f"{credits}.artist AS artists", f"array_distinct(flatten({credits}.genres)) AS genres"]
+
+
+def tracklist(name: str, preview_url: str) -> Column:
+    """Aggregate: the rows that have a ``track_id``, by number, unnumbered last, then by id."""
+    track = F.expr(f"struct(track_id, track_number, {name} AS name, {preview_url}, guests)")
+    entry = F.struct(nulls_last("track_number").alias("place"), track.alias("track"))
+    return sorted_list(F.when(F.isnotnull("track_id"), entry))["track"].alias("tracks")
 
 
 def _stack(*frames: DataFrame) -> DataFrame:
@@ -42,68 +72,67 @@ def _titles(table: DataFrame, key: str, *details: str) -> DataFrame:
     return table.selectExpr(key, f"struct(name, {', '.join(details)}) AS title", *dated)
 
 
-def _with_albums(tables: Tables, items: Staged) -> DataFrame:
+def _with_albums(items: DataFrame, tables: Tables) -> DataFrame:
     """Each album's title and credits, and a row with the ``track_id`` of each track or single."""
     no_preview = "CAST(NULL AS STRING) AS preview_url"
     titles = _titles(tables["albums"], "album_id", "release_date", "image_url", no_preview)
     stored = _stack(titles, tables["album_artist"], tables["album_track"])
-    wanted = KeySieve(items, "item_id").narrow(stored, "album_id")
-    is_album = F.col("kind") == ALBUM
+    is_album, by_item = F.col("kind") == ALBUM, stored.withColumnRenamed("album_id", "item_id")
     return _stack(
-        join_known(
-            items.frame.where(is_album), wanted.withColumnRenamed("album_id", "item_id"), "item_id"
-        ),
-        items.frame.where(~is_album).withColumn("track_id", F.col("item_id")),
+        join_known(items.where(is_album), by_item, "item_id"),
+        items.where(~is_album).withColumn("track_id", F.col("item_id")),
     )
 
 
-def _with_tracks(tables: Tables, parts: Staged, card: list[str]) -> DataFrame:
+def _with_tracks(parts: DataFrame, tables: Tables) -> DataFrame:
     """Replace each track by its title and credits. Those of a single belong to the item itself."""
     of_single = "single_release_date AS release_date", "single_image_url AS image_url"
     titles = _titles(tables["tracks"], "track_id", *of_single, "preview_url")
-    wanted = KeySieve(parts, "track_id").narrow(_stack(titles, tables["track_artist"]), "track_id")
-    tracks = parts.frame.where("track_id IS NOT NULL").select(*card, "track_id", "track_number")
+    tracks = parts.where("track_id IS NOT NULL").drop("title", "artist_id")
+    found = join_known(tracks, _stack(titles, tables["track_artist"]), "track_id")
     on_album = F.when(F.col("kind") == ALBUM, F.col("track_id"))
-    return _stack(
-        parts.frame.where("track_id IS NULL"),
-        join_known(tracks, wanted, "track_id").withColumn("track_id", on_album),
-    )
+    return _stack(parts.where("track_id IS NULL"), found.withColumn("track_id", on_album))
+
+
+def _with_artists(parts: DataFrame, tables: Tables) -> DataFrame:
+    """Add to each credit its artist's name, popularity and genres. Without an artist it goes.
+
+    The titles of albums and their tracks ride along under their own ids, since a branch around this
+    join would make a lazy plan repeat the two joins before it.
+    """
+    is_direct = (F.col("kind") != ALBUM) & F.isnotnull("title")
+    riding = parts.where((F.col("kind") == ALBUM) | F.isnotnull("artist_id"))
+    keyed = riding.withColumn("by_artist_id", F.coalesce("artist_id", "track_id", "item_id"))
+    artists = attach_genres(tables)["artists"].withColumn("is_stored", F.lit(True))
+    renamed = artists.withColumnsRenamed({"artist_id": "by_artist_id", "name": "artist_name"})
+    joined = skew_join(keyed, renamed, "by_artist_id", "left")
+    is_credit = F.isnotnull("artist_id") & F.col("is_stored") & is_known(joined)
+    credited = known_genres(joined.where(F.isnotnull("title") | is_credit))
+    return _stack(parts.where(is_direct), credited)
 
 
 def _fold(parts: DataFrame, card: list[str]) -> DataFrame:
     """Parts into lines, one for the item and one per track, and lines into cards."""
     is_item, is_credit = F.isnull("track_id"), F.isnotnull("artist_id")
-    artist = F.expr("struct(artist_id, artist_name AS name)")
     is_own = F.max(is_item).over(Window.partitionBy(*ITEM_KEY, "artist_id"))
-    ranked = credit_order(artist.alias("artist"), "genres")
     lines = (
         parts.repartition(*ITEM_KEY)
         .withColumn("is_own", is_own)
         .groupBy(*card, "track_id", "track_number")
         .agg(
             F.max("title").alias("title"),
-            F.max("popularity").alias("popularity"),
+            F.max(F.when(is_credit, F.col("popularity"))).alias("popularity"),
             F.max(is_credit).alias("has_artist"),
-            sorted_list(F.when(is_credit & is_item, ranked)).alias("credits"),
-            sorted_list(F.when(is_credit & ~F.col("is_own"), artist)).alias("guests"),
+            sorted_list(F.when(is_credit & is_item, ranked_credit())).alias("credits"),
+            sorted_list(F.when(is_credit & ~F.col("is_own"), F.expr(ARTIST))).alias("guests"),
         )
         .where("title IS NOT NULL AND has_artist")
     )
     heading = F.when(is_item, F.struct("title", "popularity", "credits"))
     cards = lines.groupBy(*card).agg(
         F.first(heading, ignorenulls=True).alias("heading"),
-        sorted_list(F.when(~is_item, _track_entry()))["track"].alias("tracks"),
+        tracklist("title.name", "title.preview_url"),
     )
     return cards.where("heading IS NOT NULL").selectExpr(
-        *card,
-        "heading.title.*",
-        "heading.popularity",
-        "heading.credits.artist AS artists",
-        "array_distinct(flatten(heading.credits.genres)) AS genres",
-        "tracks",
+        *card, "heading.title.*", "heading.popularity", *byline("heading.credits"), "tracks"
     )
-
-
-def _track_entry() -> Column:
-    track = F.expr("struct(track_id, track_number, title.name, title.preview_url, guests)")
-    return F.struct(nulls_last("track_number").alias("place"), track.alias("track"))

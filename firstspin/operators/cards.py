@@ -7,18 +7,15 @@ list. Nothing is ever gathered per artist, genre or date beyond what a card prin
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstspin.functions.ordering import credit_order, nulls_last, sorted_list
+from firstspin.functions.ordering import sorted_list
+from firstspin.functions.releases import ALBUM, SINGLE
 from firstspin.functions.text import comma_list, joined, labelled_list
-from firstspin.operators.credits import (
-    RunDates,
-    album_credits,
-    album_track_credits,
-    attach_genres,
-    single_credits,
-)
+from firstspin.operators.assembly import ARTIST, byline, nested_cards, ranked_credit, tracklist
+from firstspin.operators.credits import ITEM_KEY, RunDates, dated_items
+from firstspin.runtime.staging import Staged
 from firstspin.schemas import Tables
 
-_ARTIST = "struct(artist_id, artist_name AS name)"
+_DETAILS = ("release_date", "image_url", "popularity", "artists", "genres")
 _PER_ARTIST = ("artist_id", "artist_name", "popularity", "genres")
 
 
@@ -32,37 +29,23 @@ def credit_lists(credits: DataFrame, *item: str) -> DataFrame:
     folded = credits.groupBy(*item).agg(
         *(F.any_value(name).alias(name) for name in details),
         F.max("popularity").alias("popularity"),
-        sorted_list(credit_order(F.expr(_ARTIST).alias("artist"), "genres")).alias("credits"),
-    )
-    return folded.selectExpr(
-        *item,
-        *details,
-        "popularity",
-        "credits.artist AS artists",
-        "array_distinct(flatten(credits.genres)) AS genres",
+        sorted_list(ranked_credit()).alias("credits"),
     )
+    return folded.selectExpr(*item, *details, "popularity", *byline("credits"))
 
 
 def track_artist_lists(track_credits: DataFrame) -> DataFrame:
     """One row per album and track, with its ``artists`` and, of these, its ``guests``, by id."""
     track = ["track_id", "album_id", "track_number", "track_name", "preview_url"]
     return track_credits.groupBy(*track).agg(
-        sorted_list(F.expr(_ARTIST)).alias("artists"),
-        sorted_list(F.when(F.col("featured"), F.expr(_ARTIST))).alias("guests"),
+        sorted_list(F.expr(ARTIST)).alias("artists"),
+        sorted_list(F.when(F.col("featured"), F.expr(ARTIST))).alias("guests"),
     )
 
 
 def album_tracklists(track_rows: DataFrame) -> DataFrame:
     """One row per album, with its ``tracks`` by number, unnumbered last, then by id."""
-    track = F.expr("struct(track_id, track_number, track_name AS name, preview_url, guests)")
-    entry = F.struct(nulls_last("track_number").alias("place"), track.alias("track"))
-    return track_rows.groupBy("album_id").agg(sorted_list(entry)["track"].alias("tracks"))
-
-
-def attach_tracklists(albums: DataFrame, tracklists: DataFrame) -> DataFrame:
-    """Add ``tracks``. An album without any keeps its row and gets an empty list."""
-    attached = albums.join(tracklists, "album_id", "left")
-    return attached.withColumn("tracks", F.coalesce("tracks", F.array()))
+    return track_rows.groupBy("album_id").agg(tracklist("track_name", "preview_url"))
 
 
 def album_cards(tables: Tables, run_dates: RunDates = None) -> DataFrame:
@@ -70,23 +53,24 @@ def album_cards(tables: Tables, run_dates: RunDates = None) -> DataFrame:
 
     Each track lists as ``guests`` those of its artists that are not the album's.
     """
-    albums = credit_lists(album_credits(attach_genres(tables), run_dates), "album_id")
-    tracklists = album_tracklists(track_artist_lists(album_track_credits(tables, run_dates)))
-    return attach_tracklists(albums, tracklists).withColumnRenamed("album_name", "name")
+    return _cards_of(ALBUM, tables, run_dates).selectExpr(
+        "item_id AS album_id", "run_date", "name", *_DETAILS, "tracks"
+    )
 
 
 def single_cards(tables: Tables, run_dates: RunDates = None) -> DataFrame:
     """One card per single with a stored artist: ordered ``artists`` and ``genres``."""
-    cards = credit_lists(single_credits(attach_genres(tables), run_dates), "track_id")
-    return cards.withColumnsRenamed(
-        {
-            "track_name": "name",
-            "single_release_date": "release_date",
-            "single_image_url": "image_url",
-        }
+    return _cards_of(SINGLE, tables, run_dates).selectExpr(
+        "item_id AS track_id", "run_date", "name", "preview_url", *_DETAILS
     )
 
 
+def _cards_of(kind: str, tables: Tables, run_dates: RunDates) -> DataFrame:
+    items = dated_items(tables, run_dates).where(F.col("kind") == kind)
+    items = items.select(*ITEM_KEY, "run_date")
+    return nested_cards(tables, items if run_dates is None else Staged(items))
+
+
 def card_elements(cards: DataFrame) -> DataFrame:
     """One row per element of each list of nested cards, with its ``pos`` there from 1.
 

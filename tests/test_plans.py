@@ -98,9 +98,9 @@ def test_only_the_needed_nested_fields_are_read(spark, awkward_folder):
     assert "items:array<struct<id:string>>" in runs
 
 
-def test_each_line_is_parsed_once(spark, awkward_folder):
+def test_a_line_is_parsed_again_only_if_it_was_refused(spark, awkward_folder):
     plan = initial_plan(QUERIES["scan_release_tracks"](spark, awkward_folder), "formatted")
-    assert plan.count("parseJson") == 1
+    assert plan.count("parseJson") == 2 and re.search(r"coalesce\([^,]*parseJson", plan)
     assert "EqualTo(kind,track_page)" in plan
 
 
@@ -124,6 +124,11 @@ def test_announcing_reads_no_table_more_than_twice(spark, awkward_folder, tmp_pa
     assert all(1 <= plans.count(f"/{name}.parquet") <= 2 for name in CATALOG)
 
 
+@pytest.mark.parametrize("name, most", [("album_cards", 11), ("single_cards", 9)])
+def test_cards_take_few_shuffles_even_without_broadcasts(large, awkward_folder, name, most):
+    assert initial_plan(QUERIES[name](large, awkward_folder)).count("Exchange") <= most
+
+
 def test_parts_of_a_card_are_gathered_by_one_shuffle(large, awkward_folder):
     tables = read_tables(large, awkward_folder)
     plan = initial_plan(nested_cards(tables, staged_items(tables)))
