@@ -1,23 +1,29 @@
 """Score documents by their abusive clauses.
 
-The grammar is fixed. Labelled documents teach it further insults, in any language, and calibrate
-how a document's clauses add up to a probability.
+The grammar is fixed, and reads each line in the language that most of its words belong to. Labelled
+documents teach it further insults, in any language, and calibrate how a document's attacks add up
+to a probability. Denied and reported attacks stay out of that, so no labels undo their discount.
 """
 
-from collections.abc import Mapping
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstspin.llm.corpus import texts
+from firstspin.llm.corpus import texts, whole_text
 from firstspin.llm.tasks import Columns, map_texts
-from firstspin.llm.toxicity_grammar import TRIGGERS, WORD_CLASSES, Symbol, clause_scores
-from firstspin.llm.words import WORD_BYTES, Words, byte_kinds, flat_bytes, look_up, split_words
+from firstspin.llm.toxicity_grammar import TRIGGERS, clause_scores
+from firstspin.llm.toxicity_words import INSULTS, WORD_CLASSES, Symbol
+from firstspin.llm.words import (
+    WORD_BYTES,
+    Words,
+    byte_kinds,
+    flat_bytes,
+    look_up,
+    split_words,
+    sums,
+)
 from firstspin.operators.joins import listed_join, skew_join
 from firstspin.runtime.staging import Staged, stage, staged_result
 
@@ -26,6 +32,10 @@ THRESHOLD = 0.3
 STEM_LENGTHS = range(4, 8)
 # The log-odds without labels: a constant, and a coefficient for each of ``_features``.
 DEFAULT_COEFFICIENTS = (-4.0, 4.0, 1.0, 1.5)
+# Hedged attacks raise a score by less than this share of what it lacks to 1.
+HEDGED_SHARE = 0.25
+# Learned insults of up to so many bytes are sent to every task. More are joined to the texts.
+MAX_BROADCAST_BYTES = 4 << 20
 
 _MIN_STRENGTH = 0.5
 _MIN_STEM_FORMS = 3
@@ -36,50 +46,71 @@ _MARKS = {b"\n": Symbol.STOP, b".!?;": Symbol.STOP, b",:": Symbol.PAUSE, b'"': S
 _TOKEN_KINDS = byte_kinds(WORD_BYTES, *_MARKS)
 _WORD_KIND, _LINE_BREAK_KIND = 1, 2
 _SYMBOL_OF_KIND = np.array([Symbol.OTHER, Symbol.OTHER, *_MARKS.values()])
-_CLASSES = {word: symbol for symbol, words in WORD_CLASSES.items() for word in words.split()}
-_CLAUSES = "doc_id bigint, n_words bigint, n_clauses bigint, worst_clause double, evidence double"
+_CLASSES = [
+    {word: symbol for symbol, words in classes.items() for word in words.split()}
+    | dict.fromkeys(INSULTS.split(), Symbol.INSULT)
+    for classes in WORD_CLASSES.values()
+]
+_LISTED_WORDS = sorted(set().union(*_CLASSES))
+# Per language, the symbol of each listed word and then of any other. It is -1 if there is none.
+_LISTED_SYMBOLS = np.array([[own.get(w, -1) for w in [*_LISTED_WORDS, ""]] for own in _CLASSES])
+_CLAUSES = (
+    "doc_id bigint, n_words bigint, n_clauses bigint, worst_clause double, evidence double, "
+    "worst_hedged double"
+)
 
 
 @staged_result
-def score_toxicity(
-    docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, max_terms: int = 100_000
-) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Per row of ``docs``: a ``score`` from 0 to 1, ``predicted`` as 0 or 1, and its clauses.
 
     ``labels`` mark ids as ``toxic`` 0 or 1; one that is null or has no id is ignored, and of
     conflicting ones 1 holds. They shape the model only: a score depends on nothing but the text.
-    Without labels the built-in English words and ``DEFAULT_COEFFICIENTS`` apply.
+    Without labels the built-in words and ``DEFAULT_COEFFICIENTS`` apply.
 
-    A null or empty text scores like any without a matching clause. Null and repeated ids pass
-    through. No documents give no rows.
+    A score on the threshold predicts 1. A text of any length is read whole, and a null or empty one
+    scores like any without a matching clause. Null and repeated ids pass through, and other columns
+    are not read. No documents give no rows.
     """
     usable = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
     known = Staged(usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), rate=F.avg("toxic"))
     examples = listed_join(texts(docs), known, "doc_id")
-    insults = learn_insults(examples, known.metrics["rate"] or 0.0, max_terms)
+    insults = learn_insults(examples, known.metrics["rate"] or 0.0)
     clauses = stage(match_clauses(docs, insults))
 
     constant, *slopes = _calibrate(clauses.join(known.frame, "doc_id"))
     odds = sum((slope * feature for slope, feature in zip(slopes, _features())), F.lit(constant))
-    score = 1 / (1 + F.exp(-odds))
+    score = 1 - (1 - HEDGED_SHARE * F.col("worst_hedged")) / (1 + F.exp(odds))
     predicted = (score >= threshold).cast("int")
     return clauses.select(
         "doc_id", score.alias("score"), predicted.alias("predicted"), *clauses.columns[1:]
     )
 
 
-def match_clauses(docs: DataFrame, insults: Mapping[str, float]) -> DataFrame:
+def match_clauses(docs: DataFrame, insults: DataFrame) -> DataFrame:
     """Per row: ``n_clauses`` that match, the ``worst_clause`` score, and their sum, ``evidence``.
 
-    ``insults`` are lower-case words and stems beyond the built-in ones, with strengths up to 1.
+    Denied and reported attacks count only for ``worst_hedged``. ``insults`` has each lower-case
+    ``term`` beyond the built-in ones once, with a ``strength`` up to 1, and may be of any size.
     """
-    lexicon = pa.array(insults, pa.large_string()), np.array([*insults.values(), 0.0])
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-    return map_texts(texts(docs), partial(_match_block, lexicon=shared), _CLAUSES)
+    listed = Staged(insults.select("term", "strength"), size=F.sum(F.octet_length("term") + 16))
+    if (listed.metrics["size"] or 0) <= MAX_BROADCAST_BYTES:
+        lexicon = [column.combine_chunks() for column in listed.frame.toArrow().columns]
+        shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+        return map_texts(texts(docs), lambda block: _match_block(block, *shared.value), _CLAUSES)
+    keyed = texts(docs, F.xxhash64(whole_text()).alias("text_hash"))
+    used = map_texts(keyed, _words_of, "text_hash bigint, word string").withColumn("term", _terms())
+    own = skew_join(used, listed.frame, "term").groupBy("text_hash")
+    own = own.agg(F.collect_set(F.struct("term", "strength")).alias("insults"))
+    return map_texts(
+        skew_join(keyed, own, "text_hash", "left"),
+        lambda block: _match_block(block, *block["insults"].flatten().flatten()),
+        _CLAUSES,
+    )
 
 
-def learn_insults(examples: DataFrame, toxic_rate: float, max_terms: int) -> dict[str, float]:
-    """Up to ``max_terms`` words and stems that set the ``toxic`` examples apart, with strengths.
+def learn_insults(examples: DataFrame, toxic_rate: float) -> DataFrame:
+    """Every word and stem that sets the ``toxic`` examples apart: its ``term`` and ``strength``.
 
     A strength is how far a term lifts the share of toxic documents from ``toxic_rate`` towards 1.
     Rare words also look strong when they merely stand beside insults. So each toxic document
@@ -113,8 +144,7 @@ def learn_insults(examples: DataFrame, toxic_rate: float, max_terms: int) -> dic
         .agg(F.round(F.sum("credit"), 6).alias("credit"))
         .where(F.col("credit") >= _MIN_CREDIT)
     )
-    best = earned.orderBy(F.desc("credit"), "term").limit(max_terms)
-    return {row.term: row.strength for row in best.collect()}
+    return earned.select("term", "strength")
 
 
 def _terms() -> Column:
@@ -169,11 +199,21 @@ def _kinds(tokens: Words) -> np.ndarray:
     return look_up(_TOKEN_KINDS, data[bounds[:-1]])
 
 
+def _distinct_uses(tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+    pairs = np.sort(tokens.text_numbers << 32 | tokens.codes)
+    return np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
+
+
+def _words_of(block: pa.RecordBatch) -> Columns:
+    tokens = _tokens(block["text"])
+    text, code = _distinct_uses(tokens)
+    return {"text_hash": block["text_hash"].take(text), "word": tokens.vocabulary.take(code)}
+
+
 def _mentions(block: pa.RecordBatch) -> Columns:
     """A row per word and toxic document, and one per word with its number of clean documents."""
     tokens = _tokens(block["text"])
-    pairs = np.sort(tokens.text_numbers << 32 | tokens.codes)
-    text, code = np.divmod(pairs[np.diff(pairs, prepend=-1) != 0], 1 << 32)
+    text, code = _distinct_uses(tokens)
     is_word, is_toxic = _kinds(tokens)[code] == _WORD_KIND, block["toxic"].to_numpy()[text] > 0
     toxic = np.flatnonzero(is_word & is_toxic)
     clean, counts = np.unique(code[is_word & ~is_toxic], return_counts=True)
@@ -185,37 +225,52 @@ def _mentions(block: pa.RecordBatch) -> Columns:
     }
 
 
-def _classify(tokens: Words, terms: pa.Array, strengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The symbol and the strength of each entry of the vocabulary."""
-    spelled = tokens.vocabulary.cast(pa.large_string())
+def _learned_strengths(spelled: pa.Array, terms: pa.Array, strengths: pa.Array) -> np.ndarray:
+    """For each word, the strength of itself or of its strongest stem."""
     star, nothing = (pa.scalar(text, pa.large_string()) for text in ("*", ""))
     stems = (pc.utf8_slice_codeunits(spelled, 0, length) for length in STEM_LENGTHS)
     forms = [spelled, *(pc.binary_join_element_wise(stem, star, nothing) for stem in stems)]
-    found = pc.index_in(pa.concat_arrays(forms), terms).fill_null(len(terms)).to_numpy()
-    learned = strengths[found].reshape(len(forms), len(spelled)).max(axis=0)
+    found = pc.index_in(pa.concat_arrays(forms), terms.cast(pa.large_string()))
+    return strengths.take(found).fill_null(0).to_numpy().reshape(len(forms), -1).max(axis=0)
+
 
-    listed = pc.index_in(spelled, pa.array(_CLASSES, pa.large_string())).fill_null(-1).to_numpy()
-    by_kind = np.where(learned > 0, Symbol.INSULT, _SYMBOL_OF_KIND[_kinds(tokens)])
-    symbols = np.where(listed >= 0, np.array([*_CLASSES.values()])[listed], by_kind)
-    return symbols, np.where((listed < 0) & (learned > 0), learned, 1.0)
+def _classify(
+    tokens: Words, lines: np.ndarray, terms: pa.Array, strengths: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol and the strength of each token, given the bounds of the ``lines``.
+
+    A line is read in the language that lists most of its words, the first of any tied ones.
+    """
+    spelled, codes = tokens.vocabulary.cast(pa.large_string()), tokens.codes
+    place = pc.index_in(spelled, pa.array(_LISTED_WORDS, pa.large_string())).fill_null(-1)
+    listed = _LISTED_SYMBOLS[:, place.to_numpy()]
+    votes = [sums(is_known[codes], lines) for is_known in listed >= 0]
+    language = np.repeat(np.argmax(votes, axis=0), np.diff(lines))
 
+    learned = _learned_strengths(spelled, terms, strengths)
+    unlisted = np.where(learned > 0, Symbol.INSULT, _SYMBOL_OF_KIND[_kinds(tokens)])
+    symbols = np.where(listed >= 0, listed, unlisted)
+    scales = np.where((listed < 0) & (learned > 0), learned, 1.0)
+    return symbols[language, codes], scales[language, codes]
 
-def _match_block(block: pa.RecordBatch, lexicon: Broadcast) -> Columns:
+
+def _match_block(block: pa.RecordBatch, terms: pa.Array, strengths: pa.Array) -> Columns:
     tokens = _tokens(block["text"])
     kinds = _kinds(tokens)
-    symbols, strengths = _classify(tokens, *lexicon.value)
-    # The machine starts anew on each line, so lines without a trigger need not be read.
     edges = np.union1d(tokens.bounds, np.flatnonzero(kinds[tokens.codes] == _LINE_BREAK_KIND))
-    triggers = np.flatnonzero(np.isin(symbols, TRIGGERS)[tokens.codes])
+    symbols, scales = _classify(tokens, edges, terms, strengths)
+    # The machine starts anew on each line, so lines without a trigger need not be read.
+    triggers = np.flatnonzero(np.isin(symbols, TRIGGERS))
     lines = np.unique(np.searchsorted(edges, triggers, "right") - 1)
     scores = [[] for _ in range(len(block))]
     for line, text in zip(lines, np.searchsorted(tokens.bounds, edges[lines], "right") - 1):
-        codes = tokens.codes[edges[line] : edges[line + 1]]
-        scores[text] += clause_scores(symbols[codes].tolist(), strengths[codes].tolist())
+        own = slice(edges[line], edges[line + 1])
+        scores[text] += clause_scores(symbols[own].tolist(), scales[own].tolist())
     return {
         "doc_id": block["doc_id"],
         "n_words": tokens.totals(kinds == _WORD_KIND),
         "n_clauses": [len(found) for found in scores],
-        "worst_clause": [max(found, default=0.0) for found in scores],
-        "evidence": [sum(found, 0.0) for found in scores],
+        "worst_clause": [max((meant for meant, _ in found), default=0.0) for found in scores],
+        "evidence": [sum((meant for meant, _ in found), 0.0) for found in scores],
+        "worst_hedged": [max((hedged for _, hedged in found), default=0.0) for found in scores],
     }

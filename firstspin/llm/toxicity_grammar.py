@@ -2,47 +2,23 @@
 
 Five small transducers read the classes of a line's words. Each rewrites symbols for the next one
 and puts a weight on its step. They are composed into one deterministic machine, whose arcs carry
-the product of the five weights wherever the last transducer writes ``ATTACK``.
+the product of the five weights wherever the last transducer writes ``ATTACK``, or ``HEDGED`` for an
+attack that is denied or only reported.
 """
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
-from enum import IntEnum
 from functools import cache
 from math import expm1
 
-Symbol = IntEnum(
-    "Symbol",
-    "OTHER INSULT INTENSIFIER INTENT HARM DOOM TARGET SELF NEGATION REPORT QUOTE PAUSE STOP "
-    "THREAT CURSE ATTACK",
-    start=0,
-)
-
-# The English words of each class. Apostrophes split words, which leaves "ll" and "t".
-WORD_CLASSES = {
-    Symbol.INSULT: (
-        "asshole bastard bitch cretin dumb dumbass fool idiot idiots imbecile jerk loser losers "
-        "moron morons scumbag stupid"
-    ),
-    Symbol.INTENSIFIER: "absolute bloody complete damn fucking total utter",
-    Symbol.INTENT: "deserve deserves going gonna hope ll must shall should wanna want will would",
-    Symbol.HARM: "choke drown hurt kill murder punch shoot stab strangle",
-    Symbol.DOOM: "bleed die rot suffer",
-    Symbol.TARGET: "he her him she them they u you your",
-    Symbol.SELF: "yourself yourselves",
-    Symbol.NEGATION: "cannot hardly neither never nobody nor not t",
-    Symbol.REPORT: (
-        "according alleged called claimed claims quoted reported said says shouted testified told "
-        "wrote yelled"
-    ),
-    Symbol.PAUSE: "although but however though yet",
-}
+from firstspin.llm.toxicity_words import Symbol
+
 # No clause scores without one of these.
 TRIGGERS = (Symbol.INSULT, Symbol.HARM, Symbol.DOOM)
 
 # A transducer maps its state and a symbol to a new state, an output and a weight. It starts at 0.
 Step = tuple[Hashable, Symbol, float]
 Transducer = Callable[[Hashable, Symbol], Step]
-Machine = list[list[tuple[int, float]]]
+Machine = list[list[tuple[int, float, float]]]
 
 # The weight at which a clause scores 1 - 1/e.
 _CLAUSE_SCALE = 2.0
@@ -75,18 +51,25 @@ def threat(state: Hashable, symbol: Symbol) -> Step:
 
 
 def target(state: Hashable, symbol: Symbol) -> Step:
-    """A threat needs a person after it and a curse one before it. An aimed attack is worse."""
-    aim, menace = state or (0, 0)
-    state = _reach(aim, symbol, Symbol.TARGET, 5), _reach(menace, symbol, Symbol.THREAT, 3)
-    if menace and symbol == Symbol.TARGET or aim and symbol == Symbol.CURSE:
+    """A threat needs a person after it or an object before it, and a curse a person before it.
+
+    Any other attack is worse if it is aimed at someone.
+    """
+    aim, is_object, menace = state or (0, False, 0)
+    is_person = symbol in (Symbol.TARGET, Symbol.OBJECT)
+    hits = menace and is_person or is_object and symbol == Symbol.THREAT
+    next_aim = _reach(aim, Symbol.TARGET if is_person else symbol, Symbol.TARGET, 5)
+    stays_object = symbol == Symbol.OBJECT if is_person else is_object and next_aim > 0
+    state = next_aim, stays_object, _reach(menace, symbol, Symbol.THREAT, 3)
+    if hits or aim and symbol == Symbol.CURSE:
         return state, Symbol.ATTACK, 3.0
     return state, symbol, 2.5 if aim and symbol == Symbol.ATTACK else 1.0
 
 
 def negation(left: int, symbol: Symbol) -> Step:
     """An attack soon after a negation hardly counts."""
-    weight = 0.1 if left and symbol == Symbol.ATTACK else 1.0
-    return _reach(left, symbol, Symbol.NEGATION, 5), symbol, weight
+    state = _reach(left, symbol, Symbol.NEGATION, 5)
+    return (state, Symbol.HEDGED, 0.1) if left and symbol == Symbol.ATTACK else (state, symbol, 1.0)
 
 
 def reported_speech(mode: int, symbol: Symbol) -> Step:
@@ -98,12 +81,16 @@ def reported_speech(mode: int, symbol: Symbol) -> Step:
         (reporting, Symbol.QUOTE): quoting,
         (quoting, Symbol.QUOTE): direct,
     }
-    weight = 0.2 if mode != direct and symbol == Symbol.ATTACK else 1.0
-    return moves.get((mode, symbol), mode), symbol, weight
+    if mode != direct and symbol in (Symbol.ATTACK, Symbol.HEDGED):
+        return mode, Symbol.HEDGED, 0.2
+    return moves.get((mode, symbol), mode), symbol, 1.0
 
 
 def compose(*transducers: Transducer) -> Machine:
-    """The cascade as one table: ``[state][symbol]`` is the next state and the attack's weight."""
+    """The cascade as one table: ``[state][symbol]`` is the next state and two weights.
+
+    These are of an attack that is meant and of a hedged one. At most one is not zero.
+    """
     reached = [(0,) * len(transducers)]
     numbers, machine = {reached[0]: 0}, []
     for states in reached:
@@ -116,7 +103,8 @@ def compose(*transducers: Transducer) -> Machine:
             if following not in numbers:
                 numbers[following] = len(reached)
                 reached.append(following)
-            machine[-1].append((numbers[following], product if symbol == Symbol.ATTACK else 0.0))
+            weights = (product * (symbol == kind) for kind in (Symbol.ATTACK, Symbol.HEDGED))
+            machine[-1].append((numbers[following], *weights))
     return machine
 
 
@@ -125,13 +113,19 @@ def grammar() -> Machine:
     return compose(insult, threat, target, negation, reported_speech)
 
 
-def clause_scores(symbols: Iterable[int], strengths: Iterable[float]) -> Iterator[float]:
-    """A score below 1 for each clause of a line that matches. A strength scales its word's arc."""
+def clause_scores(
+    symbols: Iterable[int], strengths: Iterable[float]
+) -> Iterator[tuple[float, float]]:
+    """For each clause of a line that matches, scores below 1 of what it means and what it hedges.
+
+    A strength scales its word's arc.
+    """
     machine, stop = grammar(), int(Symbol.STOP)
-    state, weight = 0, 0.0
+    state, meant, hedged = 0, 0.0, 0.0
     for symbol, strength in [*zip(symbols, strengths), (stop, 0.0)]:
-        state, arc = machine[state][symbol]
-        weight += arc * strength
-        if weight and symbol == stop:
-            yield -expm1(-weight / _CLAUSE_SCALE)
-            weight = 0.0
+        state, attack, hedge = machine[state][symbol]
+        if attack or hedge:
+            meant, hedged = meant + attack * strength, hedged + hedge * strength
+        elif symbol == stop and (meant or hedged):
+            yield -expm1(-meant / _CLAUSE_SCALE), -expm1(-hedged / _CLAUSE_SCALE)
+            meant = hedged = 0.0

@@ -1,13 +1,15 @@
 """The abusive sentences and the invented insults here are made up for the tests."""
 
+import re
+from math import exp, log1p
 from random import Random
 from zlib import crc32
 
 import pytest
 
-from firstspin.llm import queries, toxicity_grammar
+from firstspin.llm import queries, toxicity, toxicity_grammar
 from firstspin.llm.corpus import read_labels
-from firstspin.llm.toxicity_grammar import Symbol
+from firstspin.llm.toxicity_words import INSULTS, WORD_CLASSES, Symbol
 from tests.builders import rows_of
 from tests.llm.samples import ODD_ROWS, prose
 
@@ -25,7 +27,91 @@ SENTENCES = {
     "He said that you are an idiot.": 0,
     "The man shouted: “Stop. I will kill you.”": 0,
     "I will kill\nyou": 0,
+    "He said you are an idiot.": 0,
+    "You are no idiot.": 0,
+    "Du bist ein Idiot.": 1,
+    "Du bist kein Idiot.": 0,
+    "Ich werde dich töten.": 1,
+    "Ich werde dich nicht töten.": 0,
+    "Komm her ich will die Zeitung lesen.": 0,
+    "Tu n'es pas un idiot.": 0,
+    "Je vais te tuer.": 1,
+    "Je vais t'étrangler.": 1,
+    "Je vais tuer le temps.": 0,
+    "Te voy a matar.": 1,
+    "Dijo que eres un idiota.": 0,
 }
+CASCADE = [
+    getattr(toxicity_grammar, name)
+    for name in ("insult", "threat", "target", "negation", "reported_speech")
+]
+MARKS = dict.fromkeys(".!?;", Symbol.STOP) | dict.fromkeys(",:", Symbol.PAUSE) | {'"': Symbol.QUOTE}
+
+
+def plain_clauses(text, learned):
+    """The five transducers run one after the other on every word: what ``match_clauses`` gives."""
+    lowered = re.sub("[‘’–—…¡¿]", " ", re.sub("[“”„«»]", '"', text or "")).lower()
+    languages = [
+        {word: symbol for symbol, words in classes.items() for word in words.split()}
+        for classes in WORD_CLASSES.values()
+    ]
+    n_words, clauses = 0, []
+    for line in lowered.split("\n"):
+        tokens = re.findall(r'[a-z0-9\x80-\U0010FFFF]+|[.!?;]+|[,:]+|"+', line)
+        n_words += sum(token[0] not in MARKS for token in tokens)
+        known = max(languages, key=lambda words: sum(token in words for token in tokens))
+        known = known | dict.fromkeys(INSULTS.split(), Symbol.INSULT)
+        states, weights = [0] * len(CASCADE), {Symbol.ATTACK: 0, Symbol.HEDGED: 0}
+        for token in [*tokens, "."]:
+            forms = [token, *(f"{token[:length]}*" for length in toxicity.STEM_LENGTHS)]
+            strength = 0 if token in known else max(learned.get(form, 0) for form in forms)
+            symbol = known.get(token, MARKS.get(token[0], Symbol.OTHER))
+            symbol, product = (Symbol.INSULT, strength) if strength else (symbol, 1)
+            for place, transducer in enumerate(CASCADE):
+                states[place], symbol, weight = transducer(states[place], symbol)
+                product *= weight
+            if symbol in weights:
+                weights[symbol] += product
+            elif symbol == Symbol.STOP and any(weights.values()):
+                clauses.append([1 - exp(-weight / 2) for weight in weights.values()])
+                weights = dict.fromkeys(weights, 0)
+    meant, hedged = zip((0, 0), *clauses)
+    return n_words, len(clauses), max(meant), sum(meant), max(hedged)
+
+
+def word_salad():
+    """Texts that mix the words of all classes and languages."""
+    random = Random(2)
+    listed = [words.split() for own in WORD_CLASSES.values() for words in own.values()]
+    pools = [*listed, INSULTS.split(), ["Zorp", "grumbixen"], [*".,!“\n"], [*".\n"]]
+    mixed = (" ".join(map(random.choice, random.choices(pools, k=80))) for _ in range(200))
+    return [*enumerate([*mixed, *SENTENCES]), *ODD_ROWS[:5]]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000], ids=["joined", "broadcast"])
+def test_clauses_equal_those_of_the_plain_cascade(spark, make_docs, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(toxicity, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows, learned = word_salad(), {"zorp": 0.9, "grumbix*": 0.6, "grum*": 0.5, "nicht": 0.7}
+    insults = spark.createDataFrame(learned.items(), "term string, strength double")
+    found = {row[0]: row[1:] for row in rows_of(toxicity.match_clauses(make_docs(rows), insults))}
+    assert found == {doc_id: pytest.approx(plain_clauses(text, learned)) for doc_id, text in rows}
+
+
+def test_scores_equal_the_plain_ones_and_a_tie_predicts_one(spark, make_corpus):
+    def plain_score(text):
+        n_words, _, worst, evidence, hedged = plain_clauses(text, {})
+        features = 1, worst, log1p(evidence), log1p(100 * evidence / (n_words + 20))
+        odds = sum(a * b for a, b in zip(toxicity.DEFAULT_COEFFICIENTS, features))
+        return 1 - (1 - 1 / (1 + exp(-odds))) * (1 - hedged / 4)
+
+    rows = word_salad()
+    folder = make_corpus(rows)
+    scores = dict(rows_of(queries.toxicity(spark, folder), "doc_id", "score"))
+    assert scores == pytest.approx({doc_id: plain_score(text) for doc_id, text in rows})
+
+    docs, labels = queries.read_documents(spark, folder), read_labels(spark, folder)
+    tied = dict(rows_of(toxicity.score_toxicity(docs, labels, scores[0]), "doc_id", "predicted"))
+    assert tied == {doc_id: score >= scores[0] for doc_id, score in scores.items()}
 
 
 def test_clauses_are_scored_and_not_words(spark, make_corpus):
@@ -36,17 +122,15 @@ def test_clauses_are_scored_and_not_words(spark, make_corpus):
 
 
 def test_composed_machine_equals_the_cascade():
-    names = ("insult", "threat", "target", "negation", "reported_speech")
-    cascade = [getattr(toxicity_grammar, name) for name in names]
     machine = toxicity_grammar.grammar()
-    state, states = 0, [0] * len(cascade)
+    state, states = 0, [0] * len(CASCADE)
     for symbol in Random(1).choices(list(Symbol), k=20_000):
-        state, arc = machine[state][symbol]
+        state, *arc = machine[state][symbol]
         product = 1.0
-        for place, transducer in enumerate(cascade):
+        for place, transducer in enumerate(CASCADE):
             states[place], symbol, weight = transducer(states[place], symbol)
             product *= weight
-        assert arc == (product if symbol == Symbol.ATTACK else 0)
+        assert arc == [product * (symbol == Symbol.ATTACK), product * (symbol == Symbol.HEDGED)]
 
 
 def test_insults_are_learned_without_the_held_out_labels(spark, make_corpus):
@@ -79,3 +163,12 @@ def test_held_out_supplied_documents_are_told_apart(spark, data_dir):
     judged = found.join(read_labels(spark, folder), "doc_id").toPandas()
     assert judged[judged.toxic == 1].predicted.mean() >= 0.9
     assert judged[judged.predicted == 1].toxic.mean() >= 0.9
+
+
+def test_grammar_still_decides_under_the_model_of_the_supplied_labels(spark, data_dir, make_docs):
+    folder = f"{data_dir}/sf0.1"
+    sentences = make_docs([(-number, text) for number, text in enumerate(SENTENCES, 1)])
+    docs = queries.read_documents(spark, folder).unionByName(sentences, allowMissingColumns=True)
+    found = toxicity.score_toxicity(docs, read_labels(spark, folder))
+    judged = found.select("doc_id", "predicted").join(sentences, "doc_id")
+    assert dict(rows_of(judged, "text", "predicted")) == SENTENCES
