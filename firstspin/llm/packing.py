@@ -41,7 +41,8 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_LENGT
 
     A document of more than ``capacity`` tokens is cut into full pieces, of which only the first may
     be shorter. ``ids`` are bytes: little-endian unsigned 32-bit integers. A null or empty text is
-    one piece with the end id. Every row is a document, whether its id is null or repeated.
+    one piece with the end id. Every row is a document, whether its id is null or repeated. Other
+    columns are not read, and no documents give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -49,18 +50,15 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int = SEQUENCE_LENGT
 
 
 def pack_pieces(
-    pieces: DataFrame,
-    capacity: int = SEQUENCE_LENGTH,
-    partition_size: int = 50_000,
-    min_gain: float = 1e-5,
+    pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, partition_size: int = 50_000
 ) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     ``pieces`` need ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
     is an error. Further columns are kept unless they bear the name of an added one.
     ``partition_gap`` is by how many sequences the piece's last partition may exceed its optimum, so
-    0 certifies it. Exchanges end when one saves no more than ``min_gain`` of all sequences. Pieces
-    of equal length are placed in the order of a hash of their ids, whatever the partitioning.
+    0 certifies it. Exchanges end when one saves nothing. Pieces of equal length are placed in the
+    order of a hash of their ids, whatever the partitioning. No pieces give no rows.
     """
     kept = pieces.drop(*PLACEMENT_COLUMNS)
     numbered = Staged(
@@ -69,7 +67,7 @@ def pack_pieces(
     unplaced = numbered.frame.select(
         "row", F.xxhash64("given.doc_id", "given.piece").alias("tie"), "given.length"
     )
-    placements = _place(unplaced, numbered.row_count, capacity, partition_size, min_gain)
+    placements = _place(unplaced, numbered.row_count, capacity, partition_size)
     return numbered.frame.join(placements, "row").select("given.*", *PLACEMENT_COLUMNS)
 
 
@@ -130,9 +128,7 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
 
 
 @staged_result
-def _place(
-    unplaced: DataFrame, piece_count: int, capacity: int, partition_size: int, min_gain: float
-) -> DataFrame:
+def _place(unplaced: DataFrame, piece_count: int, capacity: int, partition_size: int) -> DataFrame:
     """Pack and exchange by lengths alone, so that no token moves until its place is final."""
 
     def pack(items: DataFrame, item_count: int, moving: str, exchange: int) -> Staged:
@@ -147,9 +143,7 @@ def _place(
         )
 
     placed, settled = pack(unplaced, piece_count, "tie", exchange=0), []
-    worthwhile = min_gain * placed.metrics["sequences"]
-    # A single partition has no other to exchange with.
-    for exchange in count(1) if piece_count > partition_size else ():
+    for exchange in count(1):
         offered = placed.metrics
         if not offered["open_pieces"]:
             break

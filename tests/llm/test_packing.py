@@ -1,10 +1,12 @@
 from itertools import permutations
 from random import Random
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from firstspin.llm import packing, queries
 from firstspin.llm.packing import assemble_sequences, best_fit, cut_pieces, fewest_bins, pack_pieces
 from tests.builders import rows_of
 from tests.llm.samples import ODD_ROWS, prose
@@ -62,14 +64,45 @@ def test_bound_is_sharper_than_the_total_length(lengths, bins):
     assert fewest_bins(np.array(lengths), 100) == bins > -(-sum(lengths) // 100)
 
 
-def test_partitions_with_a_gap_save_sequences_by_exchanging(spark):
+def test_partitions_with_a_gap_save_sequences_by_exchanging(spark, monkeypatch):
     pieces = sized_pieces(spark, np.random.default_rng(1).integers(15, 50, 1500))
-    once = pack_pieces(pieces, 100, partition_size=30, min_gain=1)
     settled = pack_pieces(pieces, 100, partition_size=30)
-
     assert rows_of(settled, "doc_id", "length") == rows_of(pieces, "doc_id", "length")
-    assert count_sequences(settled, 100) < count_sequences(once, 100)
-    assert rows_of(pack_pieces(pieces.repartition(5), 100, 30, min_gain=1)) == rows_of(once)
+    assert rows_of(pack_pieces(pieces.repartition(5), 100, 30)) == rows_of(settled)
+
+    monkeypatch.setattr(packing, "_CAN_IMPROVE", "false")
+    assert count_sequences(settled, 100) < count_sequences(pack_pieces(pieces, 100, 30), 100)
+
+
+def plain_best_fit(lengths, capacity) -> list[int]:
+    """How full each bin gets when every item, longest first, looks at every bin."""
+    loads = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((load for load in loads if load + length <= capacity), default=0)
+        if fullest:
+            loads.remove(fullest)
+        loads.append(fullest + length)
+    return sorted(loads)
+
+
+def test_bins_fill_as_those_of_a_plain_packer():
+    for seed in range(30):
+        lengths = sorted(Random(seed).choices(range(1, 70), k=200), reverse=True)
+        loads = np.bincount(best_fit(lengths, 100)[0], lengths)
+        assert sorted(loads) == plain_best_fit(lengths, 100)
+
+
+def test_supplied_documents_get_right_checksums_and_few_sequences(spark, data_dir, token_ids):
+    folder = f"{data_dir}/sf0.01"
+    packed = queries.packed_sequences(spark, folder)
+    texts = rows_of(queries.read_documents(spark, folder), "doc_id", "text")
+    ids = {doc_id: np.array(token_ids(text), "<u4") for doc_id, text in texts}
+
+    pieces = packed.collect()
+    lengths = [row.length for row in pieces]
+    assert sum(lengths) == sum(map(len, ids.values()))
+    assert all(row.ids_crc32 == crc32(ids[row.doc_id][row.start :][: row.length]) for row in pieces)
+    assert count_sequences(packed, 2048) <= len(plain_best_fit(lengths, 2048))
 
 
 def test_perfect_packing_is_certified(spark):
