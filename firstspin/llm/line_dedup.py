@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstspin.llm.corpus import let, texts, whole_text
-from firstspin.llm.tasks import Columns, map_texts
+from firstspin.llm.corpus import join_ids, let, texts, whole_text
+from firstspin.llm.tasks import Columns, map_partitions, map_texts
 from firstspin.llm.words import scramble
 from firstspin.operators.joins import broadcast_if_few, listed_join, skew_join
 from firstspin.runtime.staging import Staged, stage, staged_result
@@ -31,21 +31,21 @@ _DOCUMENT = ["doc_id", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_number"]
 _GAP = scramble(np.array([0x110000]))
 _RADIX = np.uint64(0x9E3779B97F4A7C15)
-_LINE_BYTES_PER_BLOCK = 1 << 18
+_VARIANTS_PER_BATCH = 1 << 19
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``, and the ``COUNT_COLUMNS``.
 
-    Lines end at line feeds and are ordered by ``doc_id`` and place. A line goes if an earlier one
-    equals it, or if both have ``min_length`` characters and at most ``max_edits`` insertions,
-    deletions and substitutions turn one into the other. Blank lines stay and are not counted.
+    Lines end at line feeds and are ordered by ``doc_id`` and place. A line of any length goes if at
+    most ``max_edits`` insertions, deletions and substitutions turn an earlier one into it. Blank
+    lines stay and are not counted. Texts of any length are read whole.
 
     A null text becomes empty. Null ids come first, and rows with one id are ordered by a hash of
     their texts; rows equal in both are one document and get the same result. Other columns are
     kept unless they bear the name of a count. No documents give no rows.
     """
-    verdicts = _first_lines(texts(docs), max_edits, min_length)
+    verdicts = _first_lines(texts(docs), max_edits)
     given = docs.drop(*COUNT_COLUMNS)
     keyed = given.select(
         "doc_id", F.xxhash64(whole_text()).alias("text_hash"), F.struct("*").alias("given")
@@ -58,8 +58,20 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20) -> Da
     return rewritten.withColumn("given", updated).select("given.*", *COUNT_COLUMNS)
 
 
-def variant_keys(line: str, max_edits: int) -> np.ndarray:
-    """A 64-bit hash of each variant of a line."""
+def uncut_originals(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The rows of ``originals`` that ``docs`` were cut from, told by their id and a shared line."""
+    lines = F.split("text", "\n")
+
+    def hashed(rows: DataFrame, line: Column) -> DataFrame:
+        filled = texts(rows).select("doc_id", line.alias("line")).where(~_is_blank(F.col("line")))
+        return filled.withColumn("line", F.xxhash64("line"))
+
+    left, had = hashed(docs, F.array_max(lines)), hashed(originals, F.explode(lines))
+    return join_ids(originals, left.join(had, left.columns, "left_semi"), "left_semi")
+
+
+def variant_keys(line: str, max_edits: int) -> Iterator[np.ndarray]:
+    """A 64-bit hash of each variant of a line, in parts that are about as long as the line."""
     characters = scramble(np.frombuffer(line.encode("utf-32-le"), "<u4"))
     powers = np.cumprod(np.full(len(line) + max_edits, _RADIX))
 
@@ -75,7 +87,7 @@ def variant_keys(line: str, max_edits: int) -> np.ndarray:
                 marked = np.concatenate([symbols[:place], _GAP, symbols[resume:]])
                 yield from hashes(marked, place + 1, gaps - 1)
 
-    return np.concatenate([*hashes(characters, 0, max_edits)]).view(np.int64)
+    return (part.view(np.int64) for part in hashes(characters, 0, max_edits))
 
 
 def within_edits(left: str, right: str, edits: int) -> bool:
@@ -108,14 +120,14 @@ def _rewrite(lines: Column) -> Column:
 
 
 @staged_result
-def _first_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _first_lines(docs: DataFrame, max_edits: int) -> DataFrame:
     """Per document: how many of its lines are ``firsts`` of their kind, and those ``kept``."""
     lines = (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
         .select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_number", "text"))
         .where(~_is_blank(F.col("text")))
     )
-    segments = let(F.length("text"), partial(_segments, max_edits=max_edits, min_length=min_length))
+    segments = let(F.length("text"), partial(_segments, max_edits=max_edits))
     firsts = stage(
         lines.groupBy(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
         .agg(F.min(F.struct(*_PLACE, segments.alias("segments"))).alias("first"))
@@ -129,7 +141,7 @@ def _first_lines(docs: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     )
 
 
-def _segments(length: Column, max_edits: int, min_length: int) -> Column:
+def _segments(length: Column, max_edits: int) -> Column:
     """Hashes of which two close lines share at least one (Li et al., Pass-Join, 2011).
 
     Cut the shorter line into ``max_edits + 1`` parts. Some part ``i`` is untouched and has at most
@@ -144,8 +156,7 @@ def _segments(length: Column, max_edits: int, min_length: int) -> Column:
             for shift in range(max(-part, surplus - after), min(part, surplus + after) + 1):
                 segment = F.substring("text", start + shift + 1, stop - start)
                 hashes.append(F.xxhash64(shorter, F.lit(part), segment))
-    can_be_close = F.lit(max_edits > 0) & (length >= min_length)
-    return F.when(can_be_close, F.array_distinct(F.array(*hashes)))
+    return F.when(F.lit(max_edits > 0), F.array_distinct(F.array(*hashes)))
 
 
 def _suspects(lines: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -163,11 +174,10 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     # Variants outweigh their lines many times, so Spark must not size these tasks by their input.
     tasks = int(suspects.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranked = suspects.select("rank", "text")
-    variants = map_texts(
+    variants = map_partitions(
         ranked.repartition(tasks, "rank"),
         partial(_emit_variants, max_edits=max_edits),
         "variant bigint, rank bigint",
-        _LINE_BYTES_PER_BLOCK if max_edits == 1 else 1,
     )
     earliest = Staged(
         variants.groupBy("variant")
@@ -182,10 +192,22 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     return suspects.join(verified, "rank", "left_semi").select(*_PLACE)
 
 
-def _emit_variants(block: pa.RecordBatch, max_edits: int) -> Columns:
-    keys = [variant_keys(line, max_edits) for line in block["text"].to_pylist()]
-    ranks = np.repeat(block["rank"].to_numpy(), [len(own) for own in keys])
-    return {"variant": np.concatenate(keys), "rank": ranks}
+def _emit_variants(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[Columns]:
+    def emitted() -> Columns:
+        return {"variant": np.concatenate(parts), "rank": np.repeat(ranks, [*map(len, parts)])}
+
+    ranks, parts, size = [], [], 0
+    for batch in batches:
+        for rank, line in zip(batch["rank"].to_pylist(), batch["text"]):
+            for part in variant_keys(line.as_py(), max_edits):
+                if size >= _VARIANTS_PER_BATCH:
+                    yield emitted()
+                    ranks, parts, size = [], [], 0
+                ranks.append(rank)
+                parts.append(part)
+                size += len(part)
+    if parts:
+        yield emitted()
 
 
 def _verify(block: pa.RecordBatch, max_edits: int) -> Columns:

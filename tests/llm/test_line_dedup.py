@@ -1,4 +1,4 @@
-from itertools import product
+from itertools import islice, product
 from random import Random
 
 import pytest
@@ -20,16 +20,20 @@ def levenshtein(left: str, right: str) -> int:
 @pytest.mark.parametrize("edits", [1, 2, 3])
 def test_lines_share_a_variant_just_if_they_are_within_the_bound(edits):
     lines = ["".join(letters) for length in range(6) for letters in product("a🙂", repeat=length)]
-    keys = {line: set(variant_keys(line, edits)) for line in lines}
+    keys = {line: set().union(*variant_keys(line, edits)) for line in lines}
     for left, right in product(lines, lines):
         is_close = levenshtein(left, right) <= edits
         assert bool(keys[left] & keys[right]) == within_edits(left, right, edits) == is_close
 
 
+def test_variants_of_a_long_line_come_in_parts_of_bounded_size():
+    assert max(map(len, islice(variant_keys("xy" * 15_000, 2), 100))) <= 30_002
+
+
 @pytest.mark.parametrize("edits", [0, 1, 2])
 def test_result_equals_a_comparison_with_every_earlier_line(make_docs, edits):
     random = Random(edits)
-    originals = ["".join(random.choices("abcé ", k=length)) for length in range(4, 16)] + ["", " "]
+    originals = ["".join(random.choices("abcé ", k=length)) for length in range(1, 16)] + ["", " "]
 
     def mutated(line):
         for _ in range(random.randrange(4)):
@@ -43,7 +47,7 @@ def test_result_equals_a_comparison_with_every_earlier_line(make_docs, edits):
         kept, counts = [], [0, 0, 0]
         for line in text.split("\n"):
             exact = line in earlier
-            rivals = (other for other in earlier if min(len(line), len(other)) >= 7)
+            rivals = earlier if line.strip() else []
             near = not exact and any(levenshtein(line, other) <= edits for other in rivals)
             if not exact and not near:
                 kept.append(line)
@@ -52,7 +56,7 @@ def test_result_equals_a_comparison_with_every_earlier_line(make_docs, edits):
                 counts = [counts[0] + 1, counts[1] + exact, counts[2] + near]
         expected.append((doc_id, "\n".join(kept), *counts))
 
-    found = dedup_lines(make_docs(rows), edits, min_length=7)
+    found = dedup_lines(make_docs(rows), edits)
     assert rows_of(found, "doc_id", "text", *COUNT_COLUMNS) == sorted(expected, key=repr)
 
 
