@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstspin.llm.corpus import join_ids, let, plain_words, texts, whole_text
-from firstspin.operators.joins import broadcast_if_few, listed_join, skew_join
+from firstspin.operators.joins import are_few, broadcast_if_few, listed_join, skew_join, tiled_join
 from firstspin.runtime.staging import Staged, stage, staged_result
 
 WINDOW_WORDS = 10
@@ -19,6 +19,7 @@ SLOP = 2
 # Each document ends in a posting of this word, whose position is the number of its words.
 _END_OF_TEXT = ""
 _POSITIONS_PER_BLOCK = 32
+_POSTINGS_PER_TILE = 10_000
 _START = ["doc", "window", "length", "start"]
 
 
@@ -35,7 +36,8 @@ def contamination_report(
 
     A null or empty text has no words, and such an item no window. Items that share an id count
     once; one without an id marks words but is not counted. Every document row gets its own result,
-    whether its id is null or repeated. No documents give no rows, and no items no hits.
+    whether its id is null or repeated. Texts of any length are read whole, and other columns not at
+    all. No documents give no rows, and no items no hits.
     """
     windows = stage(item_windows(benchmark, window_words))
     index = stage(build_index(docs, windows.select(F.explode("terms").alias("term"))))
@@ -119,7 +121,7 @@ def find_matches(index: DataFrame, windows: DataFrame, slop: int = SLOP) -> Data
     steps = stage(_rarest_first(index, windows))
     anchors = Staged(steps.where("rank = 1").drop("rank"))
     seconds = Staged(steps.where("rank = least(2, length)").select("window", "offset", "term"))
-    starts = listed_join(index, anchors, "term").select(
+    starts = _anchored(index, anchors).select(
         "doc", "window", "length", (F.col("position") - F.col("offset")).alias("start")
     )
     probes = starts.join(broadcast_if_few(seconds), "window")
@@ -139,6 +141,14 @@ def find_matches(index: DataFrame, windows: DataFrame, slop: int = SLOP) -> Data
     )
 
 
+def _anchored(index: DataFrame, anchors: Staged) -> DataFrame:
+    """Each window with the postings of its rarest term, which may be common and anchor many."""
+    if are_few(anchors):
+        return index.join(F.broadcast(anchors.frame), "term")
+    postings = stage(_only(index, "term", anchors.frame))
+    return tiled_join(anchors.frame, postings, ["term"], _POSTINGS_PER_TILE)
+
+
 def _only(postings: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return listed_join(postings, Staged(wanted.select(key).distinct()), key, "left_semi")
 

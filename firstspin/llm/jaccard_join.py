@@ -51,7 +51,8 @@ def jaccard_classes(
 
     A text of fewer than ``n`` words is one n-gram. One without words is linked only to equal texts,
     null being empty. Every row counts, whether its id is null or repeated; a class with only null
-    ids has a null ``class_id``. No documents give no rows.
+    ids has a null ``class_id``. Texts of any length are read whole, and other columns not at all.
+    No documents give no rows.
     """
     sketch = partial(_sketch, n=n, banding=choose_banding(threshold, recall, max_hashes))
     hashed = texts(docs, _text_md5())
@@ -98,7 +99,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     kept = Staged(leaders.agg(F.min("text_md5").alias("text_md5")))
 
     rows = docs.select("doc_id", _text_md5(), F.struct("*").alias("given"))
-    leading = _among(rows, kept, "left_semi").groupBy("text_md5").agg(F.min("given").alias("given"))
+    first = F.min_by("given", F.xxhash64(F.col("given").cast("string"))).alias("given")
+    leading = _among(rows, kept, "left_semi").groupBy("text_md5").agg(first)
     return _among(rows, members, "left_anti").select("given.*").union(leading.select("given.*"))
 
 

@@ -104,6 +104,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     except notices that "or" joins. A malformed tag counts as an unknown licence.
 
     A null or empty text has no words, empty labels and score 0. Null and repeated ids pass through.
+    Texts of any length are read whole, and other columns not at all. No documents give no rows.
     """
     return map_texts(texts(docs), _scan_block, _SCHEMA)
 

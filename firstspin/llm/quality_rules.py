@@ -80,6 +80,7 @@ def apply_quality_rules(
     share of nothing, or that of stop words if ``lang`` is null, absent or has no list.
 
     A null or empty text counts 0 throughout and is too short. Null and repeated ids pass through.
+    Texts of any length are read whole, and other columns not at all. No documents give no rows.
     """
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     counted = texts(docs, lang.cast("string").alias("lang")).select(

@@ -105,6 +105,7 @@ def count_tokens(
     As in SentencePiece, a space is put before the text; nothing else is normalized. Of equally
     likely segmentations the shortest counts. A null or empty text has no tokens and
     log-probability 0. Null and repeated ids pass through. ``max_nodes`` changes no result.
+    Texts of any length are read whole, and other columns not at all. No documents give no rows.
     """
     spaced = F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise("")
     shared = docs.sparkSession.sparkContext.broadcast(model)

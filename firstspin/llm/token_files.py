@@ -36,7 +36,8 @@ def write_token_files(
 
     A null or empty text is just the end id. Every row is a document: null ids come first, and rows
     with one id follow in the order of their texts. No documents give an empty store. It is an
-    error if the folder holds a store already.
+    error if the folder holds a store already. Texts of any length are read whole, and other columns
+    not at all.
     """
     spark = docs.sparkSession
     write = partial(

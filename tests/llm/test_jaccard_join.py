@@ -96,3 +96,8 @@ def test_bands_collide_as_often_as_theory_says():
     longer, shorter = (band_hashes(*ngram_hashes(side, 5), banding) for side in texts)
     agree = np.array(longer.to_pylist()) == np.array(shorter.to_pylist())
     assert agree.any(axis=1).mean() == pytest.approx(banding.recall(0.8), abs=0.03)
+
+
+def test_columns_that_cannot_be_ordered_are_carried_along(make_docs):
+    docs = make_docs([(1, "same"), (1, "same"), (2, "same")]).selectExpr("*", "map('k', 1) AS tags")
+    assert rows_of(drop_near_duplicates(docs), "doc_id", "tags") == [(1, {"k": 1})]
