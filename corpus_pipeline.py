@@ -13,10 +13,16 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstspin.llm.corpus import DOCUMENT_COLUMNS, read_benchmark, read_documents, read_labels
+from firstspin.llm.corpus import (
+    DOCUMENT_COLUMNS,
+    join_ids,
+    read_benchmark,
+    read_documents,
+    read_labels,
+)
 from firstspin.llm.decontamination import drop_contaminated
-from firstspin.llm.jaccard_join import drop_near_duplicates
-from firstspin.llm.line_dedup import dedup_lines
+from firstspin.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from firstspin.llm.line_dedup import dedup_lines, uncut_originals
 from firstspin.llm.packing import pack_pieces
 from firstspin.llm.quality_classifier import drop_low_quality
 from firstspin.llm.queries import checksummed_pieces, labelled_good
@@ -25,7 +31,7 @@ from firstspin.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose perplexity, under a model of those labelled good, is out of bounds.
+    """Drop documents whose perplexity, under a model of those labelled good, is too high.
 
     Null, empty and blank texts go too. A null language is one more language. Rows that share an
     id, null included, stay or go together.
@@ -48,9 +54,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact and near copies, keep the row with the smallest id.
 
+    What line dedup leaves of a near copy no longer resembles the original. So the documents are
+    compared twice: as they were before any line was cut, and as they are.
+
     Repeated rows are copies, and so are all null and empty texts. Null ids come last.
     """
-    return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    earlier_classes = jaccard_classes(uncut_originals(docs, read_documents(spark, sf_dir)))
+    remnants = earlier_classes.where("doc_id != class_id")
+    return drop_near_duplicates(join_ids(docs, remnants, "left_anti"))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
