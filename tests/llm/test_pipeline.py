@@ -58,6 +58,19 @@ def test_each_stage_removes_only_its_own_cases(spark, make_corpus, token_ids, mo
     }
 
 
+def test_near_copy_goes_although_line_dedup_has_cut_it(spark, make_corpus, make_docs):
+    lines = [prose(seed, 60) for seed in range(6)]
+    near_copy = [*lines[:3], *(f"{line} And more." for line in lines[3:])]
+    quoting = [lines[0], prose(7, 200)]
+    folder = make_corpus(enumerate(map("\n".join, [lines, near_copy, quoting])))
+    cut = stage(STAGES["line_dedup"](spark, read_documents(spark, folder), folder))
+    assert cut.count() == 3
+    assert rows_of(STAGES["ngram_jaccard_join"](spark, cut, folder), "doc_id") == [(0,), (2,)]
+
+    unrelated = make_docs([(doc_id, prose(10 + doc_id)) for doc_id in range(3)])
+    assert STAGES["ngram_jaccard_join"](spark, unrelated, folder).count() == 3
+
+
 def test_each_stage_has_a_defined_result_for_odd_rows(spark, make_corpus):
     folder = make_corpus(ODD_ROWS, benchmark=[(1, "quite another"), (None, None)])
     docs = read_documents(spark, folder)
