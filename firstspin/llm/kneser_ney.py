@@ -1,290 +1,253 @@
-"""An n-gram language model with interpolated modified Kneser-Ney smoothing, kept as a table.
+"""Estimate a sharded n-gram model with interpolated modified Kneser-Ney smoothing.
 
-Estimation follows Chen and Goodman (1998) and consists of aggregations and joins. Every trusted
-word and n-gram is kept, under a 64-bit hash, ``gram``. Its ``weight`` is the log of the factor by
-which it raises the probability of its last symbol over backing off, plus the log of its own
-back-off mass as the next symbol's context. The log-probability of a text is then just the sum of
-the weights of all its known n-grams, so a single join scores a corpus.
+Estimation follows Chen and Goodman (1998) and keeps every trusted word and n-gram. It takes three
+shuffles. N-grams are counted in their shards. The shards' parts of each word's and each context's
+counts are added up. The sums go back, and every shard turns its counts into weights.
+
+An n-gram's weight is the log of the factor by which it raises the probability of its last symbol
+over backing off, plus the log of its own back-off mass as the next symbol's context. The
+log-probability of a text is then just the sum of the weights of all its known n-grams.
 """
 
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from enum import IntEnum
 from functools import partial
-from math import log
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.llm.corpus import texts
-from firstspin.llm.tasks import Columns, map_partitions, map_texts, text_blocks
-from firstspin.llm.vocabulary import SHAPE_MASK, SHAPELESS, STUTTER, text_symbols
-from firstspin.llm.words import owners, sums
-from firstspin.operators.joins import MAX_FILTER_BLOCKS, MAX_FILTERED_KEYS, skew_join
-from firstspin.operators.key_filter import blocks_for, passes, summarize_keys
-from firstspin.operators.keys import union_rows
-from firstspin.runtime.staging import Staged, stage, staged_result
-
-# Each further symbol can cost an n-gram's hash one bit of its strength.
-MAX_ORDER = 4
+from firstspin.llm.ngram_counts import Grams, Level, add_up, addresses, histories
+from firstspin.llm.parcels import PARCELS, Parcel, as_batches, deal, gaps, map_shards, pack
+from firstspin.llm.tasks import Columns, map_partitions, text_blocks
+from firstspin.llm.vocabulary import SHAPE_MASK, SHAPELESS, text_symbols
+from firstspin.runtime.staging import Staged, releasing_shuffles, stage
+
 # The discounts of counts 1, 2 and more, where there is too little text to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
-
 # Weights are integers, so that their sums do not depend on the order of adding.
-_STEPS_PER_NAT = 1 << 16
-_LOOKUPS = "doc_id bigint, gram bigint, times bigint, settled bigint"
-# An n-gram's hash is the XOR of its symbols, each rotated by so many bits per place from the end.
-_ROTATION = 21
-# Rows that need no weight are spread over the shards by so many keys, counted down from -1.
-_SPARE_KEYS = 1 << 14
+STEPS_PER_NAT = 1 << 16
+BLOCK_BYTES = 4 << 20
+
+Kind = IntEnum("Kind", "GRAMS SHARES SUMS OWNED WEIGHTS HOT_WEIGHTS LOOKUPS SETTLED")
+
+# A tally has how many n-grams count 1 to 4, their number and their total count. That of single
+# symbols goes on with how many of each shape were seen once.
+_GRAMS, _TOTAL, _SHAPES = 4, 5, 6
+_TALLY_SIZE = _SHAPES + SHAPELESS + 1
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """``weights`` has each ``gram``, its ``weight``, and how often it was ``seen``.
+class Smoothing:
+    """What follows from the ``tallies`` of the whole model, one for each length of n-gram."""
+
+    tallies: np.ndarray
+
+    @property
+    def symbols(self) -> int:
+        """Those that were seen, and one that stands for any other word."""
+        return int(self.tallies[0, _GRAMS]) + 1
+
+    @property
+    def floor(self) -> float:
+        """The probability that every symbol gets from what discounting takes from single ones."""
+        once, twice, _, _, grams, total = self.tallies[0, :_SHAPES]
+        freed = self.mass(1, total, once, twice, grams - once - twice) if total else 1
+        return freed / self.symbols
+
+    @property
+    def shape_weights(self) -> np.ndarray:
+        """How an unknown word's probability is divided: as among the words that were seen once."""
+        odds = self.tallies[0, _SHAPES:] + 1
+        return _in_steps(odds / odds.sum())
+
+    def discounts(self, length: int) -> np.ndarray:
+        n = [None, *self.tallies[length - 1, :_GRAMS].tolist()]
+        if all(n[1:]):
+            ratio = n[1] / (n[1] + 2 * n[2])
+            estimated = np.array([k - (k + 1) * ratio * n[k + 1] / n[k] for k in (1, 2, 3)])
+            if estimated.min() > 0:
+                return estimated
+        return np.array(DEFAULT_DISCOUNTS)
+
+    def discounted(self, length: int, counts: np.ndarray) -> np.ndarray:
+        return counts - self.discounts(length)[np.minimum(counts, 3) - 1]
+
+    def mass(self, length: int, total: np.ndarray, *followers: np.ndarray) -> np.ndarray:
+        """A context's back-off mass, given how many of its followers count 1, 2 and more."""
+        return sum(share * many for share, many in zip(self.discounts(length), followers)) / total
+
+    def of_symbols(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of single symbols."""
+        return self.discounted(1, counts) / self.tallies[0, _TOTAL] + self.floor
 
-    The weight of the empty n-gram is the back-off mass that all ``symbols`` share evenly: those
-    that were seen, and one that stands for any other word. That one's probability is divided
-    among the shapes, by the logarithms in ``shape_weights``.
-    """
 
-    symbols: int
-    shape_weights: list[int]
+@dataclass(frozen=True)
+class LanguageModel:
+    """``weights`` has for each shard a parcel of ``WEIGHTS`` and one of ``HOT_WEIGHTS``, by key."""
+
     order: int
+    shards: int
+    smoothing: Smoothing
     weights: DataFrame
 
 
-def train_language_model(trusted: DataFrame, order: int = 3) -> LanguageModel:
-    """Estimate the model from all texts of ``trusted``. Without any, all symbols are as likely."""
-    if not 1 <= order <= MAX_ORDER:
-        raise ValueError(f"The order must be from 1 to {MAX_ORDER}")
-    schema = ", ".join(f"{place} bigint" for place in _places(order))
-    weights = _estimate(map_texts(texts(trusted), partial(_list_grams, order=order), schema), order)
-    shape = F.col("gram").bitwiseAND(SHAPE_MASK).cast("int")
-    kinds = weights.where("is_symbol").groupBy(shape.alias("shape"))
-    tally = kinds.agg(F.count("*").alias("words"), F.expr("count_if(seen = 1) AS once")).collect()
-    # New words are expected to be shaped like those that were seen once.
-    once = {row.shape: row.once for row in tally}
-    odds = np.array([once.get(number, 0) + 1 for number in range(SHAPELESS + 1)])
-    shape_weights = np.rint(np.log(odds / odds.sum()) * _STEPS_PER_NAT).astype(int).tolist()
-    # Scoring charges every token for its shape, so a known word's weight gives that back.
-    charged = F.when(F.col("is_symbol"), F.lit(shape_weights)[shape]).otherwise(0)
-    weights = weights.select("gram", (F.col("weight") - charged).alias("weight"), "seen")
-    return LanguageModel(sum(row.words for row in tally) + 1, shape_weights, order, weights)
-
-
-def perplexities(docs: DataFrame, model: LanguageModel, hot_grams: int = 1_000_000) -> DataFrame:
-    """Per ``doc_id``: ``n_tokens``, with the end of the text, and ``log_perplexity`` in nats.
-
-    N-grams are counted per document and joined to the model, which the join shards by key. The
-    commonest would overload their shards, so every task gets up to ``hot_grams`` of them, and
-    a Bloom filter spares most unknown ones the shuffle. Neither changes a result.
-
-    Rows that share an id, null included, are scored together. An empty text has only its end.
+def train_language_model(
+    trusted: DataFrame, order: int = 3, hot_grams: int = 1_000_000, shard_bytes: int = 3 << 20
+) -> LanguageModel:
+    """Estimate the model from all texts of ``trusted``. Without any, all symbols are as likely.
+
+    There is a shard for every ``shard_bytes`` of text. N-grams are hot if they are so common that
+    there can be no more than ``hot_grams`` of them. Neither setting changes a probability.
     """
-    is_hot = _is_among_commonest(model.weights, hot_grams) | (F.col("gram") == 0)
-    hot = model.weights.where(is_hot).select("gram", "weight").toArrow()
-    hot_weights = pd.Series(hot["weight"].to_numpy(), hot["gram"].to_numpy())
-    work = partial(
-        _look_up,
-        order=model.order,
-        log_floor=hot_weights.get(0, 0) / _STEPS_PER_NAT - log(model.symbols),
-        log_symbols=log(model.symbols),
-        shape_weights=np.array(model.shape_weights),
-        hot_weights=docs.sparkSession.sparkContext.broadcast(hot_weights[hot_weights.index != 0]),
-    )
-    sharded = model.weights.where(~is_hot).drop("seen")
-    lookups = _sift(map_partitions(texts(docs), work, _LOOKUPS), sharded)
-    weighted = skew_join(lookups, sharded, "gram", "left")
-    tokens = F.sum(F.when(F.col("settled").isNotNull(), F.col("times")))
-    steps = F.coalesce("settled", F.col("times") * F.col("weight"))
-    found = weighted.where(steps.isNotNull()).groupBy("doc_id")
-    mean = -F.sum(steps) / _STEPS_PER_NAT / tokens
-    return found.agg(tokens.alias("n_tokens"), mean.alias("log_perplexity"))
-
-
-def _sift(lookups: DataFrame, weights: DataFrame) -> DataFrame:
-    """The lookups that have a weight or a spare key, and some others."""
-    keys = weights.select("gram").union(weights.sparkSession.range(-_SPARE_KEYS, 0))
-    count = keys.count()
-    if count > MAX_FILTERED_KEYS:
-        return lookups
-    key_hash, blocks = F.xxhash64("gram"), min(blocks_for(count), MAX_FILTER_BLOCKS)
-    summary = F.broadcast(stage(summarize_keys(keys, key_hash, blocks)))
-    return lookups.join(summary, passes(key_hash, summary, blocks), "left_semi")
-
-
-def _is_among_commonest(weights: DataFrame, limit: int) -> Column:
-    """True for at most ``limit`` n-grams that were seen twice or more, the commonest first."""
-    level, lowest = F.floor(4 * F.log2("seen")), 1
-    for row in sorted(weights.groupBy(level.alias("level")).count().collect(), reverse=True):
-        limit -= row["count"]
-        if limit < 0:
-            lowest = row.level + 1
-            break
-    return level >= lowest
-
-
-@staged_result
-def _estimate(grams: DataFrame, order: int) -> DataFrame:
-    rows = F.count("*")
-    pending = grams.groupBy(*_places(order)).agg(rows.alias("count"), rows.alias("seen"))
-    # Below the highest order, an n-gram counts the different symbols that precede it. Those at
-    # the beginning of a text have none and keep their own counts.
-    levels = {}
-    for length in range(order, 0, -1):
-        *suffix, first = _places(length)
-        is_due = F.col(first) != 0
-        staged = Staged(pending, **_tally(F.when(is_due, F.col("count"))))
-        tally = staged.metrics
-        levels[length] = staged.frame.where(is_due).withColumn("discount", _discount(tally))
-        continued = levels[length].groupBy(*suffix)
-        shorter = continued.agg(rows.alias("count"), F.sum("seen").alias("seen"))
-        pending = union_rows(shorter, staged.frame.where(~is_due).drop(first))
-    return _weights(levels, tally)
-
-
-def _places(length: int) -> list[str]:
-    """The columns of an n-gram's symbols, from the last one backwards."""
-    return [f"back{place}" for place in range(length)]
-
-
-def _hash(places: list[str]) -> Column:
-    """The ``gram`` of the symbols in these columns. That of none is 0."""
-    gram = F.lit(0).cast("bigint")
-    for place, name in enumerate(places):
-        bits = _ROTATION * place
-        rotated = F.shiftleft(name, bits).bitwiseOR(F.shiftrightunsigned(name, -bits % 64))
-        gram = gram.bitwiseXOR(rotated)
-    return gram
-
-
-def _tally(count: Column) -> dict[str, Column]:
-    """How many n-grams there are, how many count 1 to 4, and their total count."""
-    return {
-        **{f"n{times}": F.count_if(count == times) for times in range(1, 5)},
-        "grams": F.count(count),
-        "total": F.coalesce(F.sum(count), F.lit(0)),
-    }
-
-
-def _discounts(tally: Mapping[str, int]) -> tuple[float, ...]:
-    n = [None, *(tally[f"n{times}"] for times in range(1, 5))]
-    if not all(n[1:]):
-        return DEFAULT_DISCOUNTS
-    ratio = n[1] / (n[1] + 2 * n[2])
-    estimated = tuple(k - (k + 1) * ratio * n[k + 1] / n[k] for k in (1, 2, 3))
-    return estimated if min(estimated) > 0 else DEFAULT_DISCOUNTS
-
-
-def _discount(tally: Mapping[str, int]) -> Column:
-    once, twice, more = _discounts(tally)
-    return F.when(F.col("count") == 1, once).when(F.col("count") == 2, twice).otherwise(more)
-
-
-def _freed_share(tally: Mapping[str, int]) -> float:
-    """The share of an order's counts that discounting takes away."""
-    grams = (tally["n1"], tally["n2"], tally["grams"] - tally["n1"] - tally["n2"])
-    return float(np.dot(grams, _discounts(tally))) / tally["total"] if tally["total"] else 1.0
-
-
-def _weights(levels: Mapping[int, DataFrame], unigrams: Mapping[str, int]) -> DataFrame:
-    """Interpolate the orders from the lowest up, given the tally of the ``unigrams``."""
-    placed = {n: rows.withColumn("context", _hash(_places(n)[1:])) for n, rows in levels.items()}
-    followers = (rows.select("context", "count", "discount", "seen") for rows in placed.values())
-    discounted = F.sum(F.col("discount").cast("decimal(12, 10)")).cast("double")
-    contexts = stage(
-        union_rows(*followers)
-        .groupBy("context")
-        .agg(
-            F.sum("count").alias("total"),
-            (discounted / F.sum("count")).alias("mass"),
-            F.sum("seen").alias("seen"),
-        )
+    if order < 1:
+        raise ValueError("The order must be at least 1")
+    spark = trusted.sparkSession
+    # With one added for its end, a text has at least as many bytes as tokens.
+    size = texts(trusted).agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    shards = max(size // shard_bytes + 1, 2 * spark.sparkContext.defaultParallelism)
+    listed = map_partitions(texts(trusted), partial(_list, order=order, shards=shards), PARCELS)
+    with releasing_shuffles(spark):
+        counted, longer = _tallied(_per_shard(listed, partial(_count, shards=shards)), order)
+        shares = map_partitions(counted.frame, partial(_share, shards=shards), PARCELS)
+        summed, single = _tallied(_per_shard(shares, _sum_shares), order)
+        smoothing = Smoothing((longer + single)[1:])
+        hot_from = order * int(longer[0, _TOTAL]) / hot_grams if hot_grams else np.inf
+        weigh = partial(_weigh, shards=shards, smoothing=smoothing, hot_from=hot_from)
+        weights = stage(_per_shard(Staged.union([counted, summed]), weigh))
+    counted.discard()
+    summed.discard()
+    return LanguageModel(order, shards, smoothing, weights)
+
+
+def _per_shard(
+    parcels: DataFrame, work: Callable[[int, Iterator[Parcel]], Iterable[Parcel]]
+) -> DataFrame:
+    return map_shards(parcels, lambda shard, received: as_batches(work(shard, received)))
+
+
+def _tallied(parcels: DataFrame, order: int) -> tuple[Staged, np.ndarray]:
+    """The parcels staged, and the sum of their tallies for each length from 0."""
+    sums = (
+        f"coalesce(sum(if(length = {length}, get(tally, {place}), 0)), 0)"
+        for length in range(order + 1)
+        for place in range(_TALLY_SIZE)
     )
-    gains, lower = [], None
-    for length in sorted(levels):
-        if lower is None:
-            level = levels[length].withColumn("total", F.lit(unigrams["total"]))
-            backed_off = F.lit(_freed_share(unigrams) / (unigrams["grams"] + 1))
-        else:
-            level = skew_join(placed[length], contexts.drop("seen"), "context")
-            level = level.withColumn("suffix", _hash(_places(length - 1)))
-            level, backed_off = skew_join(level, lower, "suffix"), F.col("mass") * F.col("lower")
-        probability = (F.col("count") - F.col("discount")) / F.col("total") + backed_off
-        onward = probability if length < len(levels) else F.lit(0.0)
-        gram, gain = _hash(_places(length)).alias("gram"), _in_steps(probability / backed_off)
-        table = stage(level.select(gram, gain, "seen", onward.alias("lower")))
-        gains.append(table.drop("lower").withColumn("is_symbol", F.lit(length == 1)))
-        lower = table.select(F.col("gram").alias("suffix"), "lower")
-
-    masses = contexts.select(F.col("context").alias("gram"), _in_steps(F.col("mass")), "seen")
-    as_both = union_rows(*gains[:-1], masses.withColumn("is_symbol", F.lit(False))).groupBy("gram")
-    largest = (F.max(name).alias(name) for name in ("seen", "is_symbol"))
-    return union_rows(as_both.agg(F.sum("weight").alias("weight"), *largest), gains[-1])
-
-
-def _in_steps(factor: Column) -> Column:
-    return F.rint(F.ln(factor) * _STEPS_PER_NAT).cast("bigint").alias("weight")
-
-
-def _histories(symbols: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """The symbols, then those one place before them, and so on. Before a text there is 0."""
-    for _ in range(order):
-        yield symbols
-        symbols = np.roll(symbols, 1)
-        symbols[bounds[:-1]] = 0
-
-
-def _hashed_grams(symbols: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """Per length, the ``_hash`` of the n-gram that ends with each symbol, or 0 if there is none."""
-    grams = np.zeros_like(symbols)
-    for place, earlier in enumerate(_histories(symbols.view(np.uint64), bounds, order)):
-        bits = _ROTATION * place
-        grams ^= (earlier << bits | earlier >> -bits % 64).view(np.int64)
-        yield np.where(earlier != 0, grams, 0)
-
-
-def _list_grams(block: pa.RecordBatch, order: int) -> Columns:
-    symbols, bounds = text_symbols(block["text"])
-    predicted = (np.delete(earlier, bounds[:-1]) for earlier in _histories(symbols, bounds, order))
-    return dict(zip(_places(order), predicted))
-
-
-def _look_up(
-    batches: Iterator[pa.RecordBatch],
-    order: int,
-    log_floor: float,
-    log_symbols: float,
-    shape_weights: np.ndarray,
-    hot_weights: Broadcast,
-) -> Iterator[Columns]:
-    """Per text, one row with what is ``settled`` here, and one per n-gram that is left to join."""
-    hot_grams, weights = hot_weights.value.index, np.append(hot_weights.value, 0)
-    for block in text_blocks(batches):
+    staged = Staged(parcels, tallies=F.expr(f"array({', '.join(sums)})"))
+    return staged, np.reshape(staged.metrics["tallies"], (order + 1, _TALLY_SIZE))
+
+
+def _tally(counts: np.ndarray) -> list[int]:
+    by_count = (int(np.sum(counts == times)) for times in range(1, 5))
+    return [*by_count, len(counts), int(counts.sum())]
+
+
+def _in_steps(factors: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(factors) * STEPS_PER_NAT).astype(np.int64)
+
+
+def _list(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[Columns]:
+    """Count the n-grams of each block of texts, and address them to their shards."""
+    for block in text_blocks(batches, BLOCK_BYTES):
         symbols, bounds = text_symbols(block["text"])
-        text, tokens = owners(bounds), np.diff(bounds) - 1
-        # A stutter's probability is shared by all the words that could be repeated.
-        nats = tokens * log_floor - sums(symbols == STUTTER, bounds) * log_symbols
-        settled = np.rint(nats * _STEPS_PER_NAT).astype(np.int64)
-        charged = shape_weights[symbols & SHAPE_MASK]
-        settled += sums(charged, bounds) - charged[bounds[:-1]]
-        for grams in _hashed_grams(symbols, bounds, order):
-            place = hot_grams.get_indexer(grams)
-            settled += sums(weights[place], bounds)
-            missed = np.flatnonzero((place < 0) & (grams != 0))
-            left = pa.table({"text": text[missed], "gram": grams[missed]})
-            grouped = left.group_by(left.column_names, use_threads=False)
-            counted = grouped.aggregate([([], "count_all")])
-            yield {
-                "doc_id": block["doc_id"].take(counted["text"]),
-                "gram": counted["gram"],
-                "times": counted["count_all"],
-                "settled": pa.nulls(len(counted), pa.int64()),
-            }
-        # These rows match no n-gram; their keys only spread them over the shards.
-        unmatched = -1 - np.arange(len(block)) % _SPARE_KEYS
-        yield {"doc_id": block["doc_id"], "gram": unmatched, "times": tokens, "settled": settled}
+        backwards = np.delete([*histories(symbols, bounds, order)], bounds[:-1], axis=1)
+        grams = Grams(backwards, np.ones(backwards.shape[1], np.int64)).summed()
+        *_, last_two = addresses(grams.backwards[:2], shards)
+        dealt = ((home, grams.take(rows).packed()) for home, rows in deal(last_two.homes))
+        yield from as_batches(Parcel(home, Kind.GRAMS, 0, 0, planes) for home, planes in dealt)
+
+
+def _count(shard: int, received: Iterator[Parcel], shards: int) -> Iterator[Parcel]:
+    """Add up a shard's n-grams, and tally the lengths for which it has the whole counts."""
+    backwards, counts = zip(*(Grams.unpacked(parcel.columns()) for parcel in received))
+    grams = Grams(np.hstack(backwards), np.hstack(counts)).summed()
+    yield Parcel(shard, Kind.GRAMS, 0, shard, grams.packed(), _tally(grams.counts))
+    for length, level in enumerate(grams.levels(shards)[1:], 2):
+        yield Parcel(shard, Kind.GRAMS, length, shard, [], _tally(level.counts))
+
+
+def _share(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
+    """Address each shard's part of the counts of words and contexts to their homes."""
+    parcels = (Parcel(**row) for batch in batches for row in batch.to_pylist() if row["planes"])
+    for parcel in parcels:
+        for length, level in enumerate(Grams.unpacked(parcel.columns()).levels(shards), 1):
+            counts, keys = level.counts, level.shared.keys
+            others = (counts == 1, counts == 2, counts > 2) if length > 1 else (level.seen,)
+            parts = np.array([add_up(level.sharing, amount) for amount in (counts, *others)])
+            yield from as_batches(
+                Parcel(home, Kind.SHARES, length, parcel.shard, pack(gaps(keys[at]), *parts[:, at]))
+                for home, at in level.shared.by_home()
+            )
+
+
+def _sum_shares(shard: int, received: Iterator[Parcel]) -> Iterator[Parcel]:
+    """Add up the parts, keep the sums by key, and answer each parcel in its own order."""
+    by_length = defaultdict(dict)
+    for parcel in received:
+        steps, *parts = parcel.columns()
+        by_length[parcel.length][parcel.origin] = np.array([steps.cumsum(), *parts])
+    for length, by_origin in by_length.items():
+        asked, *parts = np.hstack([*by_origin.values()])
+        keys, numbers = np.unique(asked, return_inverse=True)
+        sums, tally = np.array([add_up(numbers, part) for part in parts]), None
+        if length == 1:
+            tally = _tally(sums[0]) + np.bincount(keys[sums[1] == 1] & SHAPE_MASK).tolist()
+        yield Parcel(shard, Kind.OWNED, length, shard, pack(gaps(keys), *sums), tally)
+        cuts = np.cumsum([share.shape[1] for share in by_origin.values()])
+        for origin, own in zip(by_origin, np.split(numbers, cuts)):
+            yield Parcel(origin, Kind.SUMS, length, shard, pack(*sums[:, own]))
+
+
+def _weigh(
+    shard: int, received: Iterator[Parcel], shards: int, smoothing: Smoothing, hot_from: float
+) -> Iterator[Parcel]:
+    """Merge the gains and masses of a shard's n-grams into one weight each."""
+    keys, weights, seen = np.hstack([*_gains_and_masses(received, shards, smoothing)])
+    keys, numbers = np.unique(keys, return_inverse=True)
+    weights, seen = add_up(numbers, weights), add_up(numbers, seen)
+    # Only the beginning of a text is a context without being seen as a symbol, and all have one.
+    is_hot = (seen >= hot_from) | (seen == 0)
+    for kind, chosen in ((Kind.HOT_WEIGHTS, is_hot), (Kind.WEIGHTS, ~is_hot)):
+        if chosen.any():
+            yield Parcel(shard, kind, 0, shard, pack(gaps(keys[chosen]), weights[chosen]))
+
+
+def _gains_and_masses(
+    received: Iterator[Parcel], shards: int, smoothing: Smoothing
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Keys, weights and how often each was seen, in several parts."""
+    levels, answers = [], defaultdict(list)
+    for parcel in received:
+        if parcel.kind == Kind.SUMS:
+            answers[parcel.length].append(parcel.columns())
+        elif parcel.kind == Kind.OWNED and parcel.length > 1:
+            steps, *sums = parcel.columns()
+            yield steps.cumsum(), _in_steps(smoothing.mass(parcel.length, *sums)), 0 * steps
+        elif parcel.kind == Kind.OWNED:
+            steps, counts, seen = parcel.columns()
+            keys, gains = steps.cumsum(), _in_steps(smoothing.of_symbols(counts) / smoothing.floor)
+            # Scoring charges every token for its shape, so a known word's weight gives that back.
+            yield keys, gains - smoothing.shape_weights[keys & SHAPE_MASK], seen
+        elif parcel.planes:
+            levels = Grams.unpacked(parcel.columns()).levels(shards)
+
+    for length, level in enumerate(levels, 1):
+        total, *followers = _answered(level, answers.pop(length))
+        if length == 1:
+            probabilities = smoothing.of_symbols(total)
+            continue
+        backed_off = smoothing.mass(length, total, *followers) * probabilities[level.suffixes]
+        probabilities = smoothing.discounted(length, level.counts) / total + backed_off
+        yield level.keys, _in_steps(probabilities / backed_off), level.seen
+
+
+def _answered(level: Level, answers: list[list[np.ndarray]]) -> np.ndarray:
+    """The sums that came back, for each n-gram of the level."""
+    asked = np.concatenate([places for _, places in level.shared.by_home()])
+    sums = np.empty((len(answers[0]), len(asked)), np.int64)
+    sums[:, asked] = np.hstack(answers)
+    return sums[:, level.sharing]

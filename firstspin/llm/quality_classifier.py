@@ -3,12 +3,14 @@
 from math import log
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.llm.corpus import join_ids, whole_text
-from firstspin.llm.kneser_ney import perplexities, train_language_model
+from firstspin.llm.kneser_ney import train_language_model
+from firstspin.llm.perplexity import perplexities
 from firstspin.operators.joins import skew_join
+from firstspin.operators.keys import union_rows
 from firstspin.runtime.staging import stage, staged_result
 
 # Quantiles are taken from a histogram of all log-perplexities, rounded to so many decimals.
@@ -19,17 +21,12 @@ class Fences(NamedTuple):
     """The perplexities to keep, given a ``quantile`` of those of the language.
 
     Garbled text exceeds it by more than the factor ``tolerance``, so no fixed share of a clean
-    corpus is lost. Monotonous text has less than the share ``monotony`` of its logarithm. A mean
-    over few tokens is uncertain, so both limits widen by ``noise / sqrt(n_tokens)`` nats.
-    ``Fences(0.9, 1, 0, 0)`` simply drops the worst tenth of each language.
-
-    The model knows trusted texts by heart. So that they and their near copies do not pass for
-    monotonous, the lower limit is never above the perplexity of a trusted text of the language.
+    corpus is lost. A mean over few tokens is uncertain, so the limit widens by
+    ``noise / sqrt(n_tokens)`` nats. ``Fences(0.9, 1, 0)`` simply drops each language's worst tenth.
     """
 
     quantile: float = 0.6
     tolerance: float = 8.0
-    monotony: float = 0.3
     noise: float = 8.0
 
 
@@ -37,45 +34,55 @@ class Fences(NamedTuple):
 def classify_quality(
     docs: DataFrame, trusted: DataFrame, fences: Fences = Fences(), order: int = 3
 ) -> DataFrame:
-    """Per ``doc_id``: ``lang``, ``n_tokens``, ``perplexity``, its two limits, and ``kept``.
+    """Per ``doc_id``: ``lang``, ``n_tokens``, ``perplexity``, ``max_perplexity`` and ``kept``.
+
+    A model knows its own training texts by heart, which would drag the quantiles down. So texts are
+    hashed into two folds, and each is scored by the Kneser-Ney model of all ``trusted`` texts of
+    the other fold, or of its own if the other has none. Every document enters the quantile of its
+    ``lang``, of which null is one more, and a perplexity on the limit is kept.
 
-    A Kneser-Ney model is trained on all ``trusted`` texts, and every document enters the quantiles
-    of its ``lang``, of which null is one more. A perplexity on a limit is kept. A null, empty or
-    blank text is rejected and enters no quantile. Rows that share an id, null included, are judged
-    together under their smallest ``lang``. Without trusted text, only blank texts are rejected.
-    No documents give no rows.
+    A text of any length is scored whole. A null, empty or blank one is rejected and enters no
+    quantile. Rows that share an id, null included, are judged together under their smallest
+    ``lang``. Other columns are not read. Without trusted text, all words are as likely and little
+    but blank texts is rejected. No documents give no rows.
     """
-    scores = perplexities(docs, train_language_model(trusted, order))
-    text_hash = F.xxhash64(whole_text())
+    folds = union_rows(*(_score_fold(docs, trusted, fold, order) for fold in (0, 1)))
+    scores = folds.groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"),
+        F.expr("sum(n_tokens * log_perplexity) / sum(n_tokens) AS log_perplexity"),
+    )
     described = docs.groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(
-        F.min("lang").cast("string").alias("lang"),
-        F.count("*").alias("rows"),
-        F.min(text_hash).alias("text_hash"),
+        F.min("lang").cast("string").alias("lang"), F.count("*").alias("rows")
     )
-    learned = trusted.select(text_hash.alias("text_hash"), F.lit(True).alias("is_trusted"))
-    marked = skew_join(described, learned.distinct(), "text_hash", "left").drop("text_hash")
-    scored = stage(skew_join(marked, scores, "doc_id"))
+    scored = stage(skew_join(described, scores, "doc_id"))
 
     level, has_words = F.round("log_perplexity", _DECIMALS), F.col("n_tokens") > F.col("rows")
-    histogram = scored.where(has_words).groupBy("lang", "is_trusted", level.alias("level")).count()
-    quantiles = histogram.groupBy("lang").agg(
-        F.percentile("level", float(fences.quantile), F.col("count")).alias("usual"),
-        F.min(F.when(F.col("is_trusted"), F.col("level"))).alias("by_heart"),
-    )
-    margin = fences.noise / F.sqrt("n_tokens")
-    low = F.least(F.col("usual") * fences.monotony, "by_heart") - margin
-    high = F.col("usual") + log(fences.tolerance) + margin
-    return skew_join(scored, stage(quantiles), "lang", "left").select(
+    histogram = scored.where(has_words).groupBy("lang", level.alias("level")).count()
+    usual = F.percentile("level", float(fences.quantile), F.col("count")).alias("usual")
+    limit = F.col("usual") + log(fences.tolerance) + fences.noise / F.sqrt("n_tokens")
+    return skew_join(scored, stage(histogram.groupBy("lang").agg(usual)), "lang", "left").select(
         "doc_id",
         "lang",
         "n_tokens",
         F.exp("log_perplexity").alias("perplexity"),
-        F.exp(low).alias("min_perplexity"),
-        F.exp(high).alias("max_perplexity"),
-        (has_words & level.between(low, high)).alias("kept"),
+        F.exp(limit).alias("max_perplexity"),
+        (has_words & (level <= limit)).alias("kept"),
     )
 
 
+def text_fold() -> Column:
+    """0 or 1, and the same for copies of a text."""
+    return F.pmod(F.xxhash64(whole_text()), F.lit(2))
+
+
+@staged_result
+def _score_fold(docs: DataFrame, trusted: DataFrame, fold: int, order: int) -> DataFrame:
+    model = train_language_model(trusted.where(text_fold() != fold), order)
+    if model.smoothing.symbols == 1 and not trusted.isEmpty():
+        model = train_language_model(trusted, order)
+    return perplexities(docs.where(text_fold() == fold), model)
+
+
 def drop_low_quality(docs: DataFrame, trusted: DataFrame, fences: Fences = Fences()) -> DataFrame:
     """The rows of ``docs`` that ``classify_quality`` keeps, unchanged."""
     return join_ids(docs, classify_quality(docs, trusted, fences).where("NOT kept"), "left_anti")

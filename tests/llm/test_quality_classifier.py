@@ -4,11 +4,16 @@ from math import log
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from firstspin.llm import queries
 from firstspin.llm.corpus import read_labels
-from firstspin.llm.kneser_ney import DEFAULT_DISCOUNTS, perplexities, train_language_model
-from firstspin.llm.quality_classifier import Fences, classify_quality
+from firstspin.llm.kneser_ney import DEFAULT_DISCOUNTS, train_language_model
+from firstspin.llm.parcels import Parcel, pack
+from firstspin.llm.perplexity import perplexities
+from firstspin.llm.quality_classifier import Fences, classify_quality, text_fold
 from firstspin.llm.vocabulary import BEGIN, END, SHAPE_MASK, SHAPELESS, STUTTER, text_symbols
 from tests.builders import rows_of
 from tests.llm.samples import ODD_ROWS, prose
@@ -67,48 +72,83 @@ def test_words_seen_once_among_very_many_are_known_in_their_order(make_docs):
     docs = make_docs([(1, "w7 w8 w9"), (2, "w9 w8 w7"), (3, "x7 x8 x9"), (4, "$ % &")])
     as_seen, reordered, unseen, odd = (row[2] for row in rows_of(perplexities(docs, model)))
     assert as_seen < reordered < unseen < odd
-    assert model.symbols == 40_002
+    assert model.smoothing.symbols == 40_002
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_joined_weights_give_the_textbook_perplexity(make_docs, order):
-    trusted = [*TRUSTED, (98, "Solo"), (99, None)]
-    model = train_language_model(make_docs(trusted), order)
+def symbols_of(text):
+    return text_symbols(pa.array([text or ""]))[0].tolist()
 
-    def symbols(text):
-        return text_symbols(pa.array([text or ""]))[0].tolist()
 
-    sentences = [symbols(row[1]) for row in trusted]
-    seen = Counter(symbol for own in sentences for symbol in own[1:])
-    textbook = TextbookModel(sentences, order, len(seen) + 1)
-    shapes = Counter(range(SHAPELESS + 1))
-    shapes.update(symbol & SHAPE_MASK for symbol, times in seen.items() if times == 1)
+class TextbookScorer:
+    """The textbook model of some texts, with unknown words priced by their shape."""
 
-    def probability(context, symbol):
-        share = 1 if symbol in seen else shapes[symbol & SHAPE_MASK] / shapes.total()
-        return share * textbook.probability(context, symbol)
+    def __init__(self, texts, order):
+        sentences = [symbols_of(text) for text in texts]
+        self.order, self.seen = order, Counter(symbol for own in sentences for symbol in own[1:])
+        self.model = TextbookModel(sentences, order, len(self.seen) + 1)
+        self.shapes = Counter(range(SHAPELESS + 1))
+        self.shapes.update(symbol & SHAPE_MASK for symbol, n in self.seen.items() if n == 1)
 
-    alphabet = [*seen, *symbols("été Été ÉTÉ 12 1aB!")[1:-1]]
-    context = tuple(symbols(TRUSTED[0][1])[: order - 1])
-    assert sum(probability(context, symbol) for symbol in alphabet) == pytest.approx(1)
+    def probability(self, context, symbol):
+        share = 1 if symbol in self.seen else self.shapes[symbol & SHAPE_MASK] / self.shapes.total()
+        return share * self.model.probability(context, symbol)
 
-    def log_perplexity(text):
-        own = symbols(text)
+    def log_perplexity(self, text):
+        own = symbols_of(text)
         nats = sum(
-            log(probability(tuple(own[max(0, at - order + 1) : at]), own[at]))
-            - (own[at] == STUTTER) * log(textbook.size)
+            log(self.probability(tuple(own[max(0, at - self.order + 1) : at]), own[at]))
+            - (own[at] == STUTTER) * log(self.model.size)
             for at in range(1, len(own))
         )
-        return -nats / (len(text.replace(".", " .").split()) + 1)
+        return -nats / (len(own) - 1)
+
+
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1))))
+def test_parcel_gives_its_columns_back(columns):
+    parcel = Parcel(0, 0, 0, 0, pack(*(np.array(column, np.int64) for column in columns)))
+    assert [column.tolist() for column in parcel.columns()] == columns
+
+
+@pytest.mark.parametrize("order", [1, 3, 4])
+def test_joined_weights_give_the_textbook_perplexity(make_docs, order):
+    trusted = [*TRUSTED, (98, "Solo"), (99, None)]
+    textbook = TextbookScorer([row[1] for row in trusted], order)
+    alphabet = [*textbook.seen, *symbols_of("été Été ÉTÉ 12 1aB!")[1:-1]]
+    context = tuple(symbols_of(TRUSTED[0][1])[: order - 1])
+    assert sum(textbook.probability(context, symbol) for symbol in alphabet) == pytest.approx(1)
 
     rows = [*TRUSTED[:3], *((seed, prose(seed)) for seed in range(70, 80)), (80, ""), (81, "a a a")]
-    rows.append((82, f"Solo Unheard {TRUSTED[0][1]}"))
-    docs, expected = make_docs(rows), {row[0]: log_perplexity(row[1]) for row in rows}
-    all_joined, mostly_local = (rows_of(perplexities(docs, model, hot)) for hot in (0, 500))
+    rows.append((None, f"Solo Unheard {TRUSTED[0][1]}"))
+    docs, known = make_docs(rows), make_docs(trusted)
+    all_joined = rows_of(perplexities(docs, train_language_model(known, order, 0, 2000), passes=3))
+    mostly_local = rows_of(perplexities(docs, train_language_model(known, order, 5000), passes=1))
     assert all_joined == mostly_local
+    assert {row[0]: row[1] for row in all_joined} == {
+        row[0]: len(row[1].replace(".", " .").split()) + 1 for row in rows
+    }
+    expected = {row[0]: textbook.log_perplexity(row[1]) for row in rows}
     assert {row[0]: row[2] for row in all_joined} == pytest.approx(expected, abs=1e-4)
 
 
+def test_verdicts_equal_those_of_textbook_models_of_the_other_fold(make_docs):
+    # Garbled on purpose, more and more.
+    garbled = [(200 + n, f"{prose(n, 40)} {'X#9 ' * 4 * n}", "en") for n in range(20)]
+    others = [(seed, prose(seed), "en" if seed % 2 else None) for seed in range(100, 160)]
+    rows = TRUSTED + others + garbled
+    docs = make_docs(rows)
+    folds = dict(rows_of(docs, "doc_id", text_fold()))
+    scorers = [TextbookScorer([r[1] for r in TRUSTED if folds[r[0]] != f], 3) for f in (0, 1)]
+    levels = {row[0]: round(scorers[folds[row[0]]].log_perplexity(row[1]), 2) for row in rows}
+
+    def is_kept(doc_id, text, lang):
+        usual = np.quantile([levels[row[0]] for row in rows if row[2] == lang], 0.6)
+        return levels[doc_id] <= usual + log(8) + 8 / (len(symbols_of(text)) - 1) ** 0.5
+
+    kept = dict(rows_of(classify_quality(docs, make_docs(TRUSTED)), "doc_id", "kept"))
+    assert kept == {row[0]: is_kept(*row) for row in rows}
+    assert {kept[row[0]] for row in garbled} == {True, False}
+
+
 def test_garbled_and_blank_texts_are_rejected(make_docs):
     # Garbled on purpose.
     garbled = [(500, "!! ".join(prose(1).upper().split()), "en"), (501, "buy " * 400, "en")]
@@ -123,7 +163,7 @@ def test_garbled_and_blank_texts_are_rejected(make_docs):
     assert kept[9004] and None not in kept.values()
 
 
-def test_trusted_texts_and_their_near_copies_are_not_monotonous(make_docs):
+def test_trusted_texts_and_their_near_copies_are_kept(make_docs):
     # Words made up for the test; no two texts share one.
     rows = [(n, " ".join(f"w{n}x{place}" for place in range(3000))) for n in range(10)]
     docs = make_docs([*rows, (10, f"{rows[0][1]} more")])
@@ -133,7 +173,7 @@ def test_trusted_texts_and_their_near_copies_are_not_monotonous(make_docs):
 def test_each_language_has_its_own_quantile(make_docs):
     own = [(seed, prose(seed), "en") for seed in range(100, 121)]
     foreign = [(seed, prose(seed)[::-1], "xx") for seed in range(200, 221)]
-    found = classify_quality(make_docs(own + foreign), make_docs(TRUSTED), Fences(0.5, 1, 0, 0))
+    found = classify_quality(make_docs(own + foreign), make_docs(TRUSTED), Fences(0.5, 1, 0))
     for _, rows in found.toPandas().groupby("lang"):
         level = np.log(rows.perplexity).round(2)
         assert rows.kept.tolist() == (level <= level.median()).tolist()
@@ -146,3 +186,15 @@ def test_supplied_documents_are_told_apart_by_half_of_the_labels(spark, data_dir
     unseen = found.join(labels.where("doc_id % 2 = 1"), "doc_id").toPandas()
     assert unseen[unseen.quality == 1].kept.mean() >= 0.98
     assert unseen[unseen.quality == 0].kept.mean() <= 0.05
+
+
+@pytest.mark.parametrize("percent", [10, 34, 68])
+def test_limits_hold_however_much_of_the_corpus_is_trusted(spark, data_dir, percent):
+    folder = f"{data_dir}/sf0.1"
+    docs = queries.read_documents(spark, folder).join(read_labels(spark, folder), "doc_id")
+    good_share = docs.selectExpr("avg(quality)").first()[0]
+    is_trusted = f"quality = 1 AND pmod(hash(doc_id), 100) < {percent / good_share}"
+    found = classify_quality(docs, docs.where(is_trusted))
+    unseen = found.join(docs.where(f"NOT ({is_trusted})"), "doc_id").groupBy("quality")
+    kept = dict(rows_of(unseen.agg(F.expr("avg(int(kept))"))))
+    assert kept[1] >= 0.98 and kept[0] <= 0.05
