@@ -166,7 +166,7 @@ def _unsettled(members: DataFrame, placed: DataFrame) -> DataFrame:
 
 
 def _remaining_visits(members: DataFrame, placed: DataFrame, tile_texts: int) -> DataFrame:
-    """Each node with its new ``tile`` and every ``other`` that holds a candidate apart from it.
+    """Each node with its new ``tile`` and every ``other`` where a candidate may be apart.
 
     A large component gets tiles of its own, which therefore never meet each other.
     """
@@ -175,12 +175,18 @@ def _remaining_visits(members: DataFrame, placed: DataFrame, tile_texts: int) ->
     group = F.when(2 * F.col("count") > tile_texts, F.bitwise_not("component"))
     tiled = _dealt(sized.withColumn("group", F.coalesce(group, "group")), tile_texts)
     seated = stage(members.join(tiled, "node").select("bucket", "node", "tile", "component"))
-    present = seated.groupBy("bucket", F.col("tile").alias("other")).agg(
-        F.min("component").alias("lowest"), F.max("component").alias("highest")
+    parts = F.min("component").alias("lowest"), F.max("component").alias("highest")
+    present = stage(seated.groupBy("bucket", "tile").agg(*parts))
+    # Tiles are paired, not texts. Most of a text's buckets then name the same few tiles.
+    meetings = (
+        tiled_join(present, present.toDF("bucket", "other", "low", "high"), ["bucket"])
+        .where("least(lowest, low) < greatest(highest, high)")
+        .groupBy("bucket", "tile")
+        .agg(F.sort_array(F.collect_list("other")).alias("others"))
     )
-    met = tiled_join(seated, stage(present), ["bucket"])
-    apart = met.where("lowest != component OR highest != component")
-    return apart.select("node", "tile", "other").distinct()
+    others = F.array_distinct(F.flatten(F.collect_set("others"))).alias("others")
+    due = skew_join(seated, meetings, ["bucket", "tile"]).groupBy("node", "tile").agg(others)
+    return due.select("node", "tile", F.explode("others").alias("other"))
 
 
 def _sketch(block: pa.RecordBatch, width: int, tensoring: Tensoring) -> Columns:
