@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,26 +128,53 @@ def test_best_connected_strangers_follow_those_who_were_introduced(spark, awkwar
         assert candidates[len(introduced) :] == others[: max(0, 10 - len(introduced))]
 
 
-def test_every_shared_collaborator_introduces_a_pair(make_tables, monkeypatch):
-    guests = [f"guest{n}" for n in range(60)]
-    duets = list(product(["host", "other-host"], guests))
-    tables = make_tables(
-        artists=[(artist, artist, 1) for artist in ("host", "other-host", *guests)],
-        track_artist=[(f"t{n}", artist) for n, pair in enumerate(duets) for artist in pair],
-    )
-    fitted = {}
+def test_top_ten_equal_those_of_scoring_every_introduced_pair(spark, make_folder, monkeypatch):
+    rows, random, fitted = circle_tables(seed=3), Random(3), []
+    rows["artists"] += [(name, name, 5) for name in ["star", "rival", *map(str, range(150))]]
+    for host, share in (("star", 0.8), ("rival", 0.3)):
+        guests = [artist for artist, _, _ in rows["artists"] if random.random() < share]
+        rows["track_artist"] += [(host + guest, a) for guest in guests for a in {host, guest}]
+    folder = make_folder(**rows)
 
-    def record(examples, *arguments):
-        for row in examples.collect():
-            fitted[row.artist_id, row.candidate_id] = row.introductions, row.weight
-        return fit_ridge(examples, *arguments)
+    def record(*arguments):
+        fitted.append(fit_ridge(*arguments))
+        return fitted[0]
 
     monkeypatch.setattr("firstspin.learning.collaborators.fit_ridge", record)
-    recommend_collaborators(collaboration_network(tables), tables)
+    picks = ranked_lists(learning.recommend_collaborators(spark, folder), "candidate_id")
 
-    assert fitted == {(a, b): (2, 2 * (10**9 // 60)) for a, b in permutations(guests, 2)} | {
-        pair: (60, 60 * 10**9 // 2) for pair in permutations(["host", "other-host"])
-    }
+    known, genres = known_and_hidden_pairs(folder)[0], grouped(rows["artist_genre"])
+    popularity = {artist: value for artist, _, value in rows["artists"] if value is not None}
+    pairs = [
+        {
+            "artist_id": a,
+            "candidate_id": b,
+            "introductions": len(shared),
+            "weight": sum(10**9 // len(known[between]) for between in shared),
+            "degree": len(known[a]),
+            "candidate_degree": len(known[b]),
+            "is_close": shared != {max(known[a], key=lambda other: (len(known[other]), other))},
+            "shared_genres": len({*genres.get(a, ())} & {*genres.get(b, ())}),
+            "popularity_gap": abs(popularity[a] - popularity[b]) if {a, b} <= {*popularity} else 20,
+        }
+        for a, b in permutations(known, 2)
+        if b not in known[a] and (shared := known[a] & known[b])
+    ]
+    scored = spark.createDataFrame(pa.Table.from_pylist(pairs)).orderBy(-fitted[0], "candidate_id")
+    ranked = grouped(scored.select("artist_id", "candidate_id").collect())
+    assert max(map(len, ranked.values())) > 100
+    assert all(picks[artist][: len(best)] == best[:10] for artist, best in ranked.items())
+
+
+def test_guests_of_a_hub_are_not_paired_with_each_other(make_tables):
+    guests = [f"guest{n}" for n in range(20_000)]
+    tables = make_tables(
+        artists=[(artist, artist, 1) for artist in ("hub", *guests)],
+        track_artist=[(guest, artist) for guest in guests for artist in ("hub", guest)],
+    )
+    picks = recommend_collaborators(collaboration_network(tables), tables)
+    assert picks.count() == 10 * len(guests)
+    assert rows_of(picks.select("candidate_id").distinct()) == [(g,) for g in sorted(guests)[:11]]
 
 
 MODELS = {
