@@ -10,7 +10,7 @@ log-probability of a text is then just the sum of the weights of all its known n
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial
@@ -21,8 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstspin.llm.corpus import texts
-from firstspin.llm.ngram_counts import Grams, Level, add_up, addresses, histories
-from firstspin.llm.parcels import PARCELS, Parcel, as_batches, deal, gaps, map_shards, pack
+from firstspin.llm.ngram_counts import Grams, Level, add_up, addresses, distinct, histories
+from firstspin.llm.parcels import (
+    PARCELS,
+    Parcel,
+    as_batches,
+    deal,
+    from_batches,
+    gaps,
+    pack,
+    reply_per_shard,
+)
 from firstspin.llm.tasks import Columns, map_partitions, text_blocks
 from firstspin.llm.vocabulary import SHAPE_MASK, SHAPELESS, text_symbols
 from firstspin.runtime.staging import Staged, releasing_shuffles, stage
@@ -33,7 +42,7 @@ DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 STEPS_PER_NAT = 1 << 16
 BLOCK_BYTES = 4 << 20
 
-Kind = IntEnum("Kind", "GRAMS SHARES SUMS OWNED WEIGHTS HOT_WEIGHTS LOOKUPS SETTLED")
+Kind = IntEnum("Kind", "GRAMS TALLY SHARES SUMS OWNED WEIGHTS HOT_WEIGHTS LOOKUPS SETTLED")
 
 # A tally has how many n-grams count 1 to 4, their number and their total count. That of single
 # symbols goes on with how many of each shape were seen once.
@@ -112,24 +121,18 @@ def train_language_model(
     shards = max(size // shard_bytes + 1, 2 * spark.sparkContext.defaultParallelism)
     listed = map_partitions(texts(trusted), partial(_list, order=order, shards=shards), PARCELS)
     with releasing_shuffles(spark):
-        counted, longer = _tallied(_per_shard(listed, partial(_count, shards=shards)), order)
-        shares = map_partitions(counted.frame, partial(_share, shards=shards), PARCELS)
-        summed, single = _tallied(_per_shard(shares, _sum_shares), order)
-        smoothing = Smoothing((longer + single)[1:])
-        hot_from = order * int(longer[0, _TOTAL]) / hot_grams if hot_grams else np.inf
+        counted = Staged(reply_per_shard(listed, _count))
+        shares = map_partitions(counted.frame, lambda own: as_batches(_share(own, shards)), PARCELS)
+        summed, tallies = _tallied(reply_per_shard(shares, _sum_shares), order)
+        smoothing = Smoothing(tallies[1:])
+        hot_from = order * int(tallies[0, _TOTAL]) / hot_grams if hot_grams else np.inf
         weigh = partial(_weigh, shards=shards, smoothing=smoothing, hot_from=hot_from)
-        weights = stage(_per_shard(Staged.union([counted, summed]), weigh))
+        weights = stage(reply_per_shard(Staged.union([counted, summed]), weigh))
     counted.discard()
     summed.discard()
     return LanguageModel(order, shards, smoothing, weights)
 
 
-def _per_shard(
-    parcels: DataFrame, work: Callable[[int, Iterator[Parcel]], Iterable[Parcel]]
-) -> DataFrame:
-    return map_shards(parcels, lambda shard, received: as_batches(work(shard, received)))
-
-
 def _tallied(parcels: DataFrame, order: int) -> tuple[Staged, np.ndarray]:
     """The parcels staged, and the sum of their tallies for each length from 0."""
     sums = (
@@ -161,45 +164,50 @@ def _list(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterato
         yield from as_batches(Parcel(home, Kind.GRAMS, 0, 0, planes) for home, planes in dealt)
 
 
-def _count(shard: int, received: Iterator[Parcel], shards: int) -> Iterator[Parcel]:
-    """Add up a shard's n-grams, and tally the lengths for which it has the whole counts."""
+def _count(shard: int, received: Iterator[Parcel]) -> Iterator[Parcel]:
     backwards, counts = zip(*(Grams.unpacked(parcel.columns()) for parcel in received))
     grams = Grams(np.hstack(backwards), np.hstack(counts)).summed()
-    yield Parcel(shard, Kind.GRAMS, 0, shard, grams.packed(), _tally(grams.counts))
-    for length, level in enumerate(grams.levels(shards)[1:], 2):
-        yield Parcel(shard, Kind.GRAMS, length, shard, [], _tally(level.counts))
+    yield Parcel(shard, Kind.GRAMS, 0, shard, grams.packed())
 
 
-def _share(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
-    """Address each shard's part of the counts of words and contexts to their homes."""
-    parcels = (Parcel(**row) for batch in batches for row in batch.to_pylist() if row["planes"])
-    for parcel in parcels:
-        for length, level in enumerate(Grams.unpacked(parcel.columns()).levels(shards), 1):
+def _share(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Parcel]:
+    """Address each shard's part of the counts of words and contexts to their homes.
+
+    Of longer n-grams it has the whole counts, and tallies them. Length 0 stands for its tokens.
+    """
+    for parcel in from_batches(batches):
+        grams = Grams.unpacked(parcel.columns())
+        yield Parcel(parcel.shard, Kind.TALLY, 0, 0, [], _tally(grams.counts))
+        for length, level in enumerate(grams.levels(shards), 1):
             counts, keys = level.counts, level.shared.keys
+            if length > 1:
+                yield Parcel(parcel.shard, Kind.TALLY, length, 0, [], _tally(counts))
             others = (counts == 1, counts == 2, counts > 2) if length > 1 else (level.seen,)
-            parts = np.array([add_up(level.sharing, amount) for amount in (counts, *others)])
-            yield from as_batches(
-                Parcel(home, Kind.SHARES, length, parcel.shard, pack(gaps(keys[at]), *parts[:, at]))
-                for home, at in level.shared.by_home()
-            )
+            parts = [add_up(level.sharing, amount) for amount in (counts, *others)]
+            for home, places in level.shared.by_home():
+                planes = pack(gaps(keys[places]), *(part[places] for part in parts))
+                yield Parcel(home, Kind.SHARES, length, parcel.shard, planes)
 
 
 def _sum_shares(shard: int, received: Iterator[Parcel]) -> Iterator[Parcel]:
     """Add up the parts, keep the sums by key, and answer each parcel in its own order."""
     by_length = defaultdict(dict)
     for parcel in received:
-        steps, *parts = parcel.columns()
-        by_length[parcel.length][parcel.origin] = np.array([steps.cumsum(), *parts])
+        if parcel.kind == Kind.TALLY:
+            yield parcel
+        else:
+            steps, *parts = parcel.columns()
+            by_length[parcel.length][parcel.origin] = np.array([steps.cumsum(), *parts])
     for length, by_origin in by_length.items():
         asked, *parts = np.hstack([*by_origin.values()])
-        keys, numbers = np.unique(asked, return_inverse=True)
-        sums, tally = np.array([add_up(numbers, part) for part in parts]), None
+        first, numbers = distinct(asked)
+        keys, sums, tally = asked[first], np.array([add_up(numbers, part) for part in parts]), None
         if length == 1:
             tally = _tally(sums[0]) + np.bincount(keys[sums[1] == 1] & SHAPE_MASK).tolist()
         yield Parcel(shard, Kind.OWNED, length, shard, pack(gaps(keys), *sums), tally)
         cuts = np.cumsum([share.shape[1] for share in by_origin.values()])
         for origin, own in zip(by_origin, np.split(numbers, cuts)):
-            yield Parcel(origin, Kind.SUMS, length, shard, pack(*sums[:, own]))
+            yield Parcel(origin, Kind.SUMS, length, shard, pack(*sums.take(own, axis=1)))
 
 
 def _weigh(
@@ -207,8 +215,8 @@ def _weigh(
 ) -> Iterator[Parcel]:
     """Merge the gains and masses of a shard's n-grams into one weight each."""
     keys, weights, seen = np.hstack([*_gains_and_masses(received, shards, smoothing)])
-    keys, numbers = np.unique(keys, return_inverse=True)
-    weights, seen = add_up(numbers, weights), add_up(numbers, seen)
+    first, numbers = distinct(keys)
+    keys, weights, seen = keys[first], add_up(numbers, weights), add_up(numbers, seen)
     # Only the beginning of a text is a context without being seen as a symbol, and all have one.
     is_hot = (seen >= hot_from) | (seen == 0)
     for kind, chosen in ((Kind.HOT_WEIGHTS, is_hot), (Kind.WEIGHTS, ~is_hot)):
@@ -232,7 +240,7 @@ def _gains_and_masses(
             keys, gains = steps.cumsum(), _in_steps(smoothing.of_symbols(counts) / smoothing.floor)
             # Scoring charges every token for its shape, so a known word's weight gives that back.
             yield keys, gains - smoothing.shape_weights[keys & SHAPE_MASK], seen
-        elif parcel.planes:
+        elif parcel.kind == Kind.GRAMS:
             levels = Grams.unpacked(parcel.columns()).levels(shards)
 
     for length, level in enumerate(levels, 1):
@@ -248,6 +256,6 @@ def _gains_and_masses(
 def _answered(level: Level, answers: list[list[np.ndarray]]) -> np.ndarray:
     """The sums that came back, for each n-gram of the level."""
     asked = np.concatenate([places for _, places in level.shared.by_home()])
-    sums = np.empty((len(answers[0]), len(asked)), np.int64)
-    sums[:, asked] = np.hstack(answers)
-    return sums[:, level.sharing]
+    answer_places = np.empty_like(asked)
+    answer_places[asked] = np.arange(len(asked))
+    return np.hstack(answers).take(answer_places[level.sharing], axis=1)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from firstspin.llm.parcels import deal, gaps, pack
-from firstspin.llm.words import scramble
+from firstspin.llm.words import scramble, sort_order
 
 KEY_BITS = 48
 
@@ -33,7 +33,7 @@ class Addresses(NamedTuple):
         """Each shard, ascending, with the places of its n-grams in the order of their keys."""
         keys = self.keys
         for home, places in deal(self.homes):
-            yield home, places[np.argsort(keys[places], kind="stable")]
+            yield home, places[sort_order(keys[places])]
 
 
 def histories(symbols: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[np.ndarray]:
@@ -49,7 +49,8 @@ def addresses(backwards: Sequence[np.ndarray], shards: int) -> Iterator[Addresse
     mixed = 0
     for length, symbols in enumerate(backwards, 1):
         hashes = symbols ^ mixed
-        mixed = scramble(hashes).view(np.int64)
+        if length < max(len(backwards), 3):
+            mixed = scramble(hashes).view(np.int64)
         if length <= 2:
             homes = ((mixed >> 32 & 0xFFFFFFFF) * shards >> 32).astype(np.int32)
         yield Addresses(hashes, homes)
@@ -85,18 +86,19 @@ class Grams(NamedTuple):
     counts: np.ndarray
 
     def take(self, rows: np.ndarray) -> "Grams":
-        return Grams(self.backwards[:, rows], self.counts[rows])
+        return Grams(self.backwards.take(rows, axis=1), self.counts[rows])
 
     def summed(self) -> "Grams":
         *_, whole = addresses(self.backwards, 1)
-        first, numbers = _distinct(whole.hashes)
-        return Grams(self.backwards[:, first], add_up(numbers, self.counts))
+        first, numbers = distinct(whole.hashes)
+        return Grams(self.backwards.take(first, axis=1), add_up(numbers, self.counts))
 
     def packed(self) -> list[list[bytes]]:
         """Each distinct symbol is spelled out once."""
-        symbols, codes = np.unique(self.backwards, return_inverse=True)
-        order = np.argsort(codes[0] << 32 | codes[:2][-1])
-        last, *earlier = codes[:, order]
+        first, codes = distinct(self.backwards.ravel())
+        symbols, codes = self.backwards.take(first), codes.reshape(self.backwards.shape)
+        order = sort_order(codes[0] << 32 | codes[:2][-1])
+        last, *earlier = codes.take(order, axis=1)
         return pack(gaps(symbols), self.counts[order], gaps(last), *earlier)
 
     @staticmethod
@@ -111,7 +113,7 @@ class Grams(NamedTuple):
         lengths = np.count_nonzero(self.backwards, axis=0)
         for length, own in enumerate(addresses(self.backwards, shards), 1):
             rows = np.flatnonzero(lengths >= length)
-            first, numbers = _distinct(own.hashes[rows])
+            first, numbers = distinct(own.hashes[rows])
             first, times = rows[first], self.counts[rows]
             suffixes = None if places is None else places[first]
             if levels:
@@ -119,16 +121,18 @@ class Grams(NamedTuple):
             places = np.zeros(len(lengths), np.int64)
             places[rows] = numbers
             shared = (contexts[length - 2] if length > 1 else own).take(first)
-            distinct, sharing = _distinct(shared.hashes)
+            holders, sharing = distinct(shared.hashes)
             keys, seen = own.take(first).keys, add_up(numbers, times)
             counts = add_up(numbers, times * (lengths[rows] == length))
-            levels.append(Level(keys, counts, seen, suffixes, shared.take(distinct), sharing))
+            levels.append(Level(keys, counts, seen, suffixes, shared.take(holders), sharing))
         return levels
 
 
-def _distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Some place of each distinct value, ascending by value, and each value's number among them."""
-    values, numbers = np.unique(hashes, return_inverse=True)
-    places = np.empty(len(values), np.int64)
-    places[numbers] = np.arange(len(hashes))
-    return places, numbers
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each value, ascending by value, and each value's number among these."""
+    order = sort_order(hashes)
+    ascending, is_new = hashes[order], np.ones(len(order), bool)
+    is_new[1:] = ascending[1:] != ascending[:-1]
+    numbers = np.empty_like(order)
+    numbers[order] = is_new.cumsum() - 1
+    return order[is_new], numbers

@@ -5,7 +5,7 @@ more than its entropy, because each byte position of a column is compressed by i
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import batched, groupby
+from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -20,7 +20,8 @@ PARCELS = (
     "shard int, kind int, length int, origin int, planes array<array<binary>>, tally array<bigint>"
 )
 
-_PARCELS_PER_BATCH = 64
+_BATCH_BYTES = 4 << 20
+_ROW_BYTES = 200
 
 
 class Parcel(NamedTuple):
@@ -56,7 +57,7 @@ def pack(*columns: np.ndarray) -> list[list[bytes]]:
         folded = ((signed << 1) ^ (signed >> 63)).view(np.uint64).astype("<u8", copy=False)
         width = max(1, (int(folded.max(initial=0)).bit_length() + 7) // 8)
         places = folded.view(np.uint8).reshape(-1, 8).T[:width]
-        packed.append([compress(plane.tobytes()) for plane in places])
+        packed.append([compress(plane.copy()) for plane in places])
     return packed
 
 
@@ -74,21 +75,39 @@ def deal(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def as_batches(parcels: Iterable[Parcel]) -> Iterator[Columns]:
-    for batch in batched(parcels, _PARCELS_PER_BATCH):
+    """The parcels as rows, a few megabytes at a time."""
+    sent = 0
+
+    def batch_number(parcel: Parcel) -> int:
+        nonlocal sent
+        sent += _ROW_BYTES + sum(len(plane) for column in parcel.planes for plane in column)
+        return sent // _BATCH_BYTES
+
+    for _, batch in groupby(parcels, batch_number):
         yield dict(zip(Parcel._fields, map(list, zip(*batch))))
 
 
+def from_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[Parcel]:
+    for batch in batches:
+        for row in range(len(batch)):
+            yield Parcel(**batch.slice(row, 1).to_pylist()[0])
+
+
 def map_shards(
-    parcels: DataFrame,
-    work: Callable[[int, Iterator[Parcel]], Iterable[Columns]],
-    schema: str = PARCELS,
+    parcels: DataFrame, work: Callable[[int, Iterator[Parcel]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` makes of each shard's parcels, which it gets in order, as a stream."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
-        for shard, received in groupby((Parcel(**row) for row in rows), attrgetter("shard")):
+        for shard, received in groupby(from_batches(batches), attrgetter("shard")):
             yield from work(shard, received)
 
     delivered = parcels.repartition("shard").sortWithinPartitions(*Parcel._fields[:4])
     return map_partitions(delivered, run, schema)
+
+
+def reply_per_shard(
+    parcels: DataFrame, work: Callable[[int, Iterator[Parcel]], Iterable[Parcel]]
+) -> DataFrame:
+    """``map_shards`` for work that sends parcels on."""
+    return map_shards(parcels, lambda shard, received: as_batches(work(shard, received)), PARCELS)

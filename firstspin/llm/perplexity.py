@@ -14,7 +14,16 @@ from pyspark.sql import functions as F
 from firstspin.llm.corpus import texts
 from firstspin.llm.kneser_ney import BLOCK_BYTES, STEPS_PER_NAT, Kind, LanguageModel, Smoothing
 from firstspin.llm.ngram_counts import KEY_BITS, add_up, addresses, histories
-from firstspin.llm.parcels import PARCELS, Parcel, as_batches, deal, gaps, map_shards, pack
+from firstspin.llm.parcels import (
+    PARCELS,
+    Parcel,
+    as_batches,
+    deal,
+    gaps,
+    map_shards,
+    pack,
+    reply_per_shard,
+)
 from firstspin.llm.tasks import Columns, map_partitions, text_blocks
 from firstspin.llm.vocabulary import SHAPE_MASK, STUTTER, text_symbols
 from firstspin.llm.words import owners, sums
@@ -41,9 +50,8 @@ def perplexities(docs: DataFrame, model: LanguageModel, passes: int = 2) -> Data
     def run(turn: int) -> Staged:
         lookups = map_partitions(texts(docs), partial(ask, turn=turn, passes=passes), PARCELS)
         weights = model.weights.where(f"kind = {Kind.WEIGHTS} AND shard % {passes} = {turn}")
-        schema = "doc_id bigint, n_tokens bigint, steps bigint"
-        answers = map_shards(lookups.union(weights), _answer, schema)
-        return Staged(answers.groupBy("doc_id").agg(*totals))
+        answers = reply_per_shard(lookups.union(weights), _answer)
+        return Staged(map_shards(answers, _gather, "doc_id bigint, n_tokens bigint, steps bigint"))
 
     found = Staged.union([run(turn) for turn in range(passes)]).groupBy("doc_id").agg(*totals)
     hot.unpersist()
@@ -80,7 +88,8 @@ def _ask(
     for block in text_blocks(few, BLOCK_BYTES):
         symbols, bounds = text_symbols(block["text"])
         text, backwards = owners(bounds), [*histories(symbols, bounds, order)]
-        tokens, settled = np.array(_unseen_costs(symbols, bounds, smoothing)) * (turn == 0)
+        nothing = np.zeros((2, len(block)), np.int64)
+        tokens, settled = nothing if turn else _unseen_costs(symbols, bounds, smoothing)
         homes, entries = [], []
         for earliest, grams in zip(backwards, addresses(backwards, shards)):
             due = np.flatnonzero((earliest != 0) & is_due[grams.homes])
@@ -91,11 +100,13 @@ def _ask(
             entries.append((grams.keys << _TEXT_BITS | text[due])[place < 0])
 
         ids = np.array([block["doc_id"].fill_null(0), block["doc_id"].is_null().cast("int64")])
-        anywhere, known = int(symbols.sum()) % shards, pack(gaps(ids[0]), ids[1], tokens, settled)
-        parcels = [Parcel(anywhere, Kind.SETTLED, 0, 0, known)]
+        # The answers to a block meet again under a checksum of it.
+        origin = int(symbols.sum() ^ ids.sum()) % (1 << 31)
+        known = pack(gaps(ids[0]), ids[1], tokens, settled)
+        parcels = [Parcel(origin % shards, Kind.SETTLED, 0, origin, known)]
         entries = np.concatenate(entries)
         for home, places in deal(np.concatenate(homes)):
-            parcels.append(Parcel(home, Kind.LOOKUPS, 0, 0, _lookups(entries[places], ids)))
+            parcels.append(Parcel(home, Kind.LOOKUPS, 0, origin, _lookups(entries[places], ids)))
         yield from as_batches(parcels)
 
 
@@ -119,21 +130,27 @@ def _lookups(entries: np.ndarray, ids: np.ndarray) -> list[list[bytes]]:
     return pack(gaps(ids[0, asks]), ids[1, asks], gaps(keys[starts]), askers, asker)
 
 
-def _answer(_shard: int, received: Iterator[Parcel]) -> Iterator[Columns]:
+def _answer(_shard: int, received: Iterator[Parcel]) -> Iterator[Parcel]:
     """Merge each parcel of lookups with the shard's weights, which arrive before them."""
     keys, weights = np.array([1 << KEY_BITS]), np.zeros(1, np.int64)
     for parcel in received:
         if parcel.kind == Kind.WEIGHTS:
             steps, known = parcel.columns()
             keys, weights = np.append(steps.cumsum(), keys), np.append(known, weights)
-            continue
-        id_steps, is_null, *asked = parcel.columns()
-        if parcel.kind == Kind.SETTLED:
-            tokens, totals = asked
+        elif parcel.kind == Kind.LOOKUPS:
+            id_steps, is_null, key_steps, askers, text = parcel.columns()
+            place = np.searchsorted(keys, wanted := key_steps.cumsum())
+            totals = add_up(text, np.repeat(weights[place] * (keys[place] == wanted), askers))
+            answer = pack(id_steps, is_null, 0 * totals, totals)
+            yield Parcel(parcel.origin, Kind.SETTLED, 0, 0, answer)
         else:
-            wanted, askers, text = asked[0].cumsum(), *asked[1:]
-            place = np.searchsorted(keys, wanted)
-            found = weights[place] * (keys[place] == wanted)
-            tokens, totals = 0 * is_null, add_up(text, np.repeat(found, askers))
-        doc_id = pa.array(id_steps.cumsum(), mask=is_null > 0)
-        yield {"doc_id": doc_id, "n_tokens": tokens, "steps": totals}
+            yield parcel._replace(shard=parcel.origin)
+
+
+def _gather(_origin: int, received: Iterator[Parcel]) -> Iterator[Columns]:
+    """Add up what the shards have found for each text of a block."""
+    parts = ((steps.cumsum(), *others) for steps, *others in map(Parcel.columns, received))
+    ids, is_null, *amounts = np.hstack([*parts])
+    found = pa.table([pa.array(ids, mask=is_null > 0), *amounts], ["doc_id", "n", "steps"])
+    totals = found.group_by("doc_id", use_threads=False).aggregate([("n", "sum"), ("steps", "sum")])
+    yield {"doc_id": totals["doc_id"], "n_tokens": totals["n_sum"], "steps": totals["steps_sum"]}

@@ -56,6 +56,17 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of 64-bit integers. Sorting them with their places is much faster."""
+    place_bits = len(values).bit_length()
+    value_bits = max(int(values.max(initial=0)), ~int(values.min(initial=0))).bit_length()
+    dropped = max(0, value_bits + place_bits - 63)
+    tagged = values >> dropped << place_bits | np.arange(len(values))
+    tagged.sort()
+    order = tagged & ((1 << place_bits) - 1)
+    return order[np.argsort(values[order], kind="stable")] if dropped else order
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each integer. The constants are those of the SplitMix64 generator."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)

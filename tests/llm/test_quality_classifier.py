@@ -15,6 +15,7 @@ from firstspin.llm.parcels import Parcel, pack
 from firstspin.llm.perplexity import perplexities
 from firstspin.llm.quality_classifier import Fences, classify_quality, text_fold
 from firstspin.llm.vocabulary import BEGIN, END, SHAPE_MASK, SHAPELESS, STUTTER, text_symbols
+from firstspin.llm.words import sort_order
 from tests.builders import rows_of
 from tests.llm.samples import ODD_ROWS, prose
 
@@ -109,6 +110,12 @@ def test_parcel_gives_its_columns_back(columns):
     assert [column.tolist() for column in parcel.columns()] == columns
 
 
+@given(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(2**62, 2**62 + 9)))
+def test_tagged_sort_is_a_stable_sort(numbers):
+    values = np.array(numbers, np.int64)
+    assert sort_order(values).tolist() == np.argsort(values, kind="stable").tolist()
+
+
 @pytest.mark.parametrize("order", [1, 3, 4])
 def test_joined_weights_give_the_textbook_perplexity(make_docs, order):
     trusted = [*TRUSTED, (98, "Solo"), (99, None)]
