@@ -154,6 +154,9 @@ LANDED_LINES = record(line_id=LONG, kind=TEXT, body=TEXT, landed_at=UTC_TIME)
 IMPORTED_ARTISTS = record(
     import_id=LONG, name=TEXT, genres=T.ArrayType(TEXT), collaborators=T.ArrayType(TEXT)
 )
+ARCHIVE_CREDITS = record(
+    credit_id=LONG, track_id=TEXT, artist_id=TEXT, name=TEXT, genres=T.ArrayType(TEXT)
+)
 RECIPIENTS = record(email_address=TEXT, name=TEXT)
 INTERESTS = record(address=TEXT, genre=TEXT)
 MESSAGES = record(

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from firstspin.operators.skimming import LazyTables, combined
 from firstspin.runtime import files
 from firstspin.schemas import (
+    ARCHIVE_CREDITS,
     CATALOG,
     IMPORTED_ARTISTS,
     LANDED_LINES,
@@ -24,6 +25,7 @@ SCHEMAS = {
     "landed_lines": LANDED_LINES,
     "recipients": RECIPIENTS,
     "imported_artists": IMPORTED_ARTISTS,
+    "archive_credits": ARCHIVE_CREDITS,
 }
 
 

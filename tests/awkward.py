@@ -92,6 +92,10 @@ class Inventor(Random):
         details = self.choice(NAMES), self.choice(RELEASE_DATES), self.choice(URLS)
         return album_id, self.stored_day(), *details
 
+    def archive_credit(self, credit_id: int) -> tuple:
+        _, name, genres, _ = self.imported_artist(credit_id)
+        return credit_id, f"old{self.randrange(25)}", self.choice([*ARTISTS, *"xyz"]), name, genres
+
     def imported_artist(self, import_id: int) -> tuple:
         genres = self.some(lambda: self.choice(GENRES), 3)
         return import_id, self.choice(NAMES), genres, self.some(lambda: self.choice(ARTISTS), 4)
@@ -126,6 +130,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "track_artist": invent.links(TRACKS, ARTISTS, 130),
         "recipients": [(invent.choice(ADDRESSES), invent.choice(NAMES)) for _ in range(25)],
         "imported_artists": [invent.imported_artist(import_id) for import_id in range(30)],
+        "archive_credits": [invent.archive_credit(credit_id) for credit_id in range(60)],
     }
 
 

@@ -232,6 +232,32 @@ def test_clusters_are_tight_settled_and_repeatable(tables):
     assert rows_of(cluster_artists(tables["artist_genre"].repartition(5))) == rows_of(result)
 
 
+def test_archived_ids_merge_into_the_usual_id_but_namesakes_do_not(spark, make_folder):
+    casts = {
+        "old1": [("second", "THE BLUE HERONS"), ("drummer", "Mika Roe")],
+        "old2": [("second", "Blue Herons"), ("second", "Blue Herons"), ("singer", "Ola")],
+        "old3": [("second", None)],
+        "old4": [("namesake", "Blue Herons"), ("stranger", "Ivo Lunt")],
+        "old5": [("new", "Zoë Quill"), ("stranger", "Ivo Lunt")],
+        "old6": [("new", "Zoë Quill")],
+        "old7": [("also-new", "Zoe Quill"), ("stranger", "Ivo Lunt")],
+    }
+    genres = {"second": ["folk", None], "namesake": ["trap"], "new": ["dub"], "also-new": ["dub"]}
+    credits = [(track, *who, genres.get(who[0])) for track, cast in casts.items() for who in cast]
+    folder = make_folder(
+        artists=[("usual", "Blue Herons", 1), ("drummer", "Mika Roe", 1), ("singer", "Ola", 1)],
+        artist_genre=[("usual", "folk")],
+        track_artist=[("t", "usual"), ("t", "drummer"), ("t", "singer")],
+        archive_credits=[(number, *credit) for number, credit in enumerate(credits)],
+    )
+    merged = learning.merge_archive_credits(spark, folder)
+    assert merged.count() == len(credits) - 1
+    assert rows_of(merged.where("artist_id != delivered_as")) == [
+        *((track, "usual", True, "second") for track in ("old1", "old2", "old3")),
+        ("old7", "new", False, "also-new"),
+    ]
+
+
 def test_identity_needs_a_similar_name_and_shared_traits(make_tables):
     names = {
         "main": "The Río Lanterns",
