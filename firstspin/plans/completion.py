@@ -66,8 +66,8 @@ class Completion:
             # Noted before the append, after which a rerun could not tell which artists are new.
             run_together(
                 self.spark,
-                lambda: self._keep("sightings", sighted),
-                lambda: self._keep("credits", delta.credits),
+                lambda: self._waiting["sightings"].append_staged(sighted),
+                lambda: self._waiting["credits"].append_staged(delta.credits),
                 lambda: self._note_unrated(delta.tables["artists"]),
             )
             report = delta.append_to(self.catalog)
@@ -80,13 +80,10 @@ class Completion:
         once = self._waiting["unrated_artists"].snapshot().read()
         return still.join(first_per_key(once, ["artist_id"], ["added_on"]), "artist_id")
 
-    def _keep(self, name: str, rows: Staged) -> None:
-        if rows.row_count:
-            self._waiting[name].append(rows.frame)
-
     def _note_unrated(self, new_artists: Staged) -> None:
         if self.late_popularity:
-            self._keep("unrated_artists", Staged(new_artists.frame, keep="popularity IS NULL"))
+            unrated = Staged(new_artists.frame, keep="popularity IS NULL")
+            self._waiting["unrated_artists"].append_staged(unrated)
 
     def _sightings_listed_by(self, track_pages: DataFrame) -> DataFrame:
         pages = self._lookups.stores["track_pages"].add(track_pages)

@@ -162,7 +162,9 @@ def ingest_batch(landing: Tables, catalog: Catalog, limit: int | None = None) ->
 def merge_table(offered: DataFrame, catalog: Catalog, name: str) -> DataFrame:
     """Append the unseen rows among those offered to one table, and return them."""
     table = CATALOG[name]
-    added = stage(new_rows(offered, catalog.read(name), table.key).select(*table.schema.names))
+    rows = Staged(offered.select(*table.schema.names))
+    known = fetch(catalog.tables(), name, table.key[0], KeySieve(rows, table.key[0]))
+    added = stage(new_rows(rows.frame, known, table.key))
     catalog.append_rows(name, added)
     return added
 

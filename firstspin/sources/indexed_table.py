@@ -41,7 +41,13 @@ TARGET_FILE_BYTES = 128 << 20
 MAX_MERGED_FILES = 50_000
 
 # Parquet skips by pages, so a lookup of a few keys reads about this much of a summary for each.
-_SUMMARY_OPTIONS = {"parquet.page.row.count.limit": "512", "parquet.writer.version": "v2"}
+_SUMMARY_OPTIONS = {
+    "parquet.page.row.count.limit": "1000",
+    "parquet.enable.dictionary#key_digest": "false",
+    "parquet.writer.version": "v2",
+}
+# Reading any page of a column means reading its dictionary too.
+_DICTIONARY_BYTES = 32 << 10
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _PATH = re.compile(r"segment=(\w+)/(?:\w+=([\w-]+)/)?[^_]*(?:_(\d+))?\..*")
 
@@ -137,6 +143,13 @@ class IndexedTable:
         """Add rows, and in the same step record the ``sources`` that they were taken from."""
         self._swap(self.arranged(rows), (), sources)
 
+    def append_staged(self, rows: Staged, sources: Collection[str] = ()) -> None:
+        """``append`` for rows whose number is known, which runs no job if there are none."""
+        if rows.row_count:
+            self.append(rows.frame, sources)
+        else:
+            self.publish(Segment(), sources=sources)
+
     def upsert(self, rows: Staged, sources: Collection[str] = ()) -> None:
         """Add rows in place of any with their keys. Only files that hold these are rewritten."""
         key, names = self.declared.key, self.declared.schema.names
@@ -174,16 +187,15 @@ class IndexedTable:
 
     @contextmanager
     def new_segment(self) -> Iterator[Segment]:
-        """A segment to ``write`` and ``publish``. If that fails, what it wrote is removed again."""
+        """A segment to ``write`` and ``publish``. Unless it is published, it is removed again."""
         segment = Segment()
         try:
             yield segment
-        except BaseException:
+        finally:
             if self._log.latest().sizes.keys().isdisjoint(segment.sizes):
                 for kind in ("data", "keys"):
                     system, folder = files.locate(self.spark, self._folder(kind, segment.name))
                     system.delete(folder, True)
-            raise
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows dealt to tasks so that each date and bucket gets one file."""
@@ -277,7 +289,8 @@ class IndexedTable:
         definition = (
             f"({self.declared.schema.toDDL()}{', segment STRING' * ('segment' in partitions)}) "
             "USING parquet "
-            f"OPTIONS ('parquet.page.row.count.limit' {self._page_rows}, maxRecordsPerFile 0) "
+            f"OPTIONS ('parquet.page.row.count.limit' {self._page_rows}, "
+            f"'parquet.dictionary.page.size' {_DICTIONARY_BYTES}, maxRecordsPerFile 0) "
             + (f"PARTITIONED BY ({', '.join(partitions)}) " if partitions else "")
             + (clustering if self.buckets else "")
             + f"LOCATION '{quoted}'"

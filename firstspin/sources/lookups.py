@@ -75,7 +75,7 @@ class ResponseStore:
         keys = KeySieve(arrived, self.key)
         holders = self.table.snapshot().holding(keys)
         if not holders.files:
-            self.table.append(arrived.frame, sources)
+            self.table.append_staged(arrived, sources)
             return arrived
         known = keys.narrow(holders.read(), self.key).selectExpr(*key, "landed_at AS stored_at")
         news = Staged(
@@ -86,7 +86,7 @@ class ResponseStore:
         if news.metrics["earlier"]:
             self.table.upsert(news, sources)
         else:
-            self.table.append(news.frame, sources)
+            self.table.append_staged(news, sources)
         return arrived
 
     def fetch(self, wanted: Staged) -> DataFrame:

@@ -3,6 +3,9 @@
 from contextlib import contextmanager
 from types import SimpleNamespace
 
+from firstspin.runtime import files
+
+_READ_AHEAD = "io.file.buffer.size"
 _VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
 
 
@@ -21,15 +24,25 @@ def _files_listed(spark) -> int:
 
 
 @contextmanager
-def metered(spark):
-    """Afterwards gives the ``bytes`` and ``rows`` that tasks read and the files ``listed``."""
-    used, earlier, listed = SimpleNamespace(), _input_by_stage(spark), _files_listed(spark)
-    # Spark does not count the bytes that Parquet reads in threads of its own.
+def _exact_reads(spark):
+    """Switch off Parquet's own threads, whose bytes are not counted, and most reading ahead."""
+    disk = files.locate(spark, "file:/")[0].getConf()
+    usual = disk.get(_READ_AHEAD)
     spark.conf.set(_VECTORED_READS, "false")
+    disk.set(_READ_AHEAD, "512")
     try:
-        yield used
+        yield
     finally:
         spark.conf.unset(_VECTORED_READS)
+        disk.set(_READ_AHEAD, usual)
+
+
+@contextmanager
+def metered(spark):
+    """Afterwards gives the ``bytes`` and ``rows`` that tasks read and the files ``listed``."""
+    used, earlier, listed = SimpleNamespace(), _input_by_stage(spark), _files_listed(spark)
+    with _exact_reads(spark):
+        yield used
     own = [read for stage, read in _input_by_stage(spark).items() if stage not in earlier]
     used.bytes, used.rows = map(sum, zip((0, 0), *own))
     used.listed = _files_listed(spark) - listed

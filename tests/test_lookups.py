@@ -107,7 +107,7 @@ def completing_stream(catalog, folder, _day_number):
 
 @pytest.mark.parametrize("job", [daily_job, ingesting_stream, completing_stream])
 def test_bytes_read_stay_flat_when_history_grows_tenfold(spark, make_folder, job):
-    folders = {releases: make_folder() for releases in (10_000, 100_000)}
+    folders = {releases: make_folder() for releases in (5000, 50_000)}
 
     def with_history(releases):
         land_poll(folders[releases], 3, releases)
@@ -119,10 +119,10 @@ def test_bytes_read_stay_flat_when_history_grows_tenfold(spark, make_folder, job
     for releases, catalog in map_together(spark, with_history, folders).items():
         folder = folders[releases]
         landed.append(sum(file.stat().st_size for file in Path(folder).glob("*.parquet/*")))
-        land_poll(folder, 4, 10)
+        land_poll(folder, 4, 3)
         with metered(spark) as used:
             job(catalog, folder, 4)
-        assert row_counts(catalog.tables())["track_artist"] == 4 * (releases + 10)
+        assert row_counts(catalog.tables())["track_artist"] == 4 * (releases + 3)
         read.append(used.bytes)
     print(job.__name__, read, landed)
-    assert read[1] < 2 * read[0] and read[1] < landed[1] / 25
+    assert read[1] < 1.5 * read[0] and read[1] < landed[1] / 10
