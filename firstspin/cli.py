@@ -41,6 +41,10 @@ def _mailing(args: Arguments) -> Mailing:
     return Mailing(args.sender, args.subject, args.max_cards)
 
 
+def _schedule(args: Arguments) -> Schedule:
+    return Schedule(f"{args.state}/progress", args.interval, compact_every=args.compact_every)
+
+
 def _summary(report: DailyReport) -> dict:
     return {"ingest": asdict(report.ingest), "announced": report.announced}
 
@@ -118,15 +122,14 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         mailing=_mailing(args),
         limit=args.limit,
     )
-    schedule = Schedule(f"{args.state}/progress", args.interval)
-    runs.start(table_path(args.landing, "release_pages"), schedule).awaitTermination()
+    runs.start(table_path(args.landing, "release_pages"), _schedule(args)).awaitTermination()
 
 
 def _complete(spark: SparkSession, args: Arguments) -> dict:
     """Ingest pages, track lists and profiles in whatever order they land."""
     ingest = CompletingIngest(init_catalog(spark, args.catalog))
     folders = (table_path(args.landing, response.table) for response in RESPONSES)
-    ingest.start(*folders, Schedule(f"{args.state}/progress", args.interval)).awaitTermination()
+    ingest.start(*folders, _schedule(args)).awaitTermination()
     return {"unrated_artists": ingest.unrated_artists().count()}
 
 
@@ -182,6 +185,7 @@ def _options() -> dict[str, dict]:
         "--interests": {"required": True, "help": "Parquet table of address and followed genre"},
         "--cards": {"required": True, "help": "folder of the nested table"},
         "--interval": {"help": "such as '10 minutes'; without it, stop once caught up"},
+        "--compact-every": {"type": int, "help": "merge small files after so many batches"},
         "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "per table; 0 for none"},
         "--copy-from": {"help": "folder with the seven tables to start from"},
         "--tables": {"required": True, "help": "folder with the input tables"},
@@ -191,6 +195,7 @@ def _options() -> dict[str, dict]:
 
 
 _MAIL = "--recipients --outbox --sender --subject --max-cards"
+_STREAM = "--landing --catalog --state --interval --compact-every"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], dict | None], str]] = {
     "init": (_init, "--catalog --buckets --copy-from"),
     "daily": (_daily, f"--run-date --landing --catalog --limit {_MAIL}"),
@@ -198,8 +203,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], dict | None], str
     "ingest": (_ingest, "--landing --catalog --limit --collected-on"),
     "ingest-json": (_ingest_json, "--files --catalog --quarantine --limit"),
     "announce": (_announce, f"--dates --catalog {_MAIL}"),
-    "stream": (_stream, f"--landing --catalog --state --interval --limit {_MAIL}"),
-    "complete": (_complete, "--landing --catalog --state --interval"),
+    "stream": (_stream, f"{_STREAM} --limit {_MAIL}"),
+    "complete": (_complete, _STREAM),
     "compact": (_compact, "--catalog"),
     "expired": (_expired, "--catalog"),
     "personal": (_personal, "--run-date --catalog --interests --outbox --sender --subject"),

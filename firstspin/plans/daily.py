@@ -10,7 +10,6 @@ from firstspin.operators.skimming import combined
 from firstspin.plans.announce import Mailing, announce_cards, staged_index
 from firstspin.plans.ingest import IngestReport, ingest_batch
 from firstspin.plans.raw_lines import ingest_new_json_files
-from firstspin.schemas import Tables
 from firstspin.sources.catalog import Catalog, init_catalog
 from firstspin.sources.lookups import Lookups
 from firstspin.sources.outbox import Outbox
@@ -29,16 +28,6 @@ class DailyReport:
     cards: DataFrame
 
 
-def poll_of(landing: Tables, run_date: date) -> Tables:
-    """The responses of one poll. Track lists are undated and serve every poll."""
-    that_day = F.col("collection_date") == run_date
-    return {
-        "release_pages": landing["release_pages"].where(that_day),
-        "track_pages": landing["track_pages"],
-        "artist_profiles": landing["artist_profiles"].where(that_day),
-    }
-
-
 def run_daily(
     spark: SparkSession,
     run_date: date,

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from firstspin.plans.completion import Completion
 from firstspin.runtime.staging import stage, staging_scope
 from firstspin.schemas import RESPONSES
-from firstspin.streaming.runner import Schedule, landed_stream, start_batches
+from firstspin.streaming.ingest import start_appending
+from firstspin.streaming.runner import Schedule, landed_stream
 
 
 class CompletingIngest(Completion):
@@ -25,7 +26,7 @@ class CompletingIngest(Completion):
             for response, folder in zip(RESPONSES, [release_pages, track_pages, artist_profiles])
         )
         together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams)
-        return start_batches(together, self._run_batch, schedule)
+        return start_appending(together, self._run_batch, self.catalog, schedule)
 
     def _run_batch(self, responses: DataFrame, _batch_id: int) -> None:
         with staging_scope():

@@ -6,6 +6,7 @@ moves its new files into keyed stores and fetches from these, so no landed file
 page's lookups must land before the page does. Where they may not, use ``streaming.completion``.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from firstspin.operators.credits import sieved_card_index
 from firstspin.operators.skimming import combined
 from firstspin.plans.announce import Mailing, compose_messages, write_outbox
+from firstspin.plans.compaction import compact_catalog
 from firstspin.plans.ingest import find_delta, ingest_batch
 from firstspin.runtime.staging import staging_scope
 from firstspin.schemas import DATE, INT, LONG, MESSAGES, RELEASE_PAGE, TEXT, record
@@ -28,6 +30,19 @@ from firstspin.streaming.runner import Schedule, landed_stream, start_batches
 ANNOUNCED_ITEMS = record(run_date=DATE, kind=TEXT, item_id=TEXT, popularity=INT, artist_count=LONG)
 
 
+def start_appending(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], catalog: Catalog, schedule: Schedule
+) -> StreamingQuery:
+    """``start_batches`` for a stream into a catalog, whose small files it merges on schedule."""
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        handle(batch, batch_id)
+        if schedule.compact_every and (batch_id + 1) % schedule.compact_every == 0:
+            compact_catalog(catalog.spark, catalog.root)
+
+    return start_batches(rows, run_batch, schedule)
+
+
 def _poll_dates(pages: DataFrame) -> list[date]:
     return [row.collection_date for row in pages.select("collection_date").distinct().collect()]
 
@@ -42,7 +57,7 @@ class CatalogIngest:
 
     def start(self, pages: str, schedule: Schedule) -> StreamingQuery:
         stream = landed_stream(self.catalog.spark, pages, RELEASE_PAGE, schedule.batch_bytes)
-        return start_batches(stream, self.run_batch, schedule)
+        return start_appending(stream, self.run_batch, self.catalog, schedule)
 
     def run_batch(self, pages: DataFrame, _batch_id: int) -> None:
         landing = combined({"release_pages": pages}, self._stores.catch_up(self.lookups))
@@ -83,7 +98,7 @@ class DailyRuns:
 
     def start(self, pages: str, schedule: Schedule) -> StreamingQuery:
         stream = landed_stream(self.spark, pages, RELEASE_PAGE)
-        return start_batches(stream, self.run_batch, schedule)
+        return start_appending(stream, self.run_batch, self.catalog, schedule)
 
     def run_batch(self, pages: DataFrame, batch_id: int) -> None:
         sign_ups = scan_recipients(self.spark, self.recipients)

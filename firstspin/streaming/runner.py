@@ -14,12 +14,14 @@ class Schedule:
     """Where a stream saves its progress, and how often it looks for new files.
 
     Without an ``interval`` it takes what has landed and stops; started again, it resumes. Streams
-    that take their input in any order work off a backlog in batches of about ``batch_bytes``.
+    that take their input in any order work off a backlog in batches of about ``batch_bytes``. Those
+    that append to a catalog compact it after every ``compact_every`` batches, if that is given.
     """
 
     progress: str
     interval: str | None = None
     batch_bytes: int = 64 << 30
+    compact_every: int | None = None
 
 
 def landed_stream(

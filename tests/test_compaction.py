@@ -8,7 +8,9 @@ from firstspin.queries import storage
 from firstspin.schemas import CATALOG
 from firstspin.sources.catalog import Layout, init_catalog
 from firstspin.sources.tables import read_tables
-from tests.builders import contents, listing, page, profile, release, rows_of, track
+from firstspin.streaming.ingest import CatalogIngest
+from firstspin.streaming.runner import Schedule
+from tests.builders import append_rows, contents, listing, page, profile, release, rows_of, track
 
 
 def checksum(rows) -> int:
@@ -54,6 +56,18 @@ def test_jobs_go_on_after_their_stores_were_compacted(spark, make_tables, tmp_pa
     assert rows_of(catalog.read("artists")) == [("x", "X", None), ("y", "Y", 9)]
 
 
+def test_stream_merges_its_own_files_on_schedule(spark, make_folder, tmp_path):
+    landing, catalog = make_folder(), init_catalog(spark, str(tmp_path), Layout(buckets=1))
+    job, counts = CatalogIngest(catalog, lookups=landing), []
+    schedule = Schedule(f"{landing}/progress", compact_every=2)
+    for name in "xyz":
+        pages = append_rows(landing, "release_pages", [page(3, release(name))])
+        job.start(pages, schedule).awaitTermination()
+        counts.append(len(catalog.stored["albums"].snapshot().files))
+    assert counts == [1, 1, 2]
+    assert rows_of(catalog.read("albums"), "album_id") == [("x",), ("y",), ("z",)]
+
+
 def test_missing_catalog_is_an_error_and_is_not_created(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         compact_catalog(spark, str(tmp_path))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from firstspin.operators.joins import KeySieve
 from firstspin.queries.storage import StoppingTable
 from firstspin.queries.trial import DrillStopped
+from firstspin.runtime import files
 from firstspin.runtime.concurrency import map_together
 from firstspin.runtime.staging import Staged
 from firstspin.schemas import DATE, LONG, TEXT, CatalogTable, record
@@ -185,3 +186,17 @@ def test_second_of_two_compactions_of_the_same_files_is_refused(spark, tmp_path)
     other.publish({"b/1": 1}, ["a/1"], [])
     with pytest.raises(RuntimeError, match="Another writer"):
         one.publish({"c/1": 1}, ["a/1"], [])
+
+
+def test_append_that_loses_a_race_goes_after_the_winner(spark, tmp_path, monkeypatch):
+    one, other = (CommitLog(spark, str(tmp_path)) for _ in range(2))
+    publish = files.publish_text
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        other.publish({"winner/1": 1}, [], [])
+        publish(*arguments)
+
+    monkeypatch.setattr(files, "publish_text", overtaken)
+    one.publish({"loser/1": 1}, [], [])
+    assert list(other.latest().sizes) == ["winner/1", "loser/1"]

@@ -1,7 +1,6 @@
 import pytest
 from pyspark import TaskContext
 
-from firstspin.plans.daily import poll_of
 from firstspin.plans.ingest import backfill, collected_on, ingest_batch
 from firstspin.plans.refresh import refresh_artists
 from firstspin.queries.digest import INGESTED
@@ -26,6 +25,13 @@ def awkward(spark, awkward_folder):
     return read_tables(spark, awkward_folder)
 
 
+def poll_of(landing, poll):
+    """The responses of one poll. Track lists are undated and serve every poll."""
+    dated = ("release_pages", "artist_profiles")
+    own = {name: landing[name].where(f"collection_date = '{poll}'") for name in dated}
+    return own | {"track_pages": landing["track_pages"]}
+
+
 def assert_fully_ingested(catalog, folder):
     for name in CATALOG:
         sql = f"WITH {OFFERED}, {INGESTED} SELECT * EXCLUDE (added_on) FROM ingested_{name}"
