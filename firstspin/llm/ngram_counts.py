@@ -107,12 +107,14 @@ class Grams(NamedTuple):
         return Grams(symbols.cumsum()[np.array([last.cumsum(), *earlier])], counts)
 
     def levels(self, shards: int) -> list[Level]:
-        """The levels from single symbols up, given that these n-grams are distinct."""
+        """The levels that have n-grams, from single symbols up. These n-grams must be distinct."""
         levels, places = [], None
         contexts = [*addresses(self.backwards[1:], shards)]
         lengths = np.count_nonzero(self.backwards, axis=0)
         for length, own in enumerate(addresses(self.backwards, shards), 1):
             rows = np.flatnonzero(lengths >= length)
+            if not len(rows):
+                break
             first, numbers = distinct(own.hashes[rows])
             first, times = rows[first], self.counts[rows]
             suffixes = None if places is None else places[first]
