@@ -21,8 +21,8 @@ def text_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text's symbols between ``BEGIN`` and ``END``, and their bounds.
 
     Tokens are words and runs of ASCII punctuation, in their own case, and each has a symbol of its
-    own. One that equals the two before it is a ``STUTTER``, or a stutter of common words would be
-    as likely as prose.
+    own. From its third time in a row, a token or a pair of them, such as a word and its full stop,
+    is a ``STUTTER``. Otherwise a stutter of common words would be as likely as prose.
     """
     tokens = split_words(texts, _TOKEN_KINDS)
     hashes = np.fromiter(map(xxh3_64_intdigest, tokens.spellings), np.uint64).view(np.int64)
@@ -30,11 +30,18 @@ def text_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     fits = [np.asarray(has_shape(spelled)) for has_shape in _SHAPES]
     symbols = hashes & ~SHAPE_MASK | np.select(fits, range(len(_SHAPES)), SHAPELESS)
     text = tokens.text_numbers
-    repeats = np.diff(text << 32 | tokens.codes, prepend=-1) == 0
-    inner = np.where(repeats & np.roll(repeats, 1), STUTTER, symbols[tokens.codes])
+    inner = np.where(_stutters(text << 32 | tokens.codes), STUTTER, symbols[tokens.codes])
 
     bounds = tokens.bounds + 2 * np.arange(len(tokens.bounds))
     framed = np.full(bounds[-1], END, np.int64)
     framed[bounds[:-1]] = BEGIN
     framed[np.arange(len(inner)) + 2 * text + 1] = inner
     return framed, bounds
+
+
+def _stutters(tokens: np.ndarray) -> np.ndarray:
+    as_last, as_last_but_one = tokens[1:] == tokens[:-1], tokens[2:] == tokens[:-2]
+    found = np.zeros(len(tokens), bool)
+    found[2:] = as_last[1:] & as_last[:-1]
+    found[4:] |= as_last_but_one[2:] & as_last_but_one[1:-1] & as_last_but_one[:-2]
+    return found

@@ -67,6 +67,11 @@ def test_every_word_has_its_own_symbol_and_shape_except_in_a_stutter():
     ]
 
 
+def test_word_with_its_punctuation_can_stutter_but_a_list_does_not():
+    assert [s == STUTTER for s in symbols_of("So. So. So.")[1:-1]] == [False] * 4 + [True] * 2
+    assert STUTTER not in symbols_of("one, two, three, four, five")
+
+
 def test_words_seen_once_among_very_many_are_known_in_their_order(make_docs):
     # Words made up for the test.
     model = train_language_model(make_docs([(0, " ".join(f"w{n}" for n in range(40_000)))]))
