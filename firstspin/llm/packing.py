@@ -150,7 +150,7 @@ def _place(unplaced: DataFrame, piece_count: int, capacity: int, partition_size:
         settled.append(placed.frame.where(f"NOT ({_CAN_IMPROVE})"))
         movers = placed.frame.where(_CAN_IMPROVE)
         placed = pack(movers, offered["open_pieces"], "sequence_id", exchange)
-        if offered["open_sequences"] - placed.metrics["sequences"] <= worthwhile:
+        if placed.metrics["sequences"] == offered["open_sequences"]:
             break
     return union_rows(*settled, placed.frame).select("row", *PLACEMENT_COLUMNS)
 
