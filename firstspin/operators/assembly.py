@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from firstspin.functions.ordering import credit_order, nulls_last, sorted_list
 from firstspin.functions.releases import ALBUM
 from firstspin.operators.credits import ITEM_KEY, attach_genres, is_known, join_known, known_genres
-from firstspin.operators.joins import KeySieve, skew_join
-from firstspin.operators.skimming import fetch
+from firstspin.operators.joins import skew_join
+from firstspin.operators.skimming import fetch_catalog
 from firstspin.runtime.staging import Staged
-from firstspin.schemas import CATALOG, Tables
+from firstspin.schemas import Tables
 
 ARTIST = "struct(artist_id, artist_name AS name)"
 
@@ -39,8 +39,7 @@ def nested_cards(tables: Tables, items: DataFrame | Staged) -> DataFrame:
         stored = tables
         if is_selection:
             asking = items if parts is items.frame else Staged(parts)
-            parts, keys = asking.frame, KeySieve(asking, column)
-            stored = {name: fetch(tables, name, CATALOG[name].key[0], keys) for name in names}
+            parts, stored = asking.frame, fetch_catalog(tables, names, asking, column)
         parts = attach(parts, stored)
     return _fold(parts, card)
 

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from firstspin.functions.ordering import credit_order, most_popular_first, sorted_list
 from firstspin.functions.releases import ALBUM, SINGLE
-from firstspin.operators.joins import KeySieve, skew_join
+from firstspin.operators.joins import skew_join
 from firstspin.operators.keys import union_rows
 from firstspin.operators.ranking import number_rows
-from firstspin.operators.skimming import fetch, skim
+from firstspin.operators.skimming import fetch_catalog, skim
 from firstspin.runtime.staging import Staged, stage
 from firstspin.schemas import Tables
 
@@ -219,14 +219,9 @@ def sieved_card_index(tables: Tables, run_dates: RunDates = None) -> DataFrame:
 def sieved_credits(tables: Tables, run_dates: RunDates) -> DataFrame:
     """The credits of a few days' items, for which only their own links and artists are fetched."""
     items = staged_items(tables, run_dates)
-    keys = KeySieve(items, "item_id")
-    links = {
-        "album_artist": fetch(tables, "album_artist", "album_id", keys),
-        "track_artist": fetch(tables, "track_artist", "track_id", keys),
-    }
+    links = fetch_catalog(tables, ["album_artist", "track_artist"], items, "item_id")
     linked = Staged(join_known(items.frame, item_links(links), ITEM_KEY))
-    artists = fetch(tables, "artists", "artist_id", KeySieve(linked, "artist_id"))
-    return with_artists(linked.frame, {"artists": artists})
+    return with_artists(linked.frame, fetch_catalog(tables, ["artists"], linked, "artist_id"))
 
 
 def _index(credits: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from functools import cache
 from pyspark.sql import DataFrame
 
 from firstspin.operators.joins import KeySieve
-from firstspin.schemas import Tables
+from firstspin.runtime.concurrency import map_together
+from firstspin.runtime.staging import Staged
+from firstspin.schemas import CATALOG, Tables
 
 Dates = Collection[date] | None
 Opener = Callable[[str, KeySieve | None, Dates], DataFrame]
@@ -49,6 +51,16 @@ def fetch(tables: Tables, name: str, column: str, keys: KeySieve, dates: Dates =
     return keys.narrow(skim(tables, name, keys, dates), column)
 
 
+def fetch_catalog(tables: Tables, names: Collection[str], wanted: Staged, column: str) -> Tables:
+    """``fetch`` for several catalog tables whose first id is in ``column``, side by side."""
+    keys = KeySieve(wanted, column)
+
+    def fetch_table(name: str) -> DataFrame:
+        return fetch(tables, name, CATALOG[name].key[0], keys)
+
+    return map_together(wanted.frame.sparkSession, fetch_table, names)
+
+
 def combined(*parts: Tables) -> Tables:
     """Each table from the first of the parts that has it, still open to ``skim``."""
     holders = {name: part for part in reversed(parts) for name in part}

@@ -124,5 +124,4 @@ def test_bytes_read_stay_flat_when_history_grows_tenfold(spark, make_folder, job
             job(catalog, folder, 4)
         assert row_counts(catalog.tables())["track_artist"] == 4 * (releases + 3)
         read.append(used.bytes)
-    print(job.__name__, read, landed)
     assert read[1] < 1.5 * read[0] and read[1] < landed[1] / 10
