@@ -290,7 +290,9 @@ def export_nested_cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 EXPORT_NESTED_CARDS_SQL = f"""
-WITH {CARDS}, elements AS (
+WITH album_artist AS (SELECT DISTINCT * FROM album_artist),
+album_track AS (SELECT DISTINCT * FROM album_track),
+track_artist AS (SELECT DISTINCT * FROM track_artist), {CARDS}, elements AS (
     SELECT kind, item_id, 'artists' AS list_name, 0::BIGINT AS track_pos, credit_pos AS pos,
            artist_id AS element_id, artist_name AS name
     FROM credits

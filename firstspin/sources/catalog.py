@@ -1,6 +1,6 @@
 """The catalog: seven insert-only tables under one folder, each an ``IndexedTable``.
 
-Parquet enforces no keys, so run one writer at a time.
+Parquet enforces no keys, so run one ingest at a time.
 """
 
 import logging
