@@ -106,7 +106,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    trusted: DataFrame, order: int = 3, hot_grams: int = 1_000_000, shard_bytes: int = 3 << 20
+    trusted: DataFrame, order: int = 3, hot_grams: int = 1_000_000, shard_bytes: int = 2 << 20
 ) -> LanguageModel:
     """Estimate the model from all texts of ``trusted``. Without any, all symbols are as likely.
 
