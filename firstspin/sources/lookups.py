@@ -1,7 +1,6 @@
 """Landed track lists and artist profiles, kept by key so that a run fetches just those it needs."""
 
 from collections.abc import Collection
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,17 +43,20 @@ class ResponseStore:
     def take(self, landed: str) -> None:
         """Add the rows of those Parquet files under ``landed`` that no finished run has taken.
 
-        A file is known by its path, so it must not change once it has landed.
+        A file that was replaced since, as its size or time shows, is taken again.
         """
-        reader = self.spark.read.schema(self.response.landed_schema)
-        rows = reader.parquet(landed)
-        paths = set(rows.inputFiles())
-        new = paths - self.table.snapshot().version.sources
+        listing = self.spark.read.load(landed, "binaryFile", recursiveFileLookup=True)
+        stamped = listing.selectExpr("concat_ws(' ', length, unix_millis(modificationTime), path)")
+        present = set(stamped.toArrow()[0].to_pylist())
+        new = present - self.table.snapshot().version.sources
         if not new:
             return
-        if new != paths:
-            named = (files.literal(unquote(path)) for path in new)
-            rows = reader.option("basePath", landed).parquet(*named)
+        reader = self.spark.read.schema(self.response.landed_schema)
+        if new == present:
+            rows = reader.parquet(landed)
+        else:
+            paths = (files.literal(source.split(" ", 2)[2]) for source in new)
+            rows = reader.option("basePath", landed).parquet(*paths)
         with staging_scope():
             self.add(rows, sources=new)
 

@@ -1,5 +1,6 @@
 """The stores of landed responses, and that jobs which use them read no more as history grows."""
 
+import os
 from hashlib import sha256
 from pathlib import Path
 
@@ -59,7 +60,10 @@ def test_equal_pages_are_kept_once_with_their_earliest_arrival(land):
 def test_a_landed_file_is_read_by_one_finished_run_only(land, tmp_path, monkeypatch):
     land(listing("first", track("a")))
     for file in tmp_path.glob("landing*/*/*.parquet"):
-        file.write_text("Corrupted on purpose: reading this file would fail the test.")
+        # Corrupted on purpose, and unnoticeably: reading this file would fail the test.
+        before = file.stat()
+        file.write_bytes(bytes(before.st_size))
+        os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
     with monkeypatch.context() as broken, pytest.raises(AttributeError):
         broken.delattr(IndexedTable, "publish")
         land(listing("second", track("b")))
@@ -68,6 +72,19 @@ def test_a_landed_file_is_read_by_one_finished_run_only(land, tmp_path, monkeypa
     assert [row[1] for row in fetched(store, "first", "second", "third")] == [["a"], ["b"], ["c"]]
 
 
+def test_file_that_is_replaced_is_taken_again(land, tmp_path):
+    store = land(listing("first", track("a")))
+    (landed,) = tmp_path.glob("landing*/*/*.parquet")
+    append_rows(tmp_path, "track_pages", [listing("first", track("a")), listing("second")])
+    landed.write_bytes(next(tmp_path.glob("track_pages.parquet/*")).read_bytes())
+
+    store.take(str(landed))
+    assert [row[:2] for row in fetched(store, "first", "second")] == [
+        ("first", ["a"]),
+        ("second", []),
+    ]
+
+
 def test_store_keeps_the_buckets_that_it_was_created_with(spark, land):
     store = land(listing("lp", track("a")))
     assert open_track_lists(spark, store.table.root).table.buckets == 2
