@@ -51,12 +51,12 @@ class ResponseStore:
         new = present - self.table.snapshot().version.sources
         if not new:
             return
+        paths = [source.split(" ", 2)[2] for source in new]
         reader = self.spark.read.schema(self.response.landed_schema)
-        if new == present:
+        if new == present and _is_one_table(files.qualified(self.spark, landed), paths):
             rows = reader.parquet(landed)
         else:
-            paths = (files.literal(source.split(" ", 2)[2]) for source in new)
-            rows = reader.option("basePath", landed).parquet(*paths)
+            rows = reader.option("basePath", landed).parquet(*map(files.literal, paths))
         with staging_scope():
             self.add(rows, sources=new)
 
@@ -99,6 +99,11 @@ class ResponseStore:
         return found.drop("content")
 
 
+def _is_one_table(root: str, paths: Collection[str]) -> bool:
+    """Whether reading ``root`` reaches all these files. Spark enters only partition folders."""
+    return all("=" in folder for path in paths for folder in path[len(root) :].split("/")[1:-1])
+
+
 def open_track_lists(
     spark: SparkSession, root: str, buckets: int | None = DEFAULT_BUCKETS
 ) -> ResponseStore:

@@ -85,6 +85,15 @@ def test_file_that_is_replaced_is_taken_again(land, tmp_path):
     ]
 
 
+def test_files_in_nested_folders_are_taken_on_first_use(spark, tmp_path):
+    landing = append_rows(tmp_path, "track_pages", [listing("flat", track("a"))])
+    append_rows(f"{landing}/2024/01", "track_pages", [listing("nested", track("b"))])
+
+    store = open_track_lists(spark, str(tmp_path / "store"), buckets=1)
+    store.take(landing)
+    assert [row[0] for row in fetched(store, "flat", "nested")] == ["flat", "nested"]
+
+
 def test_store_keeps_the_buckets_that_it_was_created_with(spark, land):
     store = land(listing("lp", track("a")))
     assert open_track_lists(spark, store.table.root).table.buckets == 2
