@@ -34,18 +34,25 @@ class BatchTable:
 
     def batches(self, only: int | None = None) -> dict[int, str]:
         """The folder of each finished batch, or of ``only`` one if that is finished."""
-        pattern = f"{self.root}/batch_id={'*' if only is None else only}/attempt=*/_SUCCESS"
+        batch = "*" if only is None else only
+        pattern = f"{files.literal(self.root)}/batch_id={batch}/attempt=*/_SUCCESS"
         markers = map(_FINISHED.fullmatch, files.matching(self.spark, pattern))
         return {int(marker["batch"]): marker["folder"] for marker in markers}
 
     def __contains__(self, batch_id: int) -> bool:
         return bool(self.batches(only=batch_id))
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the batch, unless an earlier attempt has."""
-        if batch_id not in self:
-            folder = f"{self.root}/batch_id={batch_id}/attempt=a{uuid4().hex}"
-            rows.to(self.schema).write.partitionBy(*self.partition_by).parquet(folder)
+    def append(self, rows: DataFrame, batch_id: int, partitions: Collection[str] = ()) -> None:
+        """Write the batch, unless an earlier attempt has.
+
+        The batch has the folders in ``partitions`` even if no row falls into them.
+        """
+        if batch_id in self:
+            return
+        folder = f"{self.root}/batch_id={batch_id}/attempt=a{uuid4().hex}"
+        for partition in partitions:
+            files.make_folder(self.spark, f"{folder}/{partition}")
+        rows.to(self.schema).write.partitionBy(*self.partition_by).mode("append").parquet(folder)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all, with their ``batch_id``."""
@@ -63,7 +70,7 @@ class BatchTable:
         if not folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*map(files.literal, folders)).select(*schema.names)
 
 
 class DatedTable:
@@ -80,16 +87,13 @@ class DatedTable:
     def replace(self, rows: DataFrame, run_dates: Collection[date] = ()) -> None:
         """Replace the dates in ``rows``. Any further ``run_dates`` are replaced by nothing."""
         edition = max(self._editions.batches(), default=-1) + 1
-        self._editions.append(rows, edition)
-        for run_date in run_dates:
-            folder = self._editions.batches(only=edition)[edition]
-            files.make_folder(self.spark, f"{folder}/run_date={run_date}")
+        self._editions.append(rows, edition, [f"run_date={run_date}" for run_date in run_dates])
 
     def read(self) -> DataFrame:
         current = {
             partition.rpartition("=")[2]: partition
             for _, folder in sorted(self._editions.batches().items())
-            for partition in files.matching(self.spark, f"{folder}/run_date=*")
+            for partition in files.matching(self.spark, f"{files.literal(folder)}/run_date=*")
         }
         return self._editions.read_folders(current.values()).drop("batch_id")
 

@@ -56,7 +56,7 @@ def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     """A table that a job writes; empty if the job has had nothing to write yet."""
     if not files.exists(spark, path):
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(files.literal(path)).select(*schema.names)
 
 
 def scan_recipients(spark: SparkSession, path: str) -> DataFrame:
