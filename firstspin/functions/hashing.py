@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DIGEST_BITS = 48
+
 
 def set_fingerprint(member: str) -> Column:
     """Aggregate: equal for groups that hold the same distinct members, in any order.
@@ -20,4 +22,4 @@ def set_fingerprint(member: str) -> Column:
 
 def key_digest(key: Column) -> Column:
     """A 48-bit hash. In ascending order such numbers take about four bytes each in Parquet."""
-    return F.shiftrightunsigned(F.xxhash64(key), 16)
+    return F.shiftrightunsigned(F.xxhash64(key), 64 - DIGEST_BITS)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from firstspin.plans.completion import waiting_tables
 from firstspin.runtime.concurrency import map_together
+from firstspin.schemas import CATALOG
 from firstspin.sources.catalog import open_catalog
 from firstspin.sources.indexed_table import IndexedTable
 from firstspin.sources.lookups import Lookups
@@ -14,9 +15,10 @@ from firstspin.sources.lookups import Lookups
 
 @dataclass(frozen=True)
 class Compaction:
-    """How many of a table's files were merged, and how many now hold its rows."""
+    """How many of a table's files and key summaries were merged, and how many files it now has."""
 
     files_merged: int
+    summaries_merged: int
     data_files: int
 
 
@@ -30,6 +32,8 @@ def stored_tables(spark: SparkSession, root: str) -> dict[str, IndexedTable]:
 def compact_catalog(spark: SparkSession, root: str) -> dict[str, Compaction]:
     """Leave no date and bucket of any table with two files under 16 MB. No row changes.
 
+    Files of different dates stay apart, but the summaries of their keys are merged.
+
     Readers switch from old files to merged ones in one step. A compaction that fails raises its
     error, removes what it had not yet published and can simply be run again; one that has nothing
     to merge writes nothing. Replaced files stay for earlier readers: see ``expired_paths``.
@@ -43,7 +47,12 @@ def compact_tables(
     """``compact_catalog`` for some of its tables, side by side."""
 
     def compact(name: str) -> Compaction:
-        return Compaction(tables[name].compact(), len(tables[name].snapshot().files))
+        table = tables[name]
+        files_merged = table.compact()
+        # Dated stores beside the catalog are asked for one poll, which its own summary serves best.
+        is_sought_across_dates = name in CATALOG or not table.declared.partition_by
+        summaries_merged = table.merge_summaries() if is_sought_across_dates else 0
+        return Compaction(files_merged, summaries_merged, len(table.snapshot().files))
 
     return map_together(spark, compact, tables)
 

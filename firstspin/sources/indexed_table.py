@@ -2,7 +2,8 @@
 
 Each write goes to a folder of its own, a segment, together with a summary that says which of its
 files holds which key. It counts once the commit log names it. Reading and writing are Spark's own,
-through an external table that is partitioned by segment and date.
+through an external table that is partitioned by segment and date. The summaries of many segments
+can be merged into one, so that a lookup need not open one for each day of the table's history.
 
     <root>/data/segment=<name>/[<date column>=<date>/]*.parquet
     <root>/keys/segment=<name>/*.parquet
@@ -13,8 +14,8 @@ Published files are never deleted here, so a reader may go on with the version t
 
 import hashlib
 import re
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -27,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstspin.functions.hashing import key_digest
+from firstspin.functions.hashing import DIGEST_BITS, key_digest
 from firstspin.operators.joins import KeySieve
 from firstspin.operators.keys import new_rows
 from firstspin.runtime import files
@@ -66,6 +67,11 @@ class DataFile(NamedTuple):
         segment, day, bucket = _PATH.fullmatch(path).groups()
         return DataFile(path, size, segment, None if day == _NO_DATE else day, bucket)
 
+    @property
+    def crc(self) -> int:
+        """What stands for the file in a summary."""
+        return crc32(self.path.encode())
+
 
 @dataclass
 class Segment:
@@ -94,10 +100,13 @@ class Snapshot:
         """The files that hold one of these values of the first key column, and hardly any other."""
         if len(self.files) < 2 or not keys.is_selective:
             return self
-        summaries = self.table.summaries({file.segment for file in self.files})
+        summaries = self.table.summaries({self.summary_of(file) for file in self.files})
         hits = keys.digests.narrow(summaries, "key_digest").select("file_crc").distinct()
         found = set(hits.toArrow()["file_crc"].to_pylist())
-        return replace(self, files=[f for f in self.files if crc32(f.path.encode()) in found])
+        return replace(self, files=[file for file in self.files if file.crc in found])
+
+    def summary_of(self, file: DataFile) -> str:
+        return self.version.summaries[file.segment]
 
     def read(self, *extra: Column) -> DataFrame:
         """The rows of these files. No other folder is listed and no other file opened."""
@@ -174,15 +183,36 @@ class IndexedTable:
             merged += len(old)
         return merged
 
+    def merge_summaries(self, small_bytes: int = TARGET_FILE_BYTES) -> int:
+        """Merge the summaries that ``plan_summary_merge`` picks, and return their number.
+
+        No data file is read or written. Entries of files that have been replaced are dropped.
+        """
+        now, covered_bytes = self.snapshot(), Counter()
+        for file in now.files:
+            covered_bytes[now.summary_of(file)] += file.size
+        if chosen := plan_summary_merge(covered_bytes, small_bytes):
+            covered = [file for file in now.files if now.summary_of(file) in chosen]
+            current = self.spark.createDataFrame(pa.table({"file_crc": [f.crc for f in covered]}))
+            entries = self.summaries(chosen).join(current, "file_crc", "left_semi")
+            with self.new_segment() as merged:
+                self._write_summary(merged.name, entries, covered)
+                self._log.publish({}, (), (), {file.segment: merged.name for file in covered})
+        return len(chosen)
+
     def unreferenced(self) -> list[str]:
         """What a retention job may delete once earlier readers and writers have ended.
 
-        These are replaced files, and the segments of writers that were killed outright.
+        These are replaced files and summaries, and what writers left that were killed outright.
         """
         now, root = self.snapshot(), files.qualified(self.spark, self.root)
-        in_use = {file.segment for file in now.files}
-        folders = files.matching(self.spark, f"{files.literal(root)}/{{data,keys}}/segment=*")
-        unused = [folder for folder in folders if folder.rpartition("=")[2] not in in_use]
+        in_use = {"data": {*now.version.summaries}, "keys": {*now.version.summaries.values()}}
+        unused = (
+            folder
+            for kind, names in in_use.items()
+            for folder in files.matching(self.spark, f"{files.literal(root)}/{kind}/segment=*")
+            if folder.rpartition("=")[2] not in names
+        )
         return [*unused, *(f"{root}/data/{path}" for path in sorted(now.version.retired))]
 
     @contextmanager
@@ -192,7 +222,9 @@ class IndexedTable:
         try:
             yield segment
         finally:
-            if self._log.latest().sizes.keys().isdisjoint(segment.sizes):
+            now = self._log.latest()
+            is_summary = segment.name in now.summaries.values()
+            if now.sizes.keys().isdisjoint(segment.sizes) and not is_summary:
                 for kind in ("data", "keys"):
                     system, folder = files.locate(self.spark, self._folder(kind, segment.name))
                     system.delete(folder, True)
@@ -226,10 +258,7 @@ class IndexedTable:
         if written := [DataFile.parse(*file) for file in segment.sizes.items()]:
             digest = key_digest(F.col(self.declared.key[0])).alias("key_digest")
             held = self.scan(written, F.crc32(self._file_path()).alias("file_crc"))
-            tasks = sum(segment.sizes.values()) // TARGET_FILE_BYTES + 1
-            summary = held.select(digest, "file_crc").coalesce(tasks)
-            writer = summary.sortWithinPartitions("key_digest").write.options(**_SUMMARY_OPTIONS)
-            writer.parquet(self._folder("keys", segment.name))
+            self._write_summary(segment.name, held.select(digest, "file_crc"), written)
 
     def publish(
         self, segment: Segment, replaced: Iterable[DataFile] = (), sources: Collection[str] = ()
@@ -239,9 +268,9 @@ class IndexedTable:
         if segment.sizes or removed or sources:
             self._log.publish(segment.sizes, removed, sources)
 
-    def summaries(self, segments: Iterable[str]) -> DataFrame:
-        """For each row of these segments, its ``key_digest`` and the ``file_crc`` of its path."""
-        folders = (files.literal(self._folder("keys", segment)) for segment in segments)
+    def summaries(self, names: Iterable[str]) -> DataFrame:
+        """Each ``key_digest`` in these summaries, with the ``file_crc`` of a file that holds it."""
+        folders = (files.literal(self._folder("keys", name)) for name in names)
         return self.spark.read.schema("key_digest bigint, file_crc bigint").parquet(*folders)
 
     def scan(
@@ -263,6 +292,17 @@ class IndexedTable:
             self.write(segment, rows)
             self.publish(segment, replaced, sources)
 
+    def _write_summary(self, name: str, entries: DataFrame, covered: Sequence[DataFile]) -> None:
+        """Give each file its own range of digests, so that a key is sought in just one of them."""
+        tasks = sum(file.size for file in covered) // TARGET_FILE_BYTES + 1
+        if tasks == 1:
+            dealt = entries.coalesce(1)
+        else:
+            task = F.expr(f"int(key_digest DIV {(1 << DIGEST_BITS) // tasks + 1})")
+            dealt = entries.distinct().repartitionById(tasks, task)
+        writer = dealt.sortWithinPartitions("key_digest").write.options(**_SUMMARY_OPTIONS)
+        writer.parquet(self._folder("keys", name))
+
     def _folder(self, kind: str, segment: str) -> str:
         return f"{self.root}/{kind}/segment={segment}"
 
@@ -339,6 +379,20 @@ def plan_merges(
     return planned
 
 
+def plan_summary_merge(covered_bytes: Mapping[str, int], small_bytes: int) -> set[str]:
+    """The summaries that should become one, given the bytes of data that each covers.
+
+    Afterwards at most one is small, and each covers more than all smaller ones together. So their
+    number, and how often a large one is rewritten, grow with the logarithm of the table's size.
+    """
+    ascending, below, count = sorted(covered_bytes, key=covered_bytes.get), 0, 0
+    for place, name in enumerate(ascending, start=1):
+        if covered_bytes[name] < small_bytes or covered_bytes[name] <= below:
+            count = place
+        below += covered_bytes[name]
+    return set(ascending[:count]) if count > 1 else set()
+
+
 def _is_among(value: str, texts: Collection[str | None], kind: str = "") -> str:
     """A condition in SQL, which for thousands of texts is much faster than building a column."""
     listed = ", ".join(f"{kind}'{text}'" for text in sorted(filter(None, texts)))

@@ -1,13 +1,17 @@
 """Stored tables: what a lookup reads, and what readers see of appends and compactions."""
 
+from itertools import pairwise
+from math import log2
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from firstspin.operators.joins import KeySieve
+from firstspin.plans.compaction import Compaction, compact_tables
 from firstspin.queries.storage import StoppingTable
 from firstspin.queries.trial import DrillStopped
 from firstspin.runtime import files
@@ -16,7 +20,13 @@ from firstspin.runtime.staging import Staged
 from firstspin.schemas import DATE, LONG, TEXT, CatalogTable, record
 from firstspin.sources import commit_log, indexed_table
 from firstspin.sources.commit_log import CommitLog
-from firstspin.sources.indexed_table import DataFile, IndexedTable, Segment, plan_merges
+from firstspin.sources.indexed_table import (
+    DataFile,
+    IndexedTable,
+    Segment,
+    plan_merges,
+    plan_summary_merge,
+)
 from tests.builders import day, rows_of
 from tests.meters import metered
 
@@ -143,6 +153,81 @@ def test_merges_leave_no_division_with_two_small_files(described):
     assert all(len({(file.day, file.bucket) for file in group}) == 1 for group in groups)
 
 
+def append_days(spark, table, days):
+    """One append for each day, of a hundred rows from a hundred times its number on."""
+
+    def append(number):
+        rows = numbered(spark, 100 * number, 100 * number + 100)
+        table.append(rows.withColumn("day", F.lit(day(number))))
+
+    map_together(spark, append, days)
+
+
+def test_lookup_opens_one_summary_however_many_days_are_stored(spark, open_table):
+    table, keys = open_table(1), KeySieve(Staged(numbered(spark, 150, 153)), "key")
+
+    def summaries_opened(snapshot):
+        with metered(spark) as used:
+            assert [file.day for file in snapshot.holding(keys).files] == ["2024-01-01"]
+        return used.listed
+
+    append_days(spark, table, range(1, 11))
+    earlier = table.snapshot()
+    assert compact_tables(spark, {"credits": table})["credits"] == Compaction(0, 0, 10)
+    assert compact_tables(spark, {"albums": table})["albums"] == Compaction(0, 10, 10)
+    assert (summaries_opened(earlier), summaries_opened(open_table(1).snapshot())) == (10, 1)
+
+    written = on_disk(table)
+    assert table.merge_summaries() == 0 and on_disk(table) == written
+    unused = [Path(path.removeprefix("file:")) for path in table.unreferenced()]
+    assert [folder.parent.name for folder in unused] == ["keys"] * 10
+    for file in (file for folder in unused for file in folder.glob("*.parquet")):
+        file.write_text("Corrupted on purpose: never to be read.")
+    append_days(spark, table, [11])
+    assert table.merge_summaries() == 2 and summaries_opened(table.snapshot()) == 1
+
+
+def test_merged_summary_forgets_replaced_files_and_survives_failure(spark, open_table, monkeypatch):
+    table = open_table(1)
+    table.append(numbered(spark, 0, 20, days=2))
+    table.append(numbered(spark, 20, 30))
+    assert table.compact() == 2
+    before, written = table.snapshot().version, on_disk(table)
+    assert table.summaries({*before.summaries.values()}).count() == 40
+
+    with monkeypatch.context() as broken, pytest.raises(AttributeError):
+        broken.delattr(CommitLog, "publish")
+        table.merge_summaries()
+    assert table.snapshot().version == before and on_disk(table) == written
+
+    assert table.merge_summaries() == 2
+    assert table.summaries({*table.snapshot().version.summaries.values()}).count() == 30
+
+
+def test_large_summary_has_a_range_of_keys_in_each_file(spark, open_table, monkeypatch):
+    monkeypatch.setattr(indexed_table, "TARGET_FILE_BYTES", 30_000)
+    table, rows = open_table(), numbered(spark, 0, 3000)
+    table.append(rows.withColumn("key", F.expr("if(value < 1000, 'hot', key)")))
+
+    parts = sorted(Path(table.root, "keys").rglob("*.parquet"))
+    digests = [one for part in parts for one in pq.read_table(part)["key_digest"].to_pylist()]
+    assert len(parts) > 2 and len(digests) == 2001
+    assert all(one < other for one, other in pairwise(digests))
+    holders = table.snapshot().holding(KeySieve(Staged(numbered(spark, 2999, 3000)), "key"))
+    assert len(holders.files) == 1 and (2999,) in rows_of(holders.read(), "value")
+
+
+@given(st.lists(st.integers(1, 1000), max_size=200))
+def test_summaries_stay_logarithmically_few(appended):
+    covered = {}
+    for number, size in enumerate(appended):
+        covered[f"own {number}"] = size
+        if chosen := plan_summary_merge(covered, small_bytes=16):
+            covered[f"merged {number}"] = sum(covered.pop(name) for name in chosen)
+        assert not plan_summary_merge(covered, small_bytes=16)
+        assert len(covered) <= 2 + max(0, log2(sum(covered.values()) / 16))
+
+
 def test_failed_append_shows_nothing_and_records_no_source(spark, open_table):
     table = open_table()
     failing = F.when(F.col("value") < 5, F.col("value")).otherwise(F.raise_error("made-up failure"))
@@ -169,7 +254,7 @@ def test_log_is_opened_from_its_last_recap(spark, tmp_path, monkeypatch):
     log = CommitLog(spark, str(tmp_path))
     log.publish({"a/1": 1, "a/2": 2}, [], ["first"])
     log.publish({"b/1": 3}, ["a/1"], [])
-    log.publish({"c/1": 4}, ["b/1"], [])
+    log.publish({"c/1": 4}, ["b/1"], [], {"a": "merged", "b": "merged"})
     log.publish({"d/1": 5}, [], ["second"])
     for number in (1, 2, 3):
         (tmp_path / "changes" / f"{number:012d}.json").write_text("Corrupted on purpose.")
@@ -178,6 +263,7 @@ def test_log_is_opened_from_its_last_recap(spark, tmp_path, monkeypatch):
     assert version == log.latest()
     assert list(version.sizes) == ["a/2", "c/1", "d/1"]
     assert (version.retired, version.sources) == ({"a/1"}, {"first", "second"})
+    assert version.summaries == {"a": "merged", "c": "c", "d": "d"}
 
 
 def test_second_of_two_compactions_of_the_same_files_is_refused(spark, tmp_path):
