@@ -6,6 +6,7 @@ list. A search joins the query terms to their lists, finds each shard's best doc
 reads (see ``nra``), and merges these few.
 """
 
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstspin.llm.corpus import plain_words, texts, whole_text
@@ -24,12 +25,15 @@ from firstspin.llm.tasks import Columns, map_groups, map_partitions, map_texts,
 from firstspin.llm.words import WORD_BYTES, Words, bounds_of, byte_kinds, split_words
 from firstspin.operators.joins import skew_join
 from firstspin.operators.ranking import top_per_group
+from firstspin.runtime import files
 from firstspin.runtime.staging import Staged, stage, staged_result
 
 # BM25's saturation k1 in tenths, and its length normalization b in percent.
 SATURATION_TENTHS = 12
 LENGTH_PERCENT = 25
+SHARD_BYTES = 8 << 20
 
+_MANIFEST = "index.json"
 _TERM_KINDS = byte_kinds(WORD_BYTES)
 _SHARDS = (
     "shard bigint, term string, df bigint, documents array<int>, impacts array<int>, "
@@ -49,7 +53,7 @@ class ImpactIndex:
     document_count: int
 
 
-def build_impact_index(docs: DataFrame, shard_bytes: int = 8 << 20) -> ImpactIndex:
+def build_impact_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> ImpactIndex:
     """Index every term of every text, in shards of about ``shard_bytes`` of text.
 
     Terms are runs of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased. With
@@ -60,10 +64,27 @@ def build_impact_index(docs: DataFrame, shard_bytes: int = 8 << 20) -> ImpactInd
     whole. One without terms, such as a null or empty one, does not count and is never found.
     Columns other than ``doc_id`` and ``text`` are not read.
     """
-    lengths = map_texts(texts(docs), _count_terms, "n bigint")
-    documents, terms = lengths.selectExpr("count_if(n > 0)", "coalesce(sum(n), 0)").first()
-    work = partial(_index_shards, shard_bytes=shard_bytes, documents=documents, terms=terms)
-    return ImpactIndex(stage(map_partitions(texts(docs), work, _SHARDS)), documents)
+    index = _lazy_index(docs, shard_bytes)
+    return ImpactIndex(stage(index.shards), index.document_count)
+
+
+def write_impact_index(docs: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES) -> None:
+    """``build_impact_index`` into a new folder, so that later jobs can search without the texts.
+
+    The index counts only once its manifest is there, which is written last.
+    """
+    index = _lazy_index(docs, shard_bytes)
+    index.shards.write.parquet(f"{folder}/shards")
+    manifest = json.dumps({"document_count": index.document_count})
+    files.publish_text(docs.sparkSession, f"{folder}/{_MANIFEST}", manifest)
+
+
+def read_impact_index(spark: SparkSession, folder: str) -> ImpactIndex:
+    """The index that ``write_impact_index`` left in a folder. An unfinished one is an error."""
+    if not files.exists(spark, manifest := f"{folder}/{_MANIFEST}"):
+        raise FileNotFoundError(f"{folder} holds no finished index")
+    shards = spark.read.schema(_SHARDS).parquet(files.literal(f"{folder}/shards"))
+    return ImpactIndex(shards, json.loads(files.read_text(spark, manifest))["document_count"])
 
 
 @staged_result
@@ -114,6 +135,13 @@ def rank_documents(docs: DataFrame, items: DataFrame, k: int = 20) -> DataFrame:
     return search_index(build_impact_index(docs), items, k)
 
 
+def _lazy_index(docs: DataFrame, shard_bytes: int) -> ImpactIndex:
+    lengths = map_texts(texts(docs), _count_terms, "n bigint")
+    documents, terms = lengths.selectExpr("count_if(n > 0)", "coalesce(sum(n), 0)").first()
+    work = partial(_index_shards, shard_bytes=shard_bytes, documents=documents, terms=terms)
+    return ImpactIndex(map_partitions(texts(docs), work, _SHARDS), documents)
+
+
 def _readers(index: ImpactIndex, asked: DataFrame, blocks: int) -> DataFrame:
     """Per ``block`` of items and ``term``, the ``readers``: each item with its weight."""
     wanted = index.shards.join(asked.select("term").distinct(), "term", "left_semi")

@@ -5,12 +5,19 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from firstspin.llm import queries
 from firstspin.llm.corpus import read_benchmark, read_documents
-from firstspin.llm.lexical_search import build_impact_index, search_index
+from firstspin.llm.lexical_search import (
+    build_impact_index,
+    read_impact_index,
+    search_index,
+    write_impact_index,
+)
 from firstspin.llm.nra import SortedLists, top_documents
 from firstspin.llm.words import bounds_of
+from firstspin.runtime import files
 from tests.builders import rows_of
 from tests.llm.samples import ODD_ROWS, plain_words, prose
 
@@ -94,6 +101,27 @@ def test_ranking_equals_scoring_every_document(spark, make_corpus, shard_bytes,
     assert rows_of(found) == score_everything(rows, items, k)
 
 
+@pytest.mark.parametrize("rows", [[*enumerate(map(prose, range(30))), *ODD_ROWS], []])
+def test_written_index_is_searched_without_the_texts(spark, make_corpus, make_docs, tmp_path, rows):
+    items, stored = [(n, prose(n, 12)) for n in range(4)], str(tmp_path / "[an] index")
+    write_impact_index(make_docs(rows), stored, shard_bytes=4000)
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_impact_index(make_docs([(1, "another corpus")]), stored)
+
+    later = spark.newSession()
+    asked = read_benchmark(later, make_corpus([], benchmark=items))
+    found = search_index(read_impact_index(later, stored), asked, k=5)
+    assert rows_of(found) == score_everything(rows, items, 5)
+
+
+def test_unfinished_index_is_refused(spark, make_docs, tmp_path, monkeypatch):
+    with monkeypatch.context() as broken, pytest.raises(AttributeError):
+        broken.delattr(files, "publish_text")
+        write_impact_index(make_docs([(1, "word")]), str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no finished index"):
+        read_impact_index(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("rows", "items"),
     [
