@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from firstspin.functions.hashing import set_fingerprint
 from firstspin.graph.components import connected_components, label_components
-from firstspin.llm.corpus import texts, whole_text
+from firstspin.llm.corpus import join_ids, texts, whole_text
 from firstspin.llm.shingles import ShingleSets, Tensoring, choose_tensoring
 from firstspin.llm.tasks import Columns, map_groups, map_texts
 from firstspin.operators.joins import listed_join, skew_join, tiled_join
@@ -84,6 +84,16 @@ def duplicate_components(
     )
 
 
+def keep_representatives(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
+    """The documents that ``duplicate_components`` keeps, with all their columns as they came.
+
+    Rows that share an id, null included, stay if one of them is kept, so no component is lost.
+    """
+    verdicts = duplicate_components(docs, resemblance).groupBy("doc_id")
+    copies = verdicts.agg(F.bool_or("kept").alias("kept")).where("NOT kept")
+    return join_ids(docs, copies, "left_anti")
+
+
 def _components(
     nodes: DataFrame, hashed: DataFrame, resemblance: Resemblance, tile_texts: int
 ) -> DataFrame:

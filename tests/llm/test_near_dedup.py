@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from firstspin.llm import near_dedup
-from firstspin.llm.near_dedup import Resemblance, duplicate_components
+from firstspin.llm.near_dedup import Resemblance, duplicate_components, keep_representatives
 from firstspin.llm.shingles import ShingleSets, Tensoring, choose_tensoring
 from tests.builders import rows_of
 from tests.llm.samples import ODD_ROWS, prose
@@ -76,6 +76,17 @@ def test_components_equal_those_of_all_pairs(make_docs, tile_texts):
     assert rows_of(found) == all_pairs_components(rows, 85)
 
 
+def test_representatives_keep_their_texts_and_other_columns(make_docs):
+    shared_id = [(3, f"{prose(1)} again"), (3, prose(2))]
+    rows = [(1, prose(1)), (2, prose(1)), *shared_id, (4, f"{prose(2)} again"), *ODD_ROWS]
+    docs = make_docs(rows).selectExpr("*", "map('origin', doc_id) AS notes")
+
+    kept = keep_representatives(docs, STRICT)
+    assert kept.dtypes == docs.dtypes
+    expected = [(*row, "other") for row in rows if row[0] not in (2, 4)]
+    assert rows_of(kept, "doc_id", "text", "kept") == sorted(expected, key=repr)
+
+
 def test_large_group_is_connected_without_comparing_its_tiles(make_docs, monkeypatch):
     monkeypatch.delattr(near_dedup, "_remaining_visits")
     rows = [(n, f"{prose(1, 150)} visitor{n}") for n in range(3000)]
