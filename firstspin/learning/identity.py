@@ -124,11 +124,22 @@ def _weighted(traits: DataFrame, tables: Tables, network: Network, total: int) -
 
 
 def _rarest(traits: DataFrame, min_overlap: float) -> DataFrame:
-    """Each id's rarest traits: so many that the others together fall short of ``min_overlap``."""
+    """Each id's rarest traits: so many that the others together fall short of ``min_overlap``.
+
+    Traits of equal weight stay or go together. Weights are whole numbers that grow with the
+    logarithm of the catalog's size, so even a prolific artist brings few rows to the window.
+    """
     own = Window.partitionBy("artist_id")
-    from_commonest = F.sum("weight").over(own.orderBy("weight", "trait"))
-    shares = traits.withColumn("share", from_commonest / F.sum("weight").over(own))
-    return shares.where(f"share >= {min_overlap}").drop("share")
+    from_commonest = F.sum("mass").over(own.orderBy("weight"))
+    bars = (
+        traits.groupBy("artist_id", "weight")
+        .agg(F.sum("weight").alias("mass"))
+        .withColumn("share", from_commonest / F.sum("mass").over(own))
+        .where(f"share >= {min_overlap}")
+        .groupBy("artist_id")
+        .agg(F.min("weight").alias("bar"))
+    )
+    return stage(skew_join(traits, bars, "artist_id").where("weight >= bar").drop("bar"))
 
 
 def _overlaps(
