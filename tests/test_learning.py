@@ -20,6 +20,7 @@ from firstspin.learning.popularity import predict_popularity
 from firstspin.learning.regression import fit_ridge
 from firstspin.learning.styles import cluster_artists
 from firstspin.queries import learning
+from firstspin.runtime.staging import Staged
 from firstspin.queries.shared_sql import NEIGHBOURS
 from firstspin.runtime.concurrency import map_together
 from firstspin.sources.tables import read_tables
@@ -177,6 +178,44 @@ def test_guests_of_a_hub_are_not_paired_with_each_other(make_tables):
     assert rows_of(picks.select("candidate_id").distinct()) == [(g,) for g in sorted(guests)[:11]]
 
 
+def test_guests_of_two_hubs_are_not_stored_in_pairs(make_tables, monkeypatch):
+    guests, sizes, write = [f"guest{n}" for n in range(1200)], [], Staged.__init__
+    tables = make_tables(
+        artists=[(artist, artist, 1) for artist in ("hub", "rival", *guests)],
+        track_artist=[(guest, artist) for guest in guests for artist in ("hub", "rival", guest)],
+    )
+
+    def record(staged, *arguments, **metrics):
+        write(staged, *arguments, **metrics)
+        sizes.append(staged.row_count)
+
+    monkeypatch.setattr(Staged, "__init__", record)
+    picks = recommend_collaborators(collaboration_network(tables), tables)
+    first = sorted(guests)[:11]
+    expected = {guest: [other for other in first if other != guest][:10] for guest in guests}
+    assert ranked_lists(picks, "candidate_id") == expected
+    assert max(sizes) < 20 * len(guests)
+
+
+def test_no_recommendation_depends_on_who_counts_as_a_hub(spark, make_tables, monkeypatch):
+    monkeypatch.setattr("firstspin.learning.collaborators._TILE_SIZE", 50)
+    monkeypatch.setattr("firstspin.learning.collaborators._HUBS_PER_ARTIST", 3)
+    rows, random = circle_tables(seed=4), Random(4)
+    rows["artists"] += [(name, name, 5) for name in ["star", "rival", *map(str, range(150))]]
+    for host, share in (("star", 0.9), ("rival", 0.7)):
+        guests = [artist for artist, _, _ in rows["artists"] if random.random() < share]
+        rows["track_artist"] += [(host + guest, a) for guest in guests for a in {host, guest}]
+    rows["track_artist"] += [("anthem", artist) for artist in {"star", *guests[:70]}]
+    tables = make_tables(**rows)
+    network = collaboration_network(tables)
+
+    def picks(hub_size):
+        return rows_of(recommend_collaborators(network, tables, hold_out=True, hub_size=hub_size))
+
+    found = map_together(spark, picks, [3, 10**9])
+    assert found[3] == found[10**9] != []
+
+
 MODELS = {
     "collaborators": lambda tables, net: recommend_collaborators(net, tables, hold_out=True),
     "genres": lambda tables, network: predict_genres(tables["artist_genre"], network),
