@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Sequence
-from copy import copy
 from functools import cached_property
 from itertools import batched
 
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 
 from firstspin.functions.hashing import key_digest
 from firstspin.operators.key_filter import blocks_for, passes, summarize_keys
-from firstspin.runtime.staging import Staged
+from firstspin.runtime.staging import Staged, stage
 
-# At eight bytes a hash, a ``KeySieve`` never broadcasts more than 16 MB of keys.
+# So many keys take 16 MB as a list of numbers, and 6 MB as the filter of a ``KeySieve``.
 MAX_BROADCAST_KEYS = 2_000_000
 # So many keys are written into a scan's filter instead, where they let it skip data.
 MAX_LISTED_KEYS = 2_000
@@ -130,43 +129,61 @@ class KeySieve:
     """Drops, during the scan, rows of large tables that match no key in a staged column.
 
     This spares a small batch the shuffle of the whole catalog. A few keys become a list in the
-    scan's filter, so that buckets and row groups are skipped, and more are broadcast as hashes. It
-    is only a shortcut: too many distinct keys drop nothing, so an exact join must follow.
+    scan's filter, so that buckets and row groups are skipped. More are summarized once in a Bloom
+    filter, so that each scan broadcasts three bytes per distinct key. It is only a shortcut: a few
+    other keys pass, and too many distinct keys drop nothing, so an exact join must follow.
     """
 
     def __init__(self, wanted: Staged, column: str):
-        if wanted.row_count > MAX_BROADCAST_KEYS:
-            wanted = Staged(wanted.frame.select(column).distinct())
-        self._count = wanted.row_count
         self._keys = wanted.frame.select(F.col(column).alias("_key")).dropna()
-        self._literals: list[str] | None = None
+        self._digests = self._keys.select(key_digest(F.col("_key")).alias("_digest"))
+        self._count, self._filter = wanted.row_count, None
+        if self._count > MAX_LISTED_KEYS:
+            self._count = self._keys.agg(F.approx_count_distinct("_key")).first()[0]
+            if self._count > MAX_LISTED_KEYS and self.is_selective:
+                blocks = blocks_for(self._count)
+                self._filter = stage(summarize_keys(self._digests, F.col("_digest"), blocks))
+            self._keys, self._digests = self._keys.distinct(), self._digests.distinct()
 
     @property
     def is_selective(self) -> bool:
         return self._count <= MAX_BROADCAST_KEYS
 
-    @cached_property
-    def digests(self) -> "KeySieve":
-        """A sieve for the ``key_digest`` of each key."""
-        sieve = copy(self)
-        sieve._keys = self._keys.select(key_digest(F.col("_key")).alias("_key"))
-        sieve._literals = None
-        return sieve
-
     def narrow(self, table: DataFrame, column: str) -> DataFrame:
         if not self.is_selective:
             return table
-        if self._count <= MAX_LISTED_KEYS:
-            return table.where(self._is_listed(column))
-        hashes = F.broadcast(self._keys.select(F.xxhash64("_key").alias("_hash")))
-        return table.join(hashes, F.xxhash64(column) == F.col("_hash"), "left_semi")
-
-    def _is_listed(self, column: str) -> str:
-        if self._literals is None:
-            self._literals = sorted({_literal(key) for (key,) in self._keys.collect()})
-        per_list = _KEYS_PER_SEEK if len(self._literals) <= MAX_SOUGHT_KEYS else MAX_LISTED_KEYS
-        lists = (f"`{column}` IN ({', '.join(keys)})" for keys in batched(self._literals, per_list))
-        return " OR ".join(lists) or "false"
+        if self._filter is None:
+            return table.where(_is_listed(column, self._listed_keys))
+        return self._passing(table, key_digest(F.col(column)))
+
+    def among_digests(self, table: DataFrame, column: str) -> DataFrame:
+        """Exactly the rows whose ``column`` is the ``key_digest`` of a key, if ``is_selective``."""
+        if self._filter is None:
+            return table.where(_is_listed(column, self._listed_digests))
+        likely, digests = self._passing(table, F.col(column)), self._digests.hint("merge")
+        return likely.join(digests, F.col(column) == F.col("_digest"), "left_semi")
+
+    def _passing(self, table: DataFrame, digest: Column) -> DataFrame:
+        summary = F.broadcast(self._filter)
+        return table.join(summary, passes(digest, summary, blocks_for(self._count)), "left_semi")
+
+    @cached_property
+    def _listed_keys(self) -> list[str]:
+        return _literals(self._keys)
+
+    @cached_property
+    def _listed_digests(self) -> list[str]:
+        return _literals(self._digests)
+
+
+def _is_listed(column: str, literals: Sequence[str]) -> str:
+    per_list = _KEYS_PER_SEEK if len(literals) <= MAX_SOUGHT_KEYS else len(literals)
+    lists = (f"`{column}` IN ({', '.join(keys)})" for keys in batched(literals, per_list))
+    return " OR ".join(lists) or "false"
+
+
+def _literals(keys: DataFrame) -> list[str]:
+    return sorted({_literal(key) for (key,) in keys.collect()})
 
 
 def _literal(key: str | int) -> str:

@@ -101,7 +101,7 @@ class Snapshot:
         if len(self.files) < 2 or not keys.is_selective:
             return self
         summaries = self.table.summaries({self.summary_of(file) for file in self.files})
-        hits = keys.digests.narrow(summaries, "key_digest").select("file_crc").distinct()
+        hits = keys.among_digests(summaries, "key_digest").select("file_crc").distinct()
         found = set(hits.toArrow()["file_crc"].to_pylist())
         return replace(self, files=[file for file in self.files if file.crc in found])
 

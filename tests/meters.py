@@ -1,21 +1,27 @@
-"""Measure what Spark reads while a block of a test runs."""
+"""Measure what Spark reads and moves while a block of a test runs."""
 
 from contextlib import contextmanager
+from itertools import takewhile
 from types import SimpleNamespace
 
 from firstspin.runtime import files
 
 _READ_AHEAD = "io.file.buffer.size"
 _VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
+# What a task returns about itself stays below this.
+_TASK_REPORT_BYTES = 20_000
 
 
-def _input_by_stage(spark) -> dict:
+def _stages(spark):
     context = spark._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
-    listed = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
-    return {stage.stageId(): (stage.inputBytes(), stage.inputRecords()) for stage in listed}
+    return spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+
+
+def _input_by_stage(spark) -> dict:
+    return {stage.stageId(): (stage.inputBytes(), stage.inputRecords()) for stage in _stages(spark)}
 
 
 def _files_listed(spark) -> int:
@@ -46,3 +52,14 @@ def metered(spark):
     own = [read for stage, read in _input_by_stage(spark).items() if stage not in earlier]
     used.bytes, used.rows = map(sum, zip((0, 0), *own))
     used.listed = _files_listed(spark) - listed
+
+
+@contextmanager
+def traffic(spark):
+    """Afterwards gives the ``shuffled_rows`` and the bytes of rows ``collected``."""
+    moved, latest = SimpleNamespace(), next((stage.stageId() for stage in _stages(spark)), -1)
+    yield moved
+    own = list(takewhile(lambda stage: stage.stageId() > latest, _stages(spark)))
+    moved.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in own)
+    results = (stage.resultSize() - _TASK_REPORT_BYTES * stage.numTasks() for stage in own)
+    moved.collected = sum(max(0, size) for size in results)
