@@ -4,6 +4,8 @@
 ``distinct_*`` reduce them to one row per key, with the values of the key's first sighting and that
 sighting's date in ``added_on``. Because the first sighting wins, many polls taken together offer
 the same rows as one poll after the other.
+
+With ``buckets``, candidates are reduced in the partitions that a table with so many buckets has.
 """
 
 from collections.abc import Sequence
@@ -27,6 +29,8 @@ from firstspin.schemas import Tables
 TRACK_FIELDS = ["name", "track_number", "preview_url"]
 
 _ARTIST_DAY = ["artist_id", "collection_date"]
+# So many days fit the bits of a positive 64-bit number.
+_PERIOD_DAYS = 63
 
 
 def _credits(rows: DataFrame, *carried: str) -> DataFrame:
@@ -39,6 +43,17 @@ def _earliest(candidates: DataFrame, *key: str) -> DataFrame:
     return candidates.groupBy(*key).agg(F.min("added_on").alias("added_on"))
 
 
+def _dealt(candidates: DataFrame, key: Sequence[str], buckets: int | None) -> DataFrame:
+    return candidates.repartition(buckets, *key) if buckets else candidates
+
+
+def _days(rows: DataFrame, name: str, *key: str) -> DataFrame:
+    """Per key and ``period``, a number with one bit for each ``collection_date`` that it has."""
+    day = "unix_date(collection_date)"
+    periods = rows.groupBy(*key, F.expr(f"{day} - pmod({day}, {_PERIOD_DAYS})").alias("period"))
+    return periods.agg(F.expr(f"bit_or(shiftleft(1L, pmod({day}, {_PERIOD_DAYS})))").alias(name))
+
+
 def attach_tracks(feed: DataFrame, listings: DataFrame) -> DataFrame:
     """The listed tracks of sighted releases, each with its release's first sighting per type.
 
@@ -128,23 +143,25 @@ def offered_album_artists(feed: DataFrame) -> DataFrame:
     return _earliest(link_album_artists(album_feed), "album_id", "artist_id")
 
 
-def offered_tracks(attached: DataFrame) -> DataFrame:
+def offered_tracks(attached: DataFrame, buckets: int | None = None) -> DataFrame:
     """Album tracks and singles share one key space. At one feed position the single wins."""
     on_albums, on_singles = route_releases(attached)
     candidates = union_rows(project_album_tracks(on_albums), project_single_tracks(on_singles))
     order = ["added_on", "feed_pos", "single_collection_date", "landed_at"]
-    return first_per_key(candidates, ["track_id"], order)
+    return first_per_key(_dealt(candidates, ["track_id"], buckets), ["track_id"], order)
 
 
-def offered_album_tracks(attached: DataFrame) -> DataFrame:
+def offered_album_tracks(attached: DataFrame, buckets: int | None = None) -> DataFrame:
     """Each album's tracks, numbered as in the listing that landed first."""
     on_albums, _ = route_releases(attached)
-    return first_per_key(link_album_tracks(on_albums), ["album_id", "track_id"], ["landed_at"])
+    key = ["album_id", "track_id"]
+    return first_per_key(_dealt(link_album_tracks(on_albums), key, buckets), key, ["landed_at"])
 
 
-def offered_track_artists(attached: DataFrame) -> DataFrame:
+def offered_track_artists(attached: DataFrame, buckets: int | None = None) -> DataFrame:
     """The credits of every listing of a sighted release."""
-    return _earliest(link_track_artists(attached), "track_id", "artist_id")
+    key = ["track_id", "artist_id"]
+    return _earliest(_dealt(link_track_artists(attached), key, buckets), *key)
 
 
 def artist_mentions(feed: DataFrame, listings: DataFrame) -> DataFrame:
@@ -204,6 +221,20 @@ def distinct_artists(enriched: DataFrame) -> DataFrame:
     return first_per_key(candidates, ["artist_id"], ["added_on", "feed_pos"]).drop("feed_pos")
 
 
+def credited_genre_lists(mentions: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Each artist's lists of ``genres``, with a period's first day on which it was credited so.
+
+    Days travel as bits, so an artist whose genres stay the same is one row for many polls.
+    """
+    listed = _days(lookups.where("array_size(genres) > 0"), "listed", "artist_id", "genres")
+    both = skew_join(listed, _days(mentions, "credited", "artist_id"), ["artist_id", "period"])
+    shared = both.withColumn("days", F.expr("listed & credited")).where("days != 0")
+    first_day = "date_from_unix_date(period + bit_count((days & -days) - 1))"
+    return shared.selectExpr(
+        "artist_id", "array_compact(genres) AS genres", f"{first_day} AS collection_date"
+    )
+
+
 def unnest_artist_genres(enriched: DataFrame) -> DataFrame:
     """One row per credit and genre. An artist without genres gives none."""
     return enriched.selectExpr(

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from firstspin.operators.feed import scan_release_feed, sightings
 from firstspin.operators.joins import KeySieve, skew_join
 from firstspin.operators.keys import first_per_key, union_rows
-from firstspin.plans.ingest import IngestReport, delta_of
+from firstspin.operators.normalize import first_credits
+from firstspin.plans.ingest import IngestReport, delta_of, with_profiles
 from firstspin.runtime.concurrency import run_together
 from firstspin.runtime.staging import Staged, staging_scope
 from firstspin.schemas import WAITING, Tables
@@ -62,16 +63,17 @@ class Completion:
             )
             due = union_rows(sighted.frame.select(*relisted.columns), relisted)
             lookups, stored = self._lookups.tables(), self.catalog.tables()
-            delta = delta_of(due, lookups, stored, collected_on, reprofiled)
+            delta = delta_of(due, lookups, stored, collected_on, reprofiled, self.catalog.layout)
+            credits = Staged(first_credits(delta.mentions))
             # Noted before the append, after which a rerun could not tell which artists are new.
             run_together(
                 self.spark,
                 lambda: self._waiting["sightings"].append_staged(sighted),
-                lambda: self._waiting["credits"].append_staged(delta.credits),
+                lambda: self._waiting["credits"].append_staged(credits),
                 lambda: self._note_unrated(delta.tables["artists"]),
             )
             report = delta.append_to(self.catalog)
-            self._fill_in_popularity(delta.credits)
+            self._fill_in_popularity(credits, lookups)
             return report
 
     def unrated_artists(self) -> DataFrame:
@@ -102,14 +104,17 @@ class Completion:
         nearby = keys.narrow(self._waiting[name].snapshot().skim(keys, dates), key[0])
         return skew_join(nearby, wanted.frame.select(*key).distinct(), key, "left_semi")
 
-    def _fill_in_popularity(self, credits: Staged) -> None:
+    def _fill_in_popularity(self, credits: Staged, lookups: Tables) -> None:
         """Give unrated artists the popularity of their first credit's poll, or an earlier one."""
         if not (self.late_popularity and self._waiting["unrated_artists"].snapshot().files):
             return
         unrated = self._recall("unrated_artists", credits, ["artist_id"])
-        answers = credits.frame.select(*_ARTIST_DAY, "popularity").dropna()
-        in_time = answers.join(unrated, "artist_id").where("collection_date <= added_on")
-        rated = Staged(first_per_key(in_time, ["artist_id"], ["collection_date"]))
+        credited = credits.frame.select(*_ARTIST_DAY).join(unrated, "artist_id")
+        in_time = Staged(credited.where("collection_date <= added_on"))
+        if not in_time.row_count:
+            return
+        answers = with_profiles(in_time, lookups).select(*_ARTIST_DAY, "popularity").dropna()
+        rated = Staged(first_per_key(answers, ["artist_id"], ["collection_date"]))
         if not rated.row_count:
             return
         artists = self.catalog.stored["artists"]

@@ -7,6 +7,7 @@ ingest again completes one that stopped and otherwise adds nothing.
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,24 +22,27 @@ from firstspin.operators.feed import (
     stamp_collection_date,
 )
 from firstspin.operators.joins import KeySieve
-from firstspin.operators.keys import mark_stored, new_rows, union_rows
+from firstspin.operators.keys import first_per_key, mark_stored, new_rows, union_rows
 from firstspin.operators.skimming import Dates, LazyTables, fetch, skim
 from firstspin.runtime.concurrency import map_together, run_together
 from firstspin.runtime.staging import Staged, stage, staging_scope
 from firstspin.schemas import CATALOG, Tables
-from firstspin.sources.catalog import Catalog, row_counts
+from firstspin.sources.catalog import Catalog, Layout, row_counts
 
-# What makes each table's rows, from sightings, listed tracks or credited artists.
-_OFFERS = {
+# What makes these tables' rows, from sightings and from listed tracks.
+_ALBUM_OFFERS = {
     "albums": normalize.offered_albums,
-    "artists": normalize.distinct_artists,
-    "artist_genre": normalize.distinct_artist_genres,
     "album_artist": normalize.offered_album_artists,
+}
+_TRACK_OFFERS = {
     "tracks": normalize.offered_tracks,
     "track_artist": normalize.offered_track_artists,
     "album_track": normalize.offered_album_tracks,
 }
 
+# A batch is mostly random ids and links, which the default codec hardly shrinks.
+_packed = partial(Staged, codec="zstd")
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -52,17 +56,18 @@ class IngestReport:
 class Delta:
     """The rows that some polls add to each table, with the date they belong to in ``added_on``.
 
-    ``credits`` has each artist's first credit of each of those polls, with that day's profile.
+    ``mentions`` has the artists that those polls credit, with the day, position and name. The rows
+    for the ``dealt`` tables lie in a file for each bucket.
     """
 
     tables: dict[str, Staged]
-    credits: Staged
+    mentions: DataFrame
+    dealt: tuple[str, ...] = ()
 
     def append_to(self, catalog: Catalog) -> IngestReport:
         """Append to the seven tables in their order, parents first."""
-        catalog.append_all(
-            {name: rows.frame if rows.row_count else None for name, rows in self.tables.items()}
-        )
+        added = {name: rows.frame if rows.row_count else None for name, rows in self.tables.items()}
+        catalog.append_all(added, self.dealt)
         return IngestReport(
             keys_offered={name: rows.metrics["offered"] for name, rows in self.tables.items()},
             rows_added={name: rows.row_count for name, rows in self.tables.items()},
@@ -87,13 +92,16 @@ def collected_on(landing: Tables, run_date: date) -> Tables:
     }
 
 
-def find_delta(landing: Tables, stored: Tables, limit: int | None = None) -> Delta:
+def find_delta(
+    landing: Tables, stored: Tables, limit: int | None = None, layout: Layout | None = None
+) -> Delta:
     """Work out what the polls add, without writing to the catalog.
 
     With ``limit``, only that many entries at the head of each poll's feed are considered.
     """
     feed = scan_release_feed(landing["release_pages"].drop("landed_at"))
-    return delta_of(sightings(feed if limit is None else limit_feed(feed, limit)), landing, stored)
+    sighted = sightings(feed if limit is None else limit_feed(feed, limit))
+    return delta_of(sighted, landing, stored, layout=layout)
 
 
 def delta_of(
@@ -102,61 +110,104 @@ def delta_of(
     stored: Tables,
     collected_on: date | None = None,
     earlier_credits: DataFrame | None = None,
+    layout: Layout | None = None,
 ) -> Delta:
     """What some sightings add, given ``track_pages`` and ``artist_profiles``.
 
-    Each of these and of the stored tables is read once, and only as far as it holds the batch's
-    keys. With ``collected_on``, new albums and singles get that date in place of their poll's.
-    ``earlier_credits`` are matched with the profiles as well.
+    These and the stored tables are read only as far as they hold the batch's keys. With
+    ``collected_on``, new albums and singles get that date in place of their poll's.
+    ``earlier_credits`` are matched with the profiles as well. Given the stored tables' ``layout``,
+    a large batch of tracks is reduced, compared and later appended after a single shuffle.
     """
     spark = sighted.sparkSession
-    seen = Staged(sighted)
+    seen = _packed(sighted)
     releases = KeySieve(seen, "release_id")
 
-    def unseen(name: str, source: Staged, first_keys: KeySieve) -> Staged:
+    def unstored(name: str, rows: DataFrame, first_keys: KeySieve) -> Staged:
+        key = CATALOG[name].key
+        marked = mark_stored(rows, fetch(stored, name, key[0], first_keys), key)
+        return _packed(marked, keep="NOT is_stored", offered=F.count("*"))
+
+    def unseen(name: str, rows: DataFrame, first_keys: KeySieve) -> Staged:
         table = CATALOG[name]
-        offered = _OFFERS[name](source.frame).select(*table.schema.names, "added_on")
+        offered = rows.select(*table.schema.names, "added_on")
         for column in table.partition_by if collected_on else ():
             offered = offered.withColumn(column, F.when(F.col(column).isNotNull(), collected_on))
-        marked = mark_stored(offered, fetch(stored, name, table.key[0], first_keys), table.key)
-        return Staged(marked, keep="NOT is_stored", offered=F.count("*"))
+        return unstored(name, offered, first_keys)
 
-    def from_source(source: Staged, first_keys: KeySieve, *names: str) -> dict[str, Staged]:
-        return map_together(spark, lambda name: unseen(name, source, first_keys), names)
+    def from_albums(name: str) -> Staged:
+        return unseen(name, _ALBUM_OFFERS[name](seen.frame), releases)
 
     def list_tracks() -> Staged:
         pages = fetch(lookups, "track_pages", "release_id", releases)
-        return Staged(normalize.attach_tracks(seen.frame, scan_release_tracks(pages)))
+        return _packed(normalize.attach_tracks(seen.frame, scan_release_tracks(pages)))
 
     of_albums, listed = run_together(
-        spark, lambda: from_source(seen, releases, "albums", "album_artist"), list_tracks
+        spark, lambda: map_together(spark, from_albums, _ALBUM_OFFERS), list_tracks
     )
 
-    def from_credits() -> tuple[Staged, dict[str, Staged]]:
-        mentions = normalize.artist_mentions(seen.frame, listed.frame)
+    def from_tracks() -> tuple[tuple[str, ...], dict[str, Staged]]:
+        tracks = KeySieve(listed, "track_id")
+        deal = layout and not tracks.is_selective and _spread_evenly(listed, layout.buckets)
+
+        def of_table(name: str) -> Staged:
+            offered = _TRACK_OFFERS[name](listed.frame, layout.buckets if deal else None)
+            return unseen(name, offered, releases if name == "album_track" else tracks)
+
+        return tuple(_TRACK_OFFERS) if deal else (), map_together(spark, of_table, _TRACK_OFFERS)
+
+    def new_artists(mentions: DataFrame, artists: KeySieve) -> Staged:
+        first = first_per_key(mentions, ["artist_id"], ["collection_date", "feed_pos"])
+        new = unstored("artists", first, artists)
+        rows = normalize.distinct_artists(with_profiles(new, lookups))
+        return _packed(rows, offered=F.lit(new.metrics["offered"]))
+
+    def new_genres(named: Staged, artists: KeySieve) -> Staged:
+        answers = _answers(lookups, artists, named.metrics["polls"])
+        lists = normalize.credited_genre_lists(named.frame, answers)
+        return unseen("artist_genre", normalize.distinct_artist_genres(lists), artists)
+
+    def from_credits() -> tuple[DataFrame, dict[str, Staged]]:
+        columns = "artist_id", "collection_date", "feed_pos", "name"
+        mentions = normalize.artist_mentions(seen.frame, listed.frame).select(*columns)
         if earlier_credits is not None:
-            mentions = union_rows(mentions.select(*earlier_credits.columns), earlier_credits)
-        named = Staged(normalize.first_credits(mentions), polls=F.collect_set("collection_date"))
-        artists, polls = KeySieve(named, "artist_id"), named.metrics["polls"]
-        answers = fetch(lookups, "artist_profiles", "artist_id", artists, polls)
-        profiles = scan_artist_profiles(answers.where(F.col("collection_date").isin(polls)))
-        credited = Staged(normalize.enrich_artists(named.frame, profiles))
-        return credited, from_source(credited, artists, "artists", "artist_genre")
-
-    (credits, of_artists), of_tracks, of_tracklists = run_together(
-        spark,
-        from_credits,
-        lambda: from_source(listed, KeySieve(listed, "track_id"), "tracks", "track_artist"),
-        lambda: from_source(listed, releases, "album_track"),
-    )
-    found = of_albums | of_artists | of_tracks | of_tracklists
-    return Delta({name: found[name] for name in CATALOG}, credits)
+            mentions = union_rows(mentions, earlier_credits)
+        named = _packed(mentions, polls=F.collect_set("collection_date"))
+        artists = KeySieve(named, "artist_id")
+        found = run_together(
+            spark, lambda: new_artists(named.frame, artists), lambda: new_genres(named, artists)
+        )
+        return named.frame, dict(zip(["artists", "artist_genre"], found))
+
+    (mentions, of_artists), (dealt, of_tracks) = run_together(spark, from_credits, from_tracks)
+    found = of_albums | of_artists | of_tracks
+    return Delta({name: found[name] for name in CATALOG}, mentions, dealt)
+
+
+def with_profiles(credits: Staged, lookups: Tables) -> DataFrame:
+    """The credits with the profile of their artist and day, for which no others are fetched."""
+    polls = credits.frame.agg(F.collect_set("collection_date")).first()[0]
+    answers = _answers(lookups, KeySieve(credits, "artist_id"), polls)
+    return normalize.enrich_artists(credits.frame, scan_artist_profiles(answers))
+
+
+def _answers(lookups: Tables, artists: KeySieve, polls: list[date]) -> DataFrame:
+    nearby = fetch(lookups, "artist_profiles", "artist_id", artists, polls)
+    return nearby.where(F.col("collection_date").isin(polls))
+
+
+def _spread_evenly(listed: Staged, buckets: int | None) -> bool:
+    """Whether no track is listed so often that it must be reduced before it goes to its bucket."""
+    if not buckets or buckets < 2:
+        return False
+    sizes = listed.frame.groupBy(F.pmod(F.hash("track_id"), F.lit(buckets))).count()
+    return sizes.where(F.col("count") > 1.5 * listed.row_count / buckets).isEmpty()
 
 
 def ingest_batch(landing: Tables, catalog: Catalog, limit: int | None = None) -> IngestReport:
     """Ingest any number of polls at once. Nothing is written until all seven deltas are known."""
     with staging_scope():
-        return find_delta(landing, catalog.tables(), limit).append_to(catalog)
+        return find_delta(landing, catalog.tables(), limit, catalog.layout).append_to(catalog)
 
 
 def merge_table(offered: DataFrame, catalog: Catalog, name: str) -> DataFrame:
@@ -172,7 +223,7 @@ def backfill(landing: Tables, catalog: Catalog, limit: int | None = None) -> Dat
     stored = catalog.tables()
     sizes = row_counts(stored)
     with staging_scope():
-        delta = find_delta(landing, stored, limit)
+        delta = find_delta(landing, stored, limit, catalog.layout)
         delta.append_to(catalog)
         # Seven rows per day, fetched so that the report outlives the staged rows.
         growth = _growth_by_poll(delta, landing["release_pages"], sizes)

@@ -53,10 +53,12 @@ class Staged:
 
     ``frame`` reads back the rows that meet ``keep`` and ``row_count`` is their number. That count
     and the ``metrics``, which are aggregates over all rows, are gathered during the write and cost
-    no second pass.
+    no second pass. ``codec`` replaces the session's compression.
     """
 
-    def __init__(self, rows: DataFrame, keep: str = "true", **metrics: Column):
+    def __init__(
+        self, rows: DataFrame, keep: str = "true", codec: str | None = None, **metrics: Column
+    ):
         self._spark = rows.sparkSession
         self._folder = scratch_folder(self._spark, "stage")
         if scope := _scope.get():
@@ -64,7 +66,7 @@ class Staged:
         observation = Observation()
         named = [metric.alias(name) for name, metric in metrics.items()]
         observed = rows.observe(observation, F.expr(f"count_if({keep}) AS row_count"), *named)
-        observed.where(keep).write.parquet(self._folder)
+        observed.where(keep).write.parquet(self._folder, compression=codec)
         self.frame = self._spark.read.schema(rows.schema).parquet(self._folder)
         self.metrics = observation.get
         self.row_count: int = self.metrics["row_count"]

@@ -4,7 +4,7 @@ Parquet enforces no keys, so run one ingest at a time.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, replace
 
@@ -70,17 +70,22 @@ class Catalog:
         """Add rows whose keys the caller knows to be new. Stored rows are never touched."""
         self.append_all({name: rows})
 
-    def append_all(self, additions: Mapping[str, DataFrame | None]) -> None:
+    def append_all(
+        self, additions: Mapping[str, DataFrame | None], dealt: Collection[str] = ()
+    ) -> None:
         """``append_rows`` for several tables, where None stands for no rows.
 
         The files are written side by side, and then published table by table, parents first. So no
-        new link points to a missing row, and a failure leaves all later tables untouched.
+        new link points to a missing row, and a failure leaves all later tables untouched. Rows for
+        the ``dealt`` tables come with each bucket in one partition, and are not shuffled again.
         """
         tables = {name: table for name, table in self.stored.items() if name in additions}
 
         def write(name: str) -> None:
-            if additions[name] is not None:
-                tables[name].write(segments[name], tables[name].arranged(additions[name]))
+            table, rows = tables[name], additions[name]
+            if rows is not None:
+                arranged = rows.to(table.declared.schema) if name in dealt else table.arranged(rows)
+                table.write(segments[name], arranged)
 
         with ExitStack() as unpublished:
             opened = (unpublished.enter_context(table.new_segment()) for table in tables.values())

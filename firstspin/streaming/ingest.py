@@ -106,7 +106,7 @@ class DailyRuns:
         stored = self.catalog.tables()
         landing = combined({"release_pages": pages}, self._stores.catch_up(self.lookups))
         with staging_scope():
-            delta = find_delta(landing, stored, self.limit)
+            delta = find_delta(landing, stored, self.limit, self.catalog.layout)
             if batch_id not in self._messages:
                 tables = delta.preview(stored)
                 self._items.append(sieved_card_index(tables, run_dates), batch_id)

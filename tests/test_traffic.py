@@ -2,7 +2,10 @@
 
 import pytest
 
+from firstspin.operators import joins
 from firstspin.plans.announce import staged_index
+from firstspin.plans.ingest import find_delta, ingest_batch
+from firstspin.sources.catalog import Layout, init_catalog
 from firstspin.sources.tables import read_tables
 from tests import builders as made
 from tests.meters import traffic
@@ -25,3 +28,45 @@ def test_announcing_a_busy_day_does_not_collect_its_items(large, make_folder):
         index = staged_index(read_tables(large, folder), made.day(3))
     assert index.count() == len(songs)
     assert moved.collected < 8 * len(songs)
+
+
+def test_replay_shuffles_no_row_for_each_artist_and_day(large, make_folder, tmp_path):
+    artists, days = [f"artist{n}" for n in range(200)], range(1, 101)
+    folder = make_folder(
+        release_pages=[made.page(day, made.release("x", artists=artists)) for day in days],
+        artist_profiles=[
+            made.profile(day, artist, day, ["pop" if day in days else "uncredited", None])
+            for day in range(102)
+            for artist in artists
+        ],
+    )
+    landing = read_tables(large, folder)
+    catalog = init_catalog(large, str(tmp_path), Layout(buckets=1))
+    ingest_batch(landing, catalog)
+    assert made.rows_of(catalog.read("artist_genre")) == [(a, "pop") for a in sorted(artists)]
+    assert {*made.rows_of(catalog.read("artists"), "popularity")} == {(1,)}
+
+    with traffic(large) as moved:
+        report = ingest_batch(landing, catalog)
+    assert report.keys_offered["artists"] == len(artists) and not any(report.rows_added.values())
+    assert moved.shuffled_rows < len(artists) * len(days) / 2
+
+
+def test_large_batch_goes_straight_to_its_buckets(large, make_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
+    catalog = init_catalog(large, str(tmp_path), Layout(buckets=3))
+
+    def delta(numbers):
+        listed = made.listing("x", *(made.track(f"t{n}") for n in numbers))
+        folder = make_folder(release_pages=[made.page(3, made.release("x"))], track_pages=[listed])
+        return find_delta(read_tables(large, folder), catalog.tables(), layout=catalog.layout)
+
+    with traffic(large) as moved:
+        for numbers in (range(2000), range(1000, 3000)):
+            delta(numbers).append_to(catalog)
+    for name in ("tracks", "track_artist", "album_track"):
+        assert catalog.read(name).count() == 3000
+        assert len(catalog.stored[name].snapshot().files) == 2 * 3
+    # Once to meet its release, and once for each of the three tables.
+    assert moved.shuffled_rows < 4.1 * 4000
+    assert not delta([7] * 500).dealt
