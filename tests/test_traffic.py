@@ -7,6 +7,7 @@ from firstspin.plans.announce import staged_index
 from firstspin.plans.ingest import find_delta, ingest_batch
 from firstspin.sources.catalog import Layout, init_catalog
 from firstspin.sources.tables import read_tables
+from firstspin.streaming.ingest import CatalogIngest
 from tests import builders as made
 from tests.meters import traffic
 
@@ -30,6 +31,17 @@ def test_announcing_a_busy_day_does_not_collect_its_items(large, make_folder):
     assert moved.collected < 8 * len(songs)
 
 
+def test_streamed_batch_does_not_collect_its_sightings(large, make_folder, tmp_path):
+    albums = [made.release(f"album{n}") for n in range(8000)]
+    folder = make_folder(release_pages=[made.page(day, *albums) for day in (3, 4)])
+    catalog = init_catalog(large, str(tmp_path), Layout(buckets=1))
+    pages = read_tables(large, folder)["release_pages"]
+    with traffic(large) as moved:
+        CatalogIngest(catalog, lookups=folder).run_batch(pages, 0)
+    assert catalog.read("albums").count() == len(albums)
+    assert moved.collected < 16 * len(albums)
+
+
 def test_replay_shuffles_no_row_for_each_artist_and_day(large, make_folder, tmp_path):
     artists, days = [f"artist{n}" for n in range(200)], range(1, 101)
     folder = make_folder(
