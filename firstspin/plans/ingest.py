@@ -151,7 +151,7 @@ def delta_of(
         deal = layout and not tracks.is_selective and _spread_evenly(listed, layout.buckets)
 
         def of_table(name: str) -> Staged:
-            offered = _TRACK_OFFERS[name](listed.frame, layout.buckets if deal else None)
+            offered = _TRACK_OFFERS[name](listed.frame, layout.buckets_of(name) if deal else None)
             return unseen(name, offered, releases if name == "album_track" else tracks)
 
         return tuple(_TRACK_OFFERS) if deal else (), map_together(spark, of_table, _TRACK_OFFERS)

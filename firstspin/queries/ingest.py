@@ -159,8 +159,8 @@ FROM attempts a
 
 def catalog_create_and_reopen(spark: SparkSession, folder: str) -> DataFrame:
     """Create a catalog, load the stored rows, open it anew and count them per table and date."""
-    root = scratch_folder(spark, "catalog")
-    init_catalog(spark, root, trial_layout(spark, folder)).load(read_tables(spark, folder))
+    root, layout = scratch_folder(spark, "catalog"), trial_layout(spark, folder, ingests=False)
+    init_catalog(spark, root, layout).load(read_tables(spark, folder))
     collected = F.coalesce(F.col("collected").cast("string"), F.lit("none")).alias("collected")
     return (
         storage.inventory(init_catalog(spark, root).tables())

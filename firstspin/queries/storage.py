@@ -62,7 +62,7 @@ def compact_catalog(spark: SparkSession, folder: str) -> DataFrame:
     their checksum and the number of files that hold them.
     """
     given, root = read_tables(spark, folder), scratch_folder(spark, "catalog")
-    catalog = init_catalog(spark, root, trial_layout(spark, folder))
+    catalog = init_catalog(spark, root, trial_layout(spark, folder, ingests=False))
     for load in range(LOADS - 1):
         _load_share(catalog, given, load)
     reports = [_inspect(spark, root, "loaded")]

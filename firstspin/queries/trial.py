@@ -24,11 +24,28 @@ class DrillStopped(RuntimeError):
     """The planned failure of a recovery drill."""
 
 
-def trial_layout(spark: SparkSession, folder: str) -> Layout:
-    """The default layout, with a number of buckets that suits the folder's tracks."""
-    paths = (table_path(folder, name) for name in ("tracks", "track_pages", "landed_lines"))
-    size = sum(files.size(spark, path) for path in paths if files.exists(spark, path))
-    return Layout(buckets=1 + size // _BYTES_PER_BUCKET)
+def trial_layout(spark: SparkSession, folder: str, ingests: bool = True) -> Layout:
+    """The default layout, with a number of buckets that suits the folder's tracks.
+
+    Tables that are divided by date too get only as many as their own rows need. If the job
+    ``ingests``, they are expected to grow as the tracks do.
+    """
+
+    def size(*names: str) -> int:
+        paths = (table_path(folder, name) for name in names)
+        return sum(files.size(spark, path) for path in paths if files.exists(spark, path))
+
+    stored, landed = size("tracks"), size("track_pages", "landed_lines")
+    buckets = 1 + (stored + landed) // _BYTES_PER_BUCKET
+    if not stored:
+        return Layout(buckets=buckets)
+    grown = stored + landed if ingests else stored
+    fewer = {
+        name: min(buckets, 1 + size(name) * grown // stored // _BYTES_PER_BUCKET)
+        for name, table in CATALOG.items()
+        if table.partition_by
+    }
+    return Layout(buckets=buckets, table_buckets=fewer)
 
 
 def trial_catalog(spark: SparkSession, folder: str, names: Iterable[str] = CATALOG) -> Catalog:

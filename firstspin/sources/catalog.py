@@ -6,7 +6,7 @@ Parquet enforces no keys, so run one ingest at a time.
 import logging
 from collections.abc import Collection, Iterable, Mapping
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,11 +31,16 @@ class Layout:
     ``by_date`` partitions albums and singles by the day of their collection, so that announcing a
     date reads no other date's items. ``buckets`` hashes every table by its key, so that an ingest
     of any size finds its new rows without shuffling the stored ones. Choose one per gigabyte that
-    the largest table will grow to, or None for plain files.
+    the largest table will grow to, or None for plain files. An append leaves a file for each date
+    and bucket, so ``table_buckets`` can give a smaller table fewer.
     """
 
     by_date: bool = True
     buckets: int | None = DEFAULT_BUCKETS
+    table_buckets: dict[str, int] = field(default_factory=dict, repr=False, hash=False)
+
+    def buckets_of(self, name: str) -> int | None:
+        return self.table_buckets.get(name, self.buckets)
 
 
 class Catalog:
@@ -50,7 +55,7 @@ class Catalog:
                 spark,
                 f"{root}/{name}",
                 declared if layout.by_date else replace(declared, partition_by=()),
-                layout.buckets,
+                layout.buckets_of(name),
             )
             for name, declared in CATALOG.items()
         }

@@ -49,6 +49,8 @@ _SUMMARY_OPTIONS = {
 }
 # Reading any page of a column means reading its dictionary too.
 _DICTIONARY_BYTES = 32 << 10
+# Opening more files than this one after the other takes longer than shuffling their keys.
+_FILES_PER_TASK = 32
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _PATH = re.compile(r"segment=(\w+)/(?:\w+=([\w-]+)/)?[^_]*(?:_(\d+))?\..*")
 
@@ -296,7 +298,8 @@ class IndexedTable:
         """Give each file its own range of digests, so that a key is sought in just one of them."""
         tasks = sum(file.size for file in covered) // TARGET_FILE_BYTES + 1
         if tasks == 1:
-            dealt = entries.coalesce(1)
+            are_many = len(covered) > _FILES_PER_TASK
+            dealt = entries.repartition(1) if are_many else entries.coalesce(1)
         else:
             task = F.expr(f"int(key_digest DIV {(1 << DIGEST_BITS) // tasks + 1})")
             dealt = entries.distinct().repartitionById(tasks, task)

@@ -1,3 +1,4 @@
+from hashlib import sha256
 from zlib import crc32
 
 import pytest
@@ -10,7 +11,18 @@ from firstspin.sources.catalog import Layout, init_catalog
 from firstspin.sources.tables import read_tables
 from firstspin.streaming.ingest import CatalogIngest
 from firstspin.streaming.runner import Schedule
-from tests.builders import append_rows, contents, listing, page, profile, release, rows_of, track
+from tests.builders import (
+    album,
+    append_rows,
+    contents,
+    listing,
+    page,
+    profile,
+    release,
+    rows_of,
+    single,
+    track,
+)
 
 
 def checksum(rows) -> int:
@@ -35,6 +47,24 @@ def test_drill_changes_no_row_and_leaves_a_file_per_date(spark, awkward_folder,
     assert found["stopped", "tracks"] == found["loaded", "tracks"]
 
 
+def test_small_dated_tables_are_not_cut_as_finely_as_large_ones(spark, make_folder, monkeypatch):
+    monkeypatch.setattr("firstspin.queries.trial._BYTES_PER_BUCKET", 100_000)
+    ids = [sha256(bytes(n)).hexdigest() for n in range(2000)]
+    folder = make_folder(
+        albums=[album(key) for key in ids[:100]],
+        tracks=[single(key) for key in ids],
+        track_pages=[listing(key, track(key)) for key in ids],
+    )
+    layout = storage.trial_layout(spark, folder)
+    init_catalog(spark, root := f"{folder}/copy", layout).load(read_tables(spark, folder))
+
+    reopened = init_catalog(spark, root)
+    assert reopened.layout == layout and reopened.read("albums").count() == 100
+    assert len(reopened.stored["albums"].snapshot().files) == 1
+    assert len(reopened.stored["tracks"].snapshot().files) == layout.buckets > 3
+    assert storage.trial_layout(spark, folder, ingests=False).buckets_of("tracks") == 2
+
+
 def test_jobs_go_on_after_their_stores_were_compacted(spark, make_tables, tmp_path):
     catalog = init_catalog(spark, str(tmp_path), Layout(buckets=1))
     job = Completion(catalog)
