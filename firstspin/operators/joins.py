@@ -154,7 +154,8 @@ class KeySieve:
             return table
         if self._filter is None:
             return table.where(_is_listed(column, self._listed_keys))
-        return self._passing(table, key_digest(F.col(column)))
+        # What passes grows with the batch, so the join that follows should not broadcast it.
+        return self._passing(table, key_digest(F.col(column))).hint("merge")
 
     def among_digests(self, table: DataFrame, column: str) -> DataFrame:
         """Exactly the rows whose ``column`` is the ``key_digest`` of a key, if ``is_selective``."""

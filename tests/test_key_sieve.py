@@ -6,6 +6,7 @@ from firstspin.functions.hashing import key_digest
 from firstspin.operators.joins import KeySieve
 from firstspin.runtime.staging import Staged
 from tests.meters import traffic
+from tests.plans import final_plan
 
 
 def keyed(spark, rows, distinct):
@@ -20,3 +21,10 @@ def test_a_scan_collects_a_few_bytes_for_each_distinct_key(spark):
         assert 50_000 <= sieve.narrow(table, "key").count() < 50_500
         assert sieve.among_digests(digests, "digest").count() == 50_000
     assert 0 < moved.collected < 2 * 4 * 50_000
+
+
+def test_rows_that_pass_a_filter_are_not_broadcast_in_turn(spark):
+    wanted, table = Staged(keyed(spark, 5000, 5000)), Staged(keyed(spark, 20_000, 20_000))
+    joined = wanted.frame.join(KeySieve(wanted, "key").narrow(table.frame, "key"), "key")
+    assert final_plan(joined).count("BroadcastHashJoin") == 1
+    assert joined.count() == 5000
