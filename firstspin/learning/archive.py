@@ -7,6 +7,7 @@ from firstspin.graph.network import collaboration_network
 from firstspin.learning.identity import resolve_identities
 from firstspin.operators.joins import skew_join
 from firstspin.operators.keys import first_per_key, mark_stored, new_rows, union_rows
+from firstspin.operators.ranking import number_rows
 from firstspin.runtime.staging import stage
 from firstspin.schemas import Tables
 
@@ -18,9 +19,8 @@ def merge_archive_credits(tables: Tables, min_overlap: float = 0.2) -> DataFrame
     never changes. Any other becomes a stored id of its act if there is one, and else the act's most
     credited id. ``is_stored`` tells whether the catalog has the resulting id.
     """
-    known = _with_archive(tables)
-    acts = resolve_identities(known, collaboration_network(known), min_overlap)
-    ids = stage(mark_stored(acts.select("artist_id", "act_id"), tables["artists"], ["artist_id"]))
+    acts = _acts(_with_archive(tables), min_overlap)
+    ids = stage(mark_stored(acts, tables["artists"], ["artist_id"]))
     ranked = ids.withColumn("standing", F.expr("struct(NOT is_stored, artist_id != act_id)"))
     usual = first_per_key(ranked, ["act_id"], ["standing"])
     usual = usual.selectExpr("act_id", "artist_id AS usual_id", "is_stored AS act_is_stored")
@@ -35,6 +35,28 @@ def merge_archive_credits(tables: Tables, min_overlap: float = 0.2) -> DataFrame
     return credits.groupBy("track_id", "artist_id", "is_stored").agg(spelled.alias("delivered_as"))
 
 
+def _acts(known: Tables, min_overlap: float) -> DataFrame:
+    """The ``act_id`` of each ``artist_id``.
+
+    Ids are most of what the search shuffles, so it runs on short numbers that sort as they do.
+    """
+    ids = union_rows(*(known[name].select("artist_id") for name in ("artists", "artist_genre")))
+    pool = ids.distinct().selectExpr("0 AS pool", "artist_id AS id")
+    placed = number_rows(pool, ["pool"], ["id"], "place")
+    numbers = stage(placed.selectExpr("id", "if(id IS NULL, NULL, place) AS number"))
+
+    def swap(rows: DataFrame, column: str, old: str, new: str) -> DataFrame:
+        found = skew_join(rows, numbers.withColumnRenamed(old, column), column)
+        return found.withColumn(column, F.col(new)).drop(new)
+
+    short = {name: swap(rows, "artist_id", "id", "number") for name, rows in known.items()}
+    short["track_artist"] = short["track_artist"].distinct()
+    short = {name: stage(rows) for name, rows in short.items()}
+    acts = resolve_identities(short, collaboration_network(short), min_overlap)
+    named = swap(acts.select("artist_id", "act_id"), "artist_id", "number", "id")
+    return swap(named, "act_id", "number", "id")
+
+
 def _with_archive(tables: Tables) -> Tables:
     """The catalog's artists, genres and credits with the archive's. A new id has its usual name."""
     archive, stored = tables["archive_credits"], tables["artists"].select("artist_id", "name")
@@ -45,5 +67,5 @@ def _with_archive(tables: Tables) -> Tables:
     return {
         "artists": stage(union_rows(stored, new_rows(named, stored, ["artist_id"]))),
         "artist_genre": stage(union_rows(tables["artist_genre"], genres).distinct()),
-        "track_artist": stage(union_rows(tables["track_artist"], credits).distinct()),
+        "track_artist": union_rows(tables["track_artist"], credits),
     }

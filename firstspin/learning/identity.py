@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firstspin.graph.components import label_components
 from firstspin.graph.network import Network
 from firstspin.learning.names import name_groups
-from firstspin.operators.joins import skew_join, tiled_join
+from firstspin.operators.joins import KeySieve, skew_join, tiled_join
 from firstspin.operators.keys import new_rows, union_rows
 from firstspin.runtime.staging import Staged, stage
 from firstspin.schemas import Tables
@@ -175,8 +175,10 @@ def _overlaps(
 
 
 def _credited_together(pairs: DataFrame, track_artist: DataFrame) -> DataFrame:
-    of_anchor = track_artist.withColumnRenamed("artist_id", "anchor_id")
-    own_tracks = skew_join(track_artist, pairs, "artist_id", "left_semi")
+    compared = Staged(pairs.select(F.explode(F.array(*_PAIR)).alias("artist_id")))
+    credits = KeySieve(compared, "artist_id").narrow(track_artist, "artist_id")
+    of_anchor = credits.withColumnRenamed("artist_id", "anchor_id")
+    own_tracks = stage(skew_join(credits, pairs, "artist_id", "left_semi"))
     tracks = tiled_join(pairs.select(*_PAIR), own_tracks, ["artist_id"])
     return tracks.join(of_anchor, ["track_id", "anchor_id"]).select(*_PAIR).distinct()
 

@@ -28,10 +28,13 @@ def name_groups(named: DataFrame) -> DataFrame:
     """
     spelled = stage(named.select("artist_id", F.explode(_spellings("name")).alias("spelling")))
     keyed = spelled.withColumn("key", F.xxhash64("spelling"))
-    variants = stage(_deletions(keyed.select("key", "spelling").distinct()))
-    # Variants that the same spellings have are one group.
-    groups = variants.groupBy("variant").agg(F.xxhash64(set_fingerprint("key")).alias("name_group"))
-    of_spelling = variants.join(groups, "variant").select("key", "name_group").distinct()
+    variants = _deletions(keyed.select("key", "spelling").distinct()).repartition("variant")
+    # Variants that the same spellings have are one group. These are at most one for each letter
+    # and place, so their list is short.
+    groups = variants.groupBy("variant").agg(
+        F.xxhash64(set_fingerprint("key")).alias("name_group"), F.collect_list("key").alias("keys")
+    )
+    of_spelling = groups.select(F.explode("keys").alias("key"), "name_group").distinct()
     grouped = skew_join(keyed, of_spelling, "key")
     members = stage(grouped.select("artist_id", "name_group").distinct())
     sizes = members.groupBy("name_group").agg(F.count("*").alias("group_size"))

@@ -2,6 +2,7 @@
 
 import pytest
 
+from firstspin.learning.names import name_groups
 from firstspin.operators import joins
 from firstspin.plans.announce import staged_index
 from firstspin.plans.ingest import find_delta, ingest_batch
@@ -82,3 +83,11 @@ def test_large_batch_goes_straight_to_its_buckets(large, make_folder, tmp_path,
     # Once to meet its release, and once for each of the three tables.
     assert moved.shuffled_rows < 4.1 * 4000
     assert not delta([7] * 500).dealt
+
+
+def test_variants_of_a_name_are_shuffled_once(large):
+    named = large.range(600).selectExpr("id AS artist_id", "md5(string(id DIV 2)) AS name")
+    with traffic(large) as moved:
+        assert {*made.rows_of(name_groups(named), "group_size")} == {(2,)}
+    letters = 300 * 32
+    assert moved.shuffled_rows < 3 * letters
