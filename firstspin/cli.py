@@ -135,7 +135,9 @@ def _complete(spark: SparkSession, args: Arguments) -> dict:
 
 def _compact(spark: SparkSession, args: Arguments) -> dict:
     """Merge the small files that appends have left in the catalog."""
-    return {name: asdict(done) for name, done in compact_catalog(spark, args.catalog).items()}
+    tables = {name: asdict(done) for name, done in compact_catalog(spark, args.catalog).items()}
+    summaries = {name: done.pop("summaries_merged") for name, done in tables.items()}
+    return tables | {"summaries_merged": summaries}
 
 
 def _expired(spark: SparkSession, args: Arguments) -> dict:
