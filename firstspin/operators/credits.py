@@ -220,7 +220,8 @@ def sieved_credits(tables: Tables, run_dates: RunDates) -> DataFrame:
     """The credits of a few days' items, for which only their own links and artists are fetched."""
     items = staged_items(tables, run_dates)
     links = fetch_catalog(tables, ["album_artist", "track_artist"], items, "item_id")
-    linked = Staged(join_known(items.frame, item_links(links), ITEM_KEY))
+    # The items grow with the polls, and their compressed files make them look fit to broadcast.
+    linked = Staged(join_known(items.frame.hint("merge"), item_links(links), ITEM_KEY))
     return with_artists(linked.frame, fetch_catalog(tables, ["artists"], linked, "artist_id"))
 
 

@@ -12,8 +12,12 @@ from firstspin.functions.hashing import key_digest
 from firstspin.operators.key_filter import blocks_for, passes, summarize_keys
 from firstspin.runtime.staging import Staged, stage
 
-# So many keys take 16 MB as a list of numbers, and 6 MB as the filter of a ``KeySieve``.
+# So many keys take 16 MB as a list of numbers.
 MAX_BROADCAST_KEYS = 2_000_000
+# A ``KeySieve`` broadcasts at most 2.4 MB. With that many keys it still stops 96% of other rows.
+_MAX_SIEVE_BLOCKS = 32_000
+# With at most so many bytes for each key, a table is no more work to scan than the batch itself.
+_DENSE_BYTES_PER_KEY = 4 << 10
 # So many keys are written into a scan's filter instead, where they let it skip data.
 MAX_LISTED_KEYS = 2_000
 # Parquet skips pages only for lists of up to ten values, so this many keys are split into such.
@@ -130,8 +134,9 @@ class KeySieve:
 
     This spares a small batch the shuffle of the whole catalog. A few keys become a list in the
     scan's filter, so that buckets and row groups are skipped. More are summarized once in a Bloom
-    filter, so that each scan broadcasts three bytes per distinct key. It is only a shortcut: a few
-    other keys pass, and too many distinct keys drop nothing, so an exact join must follow.
+    filter, which each scan broadcasts: three bytes per distinct key, up to a fixed size. It is only
+    a shortcut: a few other keys pass, and too many distinct keys drop nothing, so an exact join
+    must follow.
     """
 
     def __init__(self, wanted: Staged, column: str):
@@ -141,14 +146,17 @@ class KeySieve:
         if self._count > MAX_LISTED_KEYS:
             self._count = self._keys.agg(F.approx_count_distinct("_key")).first()[0]
             if self._count > MAX_LISTED_KEYS and self.is_selective:
-                blocks = blocks_for(self._count)
-                self._filter = stage(summarize_keys(self._digests, F.col("_digest"), blocks))
+                self._filter = stage(summarize_keys(self._digests, F.col("_digest"), self._blocks))
             self._keys, self._digests = self._keys.distinct(), self._digests.distinct()
 
     @property
     def is_selective(self) -> bool:
         return self._count <= MAX_BROADCAST_KEYS
 
+    def is_dense_in(self, table_bytes: int) -> bool:
+        """Whether the keys are too many to list, and a table of this size does not dwarf them."""
+        return self._count > MAX_LISTED_KEYS and table_bytes <= self._count * _DENSE_BYTES_PER_KEY
+
     def narrow(self, table: DataFrame, column: str) -> DataFrame:
         if not self.is_selective:
             return table
@@ -166,7 +174,11 @@ class KeySieve:
 
     def _passing(self, table: DataFrame, digest: Column) -> DataFrame:
         summary = F.broadcast(self._filter)
-        return table.join(summary, passes(digest, summary, blocks_for(self._count)), "left_semi")
+        return table.join(summary, passes(digest, summary, self._blocks), "left_semi")
+
+    @property
+    def _blocks(self) -> int:
+        return min(blocks_for(self._count), _MAX_SIEVE_BLOCKS)
 
     @cached_property
     def _listed_keys(self) -> list[str]:

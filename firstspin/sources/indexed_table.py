@@ -118,9 +118,15 @@ class Snapshot:
         return self.table.scan(self.files, *extra, whole_folders=beside == len(self.files))
 
     def skim(self, keys: KeySieve | None, dates: Collection[date] | None) -> DataFrame:
-        """At least the rows with these keys and dates, where None stands for all."""
+        """At least the rows with these keys and dates, where None stands for all.
+
+        Seeking many keys in the summaries takes a broadcast and a shuffle of its own, which pays
+        only if the files dwarf the keys.
+        """
         dated = self if dates is None else self.on(dates)
-        return (dated if keys is None else dated.holding(keys)).read()
+        if keys is None or keys.is_dense_in(sum(file.size for file in dated.files)):
+            return dated.read()
+        return dated.holding(keys).read()
 
 
 class IndexedTable:

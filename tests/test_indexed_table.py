@@ -1,5 +1,6 @@
 """Stored tables: what a lookup reads, and what readers see of appends and compactions."""
 
+from dataclasses import replace
 from itertools import pairwise
 from math import log2
 from pathlib import Path
@@ -28,7 +29,7 @@ from firstspin.sources.indexed_table import (
     plan_summary_merge,
 )
 from tests.builders import day, rows_of
-from tests.meters import metered
+from tests.meters import metered, traffic
 
 DECLARED = CatalogTable(record(key=TEXT, day=DATE, value=LONG), ("key",), ("day",))
 
@@ -63,6 +64,21 @@ def test_lookup_opens_only_the_files_that_hold_its_keys(spark, open_table, wante
     assert holders.read().join(asked.frame, "key", "left_semi").count() == wanted
 
 
+def test_many_keys_probe_the_summaries_only_of_a_far_larger_table(spark, open_table):
+    table = open_table()
+    for first in (0, 40_000):
+        table.append(numbered(spark, first, first + 40_000))
+    asked = Staged(numbered(spark, 0, 40_000))
+    keys, now = KeySieve(asked, "key"), table.snapshot()
+    with traffic(spark) as moved:
+        rows = now.skim(keys, None)
+    assert (moved.collected, moved.shuffled_rows) == (0, 0)
+    assert rows.join(asked.frame, "key", "left_semi").count() == 40_000
+
+    as_if_large = replace(now, files=[file._replace(size=1 << 30) for file in now.files])
+    assert as_if_large.skim(keys, None).count() == 40_000
+
+
 def test_one_file_of_a_folder_is_read_without_the_others(spark, open_table):
     table = open_table(buckets=8)
     table.append(numbered(spark, 0, 400))

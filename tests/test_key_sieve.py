@@ -23,6 +23,16 @@ def test_a_scan_collects_a_few_bytes_for_each_distinct_key(spark):
     assert 0 < moved.collected < 2 * 4 * 50_000
 
 
+def test_filter_stops_growing_and_still_passes_every_key(spark):
+    keys = 1_500_000
+    sieve = KeySieve(Staged(spark.range(keys)), "id")
+    with traffic(spark) as moved:
+        passed = sieve.narrow(spark.range(2 * keys), "id").groupBy(F.col("id") < keys).count()
+        by_wanted = dict(passed.collect())
+    assert by_wanted[True] == keys and by_wanted[False] < keys / 50
+    assert moved.collected < 2_500_000
+
+
 def test_rows_that_pass_a_filter_are_not_broadcast_in_turn(spark):
     wanted, table = Staged(keyed(spark, 5000, 5000)), Staged(keyed(spark, 20_000, 20_000))
     joined = wanted.frame.join(KeySieve(wanted, "key").narrow(table.frame, "key"), "key")

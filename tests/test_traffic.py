@@ -32,6 +32,19 @@ def test_announcing_a_busy_day_does_not_collect_its_items(large, make_folder):
     assert moved.collected < 8 * len(songs)
 
 
+def test_items_that_look_small_on_disk_are_not_broadcast(spark, make_folder):
+    songs = [f"song{n}" for n in range(30_000)]
+    folder = make_folder(
+        tracks=[made.single(song) for song in songs],
+        track_artist=[(song, "a") for song in songs],
+        artists=[("a", "A", 1)],
+    )
+    with traffic(spark) as moved:
+        index = staged_index(read_tables(spark, folder), made.day(3))
+    assert index.count() == len(songs)
+    assert moved.collected < 4 * len(songs)
+
+
 def test_streamed_batch_does_not_collect_its_sightings(large, make_folder, tmp_path):
     albums = [made.release(f"album{n}") for n in range(8000)]
     folder = make_folder(release_pages=[made.page(day, *albums) for day in (3, 4)])
