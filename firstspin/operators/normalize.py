@@ -183,7 +183,8 @@ def artist_mentions(feed: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy("release_id", "artist_id")
         .agg(F.min("name").alias("name"))
     )
-    on_tracks = skew_join(performers, days, "release_id")
+    # Both sides grow with the polls, and Spark underrates them so far that it would broadcast one.
+    on_tracks = skew_join(performers, days.hint("merge"), "release_id")
     return union_rows(own.withColumn("source", F.lit(ALBUM)), on_tracks)
 
 

@@ -1,5 +1,7 @@
 """How much the jobs shuffle and collect."""
 
+from hashlib import md5
+
 import pytest
 
 from firstspin.learning.names import name_groups
@@ -56,6 +58,21 @@ def test_streamed_batch_does_not_collect_its_sightings(large, make_folder, tmp_p
     assert moved.collected < 16 * len(albums)
 
 
+def test_streamed_batch_does_not_broadcast_its_track_credits(spark, make_folder, tmp_path):
+    albums = [md5(str(n).encode()).hexdigest() for n in range(8000)]
+    folder = make_folder(
+        release_pages=[made.page(day, *map(made.release, albums)) for day in (3, 4)],
+        track_pages=[made.listing(album, made.track(album, ["guest"])) for album in albums],
+    )
+    catalog = init_catalog(spark, str(tmp_path), Layout(buckets=1))
+    pages = read_tables(spark, folder)["release_pages"]
+    with traffic(spark) as moved:
+        CatalogIngest(catalog, lookups=folder).run_batch(pages, 0)
+    assert made.rows_of(catalog.read("artists"), "artist_id") == [("a",), ("guest",)]
+    assert catalog.read("track_artist").count() == len(albums)
+    assert moved.collected < 8 * len(albums)
+
+
 def test_replay_shuffles_no_row_for_each_artist_and_day(large, make_folder, tmp_path):
     artists, days = [f"artist{n}" for n in range(200)], range(1, 101)
     folder = make_folder(
